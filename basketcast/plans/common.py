@@ -1,0 +1,90 @@
+"""What most jobs start from, as DataFrames and as SQL."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from basketcast.domain import BEHAVIORS, FEATURE_WINDOWS, Behavior
+from basketcast.operators.events import history, valid_events
+from basketcast.sources.inputs import BEHAVIOR_LOG, ITEM_CATALOG
+
+
+def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid rows of the behaviour log, of all dates."""
+    return valid_events(BEHAVIOR_LOG.read(spark, data_dir))
+
+
+def read_history(
+    spark: SparkSession, data_dir: str, as_of: date, days: int | None = None
+) -> DataFrame:
+    """The valid rows of the behaviour log from before ``as_of``."""
+    return history(read_events(spark, data_dir), as_of, days)
+
+
+def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The item catalogue."""
+    return ITEM_CATALOG.read(spark, data_dir)
+
+
+EVENT_VIEWS_SQL = """
+WITH actions AS (
+    SELECT *, ts::DATE AS event_day, date_trunc('hour', ts) AS event_hour,
+           DATE '2023-12-01' - ts::DATE AS age
+    FROM behavior_log
+    WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND ts IS NOT NULL
+      AND behavior BETWEEN 1 AND 4),
+history AS (
+    SELECT * FROM actions LEFT JOIN item_catalog USING (item_id) WHERE age >= 1),
+kept_users AS (
+    SELECT user_id FROM history GROUP BY user_id
+    QUALIFY count(*) >= 10 AND (bool_or(behavior = 4)
+        OR row_number() OVER (ORDER BY count(*) FILTER (behavior = 1) DESC, user_id) > 20)),
+cleaned AS (
+    SELECT * FROM history SEMI JOIN kept_users USING (user_id)),
+windows (window_days) AS (VALUES (3), (7), (13), (25)),
+periods (period_days) AS (VALUES (3), (7), (15), (30))
+"""
+
+COUNT = "count(*) FILTER (behavior = {code})"
+LATEST = "max(ts) FILTER (behavior = {code})"
+NOW = "TIMESTAMP '2023-12-01'"
+
+
+def over_events(query: str) -> str:
+    """A whole statement in which ``query`` can use the views of ``EVENT_VIEWS_SQL``."""
+    return f"{EVENT_VIEWS_SQL}SELECT * FROM ({query})"
+
+
+def each(template: str, *behaviors: Behavior) -> str:
+    """A select list that repeats ``template`` for each behaviour's name ``{x}`` and ``{code}``."""
+    return ", ".join(template.format(x=b, code=b.code) for b in behaviors or BEHAVIORS)
+
+
+def side_by_side(names: list[str], empty: str = "NULL") -> str:
+    """A select list that spreads columns over the windows, with ``empty`` for a missing one."""
+    return ", ".join(
+        f"coalesce(any_value({name}) FILTER (window_days = {days}), {empty}) AS {name}_{days}d"
+        for name in names
+        for days in FEATURE_WINDOWS
+    )
+
+
+def elapsed(start: str, end: str) -> str:
+    """The fractional hours between two times."""
+    return f"(epoch_us({end}) - epoch_us({start})) / 3.6e9"
+
+
+COUNT_NAMES = [f"{b}_count" for b in BEHAVIORS]
+COUNTS = each(COUNT + " AS {x}_count")
+DECAYED = each("sum(if(behavior = {code}, pow(0.5, age / 3), 0)) AS {x}_decayed")
+PER_USER = each(COUNT + " / count(DISTINCT user_id) AS {x}_per_user")
+PREFERENCES = each("{x}_count - avg({x}_count) OVER (PARTITION BY user_id) AS {x}_preference")
+RECENCY = ", ".join(
+    [
+        each(elapsed(LATEST, NOW) + " AS {x}_last_hours"),
+        each("min(age) FILTER (behavior = {code}) AS {x}_last_days"),
+    ]
+)
+ACCURACY = """correct / nullif(predicted, 0) AS precision_score,
+    correct / nullif(bought, 0) AS recall_score,
+    2 * correct / nullif(predicted + bought, 0) AS f1_score"""
