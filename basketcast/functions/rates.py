@@ -70,14 +70,10 @@ def returning_customers() -> list[Column]:
     ]
 
 
-def old_customers(behavior: Behavior) -> Column:
-    """Users who acted so in the period and, as their ``X_earlier`` says, also before it."""
-    return F.count_if((behavior.count > 0) & F.col(f"{behavior}_earlier"))
-
-
 def old_rate(behavior: Behavior) -> Column:
-    """Of the users who acted so in the period, the share who had done so before it."""
-    return F.try_divide(old_customers(behavior), having(behavior))
+    """Of the users who acted so in the window, the share whose ``X_earlier`` says they had before."""
+    old = F.count_if((behavior.count > 0) & F.col(f"{behavior}_earlier"))
+    return F.try_divide(old, having(behavior))
 
 
 def cart_conversion() -> Column:

@@ -32,14 +32,19 @@ from basketcast.functions.aggregates import (
     last_times,
     mean_counts,
 )
-from basketcast.operators.catalog import roll_up_items, user_group_counts, with_group
+from basketcast.operators.catalog import per_user_and_group, with_group
 from basketcast.operators.cleaning import user_activity
 from basketcast.operators.skew import balanced_join, reusable, with_totals
 
 
+def group_counts(events: DataFrame, catalog: DataFrame, group: Keys = CATEGORY) -> DataFrame:
+    """A user's clicks, favourites, carts and purchases in the group."""
+    return per_user_and_group(events, catalog, group, *counts(*BEHAVIORS))
+
+
 def like_scores(events: DataFrame, catalog: DataFrame, group: Keys = CATEGORY) -> DataFrame:
     """The four counts and the like score, in which a purchase weighs less than for an item."""
-    summary = user_group_counts(events, catalog, group, *BEHAVIORS)
+    summary = group_counts(events, catalog, group)
     return summary.select("*", scores.like_score(scores.CATEGORY_LIKE_WEIGHTS))
 
 
@@ -52,7 +57,7 @@ def preferences(summary: DataFrame, group: Keys = CATEGORY) -> DataFrame:
 def purchase_share(events: DataFrame, catalog: DataFrame, group: Keys = CATEGORY) -> DataFrame:
     """A user's share of everyone's purchases in the group."""
     everyone = f"{_noun(group)}_buys"
-    summary = user_group_counts(events, catalog, group, BUY)
+    summary = per_user_and_group(events, catalog, group, *counts(BUY))
     return with_totals(summary, group, F.sum(BUY.count).alias(everyone)).select(
         "user_id", *group, BUY.count, everyone, F.try_divide(BUY.count, everyone).alias("buy_share")
     )
@@ -60,7 +65,7 @@ def purchase_share(events: DataFrame, catalog: DataFrame, group: Keys = CATEGORY
 
 def click_share(events: DataFrame, catalog: DataFrame, group: Keys = BRAND) -> DataFrame:
     """The group's share of all the user's clicks, those on items outside any group included."""
-    summary = user_group_counts(events, catalog, group, CLICK)
+    summary = per_user_and_group(events, catalog, group, *counts(CLICK))
     activity = user_activity(events)
     clicks = activity.select("user_id", CLICK.count.alias("user_clicks"))
     share = F.try_divide(CLICK.count, "user_clicks").alias("click_share")
@@ -70,7 +75,7 @@ def click_share(events: DataFrame, catalog: DataFrame, group: Keys = BRAND) -> D
 
 def relative_deviation(events: DataFrame, catalog: DataFrame, group: Keys = BRAND) -> DataFrame:
     """Clicks and purchases against the *user's* mean over the groups that they touched."""
-    summary = user_group_counts(events, catalog, group, CLICK, BUY)
+    summary = per_user_and_group(events, catalog, group, *counts(CLICK, BUY))
     return with_totals(summary, USER, *mean_counts(CLICK, BUY)).select(
         *summary.columns, *(scores.relative_deviation(b, f"{b}_mean") for b in (CLICK, BUY))
     )
@@ -79,7 +84,7 @@ def relative_deviation(events: DataFrame, catalog: DataFrame, group: Keys = BRAN
 def favorite_deviation(events: DataFrame, catalog: DataFrame, group: Keys = BRAND) -> DataFrame:
     """Favourites against the *group's* mean over the users who touched it."""
     mean = f"{_noun(group)}_mean"
-    summary = user_group_counts(events, catalog, group, FAV)
+    summary = per_user_and_group(events, catalog, group, *counts(FAV))
     return with_totals(summary, group, F.avg(FAV.count).alias(mean)).select(
         *summary.columns, mean, scores.relative_deviation(FAV, mean)
     )
@@ -93,8 +98,8 @@ def visit_spans(
     half_life: float = HALF_LIFE_DAYS,
 ) -> DataFrame:
     """Hours from the first visit, favourite, cart and purchase to the last visit, also decayed."""
-    pairs = events.groupBy(*PAIR).agg(*first_times(ANY, FAV, CART, BUY), *last_times(ANY))
-    summary = roll_up_items(pairs, catalog, group)
+    times = [*first_times(ANY, FAV, CART, BUY), *last_times(ANY)]
+    summary = per_user_and_group(events, catalog, group, *times)
     return summary.select("user_id", *group, *scores.visit_spans(as_of, half_life))
 
 
@@ -102,21 +107,27 @@ def mean_purchase_age(
     events: DataFrame, catalog: DataFrame, as_of: date, group: Keys = BRAND
 ) -> DataFrame:
     """The number of purchases and their mean age in days."""
-    pairs = events.groupBy(*PAIR).agg(*counts(BUY), buy_age_sum(as_of))
-    summary = roll_up_items(pairs, catalog, group)
+    summary = per_user_and_group(events, catalog, group, *counts(BUY), buy_age_sum(as_of))
     return summary.select("user_id", *group, BUY.count, scores.mean_purchase_age())
 
 
 def purchases_in_preferred_category(
     events: DataFrame, catalog: DataFrame, top_k: int = 1
 ) -> DataFrame:
-    """For each bought pair, whether its category is among the buyer's ``top_k``, ties included."""
-    liked = reusable(like_scores(events, catalog).select(*USER, *CATEGORY, "like_score", BUY.count))
-    # Only categories with a purchase can be asked about, so only they meet the user's bar.
-    asked = liked.where(BUY.count > 0)
-    rated = balanced_join(asked, _lowest_top_score(liked, top_k), USER).select(
+    """For each bought pair, whether its category is among the buyer's ``top_k``, ties included.
+
+    Spark applies a limit on ``row_number`` before the shuffle too, so finding the score that a
+    category must reach moves at most ``top_k`` rows per user and task.
+    """
+    liked = like_scores(events, catalog).select(*USER, *CATEGORY, BUY.count, "like_score")
+    liked = reusable(liked)
+    place = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("like_score")))
+    best = liked.withColumn("place", place).where(F.col("place") <= top_k)
+    bars = best.groupBy("user_id").agg(F.min("like_score").alias("bar"))
+    rated = balanced_join(liked.where(BUY.count > 0), bars, USER).select(
         *USER, *CATEGORY, (F.col("like_score") >= F.col("bar")).alias("preferred")
     )
+
     bought = events.where(BUY.matches).select(*PAIR).distinct()
     placed = with_group(bought, catalog, CATEGORY, how="left")
     return balanced_join(placed, rated, USER + CATEGORY).select(
@@ -124,12 +135,5 @@ def purchases_in_preferred_category(
     )
 
 
-def _lowest_top_score(liked: DataFrame, top_k: int) -> DataFrame:
-    """Each user's ``top_k``-th highest like score. Spark applies the limit before the shuffle."""
-    place = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("like_score")))
-    best = liked.withColumn("place", place).where(F.col("place") <= top_k)
-    return best.groupBy("user_id").agg(F.min("like_score").alias("bar"))
-
-
 def _noun(group: Keys) -> str:
     return group[0].removesuffix("_id")

@@ -1,11 +1,11 @@
 """Looking up the category and brand of items."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketcast.domain import ITEM, PAIR, Behavior, Keys
-from basketcast.functions.aggregates import counts, is_statistic, merged
-from basketcast.operators.skew import balanced_join, reusable
+from basketcast.domain import ITEM, PAIR, Keys
+from basketcast.functions.aggregates import merged
+from basketcast.operators.skew import balanced_join, has_small_inputs, reusable
 from basketcast.sources.inputs import InputError
 
 
@@ -24,36 +24,26 @@ def attach_catalog(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def with_group(
-    rows: DataFrame,
-    catalog: DataFrame,
-    group: Keys,
-    how: str = "inner",
-    census: DataFrame | None = None,
-) -> DataFrame:
+def with_group(rows: DataFrame, catalog: DataFrame, group: Keys, how: str = "inner") -> DataFrame:
     """Add the item's category or brand. Rows without one are left out, unless ``how`` is left.
 
     With ``group=ITEM`` every item is a group of its own and there is nothing to look up.
     """
     if group == ITEM:
         return rows
-    return balanced_join(rows, catalog.select("item_id", *group).dropna(), ITEM, how, census)
+    return balanced_join(rows, catalog.select("item_id", *group).dropna(), ITEM, how)
 
 
-def roll_up_items(summary: DataFrame, catalog: DataFrame, group: Keys) -> DataFrame:
-    """Replace ``item_id`` among a summary's keys by the category or brand.
+def per_user_and_group(
+    events: DataFrame, catalog: DataFrame, group: Keys, *statistics: Column, also_by: Keys = ()
+) -> DataFrame:
+    """A summary with one row for every user and category or brand with an event.
 
-    Summarising first means that the catalogue is joined to user-item pairs instead of events.
+    A catalogue that can be broadcast is looked up as the log is read. For a larger one the events
+    are first summarised per pair, so that far fewer rows are shuffled to meet it.
     """
-    if group == ITEM:
-        return summary
-    keys = [name for name in summary.columns if name != "item_id" and not is_statistic(name)]
-    grouped = with_group(reusable(summary), catalog, group).groupBy(*keys, *group)
-    return grouped.agg(*merged(summary.columns))
-
-
-def user_group_counts(
-    events: DataFrame, catalog: DataFrame, group: Keys, *behaviors: Behavior
-) -> DataFrame:
-    """Counts of ``behaviors`` for every user and category or brand with an event."""
-    return roll_up_items(events.groupBy(*PAIR).agg(*counts(*behaviors)), catalog, group)
+    keys = ("user_id", *group, *also_by)
+    if group == ITEM or has_small_inputs(catalog):
+        return with_group(events, catalog, group).groupBy(*keys).agg(*statistics)
+    pairs = reusable(events.groupBy(*PAIR, *also_by).agg(*statistics))
+    return with_group(pairs, catalog, group).groupBy(*keys).agg(*merged(pairs.columns))

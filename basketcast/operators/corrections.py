@@ -29,7 +29,9 @@ def winning_deliveries(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("received_at", "delivery_id", *CONTENT)).alias("version"))
         .select("event_id", "version.*")
     )
-    current = stored.select(
+    # Few events are touched. Picking them first lets Spark broadcast their ids, if they fit.
+    touched = stored.join(newest.select("event_id"), "event_id", "left_semi")
+    current = touched.select(
         "event_id", F.struct(*CONTENT, "received_at", "delivery_id", "in_log").alias("replaced")
     )
     # In a struct a null sorts first, so a missing version and the log's null number both lose.

@@ -68,7 +68,7 @@ def _within_slice(keys: Keys) -> WindowSpec:
 def _with_carry_over(
     sliced: DataFrame, keys: Keys, per_slice: dict[str, Column], over_slices: dict[str, Column]
 ) -> DataFrame:
-    """Add the struct ``_carry``: what the earlier slices of the row's group amount to."""
+    """One task per slice, and in ``_carry`` what the earlier slices of a row's group amount to."""
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carry = F.struct(*(value.over(earlier).alias(name) for name, value in over_slices.items()))
     carries = (
@@ -83,4 +83,6 @@ def _with_carry_over(
     )
     # Only a slice's first group can have begun earlier, so there is at most one row per slice.
     belongs = (F.col("_slice") == F.col("_into")) & (F.struct(*keys) == F.col("_group"))
-    return sliced.join(F.broadcast(carries), belongs, "left")
+    carried = sliced.join(F.broadcast(carries), belongs, "left")
+    # Hashing the slice numbers for the window would let several slices meet in one task.
+    return carried.repartitionById(sliced.rdd.getNumPartitions(), F.col("_slice"))

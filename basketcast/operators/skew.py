@@ -13,10 +13,10 @@ from basketcast.domain import Keys
 
 # Load is measured per bucket of hashed keys. That bounds the measurement, and the list of hot
 # buckets that is broadcast, to this many rows of two integers, however many keys there are.
-KEY_BUCKETS = 65_536
+KEY_BUCKETS = 2**16
 # A shard takes one part in SHARDS of all rows, or MIN_SHARD_ROWS if that is more. Copying the other
 # side once per shard therefore grows it by about SHARDS / KEY_BUCKETS at most.
-SHARDS = 16_384
+SHARDS = 2**14
 MIN_SHARD_ROWS = 1_000
 
 SMALLEST_HASH = -(2**31)
@@ -33,6 +33,13 @@ def reusable(summary: DataFrame) -> DataFrame:
     return summary.where(" AND ".join(conditions)) if conditions else summary
 
 
+def has_small_inputs(table: DataFrame) -> bool:
+    """Whether everything that ``table`` reads is under the broadcast limit. This runs no job."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    inputs = table._jdf.queryExecution().analyzed().collectLeaves()
+    return all(inputs.apply(i).stats().sizeInBytes() <= limit for i in range(inputs.size()))
+
+
 def balanced_join(
     rows: DataFrame,
     table: DataFrame,
@@ -53,10 +60,10 @@ def balanced_join(
         raise ValueError(f"a {how} join would return the copies of the table's rows")
     if rows.select(*keys).dtypes != table.select(*keys).dtypes:
         raise TypeError(f"the keys {keys} must have the same types on both sides")
-    if _has_small_inputs(table):
+    if has_small_inputs(table):
         return rows.join(table, list(keys), how)
 
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS))
+    bucket = F.xxhash64(*keys).bitwiseAND(KEY_BUCKETS - 1)
     hot = F.broadcast(_hot_buckets(rows if census is None else census, bucket, weight))
     shards = F.coalesce("_shards", F.lit(1))
 
@@ -93,10 +100,3 @@ def _hot_buckets(census: DataFrame, bucket: Column, weight: Column | None) -> Da
     fair_share = loads.agg(F.sum("_load") / SHARDS).scalar()
     shards = F.ceil(F.col("_load") / F.greatest(fair_share, F.lit(MIN_SHARD_ROWS))).cast("int")
     return loads.select("_bucket", shards.alias("_shards")).where(F.col("_shards") > 1)
-
-
-def _has_small_inputs(table: DataFrame) -> bool:
-    """Whether everything that ``table`` reads is under the broadcast limit. This runs no job."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    inputs = table._jdf.queryExecution().analyzed().collectLeaves()
-    return all(inputs.apply(i).stats().sizeInBytes() <= limit for i in range(inputs.size()))

@@ -18,14 +18,14 @@ WINDOW = "window_days"
 Windows = Sequence[int]
 
 
-def in_window(as_of: date, days: int) -> Column:
-    """Whether an event from before ``as_of`` lies in the last ``days`` days."""
-    return F.col("ts") >= midnight(shift(as_of, -days))
+def opening(as_of: date, days: int) -> Column:
+    """The first instant of the window of the last ``days`` days."""
+    return midnight(shift(as_of, -days))
 
 
-def shortest_window(as_of: date, windows: Windows) -> Column:
-    """The shortest of the windows that holds an event, null if it is older than all."""
-    return F.coalesce(*(F.when(in_window(as_of, days), days) for days in sorted(windows)))
+def in_window(as_of: date, days: int) -> Column:
+    """Whether an event from before ``as_of`` lies in the last ``days`` days."""
+    return F.col("ts") >= opening(as_of, days)
 
 
 def once_per_window(events: DataFrame, as_of: date, windows: Windows) -> DataFrame:

@@ -4,9 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketcast.domain import AS_OF, BEHAVIORS, BUY, CART, CATEGORY, CLICK, FAV
+from basketcast.domain import AS_OF, BUY, CART, CLICK, FAV
 from basketcast.operators import affinity, sequence
-from basketcast.operators.catalog import user_group_counts
 from basketcast.plans.common import (
     COUNTS,
     PREFERENCES,
@@ -58,7 +57,7 @@ def user_category_preference(
 ) -> DataFrame:
     """Score a user's preference for a category by their actions above their mean per category."""
     events, catalog = read_history(spark, data_dir, as_of, days), read_catalog(spark, data_dir)
-    return affinity.preferences(user_group_counts(events, catalog, CATEGORY, *BEHAVIORS))
+    return affinity.preferences(affinity.group_counts(events, catalog))
 
 
 USER_CATEGORY_PREFERENCE_SQL = over_events(f"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from basketcast.domain import AS_OF, BUY, CLICK, FAV, TRAINING_DAYS
 from basketcast.functions.clock import days_ending, shift
 from basketcast.functions.scores import f1_score
-from basketcast.operators import dataset, evaluation, model
+from basketcast.operators import dataset, evaluation, fitting, model
 from basketcast.operators.activity import mean_gaps
 from basketcast.operators.dataset import CANDIDATE, FEATURE_COLUMNS, FEATURE_GROUPS
 from basketcast.operators.events import purchased_pairs
@@ -148,7 +148,7 @@ def feature_group_ablation(spark: SparkSession, data_dir: str, as_of: date = AS_
     for group, columns in groups.items():
         variants[f"no_{group}"] = [name for name in everything if name not in columns]
     models = in_parallel(
-        spark, lambda names: model.fit(train, features_of(names, log_scale=True)), variants.values()
+        spark, lambda names: fitting.fit(train, features_of(names, log_scale=True)), variants.values()
     )
     return evaluation.compare_models(test, dict(zip(variants, models)), baseline="all")
 
@@ -178,7 +178,7 @@ def rolling_model_backtest(
         table.replace_days(dataset.feature_table(labelled, read_catalog(spark, data_dir)), needed)
 
     def pick(day: date) -> None:
-        fitted = model.fit(table.read_day(shift(day, -1)), features)
+        fitted = fitting.fit(table.read_day(shift(day, -1)), features)
         picks.replace_day(model.top_picks(fitted, table.read_day(day), fitted.positives), day)
 
     progress = Progress(spark, child(output, "backtest_progress", f"{days[0]}_{as_of}"), restart)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from basketcast.domain import AS_OF, PAIR
 from basketcast.functions.clock import days_ending
 from basketcast.functions.scores import f1_score
-from basketcast.operators import cleaning, dataset, evaluation, model
+from basketcast.operators import cleaning, dataset, evaluation, fitting, model
 from basketcast.operators.catalog import require_unique_items
 from basketcast.operators.events import (
     EVENT_COLUMNS,
@@ -105,7 +105,7 @@ class Forecast:
     def train(self) -> None:
         """Fit the model on the training day and save it."""
         rows = self.load("training_table").where(F.col("as_of") < self.as_of)
-        fitted = model.fit(rows, model.features_of(dataset.FEATURE_COLUMNS, log_scale=True))
+        fitted = fitting.fit(rows, model.features_of(dataset.FEATURE_COLUMNS, log_scale=True))
         self.store("model", fitted.to_table(self.spark))
 
     def predict(self) -> None:

@@ -8,8 +8,16 @@ from pyspark.sql import functions as F
 from basketcast.domain import AS_OF, BEHAVIORS, CATEGORY, ITEM, PAIR
 from basketcast.functions import rates
 from basketcast.functions.scores import Weights
-from basketcast.operators import activity, affinity, audience, items, sequence, trends, windows
-from basketcast.operators.catalog import roll_up_items
+from basketcast.operators import (
+    activity,
+    affinity,
+    audience,
+    cleaning,
+    items,
+    sequence,
+    trends,
+    windows,
+)
 from basketcast.operators.skew import balanced_join
 from basketcast.plans.common import (
     COUNTS,
@@ -59,8 +67,9 @@ def category_feature_job(
     prediction day, and returns the two side by side.
     """
     output = resolve_output(spark, output_dir)
-    pairs = items.cleaned_pair_counts(read_history(spark, data_dir, as_of))
-    counts = materialize(roll_up_items(pairs, read_catalog(spark, data_dir), CATEGORY))
+    events = read_history(spark, data_dir, as_of)
+    counts = affinity.group_counts(events, read_catalog(spark, data_dir))
+    counts = materialize(cleaning.clean(counts, cleaning.user_activity(events)))
     totals = store_features(items.category_features(counts), output, "category_features", as_of)
     liking = store_features(affinity.preferences(counts), output, "user_category_preferences", as_of)
     both = balanced_join(liking, totals, CATEGORY, census=totals, weight=F.col("category_users"))

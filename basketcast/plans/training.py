@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from basketcast.domain import AS_OF, PAIR
 from basketcast.functions.clock import days_ending, shift
-from basketcast.operators import dataset, events, model
+from basketcast.operators import dataset, events, fitting, model
 from basketcast.operators.dataset import FEATURE_COLUMNS, FEATURE_GROUPS
-from basketcast.operators.model import FitSettings, PurchaseModel, features_of
+from basketcast.operators.model import PurchaseModel, features_of
 from basketcast.plans.common import (
     COUNTS,
     each,
@@ -27,8 +27,8 @@ from basketcast.sources.files import child
 from basketcast.sources.workspace import materialize, resolve_output
 
 # Just enough of a penalty to keep the coefficients finite when the labels can be told apart fully.
-CLOSE_FIT = FitSettings(penalty=1e-6, max_iterations=300, tolerance=1e-5)
-LIKE_WEIGHT_FIT = FitSettings(penalty=0.001, standardize=False, max_iterations=1000, tolerance=1e-14)
+SLIGHT_PENALTY = 1e-9
+LIKE_WEIGHT_PENALTY = 0.001
 
 GRAIN_TOTAL = "(sum({x}_count) FILTER (GRAIN_id IS NOT NULL) OVER (PARTITION BY as_of, GRAIN_id))"
 GRAIN_TOTALS = ", ".join(
@@ -110,7 +110,8 @@ def train_purchase_model(
     """
     past, catalog = read_history(spark, data_dir, as_of), read_catalog(spark, data_dir)
     table = materialize(dataset.training_table(past, catalog, [shift(as_of, -1)]))
-    fitted = model.fit(table, features_of(FEATURE_COLUMNS, log_scale=False), CLOSE_FIT)
+    features = features_of(FEATURE_COLUMNS, log_scale=False)
+    fitted = fitting.fit_exactly(table, features, SLIGHT_PENALTY)
     saved = store_features(fitted.to_table(spark), output_dir, "purchase_model", as_of)
     return saved.select("feature", "coefficient", "train_rows", "positives")
 
@@ -132,7 +133,7 @@ def predict_purchases(
     table = materialize(dataset.training_table(past, catalog, days_ending(as_of, 2)))
 
     features = features_of(FEATURE_COLUMNS, log_scale=True)
-    fitted = model.fit(table.where(F.col("as_of") < as_of), features)
+    fitted = fitting.fit(table.where(F.col("as_of") < as_of), features)
     saved = store_features(fitted.to_table(spark), output, "scoring_model", as_of)
 
     candidates = table.where(F.col("as_of") == as_of)
@@ -152,7 +153,8 @@ def fit_like_score_weights(spark: SparkSession, data_dir: str, as_of: date = AS_
     labelled = dataset.with_labels(dataset.candidates(past, days), past, days)
     columns = FEATURE_GROUPS["counts"]
     patterns = materialize(labelled.groupBy("label", *columns).count())
-    fitted = model.fit(patterns, features_of(columns, log_scale=False), LIKE_WEIGHT_FIT, "count")
+    features = features_of(columns, log_scale=False)
+    fitted = fitting.fit_exactly(patterns, features, LIKE_WEIGHT_PENALTY, copies="count")
     return fitted.to_table(spark).select(
         F.substring_index("feature", "_", 1).alias("term"),
         F.col("coefficient").alias("weight"),

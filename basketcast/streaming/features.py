@@ -14,7 +14,7 @@ from basketcast.domain import AS_OF, BEHAVIORS, PAIR
 from basketcast.functions.aggregates import counts, last_times
 from basketcast.functions.clock import event_hour, shift
 from basketcast.functions.scores import like_score
-from basketcast.operators import dataset, model
+from basketcast.operators import dataset, fitting
 from basketcast.operators.activity import behavior_counts
 from basketcast.operators.audits import arrived_late
 from basketcast.operators.dataset import FEATURE_GROUPS
@@ -133,4 +133,4 @@ def _fit_pair_model(spark: SparkSession, data_dir: str, as_of: date) -> Purchase
     past, days = read_history(spark, data_dir, as_of), [shift(as_of, -1)]
     labelled = materialize(dataset.with_labels(dataset.candidates(past, days), past, days))
     columns = FEATURE_GROUPS["counts"] + FEATURE_GROUPS["days"]
-    return model.fit(labelled, features_of(columns, log_scale=True))
+    return fitting.fit(labelled, features_of(columns, log_scale=True))

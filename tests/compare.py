@@ -1,5 +1,7 @@
 """Comparing a DataFrame with a DuckDB statement over the same Parquet tables."""
 
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -55,3 +57,9 @@ def by_key(table: DataFrame, *keys: str) -> dict:
     found = {tuple(row[k] for k in keys) if len(keys) > 1 else row[keys[0]]: row for row in rows}
     assert len(found) == len(rows), f"{keys} is not unique"
     return found
+
+
+def run_together(tasks: dict[str, Callable[[], object]]) -> dict[str, Future]:
+    """Run small Spark jobs side by side, since each alone leaves most cores idle."""
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(task) for name, task in tasks.items()}
