@@ -19,6 +19,8 @@ OPTIONS = {
     "cap": (int, "the limit to check against"),
     "top_k": (int, "how many of each user's favourites count"),
     "threshold": (float, "the probability from which a purchase is predicted"),
+    "top_n": (int, "predict this many purchases instead of using a threshold"),
+    "item_path": (str, "the JSON path of the item id in an event's properties"),
     "test_days": (int, "how many days to test"),
     "backfill_days": (int, "how many days to fill in"),
     "refresh_days": (int, "how many days of summaries to store anew"),
@@ -37,8 +39,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in all_jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        _add_arguments(command, job)
+        summary = description.splitlines()[0]
+        _add_arguments(commands.add_parser(name, help=summary, description=description), job)
     return parser
 
 

@@ -71,7 +71,7 @@ def returning_customers() -> list[Column]:
 
 
 def old_rate(behavior: Behavior) -> Column:
-    """Of the users who acted so in the window, the share whose ``X_earlier`` says they had before."""
+    """Of the users who acted so in the window, the share who had before it (``X_earlier``)."""
     old = F.count_if((behavior.count > 0) & F.col(f"{behavior}_earlier"))
     return F.try_divide(old, having(behavior))
 

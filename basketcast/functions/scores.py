@@ -37,7 +37,7 @@ def weighted_counts(weights: Weights, suffix: str = "") -> Column:
     are equal as doubles and can be ranked safely.
     """
     hundredths = total(
-        F.col(f"{behavior}_count{suffix}") * F.round(F.lit(weight) * 100).cast("long")
+        F.col(f"{behavior}_count{suffix}") * F.rint(F.lit(weight) * 100).cast("long")
         for behavior, weight in weights.items()
     )
     return hundredths / 100

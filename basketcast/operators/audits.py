@@ -36,6 +36,11 @@ def item_purchase_cap_audit(events: DataFrame, cap: int = ITEM_PURCHASE_CAP) ->
     return items.withColumn("over_cap", flag(BUY.count > cap))
 
 
+def validity(log: DataFrame) -> DataFrame:
+    """One row with the number of raw rows and of those that are no events."""
+    return log.agg(F.count("*").alias("log_rows"), F.count_if(~is_event()).alias("invalid_rows"))
+
+
 def log_quality(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """For each day of arrival, how many raw rows have each kind of fault."""
     arrivals = log.withColumn("received_day", F.col("received_at").cast("date"))

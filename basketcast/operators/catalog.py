@@ -16,10 +16,12 @@ def require_unique_items(catalog: DataFrame) -> None:
         raise InputError(f"the catalogue lists item {repeated.item_id} more than once")
 
 
-def attach_catalog(rows: DataFrame, catalog: DataFrame) -> DataFrame:
+def attach_catalog(
+    rows: DataFrame, catalog: DataFrame, census: DataFrame | None = None
+) -> DataFrame:
     """Add ``category_id``, ``brand_id`` and ``listed``. Rows of unlisted items stay."""
     listed = catalog.select("item_id", "category_id", "brand_id", F.lit(1).alias("listed"))
-    return balanced_join(rows, listed, ITEM).select(
+    return balanced_join(rows, listed, ITEM, census=census).select(
         *rows.columns, "category_id", "brand_id", F.coalesce("listed", F.lit(0)).alias("listed")
     )
 

@@ -68,10 +68,10 @@ def screen_users(
 ) -> DataFrame:
     """Add to each user what cleaning does with them, under the usual and the strict rule."""
     top = top_clickers(activity, top_n).select("user_id", F.lit(True).alias("_top"))
-    is_top, never_bought = F.col("_top").isNotNull(), BUY.count == 0
+    is_top, never_bought, is_idle = F.isnotnull("_top"), BUY.count == 0, ANY.count < min_events
 
     def verdict(is_crawler: Column) -> Column:
-        return F.when(is_crawler, CRAWLER).when(ANY.count < min_events, LOW_ACTIVITY).otherwise(KEPT)
+        return F.when(is_crawler, CRAWLER).when(is_idle, LOW_ACTIVITY).otherwise(KEPT)
 
     return activity.join(F.broadcast(top), "user_id", "left").select(
         *activity.columns,
@@ -87,7 +87,8 @@ def removal_report(activity: DataFrame) -> DataFrame:
     for verdict in (CRAWLER, LOW_ACTIVITY, KEPT):
         applies = F.col("verdict") == verdict
         records = F.coalesce(F.sum(F.when(applies, ANY.count)), F.lit(0))
-        figures += [F.count_if(applies).alias(f"{verdict}_users"), records.alias(f"{verdict}_records")]
+        figures.append(F.count_if(applies).alias(f"{verdict}_users"))
+        figures.append(records.alias(f"{verdict}_records"))
     return screen_users(activity).agg(*figures)
 
 

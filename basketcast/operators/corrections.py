@@ -9,36 +9,46 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketcast.domain import BEHAVIORS, PAIR
-from basketcast.functions.scores import total
+from basketcast.functions.scores import flag, total
 from basketcast.operators.events import valid_events
+from basketcast.operators.skew import balanced_join
 
 CONTENT = ("user_id", "item_id", "behavior", "ts")
 
 
 def logged_versions(log: DataFrame) -> DataFrame:
     """One version per event of the log. Rows with the same id are copies of each other."""
-    return log.select("event_id", *CONTENT, "received_at").distinct().withColumns(
-        {"delivery_id": F.lit(None).cast("long"), "in_log": F.lit(True)}
-    )
+    events = log.select("event_id", *CONTENT, "received_at").dropDuplicates(["event_id"])
+    return events.withColumns({"delivery_id": F.lit(None).cast("long"), "in_log": F.lit(True)})
+
+
+def newly_logged(log: DataFrame, stored: DataFrame) -> DataFrame:
+    """The versions of the events that the log has gained since ``stored`` last saw it."""
+    seen = stored.where("in_log")
+    new_ids = log.select("event_id").distinct().join(seen, "event_id", "left_anti")
+    return logged_versions(balanced_join(log, new_ids, ("event_id",), "left_semi"))
 
 
-def winning_deliveries(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The delivered versions that beat the stored ones, with what they replace as ``replaced``."""
-    newest = (
-        deliveries.groupBy("event_id")
-        .agg(F.max(F.struct("received_at", "delivery_id", *CONTENT)).alias("version"))
-        .select("event_id", "version.*")
+def changed_versions(stored: DataFrame, offered: DataFrame) -> DataFrame:
+    """The rows to upsert for the ``offered`` versions, each with its forerunner as ``replaced``."""
+    version = F.struct("received_at", "delivery_id", *CONTENT)
+    newest = offered.groupBy("event_id").agg(
+        F.max(version).alias("offer"), F.bool_or(F.isnull("delivery_id")).alias("logged")
     )
     # Few events are touched. Picking them first lets Spark broadcast their ids, if they fit.
     touched = stored.join(newest.select("event_id"), "event_id", "left_semi")
-    current = touched.select(
-        "event_id", F.struct(*CONTENT, "received_at", "delivery_id", "in_log").alias("replaced")
+    current = touched.select("event_id", version.alias("replaced"), "in_log")
+
+    # Structs compare field by field, and the log's null delivery number sorts first.
+    winner = F.greatest("offer", "replaced")
+    was_logged = F.coalesce("in_log", F.lit(False))
+    is_logged = was_logged | F.col("logged")
+    return (
+        newest.join(current, "event_id", "left")
+        .where(~winner.eqNullSafe(F.col("replaced")) | (is_logged != was_logged))
+        .select("event_id", winner.alias("winner"), is_logged.alias("in_log"), "replaced")
+        .select("event_id", "winner.*", "in_log", "replaced")
     )
-    # In a struct a null sorts first, so a missing version and the log's null number both lose.
-    rank = ("received_at", "delivery_id")
-    wins = F.struct(*rank) > F.struct(*(f"replaced.{name}" for name in rank))
-    winners = newest.join(current, "event_id", "left").where(wins)
-    return winners.withColumn("in_log", F.coalesce("replaced.in_log", F.lit(False)))
 
 
 def with_outcome(versions: DataFrame) -> DataFrame:
@@ -52,7 +62,7 @@ def with_outcome(versions: DataFrame) -> DataFrame:
 
 
 def pair_count_changes(pair_counts: DataFrame, winners: DataFrame) -> DataFrame:
-    """The pairs whose counts the winning deliveries alter, with new counts and differences.
+    """The pairs whose counts the ``changed_versions`` alter, with new counts and differences.
 
     Each winner takes one away from the pair of the version that it replaces and adds one to its
     own, so the log is never counted again.
@@ -61,7 +71,7 @@ def pair_count_changes(pair_counts: DataFrame, winners: DataFrame) -> DataFrame:
     withdrawn = winners.select(*(f"replaced.{name}" for name in CONTENT), F.lit(-1).alias("step"))
     steps = valid_events(added.unionByName(withdrawn))
     differences = steps.groupBy(*PAIR).agg(
-        *(F.sum(F.when(b.matches, F.col("step")).otherwise(0)).alias(f"{b}_change") for b in BEHAVIORS)
+        *(F.sum(flag(b.matches) * F.col("step")).alias(f"{b}_change") for b in BEHAVIORS)
     )
 
     change = {b: F.col(f"{b}_change") for b in BEHAVIORS}

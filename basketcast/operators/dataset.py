@@ -44,23 +44,20 @@ def seen_from(events: DataFrame, days: Sequence[date], window: int = CANDIDATE_D
     )
 
 
-def pair_aggregates() -> list[Column]:
-    """A pair's four counts and the days since its latest action of each kind."""
-    days = [F.min(F.when(b.matches, F.col("age"))).alias(f"{b}_days") for b in BEHAVIORS]
-    return [*counts(*BEHAVIORS), *days]
+def candidates(events: DataFrame, days: Sequence[date], *extras: Column) -> DataFrame:
+    """Each day's candidates with their counts and the days since each kind of action.
 
-
-def candidates(events: DataFrame, days: Sequence[date], window: int = CANDIDATE_DAYS) -> DataFrame:
-    """Each day's candidates with their own features. This also works on a stream."""
-    return seen_from(events, days, window).groupBy(*CANDIDATE).agg(*pair_aggregates())
+    Further aggregates can be had in the same pass as ``extras``. This also works on a stream.
+    """
+    recency = [F.min(F.when(b.matches, F.col("age"))).alias(f"{b}_days") for b in BEHAVIORS]
+    return seen_from(events, days).groupBy(*CANDIDATE).agg(*counts(*BEHAVIORS), *recency, *extras)
 
 
-def cleaned_candidates(
-    events: DataFrame, days: Sequence[date], window: int = CANDIDATE_DAYS
-) -> DataFrame:
+def cleaned_candidates(events: DataFrame, days: Sequence[date], *extras: Column) -> DataFrame:
     """The candidates of the users whom each day's cleaning keeps, judged by what it could know."""
     per_day = (
-        clean(candidates(events, [day], window), user_activity(history(events, day))) for day in days
+        clean(candidates(events, [day], *extras), user_activity(history(events, day)))
+        for day in days
     )
     return reduce(DataFrame.unionByName, per_day)
 
@@ -82,7 +79,7 @@ def user_totals(pairs: DataFrame) -> DataFrame:
 def item_totals(pairs: DataFrame, catalog: DataFrame) -> DataFrame:
     """``item_X``: each item's counts in the window, with its category and brand."""
     items = _totals(pairs, "item", FEATURE_GROUPS["counts"])
-    return reusable(items).join(catalog.select("item_id", "category_id", "brand_id"), "item_id", "left")
+    return items.join(catalog.select("item_id", "category_id", "brand_id"), "item_id", "left")
 
 
 def group_totals(items: DataFrame, grain: str) -> DataFrame:
@@ -104,7 +101,8 @@ def assemble(
     table = balanced_join(
         table, described.drop("category_id", "brand_id"), ("as_of", "item_id"), census=pairs
     )
-    return table.select(*pairs.columns, *(name for name in FEATURE_COLUMNS if name not in pairs.columns))
+    added = [name for name in FEATURE_COLUMNS if name not in pairs.columns]
+    return table.select(*pairs.columns, *added)
 
 
 def feature_table(pairs: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -137,4 +135,4 @@ def item_snapshots(
 
 def _totals(rows: DataFrame, grain: str, sources: Sequence[str]) -> DataFrame:
     sums = [F.sum(source).alias(name) for source, name in zip(sources, FEATURE_GROUPS[grain])]
-    return rows.groupBy("as_of", f"{grain}_id").agg(*sums)
+    return reusable(rows.groupBy("as_of", f"{grain}_id").agg(*sums))

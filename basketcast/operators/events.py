@@ -20,7 +20,8 @@ def has_known_behavior() -> Column:
 
 def is_event() -> Column:
     """Whether a row says who did what to which item, and when. Never null."""
-    return F.isnotnull("user_id") & F.isnotnull("item_id") & F.isnotnull("ts") & has_known_behavior()
+    is_complete = F.isnotnull("user_id") & F.isnotnull("item_id") & F.isnotnull("ts")
+    return is_complete & has_known_behavior()
 
 
 def valid_events(log: DataFrame) -> DataFrame:

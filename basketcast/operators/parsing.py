@@ -42,7 +42,7 @@ def conform(raw: DataFrame, fields: Mapping[str, Column], codes: Mapping[str, in
     return valid_events(log)
 
 
-def judge_lines(lines: DataFrame, codes: Mapping[str, int]) -> DataFrame:
+def check_lines(lines: DataFrame, codes: Mapping[str, int]) -> DataFrame:
     """Split export lines and add a ``verdict``: ``accepted`` or the first fault found."""
     text = F.col("line_text")
     # One field too many is enough to reject a line, so the rest of it is not split further.
@@ -69,9 +69,9 @@ def judge_lines(lines: DataFrame, codes: Mapping[str, int]) -> DataFrame:
     return typed.withColumn("verdict", verdict)
 
 
-def accepted_events(judged: DataFrame) -> DataFrame:
+def accepted_events(checked: DataFrame) -> DataFrame:
     """The accepted lines as typed events."""
-    return judged.where(F.col("verdict") == ACCEPTED).select(
+    return checked.where(F.col("verdict") == ACCEPTED).select(
         "line_id",
         "file_name",
         *(F.col(name).cast("long") for name in ID_FIELDS),
@@ -81,16 +81,16 @@ def accepted_events(judged: DataFrame) -> DataFrame:
     )
 
 
-def rejected_lines(judged: DataFrame) -> DataFrame:
+def rejected_lines(checked: DataFrame) -> DataFrame:
     """The other lines, whole and unchanged, each with its reason."""
-    return judged.where(F.col("verdict") != ACCEPTED).select(
+    return checked.where(F.col("verdict") != ACCEPTED).select(
         "line_id", "file_name", "line_text", F.col("verdict").alias("reason")
     )
 
 
-def verdicts_per_file(judged: DataFrame) -> DataFrame:
+def verdicts_per_file(checked: DataFrame) -> DataFrame:
     """How many lines of each file got each verdict, the first of them, and their share."""
-    tally = judged.groupBy("file_name", "verdict").agg(
+    tally = checked.groupBy("file_name", "verdict").agg(
         F.count("*").alias("line_count"), F.min("line_id").alias("first_line_id")
     )
     # A file has one row per verdict by now, so a window is safe.

@@ -24,7 +24,7 @@ HEAVY_SHARE = 0.002
 
 
 def daily_reach_sketches(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per category or brand and day: the events, and HyperLogLog sketches of visitors and buyers."""
+    """Per category or brand and day: events, and HyperLogLog sketches of visitors and buyers."""
     visits = events.groupBy(*PAIR, event_day().alias("event_day")).agg(*counts(ANY, BUY))
     placed = attach_catalog(reusable(visits), catalog).select(
         "*", _each_grain(category="category_id", brand="brand_id")
@@ -50,7 +50,8 @@ def reach(sketches: DataFrame, as_of: date, periods: Windows = AUDIENCE_PERIODS)
         .groupBy("grain", "grain_id", "period_days")
         .agg(
             *summed_counts(ANY),
-            *(F.hll_sketch_estimate(F.hll_union_agg(who)).alias(who) for who in ("visitors", "buyers")),
+            F.hll_sketch_estimate(F.hll_union_agg("visitors")).alias("visitors"),
+            F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("buyers"),
         )
     )
 
@@ -94,9 +95,10 @@ def heavy_clickers(events: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     user, item = (F.when(F.col(key).isin(ids), F.col(key)) for key, ids in zip(PAIR, suspects))
 
     # All other keys of a grain are counted together under a null id, which yields the total.
+    # The window therefore holds only the suspects and that one row.
     tally = clicks.select(_each_grain(user=user, item=item)).groupBy("grain", "grain_id").count()
     total_clicks = F.sum("count").over(Window.partitionBy("grain")).alias("total_clicks")
-    counted = tally.select("grain", "grain_id", F.col("count").alias("click_estimate"), total_clicks)
+    counted = tally.select("*", total_clicks).withColumnRenamed("count", "click_estimate")
     is_heavy = F.col("click_estimate") / F.col("total_clicks") >= share
     return counted.where(F.isnotnull("grain_id") & is_heavy)
 

@@ -6,16 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketcast.domain import AS_OF, BUY, CART, CLICK, FAV
 from basketcast.operators import affinity, sequence
-from basketcast.plans.common import (
-    COUNTS,
-    PREFERENCES,
-    each,
-    elapsed,
-    over_events,
-    read_catalog,
-    read_history,
-)
+from basketcast.plans.reading import read_catalog, read_history
+from basketcast.plans.sql import COUNTS, PREFERENCES, each, elapsed, over_events
 
+# Pieces of the SQL statements below.
 PER_CATEGORY = "FROM history WHERE category_id IS NOT NULL GROUP BY user_id, category_id"
 PER_BRAND = "FROM history WHERE brand_id IS NOT NULL GROUP BY user_id, brand_id"
 CATEGORY_COUNTS = f"(SELECT user_id, category_id, {COUNTS} {PER_CATEGORY})"

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from basketcast.domain import AS_OF, BRAND
 from basketcast.functions import rates
 from basketcast.operators import audience
-from basketcast.plans.common import COUNTS, PER_USER, each, over_events, read_catalog, read_history
-from basketcast.sources.day_tables import store_features
+from basketcast.plans.reading import read_catalog, read_history
+from basketcast.plans.sql import COUNTS, PER_USER, each, over_events
+from basketcast.sources.day_tables import store_day
 
+# Pieces of the SQL statements below.
 BOUNCE = "avg((event_count = 1 AND click_count = 1)::INT) AS bounce_rate"
 ACTIVE = "avg((click_count >= 3)::INT) AS active_rate"
 BRAND_USERS = f"""(
@@ -26,7 +28,7 @@ def brand_audience_job(
     """
     events = read_history(spark, data_dir, as_of)
     ratios = audience.cleaned_period_ratios(events, read_catalog(spark, data_dir), as_of)
-    return store_features(ratios, output_dir, "brand_audience", as_of)
+    return store_day(ratios, output_dir, "brand_audience", as_of)
 
 
 BRAND_AUDIENCE_JOB_SQL = over_events(f"""
@@ -75,7 +77,7 @@ PER_CAPITA_ACTIONS_SQL = over_events(f"""
 
 
 def repeat_customer_rate(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Give each brand's share of buyers who bought again within a period; likewise other actions."""
+    """Give each brand's share of buyers who bought again in a period; likewise other actions."""
     events = read_history(spark, data_dir, as_of)
     return audience.repeat_customer_rate(events, read_catalog(spark, data_dir), as_of)
 
@@ -89,7 +91,7 @@ REPEAT_CUSTOMER_RATE_SQL = over_events("""
 
 
 def old_customer_rate(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Give each brand's share of a period's buyers who had bought before; likewise other actions."""
+    """Give each brand's share of a period's buyers who bought before; likewise other actions."""
     events = read_history(spark, data_dir, as_of)
     return audience.old_customer_rate(events, read_catalog(spark, data_dir), as_of)
 

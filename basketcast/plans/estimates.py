@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from basketcast.domain import AS_OF, AUDIENCE_PERIODS
 from basketcast.functions.clock import days_ending, shift
 from basketcast.operators import sketches
-from basketcast.plans.common import read_catalog, read_history
-from basketcast.sources.day_tables import DayTable
+from basketcast.plans.reading import read_catalog, read_history
+from basketcast.sources.day_tables import DayTable, gathered
 from basketcast.sources.files import child
 from basketcast.sources.workspace import resolve_output
 
@@ -28,15 +28,16 @@ def approx_audience_reach(
     events = read_history(spark, data_dir, as_of, refresh_days)
     daily = sketches.daily_reach_sketches(events, read_catalog(spark, data_dir))
     table = DayTable(spark, child(resolve_output(spark, output_dir), "reach_sketches"), "event_day")
-    table.replace_days(daily, days_ending(shift(as_of, -1), refresh_days))
-    needed = days_ending(shift(as_of, -1), max(AUDIENCE_PERIODS))
+    yesterday = shift(as_of, -1)
+    table.replace_days(gathered(daily, "event_day"), days_ending(yesterday, refresh_days))
+    needed = days_ending(yesterday, max(AUDIENCE_PERIODS))
     return sketches.reach(table.read(needed, daily.schema), as_of)
 
 
 def approx_activity_quantiles(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int | None = None
 ) -> DataFrame:
-    """Estimate the spread of user and item activity, to judge the cleaning limits and caps."""
+    """Estimate the spread of user and item activity, to help choose cleaning limits and caps."""
     return sketches.activity_quantiles(read_history(spark, data_dir, as_of, days))
 
 

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcast.domain import AS_OF, BUY, CLICK, FAV, TRAINING_DAYS
+from basketcast.functions.aggregates import first_times, last_times
 from basketcast.functions.clock import days_ending, shift
-from basketcast.functions.scores import f1_score
+from basketcast.functions.scores import f1_score, mean_gap_hours
 from basketcast.operators import dataset, evaluation, fitting, model
-from basketcast.operators.activity import mean_gaps
 from basketcast.operators.dataset import CANDIDATE, FEATURE_COLUMNS, FEATURE_GROUPS
 from basketcast.operators.events import purchased_pairs
 from basketcast.operators.model import features_of
-from basketcast.plans.common import ACCURACY, over_events, read_catalog, read_events
+from basketcast.plans.reading import read_catalog, read_events
+from basketcast.plans.sql import ACCURACY, over_events
 from basketcast.session import in_parallel
 from basketcast.sources.day_tables import DayTable
 from basketcast.sources.files import child
@@ -23,6 +24,7 @@ from basketcast.sources.workspace import materialize, resolve_output
 
 GAP_BEHAVIORS = (CLICK, FAV, BUY)
 
+# A piece of the SQL statements below.
 TRUTH = """truth AS (
     SELECT DISTINCT user_id, item_id, 1 AS hit FROM actions WHERE behavior = 4 AND age = 0)"""
 
@@ -85,7 +87,8 @@ def cart_rule_backtest(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, test_days: int = TRAINING_DAYS + 1
 ) -> DataFrame:
     """Mark, day by day, the baseline to beat: what was left in the cart yesterday is bought."""
-    return evaluation.cart_rule_backtest(read_events(spark, data_dir), days_ending(as_of, test_days))
+    days = days_ending(as_of, test_days)
+    return evaluation.cart_rule_backtest(read_events(spark, data_dir), days)
 
 
 CART_RULE_BACKTEST_SQL = over_events(f"""
@@ -121,7 +124,8 @@ FEATURE_SIGNAL_REPORT_SQL = over_events("""
     features AS (
         FROM kinds, (VALUES (1, '_count'), (2, '_days'), (3, '_gap')) measures (place, suffix)),
     ranked AS (
-        SELECT kind || suffix AS feature, measures[place] AS value, positive AND value IS NOT NULL AS hit,
+        SELECT kind || suffix AS feature, measures[place] AS value,
+               positive AND value IS NOT NULL AS hit,
                rank() OVER (PARTITION BY feature ORDER BY value NULLS LAST)
                    + (count(*) OVER (PARTITION BY feature, value) - 1) / 2 AS mid_rank
         FROM features LEFT JOIN measured USING (kind))
@@ -134,10 +138,10 @@ FEATURE_SIGNAL_REPORT_SQL = over_events("""
 def feature_group_ablation(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Test which feature families help, by refitting the model without each in turn."""
     events, days = read_events(spark, data_dir), days_ending(as_of, 2)
-    gaps = mean_gaps(dataset.seen_from(events, days), CANDIDATE, *GAP_BEHAVIORS)
     groups = {**FEATURE_GROUPS, "gaps": [f"{b}_gap_hours" for b in GAP_BEHAVIORS]}
-    pairs = dataset.cleaned_candidates(events, days).join(
-        gaps.select(*CANDIDATE, *groups["gaps"]), list(CANDIDATE)
+    times = [*first_times(*GAP_BEHAVIORS), *last_times(*GAP_BEHAVIORS)]
+    pairs = dataset.cleaned_candidates(events, days, *times).select(
+        *CANDIDATE, *groups["counts"], *groups["days"], *map(mean_gap_hours, GAP_BEHAVIORS)
     )
     labelled = dataset.with_labels(pairs, events, days)
     table = materialize(dataset.feature_table(labelled, read_catalog(spark, data_dir)))
@@ -147,9 +151,8 @@ def feature_group_ablation(spark: SparkSession, data_dir: str, as_of: date = AS_
     variants = {"all": everything}
     for group, columns in groups.items():
         variants[f"no_{group}"] = [name for name in everything if name not in columns]
-    models = in_parallel(
-        spark, lambda names: fitting.fit(train, features_of(names, log_scale=True)), variants.values()
-    )
+    inputs = [features_of(columns, log_scale=True) for columns in variants.values()]
+    models = in_parallel(spark, lambda features: fitting.fit(train, features), inputs)
     return evaluation.compare_models(test, dict(zip(variants, models)), baseline="all")
 
 
@@ -190,4 +193,5 @@ def rolling_model_backtest(
         F.count("*").alias("candidates"), F.sum("label").alias("positives")
     )
     marks = evaluation.mark_days(picks.read(days), purchased_pairs(events, days), days)
-    return evaluation.for_every_day(sizes, days).join(marks, "as_of").select("*", f1_score())
+    both = evaluation.for_every_day(sizes, days).join(marks, "as_of")
+    return both.select(*sizes.columns, "bought", "predicted", "correct", f1_score())

@@ -9,16 +9,10 @@ from pyspark.sql import functions as F
 from basketcast.domain import AS_OF, PAIR
 from basketcast.functions.clock import days_ending
 from basketcast.functions.scores import f1_score
-from basketcast.operators import cleaning, dataset, evaluation, fitting, model
+from basketcast.operators import audits, cleaning, dataset, evaluation, fitting, model
 from basketcast.operators.catalog import require_unique_items
-from basketcast.operators.events import (
-    EVENT_COLUMNS,
-    history,
-    is_event,
-    purchased_pairs,
-    valid_events,
-)
-from basketcast.plans.common import read_catalog
+from basketcast.operators.events import EVENT_COLUMNS, history, purchased_pairs, valid_events
+from basketcast.plans.reading import read_catalog
 from basketcast.sources.day_tables import DayTable
 from basketcast.sources.files import child
 from basketcast.sources.inputs import BEHAVIOR_LOG
@@ -33,16 +27,19 @@ def daily_forecast_run(
     data_dir: str,
     as_of: date = AS_OF,
     output_dir: str | None = None,
+    top_n: int | None = None,
     restart: bool = False,
 ) -> DataFrame:
     """Clean the log, build features, fit the model, predict the day's purchases and mark them.
 
     Every stage stores its tables below ``forecast`` under the prediction day. After a stop the
     same call resumes at the unfinished stage; after a finished run, or with ``restart``, it
-    redoes that day and no other. Returns the run's one row of marks.
+    redoes that day and no other. It predicts the candidates with a probability of at least one
+    half, or the ``top_n`` best, and returns the run's one row of marks.
     """
-    forecast = Forecast(spark, data_dir, as_of, child(resolve_output(spark, output_dir), "forecast"))
-    progress = Progress(spark, child(forecast.folder, "progress", as_of.isoformat()), restart)
+    folder = child(resolve_output(spark, output_dir), "forecast")
+    forecast = Forecast(spark, data_dir, as_of, folder, top_n)
+    progress = Progress(spark, child(folder, "progress", as_of.isoformat()), restart)
     for stage in (
         forecast.validate,
         forecast.clean,
@@ -64,11 +61,15 @@ class Forecast:
     day from those of the prediction day, so consecutive forecasts never share a folder.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, as_of: date, folder: str):
+    def __init__(
+        self, spark: SparkSession, data_dir: str, as_of: date, folder: str, top_n: int | None
+    ):
         self.spark = spark
         self.as_of = as_of
         self.days = days_ending(as_of, 2)
         self.folder = folder
+        self.top_n = top_n
+        self.stored: dict[str, DataFrame] = {}
         self.log = BEHAVIOR_LOG.read(spark, data_dir)
         self.catalog = read_catalog(spark, data_dir)
         self.events = valid_events(self.log)
@@ -76,10 +77,8 @@ class Forecast:
     def validate(self) -> None:
         """Refuse a faulty catalogue and report the log rows that are no events."""
         require_unique_items(self.catalog)
-        tally = self.log.agg(
-            F.count("*").alias("log_rows"), F.count_if(~is_event()).alias("invalid_rows")
-        )
-        logger.info("input: %s", self.store("input_report", tally).first().asDict())
+        report = self.store("input_report", audits.validity(self.log))
+        logger.info("input: %s", report.first().asDict())
 
     def clean(self) -> None:
         """Store the history without crawlers and near-inactive users."""
@@ -111,8 +110,12 @@ class Forecast:
     def predict(self) -> None:
         """Store the prediction day's candidates that the saved model expects to be bought."""
         rows = self.load("training_table").where(F.col("as_of") == self.as_of)
-        scored = model.predict(model.PurchaseModel.from_table(self.load("model")), rows)
-        self.store("predictions", scored.where(F.col("predicted") == 1).select(*PAIR, "probability"))
+        saved = model.PurchaseModel.from_table(self.load("model"))
+        if self.top_n is None or not saved.is_trained:
+            picks = model.predict(saved, rows).where(F.col("predicted") == 1)
+        else:
+            picks = model.top_picks(saved, rows, self.top_n)
+        self.store("predictions", picks.select(*PAIR, "probability"))
 
     def mark(self) -> None:
         """Store the sizes of the run and how the predictions fare against the day's purchases."""
@@ -128,16 +131,17 @@ class Forecast:
             F.count_if(~is_training & is_bought).alias("test_positives"),
         )
         hits = evaluation.mark_days(picks, truth, [self.as_of]).first()
-        outcome = {name: F.lit(hits[name]).cast("long") for name in ("bought", "predicted", "correct")}
-        self.store("marks", sizes.withColumns(outcome).select("*", f1_score()))
+        outcome = [F.lit(hits[n]).cast("long").alias(n) for n in ("bought", "predicted", "correct")]
+        self.store("marks", sizes.select("*", *outcome).select("*", f1_score()))
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace this forecast's part of a table."""
-        return self._table(name).replace_day(rows, self.as_of)
+        self.stored[name] = self._table(name).replace_day(rows, self.as_of)
+        return self.stored[name]
 
     def load(self, name: str) -> DataFrame:
-        """This forecast's part of a table."""
-        return self._table(name).read_day(self.as_of)
+        """This forecast's part of a table, whether this run stored it or one that stopped."""
+        return self.stored[name] if name in self.stored else self._table(name).read_day(self.as_of)
 
     def _table(self, name: str) -> DayTable:
         return DayTable(self.spark, child(self.folder, name), "forecast_day")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from basketcast.functions.clock import event_day
 from basketcast.operators import audits, catalog, parsing
 from basketcast.operators.events import EVENT_COLUMNS, valid_events
-from basketcast.plans.common import over_events, read_catalog
-from basketcast.sources.day_tables import DayTable, append_unseen
+from basketcast.plans.reading import read_catalog
+from basketcast.plans.sql import over_events
+from basketcast.sources.day_tables import append_unseen, gathered, replace_partitions
 from basketcast.sources.files import child
 from basketcast.sources.inputs import (
     BEHAVIOR_CODES,
@@ -18,8 +19,7 @@ from basketcast.sources.inputs import (
     TRACKING_EVENTS,
     read_settings,
 )
-from basketcast.sources.literals import small_table
-from basketcast.sources.workspace import resolve_output
+from basketcast.sources.workspace import materialize, resolve_output
 
 logger = logging.getLogger(__name__)
 
@@ -34,7 +34,7 @@ typed AS (
                 THEN try_strptime(f[5], ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H']) END AS ts
     FROM split LEFT JOIN behavior_codes ON action_name =
         translate(f[4], 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')),
-judged AS (
+checked AS (
     SELECT *, CASE
         WHEN coalesce(trim(line_text, ' '), '') = '' THEN 'blank'
         WHEN line_text = 'event_id,user_id,item_id,action,time' THEN 'header'
@@ -57,35 +57,35 @@ def ingest_log_lines(
     job can be rerun, restarted, or given new exports.
     """
     output = resolve_output(spark, output_dir)
-    judged = _judged_lines(spark, data_dir)
-    append_unseen(parsing.rejected_lines(judged), child(output, "quarantine"), "line_id", "reason")
-    accepted = parsing.accepted_events(judged)
+    checked = _checked_lines(spark, data_dir)
+    append_unseen(parsing.rejected_lines(checked), child(output, "quarantine"), "line_id", "reason")
+    accepted = parsing.accepted_events(checked)
     return append_unseen(accepted, child(output, "ingested_log"), "line_id", "event_day")
 
 
 INGEST_LOG_LINES_SQL = f"""{LINE_VERDICTS_SQL}
 SELECT line_id, file_name, f[1]::BIGINT AS event_id, f[2]::BIGINT AS user_id,
        f[3]::BIGINT AS item_id, behavior, ts, ts::DATE AS event_day
-FROM judged WHERE verdict = 'accepted'"""
+FROM checked WHERE verdict = 'accepted'"""
 
 
 def ingest_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check export files before loading: how many lines of each pass, and why the others fail."""
-    return parsing.verdicts_per_file(_judged_lines(spark, data_dir))
+    return parsing.verdicts_per_file(_checked_lines(spark, data_dir))
 
 
 INGEST_REJECT_REPORT_SQL = f"""{LINE_VERDICTS_SQL}
 SELECT file_name, verdict, count(*) AS line_count, min(line_id) AS first_line_id,
        count(*) / sum(count(*)) OVER (PARTITION BY file_name) AS file_share
-FROM judged GROUP BY file_name, verdict"""
+FROM checked GROUP BY file_name, verdict"""
 
 
-def import_tracking_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def import_tracking_events(spark: SparkSession, data_dir: str, item_path: str = "$.k") -> DataFrame:
     """Turn a general tracking table, with named actions and JSON properties, into a log."""
     fields = {
         "event_id": F.col("event_id"),
         "user_id": F.col("user_id"),
-        "item_id": F.get_json_object("props", "$.k"),
+        "item_id": F.get_json_object("props", item_path),
         "action": F.col("event_type"),
         "ts": F.col("ts"),
     }
@@ -93,8 +93,8 @@ def import_tracking_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 IMPORT_TRACKING_EVENTS_SQL = """
-SELECT event_id, user_id, try_cast(regexp_extract(props, '"k": *(-?[0-9]+)', 1) AS BIGINT) AS item_id,
-       behavior, ts
+SELECT event_id, user_id,
+       try_cast(regexp_extract(props, '"k": *(-?[0-9]+)', 1) AS BIGINT) AS item_id, behavior, ts
 FROM events JOIN behavior_codes ON action_name = lower(event_type)
 WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND ts IS NOT NULL"""
 
@@ -102,22 +102,21 @@ WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND ts IS NOT NULL"""
 def attach_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the valid log by day with each event's category and brand.
 
-    Writes ``enriched_log`` and ``enriched_log_report``, which counts the invalid rows. A catalogue
-    that lists an item twice is refused before anything is written.
+    Writes ``enriched_log`` and adds the number of invalid rows to ``enriched_log_report``. A
+    catalogue that lists an item twice is refused before anything is written.
     """
     log, items = BEHAVIOR_LOG.read(spark, data_dir), read_catalog(spark, data_dir)
     catalog.require_unique_items(items)
 
     output = resolve_output(spark, output_dir)
     enriched = catalog.attach_catalog(valid_events(log).select(*EVENT_COLUMNS), items)
-    table = DayTable(spark, child(output, "enriched_log"), "event_day")
-    stored = table.replace_all(enriched.withColumn("event_day", event_day()))
-
-    log_rows = log.count()
-    invalid_rows = log_rows - stored.count()
-    logger.info("%d of %d log rows were invalid", invalid_rows, log_rows)
-    report = small_table(spark, [(log_rows, invalid_rows)], "log_rows bigint, invalid_rows bigint")
-    report.write.parquet(child(output, "enriched_log_report"), mode="overwrite")
+    by_day = gathered(enriched.withColumn("event_day", event_day()), "event_day")
+    stored = replace_partitions(by_day, child(output, "enriched_log"), "event_day")
+
+    report = materialize(audits.validity(log))
+    logger.info("input: %s", report.first().asDict())
+    stamped = report.withColumn("checked_at", F.current_timestamp())
+    stamped.write.parquet(child(output, "enriched_log_report"), mode="append")
     return stored.drop("event_day")
 
 
@@ -152,5 +151,5 @@ def _codes(spark: SparkSession, data_dir: str) -> dict[str, int]:
     return {row.action_name: row.behavior for row in read_settings(spark, data_dir, BEHAVIOR_CODES)}
 
 
-def _judged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parsing.judge_lines(LOG_LINES.read(spark, data_dir), _codes(spark, data_dir))
+def _checked_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parsing.check_lines(LOG_LINES.read(spark, data_dir), _codes(spark, data_dir))

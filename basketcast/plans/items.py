@@ -19,20 +19,13 @@ from basketcast.operators import (
     windows,
 )
 from basketcast.operators.skew import balanced_join
-from basketcast.plans.common import (
-    COUNTS,
-    PER_USER,
-    PREFERENCES,
-    each,
-    over_events,
-    read_catalog,
-    read_history,
-    side_by_side,
-)
-from basketcast.sources.day_tables import store_features
+from basketcast.plans.reading import read_catalog, read_history
+from basketcast.plans.sql import COUNTS, PER_USER, PREFERENCES, each, over_events, side_by_side
+from basketcast.sources.day_tables import store_day
 from basketcast.sources.inputs import POPULARITY_WEIGHTS, read_settings
 from basketcast.sources.workspace import materialize, resolve_output
 
+# Pieces of the SQL statements below.
 WITH_PAIR_BUYS = "*, count(*) FILTER (behavior = 4) OVER (PARTITION BY user_id, item_id) AS buys"
 RETURNING = """count(DISTINCT user_id) FILTER (buys >= 1) AS buyers,
     count(DISTINCT user_id) FILTER (buys >= 2) AS returning_buyers,
@@ -49,7 +42,7 @@ def item_feature_job(
     Cleans the log and writes ``item_features`` under the prediction day.
     """
     pairs = items.cleaned_pair_counts(read_history(spark, data_dir, as_of))
-    return store_features(items.item_features(pairs), output_dir, "item_features", as_of)
+    return store_day(items.item_features(pairs), output_dir, "item_features", as_of)
 
 
 ITEM_FEATURE_JOB_SQL = over_events(f"""
@@ -70,8 +63,8 @@ def category_feature_job(
     events = read_history(spark, data_dir, as_of)
     counts = affinity.group_counts(events, read_catalog(spark, data_dir))
     counts = materialize(cleaning.clean(counts, cleaning.user_activity(events)))
-    totals = store_features(items.category_features(counts), output, "category_features", as_of)
-    liking = store_features(affinity.preferences(counts), output, "user_category_preferences", as_of)
+    totals = store_day(items.category_features(counts), output, "category_features", as_of)
+    liking = store_day(affinity.preferences(counts), output, "user_category_preferences", as_of)
     both = balanced_join(liking, totals, CATEGORY, census=totals, weight=F.col("category_users"))
     return both.select("user_id", *totals.columns, *liking.drop("user_id", *CATEGORY).columns)
 

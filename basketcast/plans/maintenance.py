@@ -11,7 +11,8 @@ from basketcast.operators import corrections
 from basketcast.operators.activity import behavior_counts
 from basketcast.operators.dataset import item_snapshots
 from basketcast.operators.events import valid_events
-from basketcast.plans.common import COUNTS, each, over_events, read_events
+from basketcast.plans.reading import read_events
+from basketcast.plans.sql import COUNTS, each, over_events
 from basketcast.sources.batch_tables import DELETED, BatchTable, UpsertTable
 from basketcast.sources.day_tables import DayTable
 from basketcast.sources.files import child
@@ -34,10 +35,10 @@ def merge_late_events(
     """Upsert late deliveries and corrections into the stored log, keeping the newest versions.
 
     The first run stores the log as ``event_versions``. Every run then adds one batch with just
-    the deliveries that win, and returns the table as read back.
+    the events that change, and returns the table as read back.
     """
-    versions = _event_versions(spark, data_dir, resolve_output(spark, output_dir), "event_versions")
-    winners = corrections.winning_deliveries(versions.read(), LATE_EVENTS.read(spark, data_dir))
+    path = child(resolve_output(spark, output_dir), "event_versions")
+    versions, winners = _versions_and_changes(spark, data_dir, path)
     versions.write(winners, versions.last_batch() + 1)
     return corrections.with_outcome(versions.read())
 
@@ -61,16 +62,14 @@ def refresh_pair_counts(
     from the state before it, so no delivery is ever counted twice.
     """
     output = resolve_output(spark, output_dir)
-    versions = _event_versions(spark, data_dir, output, "counted_events")
+    versions, winners = _versions_and_changes(spark, data_dir, child(output, "counted_events"))
     counts = pair_count_table(spark, output)
     if counts.last_batch() is None:
         first_counts = behavior_counts(valid_events(versions.read()), PAIR)
         counts.write(first_counts.withColumn(DELETED, F.lit(False)), 0)
 
     done = versions.last_batch()
-    winners = materialize(
-        corrections.winning_deliveries(versions.read(), LATE_EVENTS.read(spark, data_dir))
-    )
+    winners = materialize(winners)
     history = BatchTable(spark, child(output, "pair_count_changes"), PAIR_CHANGE_SCHEMA)
     changes = history.write(corrections.pair_count_changes(counts.read(done), winners), done + 1)
     counts.write(changes.withColumn(DELETED, F.col("outcome") == "deleted"), done + 1)
@@ -123,9 +122,15 @@ def pair_count_table(spark: SparkSession, output_dir: str) -> UpsertTable:
     return UpsertTable(spark, child(output_dir, "pair_counts"), schema, PAIR)
 
 
-def _event_versions(spark: SparkSession, data_dir: str, output_dir: str, name: str) -> UpsertTable:
-    """A table with one version per event, filled from the log if it is new."""
-    table = UpsertTable(spark, child(output_dir, name), VERSION_SCHEMA, ("event_id",))
+def _versions_and_changes(
+    spark: SparkSession, data_dir: str, path: str
+) -> tuple[UpsertTable, DataFrame]:
+    """A table with one version per event, filled from the log if it is new, and what to upsert."""
+    table = UpsertTable(spark, path, VERSION_SCHEMA, ("event_id",))
+    log, offered = BEHAVIOR_LOG.read(spark, data_dir), LATE_EVENTS.read(spark, data_dir)
     if table.last_batch() is None:
-        table.write(corrections.logged_versions(BEHAVIOR_LOG.read(spark, data_dir)), 0)
-    return table
+        table.write(corrections.logged_versions(log), 0)
+    else:
+        gained = corrections.newly_logged(log, table.read())
+        offered = offered.unionByName(gained, allowMissingColumns=True)
+    return table, corrections.changed_versions(table.read(), offered)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketcast.domain import AS_OF, BUY, CLICK, FAV, PAIR
 from basketcast.operators import activity, affinity, pairs, sequence, trends
-from basketcast.plans.common import (
+from basketcast.plans.reading import read_catalog, read_history
+from basketcast.plans.sql import (
     COUNT_NAMES,
     COUNTS,
     DECAYED,
@@ -15,12 +16,11 @@ from basketcast.plans.common import (
     each,
     elapsed,
     over_events,
-    read_catalog,
-    read_history,
     side_by_side,
 )
-from basketcast.sources.day_tables import store_features
+from basketcast.sources.day_tables import store_day
 
+# Pieces of the SQL statements below.
 PAIR_COUNTS = f"(SELECT user_id, item_id, {COUNTS} FROM history GROUP BY user_id, item_id)"
 LIKE_SCORE = "0.1 * click_count + fav_count + cart_count + 5 * buy_count"
 PREVIOUS = "lag(ts) OVER (PARTITION BY user_id, item_id, behavior ORDER BY ts) AS previous"
@@ -38,7 +38,7 @@ def user_item_feature_job(
     Cleans the log and writes ``user_item_features`` under the prediction day.
     """
     features = pairs.cleaned_pair_features(read_history(spark, data_dir, as_of), as_of)
-    return store_features(features, output_dir, "user_item_features", as_of)
+    return store_day(features, output_dir, "user_item_features", as_of)
 
 
 USER_ITEM_FEATURE_JOB_SQL = over_events(f"""

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from basketcast.domain import AS_OF, CART_CAP, ITEM_PURCHASE_CAP
 from basketcast.operators import audits, cleaning, cohorts
 from basketcast.operators.events import EVENT_COLUMNS
-from basketcast.plans.common import over_events, read_events, read_history
-from basketcast.sources.day_tables import store_features
+from basketcast.plans.reading import read_events, read_history
+from basketcast.plans.sql import over_events
+from basketcast.sources.day_tables import store_day
 from basketcast.sources.workspace import resolve_output
 
 NEW_BUYER_DAY = date(2023, 11, 19)
@@ -37,10 +38,10 @@ def clean_behavior_log(
     """
     output = resolve_output(spark, output_dir)
     events = read_history(spark, data_dir, as_of).select(*EVENT_COLUMNS)
-    activity = store_features(cleaning.user_activity(events), output, "user_activity", as_of)
-    report = store_features(cleaning.removal_report(activity), output, "cleaning_report", as_of)
+    activity = store_day(cleaning.user_activity(events), output, "user_activity", as_of)
+    report = store_day(cleaning.removal_report(activity), output, "cleaning_report", as_of)
     logger.info("cleaning for %s: %s", as_of, report.first().asDict())
-    return store_features(cleaning.clean(events, activity), output, "cleaned_log", as_of)
+    return store_day(cleaning.clean(events, activity), output, "cleaned_log", as_of)
 
 
 CLEAN_BEHAVIOR_LOG_SQL = over_events("SELECT event_id, user_id, item_id, behavior, ts FROM cleaned")

@@ -1,30 +1,11 @@
-"""What most jobs start from, as DataFrames and as SQL."""
+"""Pieces of DuckDB SQL that the jobs' ``<JOB>_SQL`` statements share. Spark never runs them.
 
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession
+The statements say what a job means in the most direct way, with windows and self-joins that would
+not scale. They can use these views: ``actions`` (the valid rows, with their ``age`` in days on the
+prediction day), ``history`` (those before that day, with category and brand) and ``cleaned``.
+"""
 
 from basketcast.domain import BEHAVIORS, FEATURE_WINDOWS, Behavior
-from basketcast.operators.events import history, valid_events
-from basketcast.sources.inputs import BEHAVIOR_LOG, ITEM_CATALOG
-
-
-def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid rows of the behaviour log, of all dates."""
-    return valid_events(BEHAVIOR_LOG.read(spark, data_dir))
-
-
-def read_history(
-    spark: SparkSession, data_dir: str, as_of: date, days: int | None = None
-) -> DataFrame:
-    """The valid rows of the behaviour log from before ``as_of``."""
-    return history(read_events(spark, data_dir), as_of, days)
-
-
-def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The item catalogue."""
-    return ITEM_CATALOG.read(spark, data_dir)
-
 
 EVENT_VIEWS_SQL = """
 WITH actions AS (

@@ -14,15 +14,9 @@ from basketcast.functions.clock import days_ending, shift
 from basketcast.operators import dataset, events, fitting, model
 from basketcast.operators.dataset import FEATURE_COLUMNS, FEATURE_GROUPS
 from basketcast.operators.model import PurchaseModel, features_of
-from basketcast.plans.common import (
-    COUNTS,
-    each,
-    over_events,
-    read_catalog,
-    read_events,
-    read_history,
-)
-from basketcast.sources.day_tables import DayTable, store_features
+from basketcast.plans.reading import read_catalog, read_events, read_history
+from basketcast.plans.sql import COUNTS, each, over_events
+from basketcast.sources.day_tables import DayTable, replace_partitions, store_day
 from basketcast.sources.files import child
 from basketcast.sources.workspace import materialize, resolve_output
 
@@ -30,6 +24,7 @@ from basketcast.sources.workspace import materialize, resolve_output
 SLIGHT_PENALTY = 1e-9
 LIKE_WEIGHT_PENALTY = 0.001
 
+# Pieces of the SQL statements below.
 GRAIN_TOTAL = "(sum({x}_count) FILTER (GRAIN_id IS NOT NULL) OVER (PARTITION BY as_of, GRAIN_id))"
 GRAIN_TOTALS = ", ".join(
     each((GRAIN_TOTAL + "::BIGINT AS GRAIN_{x}").replace("GRAIN", grain))
@@ -46,9 +41,7 @@ def time_split(
     """
     path = child(resolve_output(spark, output_dir), "time_split")
     tagged = events.time_split(read_events(spark, data_dir), as_of)
-    writer = tagged.write.partitionBy("split_name").option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite")
-    return spark.read.schema(tagged.schema).parquet(path).select(*tagged.columns)
+    return replace_partitions(tagged, path, "split_name", ["train", "test"])
 
 
 TIME_SPLIT_SQL = over_events("""
@@ -76,7 +69,8 @@ def training_table(
     Writes ``training_table``, divided by ``as_of``.
     """
     days = days_ending(as_of, 2)
-    table = dataset.training_table(read_events(spark, data_dir), read_catalog(spark, data_dir), days)
+    log, catalog = read_events(spark, data_dir), read_catalog(spark, data_dir)
+    table = dataset.training_table(log, catalog, days)
     path = child(resolve_output(spark, output_dir), "training_table")
     return DayTable(spark, path).replace_days(table, days)
 
@@ -112,7 +106,7 @@ def train_purchase_model(
     table = materialize(dataset.training_table(past, catalog, [shift(as_of, -1)]))
     features = features_of(FEATURE_COLUMNS, log_scale=False)
     fitted = fitting.fit_exactly(table, features, SLIGHT_PENALTY)
-    saved = store_features(fitted.to_table(spark), output_dir, "purchase_model", as_of)
+    saved = store_day(fitted.to_table(spark), output_dir, "purchase_model", as_of)
     return saved.select("feature", "coefficient", "train_rows", "positives")
 
 
@@ -134,12 +128,12 @@ def predict_purchases(
 
     features = features_of(FEATURE_COLUMNS, log_scale=True)
     fitted = fitting.fit(table.where(F.col("as_of") < as_of), features)
-    saved = store_features(fitted.to_table(spark), output, "scoring_model", as_of)
+    saved = store_day(fitted.to_table(spark), output, "scoring_model", as_of)
 
     candidates = table.where(F.col("as_of") == as_of)
     scored = model.predict(PurchaseModel.from_table(saved), candidates, threshold)
     picks = scored.where(F.col("predicted") == 1).select(*PAIR)
-    store_features(picks, output, "predicted_purchases", as_of)
+    store_day(picks, output, "predicted_purchases", as_of)
     return scored
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketcast.domain import ANY, AS_OF, BUY, CART, CLICK, FAV, USER
 from basketcast.operators import activity, recent, sequence, trends, users
-from basketcast.plans.common import (
+from basketcast.plans.reading import read_catalog, read_history
+from basketcast.plans.sql import (
     COUNT,
     COUNT_NAMES,
     COUNTS,
@@ -15,12 +16,11 @@ from basketcast.plans.common import (
     each,
     elapsed,
     over_events,
-    read_catalog,
-    read_history,
     side_by_side,
 )
-from basketcast.sources.day_tables import store_features
+from basketcast.sources.day_tables import store_day
 
+# Pieces of the SQL statements below.
 HOURS = "count(DISTINCT event_hour) FILTER (behavior = {code}) AS {x}_hours"
 HOURLY_CLICKS = """count(DISTINCT event_hour) AS event_hours,
     count(*) FILTER (behavior = 1) / event_hours AS clicks_per_hour"""
@@ -41,8 +41,8 @@ PURCHASE_PATHS = """
         WINDOW earlier AS (PARTITION BY user_id, item_id ORDER BY ts, behavior, event_id
                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
     paths AS (
-        SELECT *,
-               count(*) FILTER (behavior = 1) OVER (PARTITION BY user_id, item_id, episode) AS lead_up
+        SELECT *, count(*) FILTER (behavior = 1) OVER (PARTITION BY user_id, item_id, episode)
+                      AS lead_up
         FROM ordered)"""
 
 
@@ -54,7 +54,7 @@ def user_feature_job(
     Cleans the log and writes ``user_features`` under the prediction day.
     """
     features = users.cleaned_user_features(read_history(spark, data_dir, as_of), as_of)
-    return store_features(features, output_dir, "user_features", as_of)
+    return store_day(features, output_dir, "user_features", as_of)
 
 
 USER_FEATURE_JOB_SQL = over_events(f"""
@@ -71,7 +71,7 @@ def user_recent_activity_job(
     """
     events = read_history(spark, data_dir, as_of)
     features = recent.cleaned_recent_activity(events, read_catalog(spark, data_dir), as_of)
-    return store_features(features, output_dir, "user_recent_activity", as_of)
+    return store_day(features, output_dir, "user_recent_activity", as_of)
 
 
 USER_RECENT_ACTIVITY_JOB_SQL = over_events(f"""
@@ -164,7 +164,8 @@ USER_RECENT_COUNTS_SQL = over_events(f"""
 
 def user_recent_breadth(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Count the items and categories that each user active in the last two days visited."""
-    return recent.recent_breadth(read_history(spark, data_dir, as_of), read_catalog(spark, data_dir), as_of)
+    events = read_history(spark, data_dir, as_of)
+    return recent.recent_breadth(events, read_catalog(spark, data_dir), as_of)
 
 
 USER_RECENT_BREADTH_SQL = over_events(f"""

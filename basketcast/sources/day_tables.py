@@ -12,6 +12,45 @@ from basketcast.sources import files
 from basketcast.sources.workspace import resolve_output
 
 
+def replace_partitions(rows: DataFrame, path: str, column: str, values: Sequence = ()) -> DataFrame:
+    """Replace the partitions that ``rows`` fall into, and return the whole table as stored.
+
+    Spark stages the files and moves them into place only after every task has finished, so a write
+    that stops leaves the earlier content visible. It passes over partitions that get no rows,
+    though; those named in ``values`` are emptied instead.
+    """
+    spark = rows.sparkSession
+    folders = [files.child(path, f"{column}={value}") for value in values]
+    old_files = {folder: files.any_data_file(spark, folder) for folder in folders}
+
+    writer = rows.write.partitionBy(column).option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, mode="overwrite")
+
+    for folder, old_file in old_files.items():
+        is_stale = old_file is not None and files.exists(spark, old_file)
+        if is_stale or not files.exists(spark, folder):
+            rows.drop(column).limit(0).write.parquet(folder, mode="overwrite")
+    return _read(spark, path, rows.schema)
+
+
+def append_unseen(rows: DataFrame, path: str, id_column: str, divided_by: str) -> DataFrame:
+    """Add the rows whose unique id the table does not hold yet, and return the whole table.
+
+    Files appear whole or not at all, so running this again after a stop adds exactly the rest.
+    """
+    spark = rows.sparkSession
+    unseen = rows
+    if files.exists(spark, path):
+        unseen = rows.join(_read(spark, path, rows.schema), id_column, "left_anti")
+    gathered(unseen, divided_by).write.partitionBy(divided_by).parquet(path, mode="append")
+    return _read(spark, path, rows.schema)
+
+
+def gathered(rows: DataFrame, column: str) -> DataFrame:
+    """Arrange rows to give each partition few files of even size. A large one gets many tasks."""
+    return rows.hint("rebalance", column)
+
+
 @dataclass(frozen=True)
 class DayTable:
     """A table divided by the date in ``day_column``."""
@@ -24,74 +63,39 @@ class DayTable:
         self, days: Sequence[date] | None = None, schema: StructType | None = None
     ) -> DataFrame:
         """The stored rows, of all days or of some. A known ``schema`` saves looking it up."""
-        if schema is None:
-            table = self.spark.read.parquet(self.path)
-        else:
-            table = self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
+        table = _read(self.spark, self.path, schema)
         return table if days is None else table.where(F.col(self.day_column).isin(*days))
 
     def read_day(self, day: date) -> DataFrame:
         """One day's rows, without the day column."""
-        return self.read([day]).drop(self.day_column)
+        return _read(self.spark, self._folder(day))
 
     def has_day(self, day: date) -> bool:
         """Whether anything, even an empty result, has been stored for ``day``."""
         return files.any_data_file(self.spark, self._folder(day)) is not None
 
     def replace_days(self, rows: DataFrame, days: Sequence[date]) -> DataFrame:
-        """Make ``rows`` the content of ``days`` and return them as stored; other days stay.
-
-        Spark stages the files and moves each day into place only after every task has finished,
-        so a write that stops leaves the earlier content visible.
-        """
-        earlier = {day: files.any_data_file(self.spark, self._folder(day)) for day in days}
-        writer = rows.write.partitionBy(self.day_column).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite")
-        for day, old_file in earlier.items():
-            if self._got_no_rows(day, old_file):
-                nothing = rows.drop(self.day_column).limit(0)
-                nothing.write.parquet(self._folder(day), mode="overwrite")
-        return self.read(days, rows.schema)
+        """Make ``rows`` the content of ``days`` and return them as stored; other days stay."""
+        table = replace_partitions(rows, self.path, self.day_column, days)
+        return table.where(F.col(self.day_column).isin(*days))
 
     def replace_day(self, rows: DataFrame, day: date) -> DataFrame:
         """Store rows that carry no day under ``day``, and return them as stored."""
         dated = rows.withColumn(self.day_column, F.lit(day))
         return self.replace_days(dated, [day]).drop(self.day_column)
 
-    def replace_all(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table and return it as stored."""
-        writer = self._by_day(rows).write.partitionBy(self.day_column)
-        writer.option("partitionOverwriteMode", "static").parquet(self.path, mode="overwrite")
-        return self.read(schema=rows.schema)
-
-    def _by_day(self, rows: DataFrame) -> DataFrame:
-        """Gather each day into files of even size. A busy day is split over many tasks."""
-        return rows.hint("rebalance", self.day_column)
-
     def _folder(self, day: date) -> str:
-        return files.child(self.path, f"{self.day_column}={day.isoformat()}")
-
-    def _got_no_rows(self, day: date, old_file: str | None) -> bool:
-        """Spark passes over a day without rows, which would leave its old content in place."""
-        return not self.has_day(day) if old_file is None else files.exists(self.spark, old_file)
+        return files.child(self.path, f"{self.day_column}={day}")
 
 
-def store_features(features: DataFrame, output_dir: str | None, name: str, as_of: date) -> DataFrame:
-    """Store a feature table under its prediction day and return it as stored."""
-    spark = features.sparkSession
+def store_day(rows: DataFrame, output_dir: str | None, name: str, as_of: date) -> DataFrame:
+    """Store a job's table under its prediction day and return it as stored."""
+    spark = rows.sparkSession
     path = files.child(resolve_output(spark, output_dir), name)
-    return DayTable(spark, path).replace_day(features, as_of)
+    return DayTable(spark, path).replace_day(rows, as_of)
 
 
-def append_unseen(rows: DataFrame, path: str, id_column: str, divided_by: str) -> DataFrame:
-    """Add the rows whose unique id the table does not hold yet, and return the whole table.
-
-    Files appear whole or not at all, so running this again after a stop adds exactly the rest.
-    """
-    spark = rows.sparkSession
-    reader = spark.read.schema(rows.schema)
-    unseen = rows
-    if files.exists(spark, path):
-        unseen = rows.join(reader.parquet(path).select(id_column), id_column, "left_anti")
-    unseen.hint("rebalance", divided_by).write.partitionBy(divided_by).parquet(path, mode="append")
-    return reader.parquet(path).select(*rows.columns)
+def _read(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    if schema is None:
+        return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)

@@ -84,5 +84,5 @@ def read_settings(spark: SparkSession, data_dir: str, table: InputTable) -> list
     """All rows of a hand-kept table of settings. One too large to be that is refused."""
     rows = table.read(spark, data_dir).take(MAX_SETTING_ROWS + 1)
     if len(rows) > MAX_SETTING_ROWS:
-        raise InputError(f"{table.name} holds settings and may have {MAX_SETTING_ROWS} rows at most")
+        raise InputError(f"{table.name} holds settings, so {MAX_SETTING_ROWS} rows at most")
     return rows

@@ -15,7 +15,7 @@ from basketcast.domain import CART_CAP, PAIR, USER, Keys
 from basketcast.functions.clock import event_day, shift
 from basketcast.operators import carts
 from basketcast.operators.skew import balanced_join
-from basketcast.plans.common import over_events
+from basketcast.plans.sql import over_events
 from basketcast.sources.batch_tables import DELETED, BatchTable, UpsertTable
 from basketcast.sources.files import child
 from basketcast.sources.workspace import resolve_output
@@ -80,9 +80,9 @@ def stream_cart_watch(
     def store(batch: DataFrame, number: int) -> None:
         events = _with_earlier(_record(journal, batch, number), journal, number, USER)
         current = sizes.write(carts.cart_sizes(events, cap), number)
-        judged = current.withColumn(DELETED, F.isnull("first_over_ts"))
-        withdrawn = judged.where(F.col(DELETED)).join(alerts.read(number - 1), "user_id", "semi")
-        alerts.write(judged.where(~F.col(DELETED)).unionByName(withdrawn), number)
+        marked = current.withColumn(DELETED, F.isnull("first_over_ts"))
+        withdrawn = marked.where(F.col(DELETED)).join(alerts.read(number - 1), "user_id", "semi")
+        alerts.write(marked.where(~F.col(DELETED)).unionByName(withdrawn), number)
 
     run(stream_events(spark, data_dir, pace), store, output, "cart_watch", pace)
     return sizes.read()

@@ -20,7 +20,8 @@ from basketcast.operators.audits import arrived_late
 from basketcast.operators.dataset import FEATURE_GROUPS
 from basketcast.operators.model import PurchaseModel, features_of
 from basketcast.operators.recent import rolling_event_counts
-from basketcast.plans.common import COUNTS, LATEST, each, over_events, read_history
+from basketcast.plans.reading import read_history
+from basketcast.plans.sql import COUNTS, LATEST, each, over_events
 from basketcast.sources.batch_tables import BatchTable, CounterTable, UpsertTable
 from basketcast.sources.day_tables import DayTable
 from basketcast.sources.files import child

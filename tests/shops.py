@@ -124,7 +124,8 @@ def _messy_action(rng: random.Random) -> tuple:
     user = HOT_USER if rng.random() < 1 / 3 else int(rng.expovariate(1 / 14)) - 2
     item = HOT_ITEM if rng.random() < 1 / 3 else int(rng.expovariate(1 / 9)) - 1
     behavior = rng.choices([1, 2, 3, 4, 0, 9], [10, 2, 4, 0 if user % 4 == 0 else 3, 0.3, 0.3])[0]
-    return tuple(None if rng.random() < 0.02 else v for v in (user, item, behavior, _messy_time(rng)))
+    action = (user, item, behavior, _messy_time(rng))
+    return tuple(None if rng.random() < 0.02 else value for value in action)
 
 
 def _messy_log(rng: random.Random) -> list[tuple]:
@@ -156,7 +157,8 @@ def _messy_catalog(rng: random.Random) -> list[tuple]:
     accented = ["caf\N{LATIN SMALL LETTER E WITH ACUTE}", "cafe\N{COMBINING ACUTE ACCENT}"]
     brands = ["b1", "b1", "B1", "", None, *accented, "it's \"x\"", "long" * 500]
     listed = [item for item in range(-1, 130) if item % 11 != 6 and item != HOT_ITEM]
-    return [(HOT_ITEM, "c1", "b1"), *((i, rng.choice(categories), rng.choice(brands)) for i in listed)]
+    others = [(item, rng.choice(categories), rng.choice(brands)) for item in listed]
+    return [(HOT_ITEM, "c1", "b1"), *others]
 
 
 def _messy_deliveries(rng: random.Random, log: list[tuple]) -> list[tuple]:

@@ -6,11 +6,12 @@ import numpy as np
 import pytest
 
 from basketcast.plans import estimates
-from basketcast.plans.common import over_events
+from basketcast.plans.sql import over_events
 from tests.compare import assert_same_rows, by_key, run_sql
 
 EXACT_REACH_SQL = over_events("""
-    SELECT grain, grain_id, period_days, count(*) AS event_count, count(DISTINCT user_id) AS visitors,
+    SELECT grain, grain_id, period_days, count(*) AS event_count,
+           count(DISTINCT user_id) AS visitors,
            count(DISTINCT user_id) FILTER (behavior = 4) AS buyers
     FROM (SELECT *, 'category' AS grain, category_id AS grain_id FROM history
           UNION ALL SELECT *, 'brand', brand_id FROM history)
@@ -69,4 +70,4 @@ def test_heavy_clickers_are_all_found_and_counted_exactly(spark, shop, events):
         for key, count in clicks[f"{grain}_id"].value_counts().items()
         if 500 * count >= len(clicks)
     }
-    assert {tuple(row) for row in estimates.approx_heavy_clickers(spark, shop).collect()} == expected
+    assert set(estimates.approx_heavy_clickers(spark, shop).collect()) == expected

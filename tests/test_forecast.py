@@ -39,6 +39,10 @@ def test_the_run_counts_right_and_beats_chance(spark, small_shop, tmp_path):
     assert picks.label.mean() > 3 * test.label.mean()
 
 
+def test_a_fixed_number_of_picks_can_replace_the_threshold(spark, messy_shop):
+    assert daily_forecast_run(spark, messy_shop, top_n=7).first().predicted == 7
+
+
 def test_an_empty_log_gives_a_row_of_zeros(spark, empty_shop):
     assert daily_forecast_run(spark, empty_shop).collect() == [(AS_OF, *[0] * 8, None)]
 

@@ -52,7 +52,8 @@ def test_the_enriched_log_is_stored_by_day_with_a_count_of_invalid_rows(spark, t
 
     days = sorted(folder.name for folder in (tmp_path / "enriched_log").glob("event_day=*"))
     assert days == ["event_day=2023-11-01", "event_day=2023-11-02"]
-    assert tuple(spark.read.parquet(str(tmp_path / "enriched_log_report")).first()) == (3, 1)
+    (report,) = spark.read.parquet(str(tmp_path / "enriched_log_report")).collect()
+    assert (report.log_rows, report.invalid_rows) == (3, 1)
 
 
 def test_a_new_split_replaces_both_sets(spark, tmp_path):

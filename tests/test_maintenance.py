@@ -1,12 +1,11 @@
 """Late deliveries leave the stored tables right, however they are batched, repeated or stopped."""
 
-import random
 from datetime import date
 
 import pytest
 
 from basketcast.plans import maintenance
-from basketcast.plans.common import COUNTS
+from basketcast.plans.sql import COUNTS
 from basketcast.sources.batch_tables import BatchTable
 from tests.compare import assert_same_rows, run_sql
 from tests.shops import messy_tables, write_shop
@@ -19,12 +18,16 @@ GROUP BY user_id, item_id"""
 
 @pytest.fixture(scope="module")
 def partial_shops(tmp_path_factory) -> list[str]:
-    """The messy shop three times over, each with another third of its deliveries."""
+    """The messy shop in three steps. Its log grows, and each brings a third of the deliveries."""
     tables = messy_tables()
-    deliveries = random.Random(3).sample(tables["late_events"], len(tables["late_events"]))
+    log, deliveries = tables["behavior_log"], tables["late_events"]
     return [
-        write_shop(tmp_path_factory.mktemp("part"), **tables | {"late_events": deliveries[part::3]})
-        for part in range(3)
+        write_shop(
+            tmp_path_factory.mktemp("step"),
+            behavior_log=log[: len(log) * (step + 1) // 3],
+            late_events=deliveries[step::3],
+        )
+        for step in range(3)
     ]
 
 

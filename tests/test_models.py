@@ -11,7 +11,7 @@ from basketcast.operators import fitting, model
 from basketcast.operators.dataset import FEATURE_COLUMNS, FEATURE_GROUPS
 from basketcast.operators.model import Feature, PurchaseModel
 from basketcast.plans import evaluation, training
-from basketcast.plans.common import each, over_events
+from basketcast.plans.sql import each, over_events
 from basketcast.streaming.features import stream_purchase_scores
 from tests.compare import assert_same_rows, by_key, run_sql
 from tests.shops import MIDNIGHT, log_rows, messy_tables, write_shop
@@ -34,8 +34,8 @@ def labelled_days(shop: str) -> tuple[pd.DataFrame, pd.DataFrame]:
 
 
 def balanced_loss(log_odds: np.ndarray, labels: np.ndarray) -> float:
-    bought = labels == 1
-    return (np.logaddexp(0, -log_odds[bought]).mean() + np.logaddexp(0, log_odds[~bought]).mean()) / 2
+    losses = np.logaddexp(0, np.where(labels == 1, -log_odds, log_odds))
+    return (losses[labels == 1].mean() + losses[labels == 0].mean()) / 2
 
 
 def newton(inputs: np.ndarray, labels: np.ndarray, penalty: float) -> np.ndarray:
@@ -91,9 +91,11 @@ def test_the_saved_model_comes_close_to_the_lowest_loss(request, spark, shop, tm
 
     terms = by_key(training.train_purchase_model(spark, shop, output_dir=str(tmp_path)), "feature")
     intercept = terms.pop("intercept")
-    log_odds = intercept.coefficient + inputs @ [terms[name].coefficient for name in FEATURE_COLUMNS]
+    weights = [terms[name].coefficient for name in FEATURE_COLUMNS]
+    log_odds = intercept.coefficient + inputs @ weights
     assert (len(terms), intercept.train_rows, intercept.positives) == (24, len(rows), labels.sum())
-    assert balanced_loss(log_odds, labels) < balanced_loss(best[0] + inputs @ best[1:], labels) + 0.02
+    lowest = balanced_loss(best[0] + inputs @ best[1:], labels)
+    assert balanced_loss(log_odds, labels) < lowest + 0.02
 
     reloaded = PurchaseModel.from_table(spark.read.parquet(str(tmp_path / "purchase_model")))
     table = spark.createDataFrame(rows[FEATURE_COLUMNS].astype(float)).replace(float("nan"), None)
@@ -115,7 +117,8 @@ def test_an_exact_fit_copes_with_huge_constant_and_repeated_inputs(spark):
 
 
 def test_a_model_survives_being_stored(spark):
-    original = PurchaseModel({Feature("b", 8.0, True): 0.1 + 0.2, Feature("a"): -1e-300}, 3.5, 2**40, 7)
+    coefficients = {Feature("b", 8.0, True): 0.1 + 0.2, Feature("a"): -1e-300}
+    original = PurchaseModel(coefficients, 3.5, train_rows=2**40, positives=7)
     assert PurchaseModel.from_table(original.to_table(spark).orderBy("feature")) == original
 
 
@@ -196,9 +199,10 @@ def test_the_backtest_resumes_and_beats_chance(spark, small_shop, tmp_path, monk
     with pytest.raises(InterruptedError):
         evaluation.rolling_model_backtest(spark, small_shop, output_dir=str(tmp_path))
     monkeypatch.setattr(fitting, "fit", record)
-    marks = evaluation.rolling_model_backtest(spark, small_shop, output_dir=str(tmp_path)).toPandas()
+    resumed = evaluation.rolling_model_backtest(spark, small_shop, output_dir=str(tmp_path))
     assert fitted_sizes == [len(days[3])]
 
+    marks = resumed.toPandas()
     picks = spark.read.parquet(str(tmp_path / "backtest_picks")).toPandas()
     assert (len(marks), marks.as_of.min(), marks.as_of.max()) == (8, date(2023, 11, 24), AS_OF)
     for row in marks.itertuples():

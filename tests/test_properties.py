@@ -44,7 +44,7 @@ def earlier_features(spark, messy_shop):
 
 
 @pytest.mark.parametrize("name", FEATURE_JOBS)
-def test_features_follow_the_prediction_day_and_ignore_its_future(earlier_features, moved_shop, name):
+def test_features_follow_the_day_and_ignore_its_future(earlier_features, moved_shop, name):
     actual = earlier_features[name].result()
     expected = run_sql(moved_shop, sql_of(FEATURE_JOBS[name]))
     timeless = [field.name for field in actual.schema if not pa.types.is_temporal(field.type)]
@@ -81,4 +81,5 @@ def test_counts_of_a_window_agree_between_grains(spark, messy_shop):
     assert 0 < in_a_week < clicks(pairs.pair_behavior_counts(spark, messy_shop))
     assert clicks(users.user_behavior_counts(spark, messy_shop, days=7)) == in_a_week
     assert clicks(items.item_daily_counts(spark, messy_shop, days=7)) == in_a_week
-    assert clicks(users.user_multi_window_features(spark, messy_shop), "click_count_7d") == in_a_week
+    side_by_side = users.user_multi_window_features(spark, messy_shop)
+    assert clicks(side_by_side, "click_count_7d") == in_a_week

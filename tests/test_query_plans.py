@@ -11,7 +11,7 @@ from basketcast.functions.clock import event_day
 from basketcast.jobs import all_jobs
 from basketcast.operators.pairs import cleaned_pair_features
 from basketcast.plans import pairs, users
-from basketcast.plans.common import read_history
+from basketcast.plans.reading import read_history
 from basketcast.sources.inputs import BEHAVIOR_LOG
 from tests.compare import assert_same_rows
 

@@ -92,7 +92,13 @@ class TestBatchTables:
         monkeypatch.setattr(batch_tables, "COMPACT_EVERY", 3)
         schema = "id long, value string, deleted boolean"
         table = UpsertTable(spark, str(tmp_path), schema, ("id",))
-        batches = [{1: "a", 2: "b"}, {2: "c", 3: "d"}, {1: None, 3: "e"}, {4: "f"}, {1: "g", 2: None}]
+        batches = [
+            {1: "a", 2: "b"},
+            {2: "c", 3: "d"},
+            {1: None, 3: "e"},
+            {4: "f"},
+            {1: "g", 2: None},
+        ]
 
         state = {}
         for number, batch in enumerate(batches):
@@ -105,7 +111,7 @@ class TestBatchTables:
         assert not any("batch=1" in path for path in table.read().inputFiles())
         assert content(table.read(through=1).select("value")) == [("a",), ("c",), ("d",)]
 
-    def test_counters_add_up_even_if_a_compacting_batch_is_retried(self, spark, tmp_path, monkeypatch):
+    def test_counters_survive_the_retry_of_a_compacting_batch(self, spark, tmp_path, monkeypatch):
         monkeypatch.setattr(batch_tables, "COMPACT_EVERY", 2)
         schema = "id long, hits long"
         table = CounterTable(spark, str(tmp_path), schema, ("id",))

@@ -9,7 +9,8 @@ from basketcast.domain import AS_OF, PAIR
 from basketcast.jobs import sql_of
 from basketcast.operators import dataset
 from basketcast.operators.model import PurchaseModel
-from basketcast.plans.common import over_events, read_events
+from basketcast.plans.reading import read_events
+from basketcast.plans.sql import over_events
 from basketcast.streaming import carts, features
 from basketcast.streaming.runner import Pace
 from tests.compare import assert_same_rows, by_key, run_sql
@@ -19,7 +20,7 @@ FILE_BY_FILE = Pace(files_per_batch=1)
 
 
 def deliveries() -> list[list[tuple]]:
-    """The messy log in files: a scattered part, the newest days, an invalid row, the oldest days."""
+    """The messy log in files: a scattered part, the newest days, an invalid row, then the rest."""
     log = messy_tables()["behavior_log"]
     rest = sorted(log[600:], key=lambda row: row[4] or MIDNIGHT)
     half = len(rest) // 2

@@ -22,7 +22,7 @@ from basketcast.operators import (
     users,
 )
 from basketcast.operators.events import history, purchased_pairs
-from basketcast.plans.common import read_catalog, read_events
+from basketcast.plans.reading import read_catalog, read_events
 from tests.compare import by_key
 from tests.shops import log_rows, write_shop
 
@@ -108,9 +108,8 @@ def test_user_features(past):
 
 
 def test_pair_features(past):
-    assert values(activity.decayed_counts(past, PAIR, AS_OF).select(*PAIR, "click_decayed"), 1, 10) == (
-        0.814980,
-    )
+    decayed = activity.decayed_counts(past, PAIR, AS_OF).select(*PAIR, "click_decayed")
+    assert values(decayed, 1, 10) == (0.814980,)
     assert values(pairs.hours_to_last_purchase(past), 1, 10) == (2, 154, 77)
     assert values(pairs.like_scores(past), 1, 10) == (3, 1, 2, 2, 13.3)
     assert values(pairs.interest(past), 1, 10) == (3, 10, 0.3)
