@@ -19,6 +19,7 @@ OPTIONS = {
     "cap": (int, "the limit to check against"),
     "top_k": (int, "how many of each user's favourites count"),
     "threshold": (float, "the probability from which a purchase is predicted"),
+    "model_dir": (str, "one day's folder of a saved model, to score with instead of fitting"),
     "top_n": (int, "predict this many purchases instead of using a threshold"),
     "item_path": (str, "the JSON path of the item id in an event's properties"),
     "test_days": (int, "how many days to test"),

@@ -26,6 +26,12 @@ def attach_catalog(
     )
 
 
+def grouped_items(catalog: DataFrame, group: Keys) -> DataFrame:
+    """The items that have a category, or a brand, with just that column."""
+    (column,) = group
+    return catalog.select("item_id", column).where(F.isnotnull(column))
+
+
 def with_group(rows: DataFrame, catalog: DataFrame, group: Keys, how: str = "inner") -> DataFrame:
     """Add the item's category or brand. Rows without one are left out, unless ``how`` is left.
 
@@ -33,7 +39,7 @@ def with_group(rows: DataFrame, catalog: DataFrame, group: Keys, how: str = "inn
     """
     if group == ITEM:
         return rows
-    return balanced_join(rows, catalog.select("item_id", *group).dropna(), ITEM, how)
+    return balanced_join(rows, grouped_items(catalog, group), ITEM, how)
 
 
 def per_user_and_group(

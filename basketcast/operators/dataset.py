@@ -16,6 +16,7 @@ from basketcast.domain import BEHAVIORS, CANDIDATE_DAYS, PAIR
 from basketcast.functions import rates
 from basketcast.functions.aggregates import counts, summed_counts
 from basketcast.functions.clock import event_day, shift
+from basketcast.functions.scores import total
 from basketcast.operators.cleaning import clean, user_activity
 from basketcast.operators.events import between, history, purchased_pairs
 from basketcast.operators.skew import balanced_join, reusable
@@ -84,7 +85,7 @@ def item_totals(pairs: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def group_totals(items: DataFrame, grain: str) -> DataFrame:
     """``category_X`` or ``brand_X``, added up from ``item_totals``."""
-    return _totals(items.where(F.isnotnull(f"{grain}_id")), grain, FEATURE_GROUPS["item"])
+    return _totals(items, grain, FEATURE_GROUPS["item"])
 
 
 def assemble(
@@ -95,20 +96,17 @@ def assemble(
     Category and brand totals go onto the items first, so the much longer table of candidates is
     joined twice instead of four times.
     """
-    described = balanced_join(items, categories, ("as_of", "category_id"))
-    described = balanced_join(described, brands, ("as_of", "brand_id"), census=items)
-    table = balanced_join(pairs, users, ("as_of", "user_id"))
-    table = balanced_join(
-        table, described.drop("category_id", "brand_id"), ("as_of", "item_id"), census=pairs
-    )
+    described = _add_totals(_add_totals(items, categories, "category"), brands, "brand")
+    described = described.drop("category_id", "brand_id")
+    table = _add_totals(_add_totals(pairs, users, "user"), described, "item", census=items)
     added = [name for name in FEATURE_COLUMNS if name not in pairs.columns]
     return table.select(*pairs.columns, *added)
 
 
 def feature_table(pairs: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The candidates with all features. They feed several branches, so they are checkpointed."""
+    """The candidates with all features. What feeds several branches is checkpointed first."""
     pairs = materialize(pairs)
-    items = item_totals(pairs, catalog)
+    items = materialize(item_totals(pairs, catalog))
     categories, brands = group_totals(items, "category"), group_totals(items, "brand")
     return assemble(pairs, user_totals(pairs), items, categories, brands)
 
@@ -135,4 +133,14 @@ def item_snapshots(
 
 def _totals(rows: DataFrame, grain: str, sources: Sequence[str]) -> DataFrame:
     sums = [F.sum(source).alias(name) for source, name in zip(sources, FEATURE_GROUPS[grain])]
-    return reusable(rows.groupBy("as_of", f"{grain}_id").agg(*sums))
+    known = rows.where(F.isnotnull("as_of") & F.isnotnull(f"{grain}_id"))
+    return reusable(known.groupBy("as_of", f"{grain}_id").agg(*sums))
+
+
+def _add_totals(
+    rows: DataFrame, totals: DataFrame, grain: str, census: DataFrame | None = None
+) -> DataFrame:
+    """Join a grain's totals. They show themselves which keys are hot, so nothing is recounted."""
+    events = total(F.col(name) for name in FEATURE_GROUPS[grain])
+    census = totals if census is None else census
+    return balanced_join(rows, totals, ("as_of", f"{grain}_id"), census=census, weight=events)

@@ -10,6 +10,7 @@ from basketcast.functions import rates, scores
 from basketcast.functions.aggregates import counts, first_times, last_times, summed_counts
 from basketcast.functions.clock import event_day
 from basketcast.operators.activity import behavior_counts, pairs_with
+from basketcast.operators.catalog import grouped_items
 from basketcast.operators.cleaning import clean_summary
 
 
@@ -83,4 +84,4 @@ def popularity(summary: DataFrame, keys: Keys, schemes: Mapping[str, scores.Weig
 
 def _in_categories(items: DataFrame, catalog: DataFrame) -> DataFrame:
     """Both sides have one row per item, so this join cannot be skewed."""
-    return items.join(catalog.select(*ITEM, *CATEGORY).dropna(), "item_id")
+    return items.join(grouped_items(catalog, CATEGORY), "item_id")

@@ -85,4 +85,4 @@ def _with_carry_over(
     belongs = (F.col("_slice") == F.col("_into")) & (F.struct(*keys) == F.col("_group"))
     carried = sliced.join(F.broadcast(carries), belongs, "left")
     # Hashing the slice numbers for the window would let several slices meet in one task.
-    return carried.repartitionById(sliced.rdd.getNumPartitions(), F.col("_slice"))
+    return carried.repartitionById(max(sliced.rdd.getNumPartitions(), 1), F.col("_slice"))

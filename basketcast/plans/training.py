@@ -114,21 +114,27 @@ def predict_purchases(
     spark: SparkSession,
     data_dir: str,
     as_of: date = AS_OF,
-    threshold: float = model.THRESHOLD,
     output_dir: str | None = None,
+    threshold: float = model.THRESHOLD,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Rate every candidate of the prediction day and hand over the likely purchases.
 
-    Writes ``scoring_model``, scores with it as read back, and writes the pairs that reach
-    ``threshold`` to ``predicted_purchases``. Nothing from the prediction day on is read.
+    Scores with the saved model in ``model_dir``, which is one day's folder of a model table.
+    Without one it first fits a model, writes it to ``scoring_model`` and reads it back. The pairs
+    that reach ``threshold`` go to ``predicted_purchases``. The prediction day itself is never read.
     """
     output = resolve_output(spark, output_dir)
     past, catalog = read_history(spark, data_dir, as_of), read_catalog(spark, data_dir)
-    table = materialize(dataset.training_table(past, catalog, days_ending(as_of, 2)))
-
-    features = features_of(FEATURE_COLUMNS, log_scale=True)
-    fitted = fitting.fit(table.where(F.col("as_of") < as_of), features)
-    saved = store_day(fitted.to_table(spark), output, "scoring_model", as_of)
+    days = [as_of] if model_dir else days_ending(as_of, 2)
+    table = materialize(dataset.training_table(past, catalog, days))
+
+    if model_dir:
+        saved = spark.read.parquet(model_dir)
+    else:
+        features = features_of(FEATURE_COLUMNS, log_scale=True)
+        fitted = fitting.fit(table.where(F.col("as_of") < as_of), features)
+        saved = store_day(fitted.to_table(spark), output, "scoring_model", as_of)
 
     candidates = table.where(F.col("as_of") == as_of)
     scored = model.predict(PurchaseModel.from_table(saved), candidates, threshold)

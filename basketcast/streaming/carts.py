@@ -8,7 +8,7 @@ it touches, and upserts them.
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcast.domain import CART_CAP, PAIR, USER, Keys
@@ -45,7 +45,7 @@ def stream_cart_outcomes(
         # A new purchase can convert carts up to `reach` days back, and a new cart needs the
         # purchases up to `reach` days ahead. Later carts are not affected.
         nearby = F.col("event_day").between(shift(first, -reach), shift(last, reach))
-        matched = carts.cart_outcomes(_with_earlier(fresh, journal, number, PAIR).where(nearby))
+        matched = carts.cart_outcomes(_with_earlier(fresh, journal, number, PAIR, nearby))
         outcomes.write(matched.where(F.col("cart_ts").cast("date") <= last), number)
 
     run(stream_events(spark, data_dir, pace), store, output, "cart_outcomes", pace)
@@ -78,7 +78,7 @@ def stream_cart_watch(
     alerts = alert_table(spark, output)
 
     def store(batch: DataFrame, number: int) -> None:
-        events = _with_earlier(_record(journal, batch, number), journal, number, USER)
+        events = _with_earlier(_record(journal, batch, number), journal, number, USER, F.lit(True))
         current = sizes.write(carts.cart_sizes(events, cap), number)
         marked = current.withColumn(DELETED, F.isnull("first_over_ts"))
         withdrawn = marked.where(F.col(DELETED)).join(alerts.read(number - 1), "user_id", "semi")
@@ -112,9 +112,11 @@ def _record(journal: BatchTable, batch: DataFrame, number: int) -> DataFrame:
     return journal.write(carts.cart_events(batch).withColumn("event_day", event_day()), number)
 
 
-def _with_earlier(fresh: DataFrame, journal: BatchTable, number: int, keys: Keys) -> DataFrame:
-    """A micro-batch's events together with all earlier ones of the same keys."""
+def _with_earlier(
+    fresh: DataFrame, journal: BatchTable, number: int, keys: Keys, needed: Column
+) -> DataFrame:
+    """A micro-batch's events together with the ``needed`` earlier ones of the same keys."""
     if number == 0:
         return fresh
-    touched = fresh.select(*keys).distinct()
-    return fresh.unionByName(balanced_join(journal.read(number - 1), touched, keys, "left_semi"))
+    earlier, touched = journal.read(number - 1).where(needed), fresh.select(*keys).distinct()
+    return fresh.unionByName(balanced_join(earlier, touched, keys, "left_semi"))

@@ -33,6 +33,11 @@ def labelled_days(shop: str) -> tuple[pd.DataFrame, pd.DataFrame]:
     return table[table.as_of < AS_OF], table[table.as_of == AS_OF]
 
 
+def unscaled(rows: pd.DataFrame) -> np.ndarray:
+    filled = rows[FEATURE_COLUMNS].fillna(dict.fromkeys(FEATURE_GROUPS["days"], 8)).fillna(0)
+    return filled.to_numpy(float)
+
+
 def balanced_loss(log_odds: np.ndarray, labels: np.ndarray) -> float:
     losses = np.logaddexp(0, np.where(labels == 1, -log_odds, log_odds))
     return (losses[labels == 1].mean() + losses[labels == 0].mean()) / 2
@@ -85,8 +90,7 @@ def test_like_score_weights_are_the_exact_minimum(request, spark, shop):
 def test_the_saved_model_comes_close_to_the_lowest_loss(request, spark, shop, tmp_path):
     shop = request.getfixturevalue(shop)
     rows, _ = labelled_days(shop)
-    inputs = rows[FEATURE_COLUMNS].fillna(dict.fromkeys(FEATURE_GROUPS["days"], 8)).fillna(0)
-    inputs, labels = inputs.to_numpy(float), rows.label.to_numpy()
+    inputs, labels = unscaled(rows), rows.label.to_numpy()
     best = newton(inputs, labels, penalty=1e-12)
 
     terms = by_key(training.train_purchase_model(spark, shop, output_dir=str(tmp_path)), "feature")
@@ -122,6 +126,21 @@ def test_a_model_survives_being_stored(spark):
     assert PurchaseModel.from_table(original.to_table(spark).orderBy("feature")) == original
 
 
+def test_a_model_saved_earlier_can_score_a_later_day(spark, messy_shop, tmp_path):
+    for day in (29, 30):
+        trained = training.train_purchase_model(spark, messy_shop, date(2023, 11, day), tmp_path)
+    weights = {row.feature: row.coefficient for row in trained.collect()}
+    models = tmp_path / "purchase_model"
+    with pytest.raises(ValueError, match="several models"):
+        PurchaseModel.from_table(spark.read.parquet(str(models)))
+
+    model_dir = str(models / "as_of=2023-11-30")
+    scored = training.predict_purchases(spark, messy_shop, model_dir=model_dir).toPandas()
+    rows = labelled_days(messy_shop)[1].merge(scored, on=list(PAIR), validate="one_to_one")
+    log_odds = weights["intercept"] + unscaled(rows) @ [weights[name] for name in FEATURE_COLUMNS]
+    assert rows.probability.tolist() == pytest.approx(np.exp(-np.logaddexp(0, -log_odds)), abs=1e-9)
+
+
 def test_predictions_beat_the_like_score_on_the_held_out_day(spark, medium_shop, tmp_path):
     _, test = labelled_days(medium_shop)
     scored = training.predict_purchases(spark, medium_shop, output_dir=str(tmp_path)).toPandas()
