@@ -58,6 +58,16 @@ def click_buy_ratio() -> Column:
     return F.try_divide(CLICK.count, BUY.count).alias("click_buy_ratio")
 
 
+def click_share(whole: str) -> Column:
+    """The clicks as a share of the column ``whole``, null if that is 0."""
+    return F.try_divide(CLICK.count, whole).alias("click_share")
+
+
+def interest() -> Column:
+    """The clicks as a share of ``user_events``, which counts everything that the user did."""
+    return F.try_divide(CLICK.count, "user_events").alias("interest")
+
+
 def per_active_hour(behavior: Behavior) -> Column:
     """Actions per clock hour in which anything happened."""
     return (behavior.count / F.col("event_hours")).alias(f"{behavior}s_per_hour")

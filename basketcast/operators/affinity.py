@@ -68,9 +68,8 @@ def click_share(events: DataFrame, catalog: DataFrame, group: Keys = BRAND) -> D
     summary = per_user_and_group(events, catalog, group, *counts(CLICK))
     activity = user_activity(events)
     clicks = activity.select("user_id", CLICK.count.alias("user_clicks"))
-    share = F.try_divide(CLICK.count, "user_clicks").alias("click_share")
     placed = balanced_join(summary, clicks, USER, census=activity, weight=ANY.count)
-    return placed.select("user_id", *group, CLICK.count, "user_clicks", share)
+    return placed.select(*summary.columns, "user_clicks", scores.click_share("user_clicks"))
 
 
 def relative_deviation(events: DataFrame, catalog: DataFrame, group: Keys = BRAND) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from basketcast.domain import ITEM, PAIR, Keys
 from basketcast.functions.aggregates import merged
-from basketcast.operators.skew import balanced_join, has_small_inputs, reusable
+from basketcast.operators.skew import balanced_join, can_broadcast, reusable
 from basketcast.sources.inputs import InputError
 
 
@@ -51,7 +51,7 @@ def per_user_and_group(
     are first summarised per pair, so that far fewer rows are shuffled to meet it.
     """
     keys = ("user_id", *group, *also_by)
-    if group == ITEM or has_small_inputs(catalog):
+    if group == ITEM or can_broadcast(catalog):
         return with_group(events, catalog, group).groupBy(*keys).agg(*statistics)
     pairs = reusable(events.groupBy(*PAIR, *also_by).agg(*statistics))
     return with_group(pairs, catalog, group).groupBy(*keys).agg(*merged(pairs.columns))

@@ -85,17 +85,15 @@ def hours_to_last_purchase(events: DataFrame) -> DataFrame:
 def share_of_item_clicks(events: DataFrame) -> DataFrame:
     """Each user's share of all clicks on an item."""
     pairs = events.groupBy(*PAIR).agg(*counts(CLICK))
-    share = F.try_divide(CLICK.count, "item_clicks").alias("click_share")
     placed = with_totals(pairs, ITEM, F.sum(CLICK.count).alias("item_clicks"))
-    return placed.select(*PAIR, CLICK.count, "item_clicks", share)
+    return placed.select(*PAIR, CLICK.count, "item_clicks", scores.click_share("item_clicks"))
 
 
 def interest(events: DataFrame) -> DataFrame:
     """A user's clicks on an item as a share of everything that the user did."""
     pairs = events.groupBy(*PAIR).agg(*counts(ANY, CLICK))
-    share = (CLICK.count / F.col("user_events")).alias("interest")
     placed = with_totals(pairs, USER, F.sum(ANY.count).alias("user_events"))
-    return placed.select(*PAIR, CLICK.count, "user_events", share)
+    return placed.select(*PAIR, CLICK.count, "user_events", scores.interest())
 
 
 def centered_preferences(events: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Estimates from summaries of bounded size, for questions that need no exact answer."""
+"""Reach, quantiles and heavy keys from summaries that stay small as the log grows."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -13,26 +13,27 @@ from basketcast.operators.catalog import attach_catalog
 from basketcast.operators.skew import reusable
 from basketcast.operators.windows import Windows
 
+GRAIN = ("grain", "grain_id")
+
 # 2**13 registers: at most 8 kB per sketch, and a standard error of about 1.2%.
 SKETCH_PRECISION = 13
 
 PER_MILLES = (100, 250, 500, 750, 900, 990, 999)
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 10_000
 
 HEAVY_SHARE = 0.002
+CLICK_BUCKETS = 2**14
 
 
 def daily_reach_sketches(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per category or brand and day: events, and HyperLogLog sketches of visitors and buyers."""
     visits = events.groupBy(*PAIR, event_day().alias("event_day")).agg(*counts(ANY, BUY))
     placed = attach_catalog(reusable(visits), catalog).select(
-        "*", _each_grain(category="category_id", brand="brand_id")
+        "*", _stacked(category=F.col("category_id"), brand=F.col("brand_id")).alias(*GRAIN)
     )
     buyer = F.when(BUY.count > 0, F.col("user_id"))
     return (
         placed.where(F.isnotnull("grain_id"))
-        .groupBy("grain", "grain_id", "event_day")
+        .groupBy(*GRAIN, "event_day")
         .agg(
             *summed_counts(ANY),
             F.hll_sketch_agg("user_id", SKETCH_PRECISION).alias("visitors"),
@@ -47,7 +48,7 @@ def reach(sketches: DataFrame, as_of: date, periods: Windows = AUDIENCE_PERIODS)
     return (
         sketches.withColumn("period_days", F.explode(F.lit(list(periods))))
         .where(age.between(1, F.col("period_days")))
-        .groupBy("grain", "grain_id", "period_days")
+        .groupBy(*GRAIN, "period_days")
         .agg(
             *summed_counts(ANY),
             F.hll_sketch_estimate(F.hll_union_agg("visitors")).alias("visitors"),
@@ -57,53 +58,61 @@ def reach(sketches: DataFrame, as_of: date, periods: Windows = AUDIENCE_PERIODS)
 
 
 def activity_quantiles(events: DataFrame, per_milles: Sequence[int] = PER_MILLES) -> DataFrame:
-    """Quantiles of events and clicks per user, purchases per sold item, and events per pair."""
-
-    def quantiles(table: DataFrame, **metrics: Column) -> DataFrame:
-        shares = [per_mille / 1000 for per_mille in per_milles]
-        summaries = [
-            F.struct(
-                F.lit(metric).alias("metric"),
-                F.count("*").alias("population"),
-                F.percentile_approx(value, shares, QUANTILE_ACCURACY).alias("estimates"),
-            )
-            for metric, value in metrics.items()
-        ]
-        return table.agg(F.array(*summaries).alias("metrics")).select(F.inline("metrics"))
+    """Quantiles of events and clicks per user, purchases per sold item, and events per pair.
 
+    Counts that add up to N take fewer than sqrt(2N) + 1 different values. Their histogram is thus
+    small however large the log is, merges in parallel, and gives the quantiles without any error.
+    """
     pairs = reusable(events.groupBy(*PAIR).agg(*counts(ANY, CLICK, BUY)))
     users = pairs.groupBy("user_id").agg(*summed_counts(ANY, CLICK))
     items = pairs.where(BUY.count > 0).groupBy("item_id").agg(*summed_counts(BUY))
-    metrics = (
-        quantiles(users, user_events=ANY.count, user_clicks=CLICK.count)
-        .unionByName(quantiles(items, item_buys=BUY.count))
-        .unionByName(quantiles(pairs, pair_events=ANY.count))
+    values = (
+        users.select(_stacked(user_events=ANY.count, user_clicks=CLICK.count))
+        .union(items.select(_stacked(item_buys=BUY.count)))
+        .union(pairs.select(_stacked(pair_events=ANY.count)))
+        .toDF("metric", "value")
+    )
+
+    metric = Window.partitionBy("metric")
+    histogram = values.groupBy("metric", "value").count().withColumns(
+        {
+            "population": F.sum("count").over(metric),
+            "at_most": F.sum("count").over(metric.orderBy("value")),
+        }
+    )
+    return (
+        histogram.withColumn("per_mille", F.explode(F.lit(list(per_milles))))
+        .where(1000 * F.col("at_most") >= F.col("per_mille") * F.col("population"))
+        .groupBy("metric", "per_mille", "population")
+        .agg(F.min("value").alias("estimate"))
     )
-    by_per_mille = F.explode(F.map_from_arrays(F.lit(list(per_milles)), "estimates"))
-    spread = metrics.select("*", by_per_mille.alias("per_mille", "estimate"))
-    return spread.select("metric", "per_mille", "population", "estimate")
 
 
 def heavy_clickers(events: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     """The users and items that hold at least ``share`` of all clicks.
 
-    A first pass keeps a Misra-Gries summary, which cannot miss a heavy key and names at most
-    ``2 / share`` suspects per grain. A second pass counts just those. Neither shuffles by key.
+    A first pass counts clicks in a fixed number of hashed buckets. A heavy key makes its bucket
+    heavy, and no more than ``1 / share`` buckets per grain can be. A second pass counts the keys
+    of just those buckets, so the millions of light keys are never shuffled.
     """
-    clicks = events.where(CLICK.matches)
-    suspects = clicks.stat.freqItems(list(PAIR), support=share / 2).first()
-    user, item = (F.when(F.col(key).isin(ids), F.col(key)) for key, ids in zip(PAIR, suspects))
-
-    # All other keys of a grain are counted together under a null id, which yields the total.
-    # The window therefore holds only the suspects and that one row.
-    tally = clicks.select(_each_grain(user=user, item=item)).groupBy("grain", "grain_id").count()
-    total_clicks = F.sum("count").over(Window.partitionBy("grain")).alias("total_clicks")
-    counted = tally.select("*", total_clicks).withColumnRenamed("count", "click_estimate")
-    is_heavy = F.col("click_estimate") / F.col("total_clicks") >= share
-    return counted.where(F.isnotnull("grain_id") & is_heavy)
-
-
-def _each_grain(**ids: str | Column) -> Column:
-    """Turn a row into one row per named grain, with the columns ``grain`` and ``grain_id``."""
-    by_grain = F.map_from_arrays(F.lit(list(ids)), F.array(*ids.values()))
-    return F.explode(by_grain).alias("grain", "grain_id")
+    grains = {"user": F.col("user_id"), "item": F.col("item_id")}
+    clicks = events.where(CLICK.matches).select(_stacked(**grains).alias(*GRAIN))
+    clicks = clicks.withColumn("bucket", F.hash("grain_id").bitwiseAND(CLICK_BUCKETS - 1))
+    buckets = clicks.groupBy("grain", "bucket").count()
+
+    total_clicks = buckets.agg((F.sum("count") / len(grains)).cast("long")).scalar()
+    is_heavy = F.col("count") / F.col("total_clicks") >= share
+    suspects = buckets.withColumn("total_clicks", total_clicks).where(is_heavy).drop("count")
+    return (
+        clicks.join(F.broadcast(suspects), ["grain", "bucket"])
+        .groupBy(*GRAIN, "total_clicks")
+        .count()
+        .where(is_heavy)
+        .select(*GRAIN, F.col("count").alias("click_estimate"), "total_clicks")
+    )
+
+
+def _stacked(**columns: Column) -> Column:
+    """Turn a row into one row per given column, holding the name given and the column's value."""
+    rows = [F.struct(F.lit(name), value.alias("value")) for name, value in columns.items()]
+    return F.inline(F.array(*rows))

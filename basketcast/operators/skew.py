@@ -20,6 +20,7 @@ SHARDS = 2**14
 MIN_SHARD_ROWS = 1_000
 
 SMALLEST_HASH = -(2**31)
+EXACT_TYPES = ("bigint", "int", "string", "date", "timestamp_ntz")
 
 
 def reusable(summary: DataFrame) -> DataFrame:
@@ -33,11 +34,19 @@ def reusable(summary: DataFrame) -> DataFrame:
     return summary.where(" AND ".join(conditions)) if conditions else summary
 
 
-def has_small_inputs(table: DataFrame) -> bool:
-    """Whether everything that ``table`` reads is under the broadcast limit. This runs no job."""
+def can_broadcast(table: DataFrame) -> bool:
+    """Whether ``table`` stays within ``spark.sql.autoBroadcastJoinThreshold``. This runs no job.
+
+    A table with one row per key has no more rows than its inputs, so their stored sizes, scaled to
+    its width, bound it. Spark's own estimate multiplies the sizes of joined inputs instead.
+    """
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    inputs = table._jdf.queryExecution().analyzed().collectLeaves()
-    return all(inputs.apply(i).stats().sizeInBytes() <= limit for i in range(inputs.size()))
+    plan = table._jdf.queryExecution().analyzed()
+    leaves, width = plan.collectLeaves(), plan.schema().defaultSize()
+    return all(
+        leaf.stats().sizeInBytes() * width <= limit * leaf.schema().defaultSize()
+        for leaf in map(leaves.apply, range(leaves.size()))
+    )
 
 
 def balanced_join(
@@ -50,8 +59,8 @@ def balanced_join(
 ) -> DataFrame:
     """Join ``rows``, where a key may be very frequent, to a ``table`` with one row per key.
 
-    A table from inputs under the session's broadcast limit is left to Spark. Otherwise the rows
-    of hot keys are salted into shards and only their partners in ``table`` are copied.
+    If ``can_broadcast`` allows it, the table is broadcast. Otherwise the rows of hot keys are
+    salted into shards, and only their partners in ``table`` are copied to each shard.
 
     Hot keys are found by counting ``rows``. If a cheaper frame has the same spread of keys, pass
     it as ``census``, with the ``weight`` of each of its rows if they stand for more than one.
@@ -60,8 +69,8 @@ def balanced_join(
         raise ValueError(f"a {how} join would return the copies of the table's rows")
     if rows.select(*keys).dtypes != table.select(*keys).dtypes:
         raise TypeError(f"the keys {keys} must have the same types on both sides")
-    if has_small_inputs(table):
-        return rows.join(table, list(keys), how)
+    if can_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), how)
 
     bucket = F.xxhash64(*keys).bitwiseAND(KEY_BUCKETS - 1)
     hot = F.broadcast(_hot_buckets(rows if census is None else census, bucket, weight))
@@ -71,9 +80,7 @@ def balanced_join(
         counted = side.withColumn("_bucket", bucket).join(hot, "_bucket", "left")
         return counted.select(*side.columns, shard.alias("_shard"))
 
-    # The partition number spreads even identical rows. Unlike a random salt it does not depend on
-    # row order, so a task that is run again after an executor's loss salts every row as before.
-    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), shards)
+    salt = F.pmod(_row_hash(rows), shards)
     every_shard = F.explode(F.sequence(F.lit(0), shards - 1))
     joined = sharded(rows, salt).join(sharded(table, every_shard), [*keys, "_shard"], how)
     return joined.drop("_shard")
@@ -100,3 +107,14 @@ def _hot_buckets(census: DataFrame, bucket: Column, weight: Column | None) -> Da
     fair_share = loads.agg(F.sum("_load") / SHARDS).scalar()
     shards = F.ceil(F.col("_load") / F.greatest(fair_share, F.lit(MIN_SHARD_ROWS))).cast("int")
     return loads.select("_bucket", shards.alias("_shards")).where(F.col("_shards") > 1)
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    """A hash that comes out the same when a lost executor's task is run again.
+
+    Otherwise the retry would send rows to other shards than before, doubling some and losing
+    others. That rules out random numbers, and sums of doubles, whose last digit depends on row
+    order. The partition number is safe, and spreads even identical rows.
+    """
+    exact = [name for name, kind in rows.dtypes if kind in EXACT_TYPES]
+    return F.hash(*exact, F.spark_partition_id())

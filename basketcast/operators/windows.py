@@ -64,7 +64,8 @@ def pack_windows(features: DataFrame, keys: Keys, windows: Windows, name: str) -
         F.first(F.when(F.col(WINDOW) == days, row), ignorenulls=True).alias(f"last_{days}d")
         for days in windows
     ]
-    return features.groupBy(*keys).agg(F.struct(*per_window).alias(name))
+    # With one row per key and window there is nothing to combine before the shuffle.
+    return features.repartition(*keys).groupBy(*keys).agg(F.struct(*per_window).alias(name))
 
 
 def unpacked(table: DataFrame, name: str, prefix: str = "") -> list[str]:

@@ -13,11 +13,12 @@ from basketcast.sources.workspace import resolve_output
 
 
 def replace_partitions(rows: DataFrame, path: str, column: str, values: Sequence = ()) -> DataFrame:
-    """Replace the partitions that ``rows`` fall into, and return the whole table as stored.
+    """Replace the partitions that ``rows`` fall into.
 
     Spark stages the files and moves them into place only after every task has finished, so a write
     that stops leaves the earlier content visible. It passes over partitions that get no rows,
-    though; those named in ``values`` are emptied instead.
+    though; those named in ``values`` are emptied instead. Returns those partitions as stored or,
+    if none are named, the whole table.
     """
     spark = rows.sparkSession
     folders = [files.child(path, f"{column}={value}") for value in values]
@@ -30,7 +31,7 @@ def replace_partitions(rows: DataFrame, path: str, column: str, values: Sequence
         is_stale = old_file is not None and files.exists(spark, old_file)
         if is_stale or not files.exists(spark, folder):
             rows.drop(column).limit(0).write.parquet(folder, mode="overwrite")
-    return _read(spark, path, rows.schema)
+    return _read(spark, path, rows.schema, folders)
 
 
 def append_unseen(rows: DataFrame, path: str, id_column: str, divided_by: str) -> DataFrame:
@@ -59,12 +60,12 @@ class DayTable:
     path: str
     day_column: str = "as_of"
 
-    def read(
-        self, days: Sequence[date] | None = None, schema: StructType | None = None
-    ) -> DataFrame:
-        """The stored rows, of all days or of some. A known ``schema`` saves looking it up."""
-        table = _read(self.spark, self.path, schema)
-        return table if days is None else table.where(F.col(self.day_column).isin(*days))
+    def read(self, days: Sequence[date] = (), schema: StructType | None = None) -> DataFrame:
+        """The rows of all days, or of some that must have been stored.
+
+        A known ``schema`` saves looking it up.
+        """
+        return _read(self.spark, self.path, schema, [self._folder(day) for day in days])
 
     def read_day(self, day: date) -> DataFrame:
         """One day's rows, without the day column."""
@@ -76,8 +77,7 @@ class DayTable:
 
     def replace_days(self, rows: DataFrame, days: Sequence[date]) -> DataFrame:
         """Make ``rows`` the content of ``days`` and return them as stored; other days stay."""
-        table = replace_partitions(rows, self.path, self.day_column, days)
-        return table.where(F.col(self.day_column).isin(*days))
+        return replace_partitions(rows, self.path, self.day_column, days)
 
     def replace_day(self, rows: DataFrame, day: date) -> DataFrame:
         """Store rows that carry no day under ``day``, and return them as stored."""
@@ -95,7 +95,11 @@ def store_day(rows: DataFrame, output_dir: str | None, name: str, as_of: date) -
     return DayTable(spark, path).replace_day(rows, as_of)
 
 
-def _read(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def _read(
+    spark: SparkSession, path: str, schema: StructType | None = None, folders: Sequence[str] = ()
+) -> DataFrame:
+    """A table or some of its folders. Naming them spares listing the files of all the others."""
+    reader = spark.read.option("basePath", path)
     if schema is None:
-        return spark.read.parquet(path)
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+        return reader.parquet(*(folders or [path]))
+    return reader.schema(schema).parquet(*(folders or [path])).select(*schema.names)

@@ -4,6 +4,7 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 
 from basketcast.plans import estimates
 from basketcast.plans.sql import over_events
@@ -46,6 +47,11 @@ def test_a_daily_refresh_answers_like_a_full_one(spark, messy_shop, tmp_path):
     assert_same_rows(refreshed, run_sql(messy_shop, EXACT_REACH_SQL))
 
 
+def test_periods_are_not_answered_from_a_table_with_missing_days(spark, messy_shop):
+    with pytest.raises(AnalysisException, match="event_day=2023-11"):
+        estimates.approx_audience_reach(spark, messy_shop, refresh_days=1)
+
+
 def test_quantiles_have_the_right_rank(spark, shop, events):
     populations = {
         "user_events": events.groupby("user_id").size(),

@@ -22,7 +22,7 @@ QUERIES = {
 }
 
 # Windows are allowed only over groups whose size is bounded, or that are limited before a shuffle.
-BOUNDED_WINDOWS = {"ingest_reject_report", "user_purchase_hour_dist", "approx_heavy_clickers"}
+BOUNDED_WINDOWS = {"ingest_reject_report", "user_purchase_hour_dist", "approx_activity_quantiles"}
 
 
 def plan_of(result: DataFrame) -> str:

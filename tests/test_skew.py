@@ -57,6 +57,15 @@ def test_identical_rows_are_spread_too(large_scale, table):
     assert largest_share(balanced_join(copies, table, KEY)) < 0.5
 
 
+def test_shards_depend_neither_on_row_order_nor_on_the_last_digit_of_a_sum(large_scale, table):
+    def placement(order, error):
+        numbers = large_scale.range(0, 2_000, 1, 4).sortWithinPartitions(order)
+        hot = numbers.selectExpr("id % 2 AS key", "id", f"id * 0.1d + {error} AS decayed")
+        return balanced_join(hot, table, KEY).select("id", F.spark_partition_id())
+
+    assert_same_rows(placement(F.asc("id"), 0.0), placement(F.desc("id"), 1e-12))
+
+
 def test_joins_that_salting_would_falsify_are_refused(rows, table):
     with pytest.raises(ValueError, match="copies"):
         balanced_join(rows, table, KEY, "full")
