@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcast.domain import CART_CAP, PAIR, USER, Keys
-from basketcast.functions.clock import event_day, shift
+from basketcast.functions.clock import event_day
 from basketcast.operators import carts
 from basketcast.operators.skew import balanced_join
 from basketcast.plans.sql import over_events
@@ -39,12 +39,14 @@ def stream_cart_outcomes(
 
     def store(batch: DataFrame, number: int) -> None:
         fresh = _record(journal, batch, number)
-        first, last = fresh.agg(F.min("event_day"), F.max("event_day")).first()
-        if first is None:
+        day_number = F.unix_date("event_day")
+        span = fresh.agg(F.min(day_number), F.max(day_number)).first()
+        if None in span:
             return
+        first, last = (F.date_from_unix_date(F.lit(day)) for day in span)
         # A new purchase can convert carts up to `reach` days back, and a new cart needs the
         # purchases up to `reach` days ahead. Later carts are not affected.
-        nearby = F.col("event_day").between(shift(first, -reach), shift(last, reach))
+        nearby = F.col("event_day").between(F.date_sub(first, reach), F.date_add(last, reach))
         matched = carts.cart_outcomes(_with_earlier(fresh, journal, number, PAIR, nearby))
         outcomes.write(matched.where(F.col("cart_ts").cast("date") <= last), number)
 

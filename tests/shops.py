@@ -3,6 +3,7 @@
 import random
 from datetime import datetime, timedelta
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -146,6 +147,9 @@ def _messy_log(rng: random.Random) -> list[tuple]:
         (number, *action, (action[-1] or MIDNIGHT) + rng.choice(delays))
         for number, action in enumerate(actions)
     ]
+    # The largest and smallest ids, on a device whose clock is as wrong as can be.
+    for behavior, time in product((3, 4), (datetime.min, datetime.max)):
+        rows.append((len(rows), 2**63 - 1, -(2**63), behavior, time, MIDNIGHT))
     much_copied = (len(rows), 1, 2, 4, MIDNIGHT - 2 * day, MIDNIGHT)
     rows += rng.sample(rows, 150) + [much_copied] * 200
     rng.shuffle(rows)

@@ -1,5 +1,7 @@
 """A stream ends with the same tables however it is ordered, batched or interrupted."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -60,6 +62,28 @@ def test_batches_and_a_replay_change_nothing(spark, messy_shop, tmp_path, job):
     assert_same_rows(result, run_sql(messy_shop, sql_of(job)))
 
 
+def test_a_running_stream_takes_up_files_as_they_come(spark, messy_shop, tmp_path):
+    shop, staging = tmp_path / "shop", tmp_path / "staging"
+    first, *others = deliveries()
+    write_part(shop, "behavior_log", first)
+    write_part(staging, "behavior_log", sum(others, []), part=1)
+
+    with ThreadPoolExecutor(1) as pool:
+        pace = Pace(interval="100 milliseconds")
+        running = pool.submit(features.stream_pair_features, spark, str(shop), pace=pace)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            arrival = Path("behavior_log.parquet", "part-1.parquet")
+            (staging / arrival).rename(shop / arrival)
+            # The first wait may end with a listing that had begun before the file came.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            query.stop()
+    assert_same_rows(running.result(), run_sql(messy_shop, features.STREAM_PAIR_FEATURES_SQL))
+
+
 def test_events_over_a_day_late_are_set_aside(spark, messy_shop, tmp_path):
     features.stream_item_hourly_counts(spark, messy_shop, str(tmp_path), FILE_BY_FILE)
     late = over_events("""
