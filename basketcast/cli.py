@@ -3,19 +3,41 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
+from basketcast.domain import GRAINS
 from basketcast.jobs import Job, all_jobs
+from basketcast.plans.custom import FEATURES
 from basketcast.session import build_session
 from basketcast.streaming.runner import Pace
 
+
+def _one_of(choices: Mapping[str, object]) -> tuple[Callable[[str], object], str]:
+    meaning = "one of " + ", ".join(choices)
+
+    def parse(name: str) -> object:
+        if name not in choices:
+            raise argparse.ArgumentTypeError(f"must be {meaning}")
+        return choices[name]
+
+    return parse, meaning
+
+
+def _day_counts(text: str) -> list[int]:
+    return sorted({int(days) for days in text.split(",")})
+
+
 # How to read each job parameter from the command line, and what it means.
 OPTIONS = {
     "as_of": (date.fromisoformat, "the prediction day"),
     "day": (date.fromisoformat, "the day to report on"),
     "days": (int, "look back only this many days"),
     "output_dir": (str, "the folder for the tables that the job stores"),
+    "feature": _one_of({name: name for name in FEATURES}),
+    "grain": _one_of(GRAINS),
+    "group": _one_of({name: GRAINS[name] for name in ("brand", "category", "item")}),
+    "windows": (_day_counts, "the lengths of the windows in days, with commas between"),
     "cap": (int, "the limit to check against"),
     "top_k": (int, "how many of each user's favourites count"),
     "threshold": (float, "the probability from which a purchase is predicted"),

@@ -52,6 +52,15 @@ ITEM = ("item_id",)
 PAIR = ("user_id", "item_id")
 CATEGORY = ("category_id",)
 BRAND = ("brand_id",)
+GRAINS = {
+    "pair": PAIR,
+    "user": USER,
+    "user_category": USER + CATEGORY,
+    "user_brand": USER + BRAND,
+    "item": ITEM,
+    "category": CATEGORY,
+    "brand": BRAND,
+}
 
 # The day whose purchases a job predicts unless it is given another. Features see earlier days only.
 AS_OF = date(2023, 12, 1)

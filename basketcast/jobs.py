@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from basketcast.plans import (
     affinity,
     audience,
+    custom,
     estimates,
     evaluation,
     feature_store,
@@ -32,6 +33,7 @@ MODULES = (
     affinity,
     items,
     audience,
+    custom,
     training,
     feature_store,
     forecast,

@@ -5,12 +5,17 @@ Users are judged by their *activity*: a table with one row per user and the colu
 with a ``user_id``, so jobs can summarise the log first and clean the smaller summary.
 """
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketcast.domain import ANY, BUY, CLICK, MIN_USER_EVENTS, TOP_CLICKERS, USER
 from basketcast.functions.aggregates import counts, summed_counts
+from basketcast.functions.clock import midnight
 from basketcast.functions.scores import flag
+from basketcast.operators.events import history
 from basketcast.operators.skew import balanced_join, reusable
 
 CRAWLER = "crawler"
@@ -23,6 +28,20 @@ def user_activity(events: DataFrame) -> DataFrame:
     return reusable(events.groupBy("user_id").agg(*counts(ANY, CLICK, BUY)))
 
 
+def user_activity_before(events: DataFrame, days: Sequence[date]) -> dict[date, DataFrame]:
+    """The activity as it stood at the opening of each of ``days``, from one pass over the log."""
+    names = {day: f"before_{day:%Y%m%d}" for day in days}
+    side_by_side = [
+        F.struct(*counts(ANY, CLICK, BUY, where=F.col("ts") < midnight(day))).alias(name)
+        for day, name in names.items()
+    ]
+    users = reusable(history(events, max(days)).groupBy("user_id").agg(*side_by_side))
+    return {
+        day: users.select("user_id", f"{name}.*").where(ANY.count > 0)
+        for day, name in names.items()
+    }
+
+
 def top_clickers(activity: DataFrame, top_n: int = TOP_CLICKERS) -> DataFrame:
     """The ``top_n`` users with most clicks; a tie goes to the smaller id."""
     return activity.orderBy(CLICK.count.desc(), "user_id").limit(top_n)

@@ -17,8 +17,8 @@ from basketcast.functions import rates
 from basketcast.functions.aggregates import counts, summed_counts
 from basketcast.functions.clock import event_day, shift
 from basketcast.functions.scores import total
-from basketcast.operators.cleaning import clean, user_activity
-from basketcast.operators.events import between, history, purchased_pairs
+from basketcast.operators.cleaning import clean, user_activity_before
+from basketcast.operators.events import between, purchased_pairs
 from basketcast.operators.skew import balanced_join, reusable
 from basketcast.sources.workspace import materialize
 
@@ -57,8 +57,8 @@ def candidates(events: DataFrame, days: Sequence[date], *extras: Column) -> Data
 def cleaned_candidates(events: DataFrame, days: Sequence[date], *extras: Column) -> DataFrame:
     """The candidates of the users whom each day's cleaning keeps, judged by what it could know."""
     per_day = (
-        clean(candidates(events, [day], *extras), user_activity(history(events, day)))
-        for day in days
+        clean(candidates(events, [day], *extras), activity)
+        for day, activity in user_activity_before(events, days).items()
     )
     return reduce(DataFrame.unionByName, per_day)
 
@@ -96,9 +96,10 @@ def assemble(
     Category and brand totals go onto the items first, so the much longer table of candidates is
     joined twice instead of four times.
     """
-    described = _add_totals(_add_totals(items, categories, "category"), brands, "brand")
-    described = described.drop("category_id", "brand_id")
-    table = _add_totals(_add_totals(pairs, users, "user"), described, "item", census=items)
+    described = balanced_join(items, categories, ("as_of", "category_id"))
+    described = balanced_join(described, brands, ("as_of", "brand_id"), census=items)
+    table = _add_totals(pairs, users, "user", census=users)
+    table = _add_totals(table, described.drop("category_id", "brand_id"), "item", census=items)
     added = [name for name in FEATURE_COLUMNS if name not in pairs.columns]
     return table.select(*pairs.columns, *added)
 
@@ -137,10 +138,7 @@ def _totals(rows: DataFrame, grain: str, sources: Sequence[str]) -> DataFrame:
     return reusable(known.groupBy("as_of", f"{grain}_id").agg(*sums))
 
 
-def _add_totals(
-    rows: DataFrame, totals: DataFrame, grain: str, census: DataFrame | None = None
-) -> DataFrame:
-    """Join a grain's totals. They show themselves which keys are hot, so nothing is recounted."""
+def _add_totals(rows: DataFrame, totals: DataFrame, grain: str, census: DataFrame) -> DataFrame:
+    """Join a grain's totals. The counts in ``census`` already tell which keys are hot."""
     events = total(F.col(name) for name in FEATURE_GROUPS[grain])
-    census = totals if census is None else census
     return balanced_join(rows, totals, ("as_of", f"{grain}_id"), census=census, weight=events)

@@ -14,8 +14,8 @@ from basketcast.domain import Keys
 # Load is measured per bucket of hashed keys. That bounds the measurement, and the list of hot
 # buckets that is broadcast, to this many rows of two integers, however many keys there are.
 KEY_BUCKETS = 2**16
-# A shard takes one part in SHARDS of all rows, or MIN_SHARD_ROWS if that is more. Copying the other
-# side once per shard therefore grows it by about SHARDS / KEY_BUCKETS at most.
+# A shard takes one part in SHARDS of all rows, or MIN_SHARD_ROWS if that is more. Copying a hot
+# bucket's partners once per shard thus adds at most SHARDS rows and a quarter to the other side.
 SHARDS = 2**14
 MIN_SHARD_ROWS = 1_000
 

@@ -84,7 +84,7 @@ def widen(features: DataFrame, keys: Keys, windows: Windows) -> DataFrame:
     return packed.selectExpr(*keys, *unpacked(packed, "packed"))
 
 
-def multi_window_features(
+def repeat_over_windows(
     events: DataFrame,
     as_of: date,
     feature: Callable[[DataFrame, Keys], DataFrame],

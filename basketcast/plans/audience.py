@@ -1,10 +1,10 @@
-"""Audience ratios of brands."""
+"""Audience ratios of brands or, given another ``group``, of categories or items."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketcast.domain import AS_OF, BRAND
+from basketcast.domain import AS_OF, BRAND, Keys
 from basketcast.functions import rates
 from basketcast.operators import audience
 from basketcast.plans.reading import read_catalog, read_history
@@ -41,11 +41,15 @@ BRAND_AUDIENCE_JOB_SQL = over_events(f"""
 
 
 def bounce_rate(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = AS_OF,
+    days: int | None = None,
+    group: Keys = BRAND,
 ) -> DataFrame:
     """Give the share of each brand's visitors who left after a single click."""
     events, catalog = read_history(spark, data_dir, as_of, days), read_catalog(spark, data_dir)
-    return audience.describe(events, catalog, BRAND, rates.visitors(), rates.bounce_rate())
+    return audience.describe(events, catalog, group, rates.visitors(), rates.bounce_rate())
 
 
 BOUNCE_RATE_SQL = over_events(f"""
@@ -53,11 +57,15 @@ BOUNCE_RATE_SQL = over_events(f"""
 
 
 def active_user_rate(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = AS_OF,
+    days: int | None = None,
+    group: Keys = BRAND,
 ) -> DataFrame:
     """Give the share of each brand's visitors who clicked three times or more."""
     events, catalog = read_history(spark, data_dir, as_of, days), read_catalog(spark, data_dir)
-    return audience.describe(events, catalog, BRAND, rates.visitors(), rates.active_rate())
+    return audience.describe(events, catalog, group, rates.visitors(), rates.active_rate())
 
 
 ACTIVE_USER_RATE_SQL = over_events(f"""
@@ -65,21 +73,27 @@ ACTIVE_USER_RATE_SQL = over_events(f"""
 
 
 def per_capita_actions(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = AS_OF,
+    days: int | None = None,
+    group: Keys = BRAND,
 ) -> DataFrame:
     """Give each brand's clicks, favourites, carts and purchases per visitor."""
     events, catalog = read_history(spark, data_dir, as_of, days), read_catalog(spark, data_dir)
-    return audience.describe(events, catalog, BRAND, *rates.per_user_means())
+    return audience.describe(events, catalog, group, *rates.per_user_means())
 
 
 PER_CAPITA_ACTIONS_SQL = over_events(f"""
     SELECT brand_id, {PER_USER} FROM history WHERE brand_id IS NOT NULL GROUP BY brand_id""")
 
 
-def repeat_customer_rate(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def repeat_customer_rate(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, group: Keys = BRAND
+) -> DataFrame:
     """Give each brand's share of buyers who bought again in a period; likewise other actions."""
     events = read_history(spark, data_dir, as_of)
-    return audience.repeat_customer_rate(events, read_catalog(spark, data_dir), as_of)
+    return audience.repeat_customer_rate(events, read_catalog(spark, data_dir), as_of, group)
 
 
 REPEAT_CUSTOMER_RATE_SQL = over_events("""
@@ -90,10 +104,12 @@ REPEAT_CUSTOMER_RATE_SQL = over_events("""
     GROUP BY brand_id, period_days, behavior""")
 
 
-def old_customer_rate(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def old_customer_rate(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, group: Keys = BRAND
+) -> DataFrame:
     """Give each brand's share of a period's buyers who bought before; likewise other actions."""
     events = read_history(spark, data_dir, as_of)
-    return audience.old_customer_rate(events, read_catalog(spark, data_dir), as_of)
+    return audience.old_customer_rate(events, read_catalog(spark, data_dir), as_of, group)
 
 
 OLD_CUSTOMER_RATE_SQL = over_events("""
@@ -106,11 +122,15 @@ OLD_CUSTOMER_RATE_SQL = over_events("""
 
 
 def non_first_visit_order_rate(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = AS_OF,
+    days: int | None = None,
+    group: Keys = BRAND,
 ) -> DataFrame:
     """Give each brand's share of orders placed after the day of the buyer's first visit."""
     events = read_history(spark, data_dir, as_of, days)
-    return audience.later_order_rate(events, read_catalog(spark, data_dir))
+    return audience.later_order_rate(events, read_catalog(spark, data_dir), group)
 
 
 NON_FIRST_VISIT_ORDER_RATE_SQL = over_events("""

@@ -8,19 +8,10 @@ from pyspark.sql import functions as F
 from basketcast.domain import AS_OF, BEHAVIORS, CATEGORY, ITEM, PAIR
 from basketcast.functions import rates
 from basketcast.functions.scores import Weights
-from basketcast.operators import (
-    activity,
-    affinity,
-    audience,
-    cleaning,
-    items,
-    sequence,
-    trends,
-    windows,
-)
+from basketcast.operators import activity, affinity, audience, cleaning, items, sequence, trends
 from basketcast.operators.skew import balanced_join
 from basketcast.plans.reading import read_catalog, read_history
-from basketcast.plans.sql import COUNTS, PER_USER, PREFERENCES, each, over_events, side_by_side
+from basketcast.plans.sql import COUNTS, PER_USER, PREFERENCES, each, over_events
 from basketcast.sources.day_tables import store_day
 from basketcast.sources.inputs import POPULARITY_WEIGHTS, read_settings
 from basketcast.sources.workspace import materialize, resolve_output
@@ -112,20 +103,6 @@ ITEM_CLICK_BUY_RATIO_SQL = over_events(f"""
     FROM (SELECT item_id, {COUNTS} FROM history GROUP BY item_id)""")
 
 
-def item_click_buy_trend(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Set each item's clicks per purchase over the last 3, 7, 13 and 25 days side by side."""
-    events = read_history(spark, data_dir, as_of)
-    return windows.multi_window_features(events, as_of, activity.click_buy_ratio, ITEM)
-
-
-ITEM_CLICK_BUY_TREND_SQL = over_events(f"""
-    SELECT item_id, {side_by_side(["click_count", "buy_count", "click_buy_ratio"])}
-    FROM (SELECT item_id, window_days, {COUNTS},
-                 click_count / nullif(buy_count, 0) AS click_buy_ratio
-          FROM history JOIN windows ON age <= window_days GROUP BY item_id, window_days)
-    GROUP BY item_id""")
-
-
 def item_purchase_days(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int | None = None
 ) -> DataFrame:

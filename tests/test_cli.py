@@ -29,6 +29,12 @@ def test_options_reach_the_job_and_the_result_is_saved(spark, messy_shop, tmp_pa
     assert_same_rows(spark.read.parquet(saved), expected)
 
 
+def test_a_feature_can_be_made_to_order(spark, messy_shop, capsys):
+    options = ["--feature", "counts", "--grain", "user_category", "--windows", "5,1"]
+    cli.main(["multi_window_features", messy_shop, *options])
+    assert "|user_id|category_id|click_count_1d|click_count_5d|" in capsys.readouterr().out
+
+
 def test_a_stream_can_be_paced(spark, messy_shop, tmp_path, capsys):
     options = ["--output-dir", str(tmp_path), "--files-per-batch", "1"]
     cli.main(["stream_pair_features", messy_shop, *options])

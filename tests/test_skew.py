@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from basketcast.operators import dataset
 from basketcast.operators.running import previous_values, running_sums
 from basketcast.operators.skew import balanced_join, with_totals
 from tests.compare import assert_same_rows
@@ -73,6 +74,25 @@ def test_joins_that_salting_would_falsify_are_refused(rows, table):
         balanced_join(rows, table.withColumn("key", F.col("key").cast("int")), KEY)
 
 
+def test_items_without_a_brand_do_not_meet_in_one_task(large_scale, monkeypatch):
+    shares = {}
+
+    def measured(rows, table, keys, **options):
+        joined = balanced_join(rows, table, keys, **options)
+        shares[keys[-1]] = largest_share(joined)
+        return joined
+
+    monkeypatch.setattr(dataset, "balanced_join", measured)
+    ids = large_scale.range(4_000)
+    few = "if(id % 10 = 0, string(id), NULL)"
+    catalog = ids.selectExpr("id AS item_id", f"{few} AS category_id", f"{few} AS brand_id")
+    own = [f"1L AS {name}" for name in dataset.FEATURE_COLUMNS[:8]]
+    pairs = ids.selectExpr("DATE '2023-12-01' AS as_of", "7L AS user_id", "id AS item_id", *own)
+
+    assert dataset.feature_table(pairs, catalog).count() == 4_000
+    assert len(shares) == 4 and max(shares.values()) < 0.35
+
+
 def test_totals_equal_a_window(rows):
     known = rows.dropna(subset="key")
     expected = known.withColumn("total", F.sum("value").over(Window.partitionBy("key")))
