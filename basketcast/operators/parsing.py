@@ -66,7 +66,10 @@ def check_lines(lines: DataFrame, codes: Mapping[str, int]) -> DataFrame:
         .when(F.isnull("ts"), "bad_time")
         .otherwise(ACCEPTED)
     )
-    return typed.withColumn("verdict", verdict)
+    # Spark would inline a later filter on the verdict and so split every line eight times. It does
+    # not move filters through a generator.
+    row = F.struct(*lines.columns, *ID_FIELDS, "behavior", "ts", verdict.alias("verdict"))
+    return typed.select(F.inline(F.array(row)))
 
 
 def accepted_events(checked: DataFrame) -> DataFrame:

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from basketcast.domain import AS_OF
 from basketcast.functions.clock import event_day
 from basketcast.jobs import all_jobs
+from basketcast.operators import parsing
 from basketcast.operators.pairs import cleaned_pair_features
 from basketcast.plans import pairs, users
 from basketcast.plans.reading import read_history
-from basketcast.sources.inputs import BEHAVIOR_LOG
+from basketcast.sources.inputs import BEHAVIOR_LOG, LOG_LINES
 from tests.compare import assert_same_rows
 
 QUERIES = {
@@ -77,6 +78,11 @@ def test_cleaning_pair_features_needs_no_second_scan(large_scale, messy_shop):
     assert log_scans(cleaned_pair_features(events, AS_OF)) == 1
 
 
+def test_an_export_line_is_split_only_once(spark, messy_shop):
+    checked = parsing.check_lines(LOG_LINES.read(spark, messy_shop), {"click": 1})
+    assert plan_of(parsing.accepted_events(checked)).count("split(") == 1
+
+
 def test_only_the_needed_columns_are_read(spark, messy_shop):
     plan = plan_of(pairs.pair_like_score(spark, messy_shop))
     assert "ReadSchema: struct<user_id:bigint,item_id:bigint,behavior:int,ts:timestamp_ntz>" in plan
