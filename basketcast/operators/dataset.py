@@ -35,13 +35,13 @@ FEATURE_GROUPS = {
 FEATURE_COLUMNS = [name for group in FEATURE_GROUPS.values() for name in group]
 
 
-def seen_from(events: DataFrame, days: Sequence[date], window: int = CANDIDATE_DAYS) -> DataFrame:
+def seen_from(events: DataFrame, days: Sequence[date]) -> DataFrame:
     """Repeat each event for every one of ``days`` whose window holds it, with its ``age`` then."""
     return (
-        between(events, shift(min(days), -window), max(days))
+        between(events, shift(min(days), -CANDIDATE_DAYS), max(days))
         .withColumn("as_of", F.explode(F.lit(sorted(set(days)))))
         .withColumn("age", F.datediff("as_of", event_day()).cast("long"))
-        .where(F.col("age").between(1, window))
+        .where(F.col("age").between(1, CANDIDATE_DAYS))
     )
 
 
@@ -117,15 +117,13 @@ def training_table(events: DataFrame, catalog: DataFrame, days: Sequence[date])
     return feature_table(with_labels(cleaned_candidates(events, days), events, days), catalog)
 
 
-def item_snapshots(
-    events: DataFrame, days: Sequence[date], known_by_then: bool, window: int = CANDIDATE_DAYS
-) -> DataFrame:
+def item_snapshots(events: DataFrame, days: Sequence[date], known_by_then: bool) -> DataFrame:
     """Each item's counts and visitors in the window before each of ``days``.
 
     With ``known_by_then`` a day sees only the rows that had arrived when it began, and so shows
     what a job run on that morning would have stored.
     """
-    seen = seen_from(events, days, window)
+    seen = seen_from(events, days)
     if known_by_then:
         seen = seen.where(F.col("received_at").cast("date") < F.col("as_of"))
     pairs = seen.groupBy(*CANDIDATE).agg(*counts(*BEHAVIORS))

@@ -1,4 +1,4 @@
-"""Cheap estimates of reach, of the spread of activity, and of who dominates the clicks."""
+"""Cheap answers about reach, the spread of activity, and who dominates the clicks."""
 
 from datetime import date
 
@@ -37,7 +37,7 @@ def approx_audience_reach(
 def approx_activity_quantiles(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int | None = None
 ) -> DataFrame:
-    """Estimate the spread of user and item activity, to help choose cleaning limits and caps."""
+    """Show the spread of user and item activity, to help choose cleaning limits and caps."""
     return sketches.activity_quantiles(read_history(spark, data_dir, as_of, days))
 
 

@@ -18,6 +18,9 @@ TEXT = T.StringType()
 TIME = T.TimestampNTZType()
 WEIGHT = T.DecimalType(6, 2)
 
+# Stored types that can be read as the declared one without any loss.
+NARROWER = {ID: (T.ByteType(), T.ShortType(), T.IntegerType()), CODE: (T.ByteType(), T.ShortType())}
+
 
 class InputError(ValueError):
     """An input table is not what the jobs need, so results from it could not be trusted."""
@@ -46,7 +49,7 @@ class InputTable:
             f"{name} is {kinds[name].simpleString() if name in kinds else 'missing'}, "
             f"expected {kind.simpleString()}"
             for name, kind in self.columns.items()
-            if kinds.get(name) != kind
+            if kinds.get(name) not in (kind, *NARROWER.get(kind, ()))
         ]
         if faults:
             raise InputError(f"{self.name} does not match its schema: {'; '.join(faults)}")
@@ -55,7 +58,12 @@ class InputTable:
         """The table, after its stored schema has been checked against the declared one."""
         table = spark.read.parquet(self.path(data_dir))
         self.check(table.schema)
-        return table
+        widened = {
+            name: table[name].cast(kind)
+            for name, kind in self.columns.items()
+            if table.schema[name].dataType != kind
+        }
+        return table.withColumns(widened) if widened else table
 
 
 BEHAVIOR_LOG = InputTable(

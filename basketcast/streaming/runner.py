@@ -25,7 +25,7 @@ class Pace:
 
 def stream_events(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
     """The valid rows of the behaviour log as a stream, under its declared schema."""
-    BEHAVIOR_LOG.read(spark, data_dir)
+    BEHAVIOR_LOG.check(spark.read.parquet(BEHAVIOR_LOG.path(data_dir)).schema)
     reader = spark.readStream.schema(BEHAVIOR_LOG.schema).option("recursiveFileLookup", True)
     # By default Spark passes over a file that is a week older than the newest one it has seen.
     reader = reader.option("maxFileAge", "36500d")

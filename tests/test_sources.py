@@ -14,6 +14,8 @@ from basketcast.sources.inputs import BEHAVIOR_CODES, BEHAVIOR_LOG, InputError
 from basketcast.sources.literals import small_table
 from basketcast.sources.progress import Progress
 from basketcast.sources.workspace import resolve_output, shared_dir
+from basketcast.streaming.features import STREAM_PAIR_FEATURES_SQL, stream_pair_features
+from tests.compare import assert_same_rows, run_sql
 
 MONDAY, TUESDAY = date(2023, 11, 27), date(2023, 11, 28)
 
@@ -35,6 +37,14 @@ class TestInputs:
         with pytest.raises(InputError, match="item_id is missing.*ts is string"):
             BEHAVIOR_LOG.read(spark, str(tmp_path))
 
+    def test_narrower_integers_are_widened(self, spark, messy_shop, tmp_path):
+        log = BEHAVIOR_LOG.read(spark, messy_shop)
+        narrow = {"event_id": log.event_id.cast("int"), "behavior": log.behavior.cast("byte")}
+        log.withColumns(narrow).write.parquet(BEHAVIOR_LOG.path(str(tmp_path)))
+        assert_same_rows(BEHAVIOR_LOG.read(spark, str(tmp_path)), log)
+        streamed = stream_pair_features(spark, str(tmp_path))
+        assert_same_rows(streamed, run_sql(messy_shop, STREAM_PAIR_FEATURES_SQL))
+
     def test_an_oversized_table_of_settings_is_refused(self, spark, messy_shop, monkeypatch):
         monkeypatch.setattr(inputs, "MAX_SETTING_ROWS", 3)
         with pytest.raises(InputError, match="3 rows at most"):
