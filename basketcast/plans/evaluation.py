@@ -12,7 +12,7 @@ from basketcast.functions.scores import f1_score, mean_gap_hours
 from basketcast.operators import dataset, evaluation, fitting, model
 from basketcast.operators.dataset import CANDIDATE, FEATURE_COLUMNS, FEATURE_GROUPS
 from basketcast.operators.events import purchased_pairs
-from basketcast.operators.model import features_of
+from basketcast.operators.model import Feature, features_of
 from basketcast.plans.reading import read_catalog, read_events
 from basketcast.plans.sql import ACCURACY, over_events
 from basketcast.session import in_parallel
@@ -144,14 +144,18 @@ def feature_group_ablation(spark: SparkSession, data_dir: str, as_of: date = AS_
         *CANDIDATE, *groups["counts"], *groups["days"], *map(mean_gap_hours, GAP_BEHAVIORS)
     )
     labelled = dataset.with_labels(pairs, events, days)
-    table = materialize(dataset.feature_table(labelled, read_catalog(spark, data_dir)))
-    train, test = (table.where(F.col("as_of") == day) for day in days)
+    table = dataset.feature_table(labelled, read_catalog(spark, data_dir))
 
+    # The inputs are filled and scaled once here, instead of in every pass of every fit.
     everything = [name for columns in groups.values() for name in columns]
+    scaled = {f.column: f.value() for f in features_of(everything, log_scale=True)}
+    prepared = materialize(table.withColumns(scaled))
+    train, test = (prepared.where(F.col("as_of") == day) for day in days)
+
     variants = {"all": everything}
     for group, columns in groups.items():
         variants[f"no_{group}"] = [name for name in everything if name not in columns]
-    inputs = [features_of(columns, log_scale=True) for columns in variants.values()]
+    inputs = [[Feature(name) for name in columns] for columns in variants.values()]
     models = in_parallel(spark, lambda features: fitting.fit(train, features), inputs)
     return evaluation.compare_models(test, dict(zip(variants, models)), baseline="all")
 
