@@ -18,6 +18,7 @@ KEY_BUCKETS = 2**16
 # bucket's partners once per shard thus adds at most SHARDS rows and a quarter to the other side.
 SHARDS = 2**14
 MIN_SHARD_ROWS = 1_000
+FILTER_BUCKETS = 2**20
 
 SMALLEST_HASH = -(2**31)
 EXACT_TYPES = ("bigint", "int", "string", "date", "timestamp_ntz")
@@ -73,7 +74,8 @@ def balanced_join(
         return rows.join(F.broadcast(table), list(keys), how)
 
     bucket = F.xxhash64(*keys).bitwiseAND(KEY_BUCKETS - 1)
-    hot = F.broadcast(_hot_buckets(rows if census is None else census, bucket, weight))
+    census = rows if census is None else census
+    hot = F.broadcast(_hot_buckets(census, bucket, weight, MIN_SHARD_ROWS))
     shards = F.coalesce("_shards", F.lit(1))
 
     def sharded(side: DataFrame, shard: Column) -> DataFrame:
@@ -86,6 +88,27 @@ def balanced_join(
     return joined.drop("_shard")
 
 
+def salted(rows: DataFrame, keys: Keys, shard_rows: int) -> DataFrame:
+    """Add ``shard``, which splits hot keys into parts of about ``shard_rows`` rows or more.
+
+    It is null for the rows of keys that stay whole.
+    """
+    bucket = F.xxhash64(*keys).bitwiseAND(KEY_BUCKETS - 1)
+    hot = F.broadcast(_hot_buckets(rows, bucket, None, shard_rows))
+    counted = rows.withColumn("_bucket", bucket).join(hot, "_bucket", "left")
+    return counted.select(*rows.columns, F.pmod(_row_hash(rows), "_shards").alias("shard"))
+
+
+def prefilter(rows: DataFrame, wanted: DataFrame, keys: Keys) -> DataFrame:
+    """Drop, without a shuffle, most of the ``rows`` whose keys are not among the ``wanted`` ones.
+
+    It goes before a join with few matches. At most ``FILTER_BUCKETS`` integers are broadcast.
+    """
+    bucket = F.xxhash64(*keys).bitwiseAND(FILTER_BUCKETS - 1)
+    used = wanted.select(bucket.alias("_used")).distinct()
+    return rows.join(F.broadcast(used), bucket == F.col("_used"), "left_semi")
+
+
 def with_totals(
     rows: DataFrame, keys: Keys, *totals: Column, source: DataFrame | None = None
 ) -> DataFrame:
@@ -100,12 +123,14 @@ def with_totals(
     return balanced_join(rows, per_key.drop("_rows"), keys, census=per_key, weight=F.col("_rows"))
 
 
-def _hot_buckets(census: DataFrame, bucket: Column, weight: Column | None) -> DataFrame:
+def _hot_buckets(
+    census: DataFrame, bucket: Column, weight: Column | None, shard_rows: int
+) -> DataFrame:
     """The buckets that need more than one shard, and how many they need."""
     load = F.count("*") if weight is None else F.sum(weight)
     loads = census.groupBy(bucket.alias("_bucket")).agg(load.alias("_load"))
     fair_share = loads.agg(F.sum("_load") / SHARDS).scalar()
-    shards = F.ceil(F.col("_load") / F.greatest(fair_share, F.lit(MIN_SHARD_ROWS))).cast("int")
+    shards = F.ceil(F.col("_load") / F.greatest(fair_share, F.lit(shard_rows))).cast("int")
     return loads.select("_bucket", shards.alias("_shards")).where(F.col("_shards") > 1)
 
 

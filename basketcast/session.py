@@ -37,7 +37,7 @@ Result = TypeVar("Result")
 
 def runs_locally(spark: SparkSession) -> bool:
     """Whether all tasks of the session run on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def build_session(

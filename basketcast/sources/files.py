@@ -3,6 +3,10 @@
 They go through Hadoop's file system layer, so they work wherever Spark can write.
 """
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -47,3 +51,21 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, and the folders above it."""
     file_system, location = _locate(spark, path)
     file_system.create(location).close()
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes stored in a file, or in all files below a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder with a unique name inside ``parent``, and remove it again afterwards."""
+    folder = child(parent, f"scratch-{uuid.uuid4().hex}")
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
