@@ -60,19 +60,28 @@ def balanced_join(
 ) -> DataFrame:
     """Join ``rows``, where a key may be very frequent, to a ``table`` with one row per key.
 
-    If ``can_broadcast`` allows it, the table is broadcast. Otherwise the rows of hot keys are
-    salted into shards, and only their partners in ``table`` are copied to each shard.
-
-    Hot keys are found by counting ``rows``. If a cheaper frame has the same spread of keys, pass
-    it as ``census``, with the ``weight`` of each of its rows if they stand for more than one.
+    If ``can_broadcast`` allows it, the table is broadcast. Otherwise this is a ``salted_join``.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a {how} join would return the copies of the table's rows")
-    if rows.select(*keys).dtypes != table.select(*keys).dtypes:
-        raise TypeError(f"the keys {keys} must have the same types on both sides")
+    _check_join(rows, table, keys, how)
     if can_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, how, census, weight)
 
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Keys,
+    how: str = "left",
+    census: DataFrame | None = None,
+    weight: Column | None = None,
+) -> DataFrame:
+    """Split the ``rows`` of hot keys into shards, and copy just their partners to each shard.
+
+    Hot keys are found by counting ``rows``. If a cheaper frame has the same spread of keys, pass
+    it as ``census``, with the ``weight`` of each of its rows if they stand for more than one.
+    """
+    _check_join(rows, table, keys, how)
     bucket = F.xxhash64(*keys).bitwiseAND(KEY_BUCKETS - 1)
     census = rows if census is None else census
     hot = F.broadcast(_hot_buckets(census, bucket, weight, MIN_SHARD_ROWS))
@@ -123,6 +132,13 @@ def with_totals(
     return balanced_join(rows, per_key.drop("_rows"), keys, census=per_key, weight=F.col("_rows"))
 
 
+def _check_join(rows: DataFrame, table: DataFrame, keys: Keys, how: str) -> None:
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a {how} join would return the copies of the table's rows")
+    if any(rows.schema[key].dataType != table.schema[key].dataType for key in keys):
+        raise TypeError(f"the keys {keys} must have the same types on both sides")
+
+
 def _hot_buckets(
     census: DataFrame, bucket: Column, weight: Column | None, shard_rows: int
 ) -> DataFrame:
