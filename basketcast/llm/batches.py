@@ -48,13 +48,13 @@ def map_batches(
 
 
 def map_groups(
-    rows: DataFrame, key: str, work: Callable[[pa.Table], Columns], schema: str
+    rows: DataFrame, key: str, work: Callable[[Batches], Columns], schema: str
 ) -> DataFrame:
-    """``applyInArrow`` for a function that returns plain columns. Groups must be bounded."""
+    """``applyInArrow`` for a function that reads a group's batches and returns plain columns."""
     fields = to_arrow_schema(T.StructType.fromDDL(schema))
 
-    def apply(group: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([_conform(work(group), fields)])
+    def apply(group: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _conform(work(group), fields)
 
     return rows.groupBy(key).applyInArrow(apply, schema)
 

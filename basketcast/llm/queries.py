@@ -9,12 +9,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketcast.llm.corpus import in_fold, read_table, read_texts, span_words
+from basketcast.llm.context_mixing import fit_mixing_model, score_texts
+from basketcast.llm.corpus import in_fold, read_table, read_texts, span_words, words_of
 from basketcast.llm.decontamination import find_contamination
+from basketcast.llm.jaccard_join import jaccard_components
 from basketcast.llm.language import fit_languages, identify_language
+from basketcast.llm.line_dedup import deduplicate_lines
 from basketcast.llm.packing import pack_documents
+from basketcast.llm.page_differencing import extract_main_text
 from basketcast.llm.quality import apply_quality_rules, fit_quality_rules
+from basketcast.llm.substring_dedup import deduplicate_substrings
 from basketcast.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from basketcast.llm.unigrams import unigram_scores
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 TOXIC_FROM = 0.7
@@ -137,3 +143,96 @@ SELECT doc_id, len(words) AS n_words,
     n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
 FROM texts LEFT JOIN covered USING (doc_id)
 """
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability by context mixing and by unigrams, learned from six sevenths."""
+    held_out = in_fold(*SCORING_TEST_FOLD).alias("held_out")
+    docs = read_texts(spark, data_dir).select("doc_id", held_out, "text")
+    training = docs.where(~F.col("held_out"))
+    scored = unigram_scores(score_texts(docs, fit_mixing_model(training)), training)
+    counts = ["n_tokens", "n_known", "train_tokens"]
+    return scored.select("doc_id", "held_out", *counts, "base_score", "score", "bits_per_byte")
+
+
+LANGUAGE_MODEL_SCORES_SQL = r"""
+WITH tokens AS (
+    SELECT doc_id, crc32(doc_id::VARCHAR) % 7 = 2 AS held_out, unnest(list_append(regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+'), ' end')) AS token
+    FROM documents),
+counts AS (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token),
+totals AS (SELECT coalesce(sum(c), 0)::BIGINT AS n, count(*) AS v FROM counts)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known,
+    (SELECT n FROM totals) AS train_tokens,
+    sum(log10((coalesce(c, 0) + 1) / (SELECT n + v + 1 FROM totals))) AS base_score
+FROM tokens LEFT JOIN counts USING (token) GROUP BY doc_id, held_out
+"""
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that are 80% similar to an earlier line of the corpus."""
+    return deduplicate_lines(read_texts(spark, data_dir).select("doc_id", "text"))
+
+
+def deduplicated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to 50-word repeats, and a digest of those that stay."""
+    digest = F.sha2(F.array_join(words_of(F.col("text")), " "), 256)
+    return deduplicate_substrings(read_texts(spark, data_dir)).select(
+        "doc_id", "n_words", span_words("spans").alias("n_removed"), digest.alias("kept_sha256")
+    )
+
+
+DEDUPLICATED_SUBSTRINGS_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+windows AS (
+    SELECT doc_id, unnest(range(1, len(words) - 48)) AS start,
+        unnest([array_to_string(words[i:i + 49], ' ') FOR i IN range(1, len(words) - 48)]) AS phrase
+    FROM texts),
+repeats AS (SELECT * FROM windows QUALIFY doc_id > min(doc_id) OVER (PARTITION BY phrase)),
+removed AS (SELECT doc_id, unnest(range(start, start + 50)) AS place FROM repeats),
+placed AS (
+    SELECT doc_id, unnest(range(1, len(words) + 1)) AS place, unnest(words) AS word FROM texts),
+kept AS (
+    SELECT doc_id, count(*) AS n, string_agg(word, ' ' ORDER BY place) AS rest
+    FROM placed ANTI JOIN removed USING (doc_id, place) GROUP BY doc_id)
+SELECT doc_id, len(words) AS n_words, n_words - coalesce(n, 0) AS n_removed,
+    sha256(coalesce(rest, '')) AS kept_sha256
+FROM texts LEFT JOIN kept USING (doc_id)
+"""
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    texts = extract_main_text(read_texts(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under links of 75% Jaccard similarity on five-word shingles."""
+    groups = jaccard_components(read_texts(spark, data_dir))
+    return groups.select("doc_id", "n_shingles", "component_id", "component_size")
+
+
+NEAR_DUPLICATE_GROUPS_SQL = r"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+sets AS (
+    SELECT doc_id, list_distinct([array_to_string(words[i:i + 4], ' ')
+        FOR i IN range(1, greatest(len(words) - 3, 2)) IF len(words) > 0]) AS members
+    FROM texts),
+postings AS (SELECT doc_id, len(members) AS n, unnest(members) AS shingle FROM sets),
+links AS MATERIALIZED (
+    SELECT a.doc_id, b.doc_id AS other FROM postings a JOIN postings b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.n, b.n HAVING 100 * count(*) >= 75 * (a.n + b.n - count(*))),
+reach AS (
+    SELECT doc_id, doc_id AS other FROM sets
+    UNION SELECT reach.doc_id, links.other FROM reach JOIN links ON links.doc_id = reach.other)
+SELECT doc_id, len(members) AS n_shingles, min(other) AS component_id, count(*) AS component_size
+FROM sets JOIN reach USING (doc_id) GROUP BY ALL
+"""

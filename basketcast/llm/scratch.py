@@ -10,28 +10,46 @@ from basketcast.sources.files import child, temporary_folder
 from basketcast.sources.workspace import shared_dir
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BROADCAST_BY_ESTIMATE = "spark.sql.autoBroadcastJoinThreshold"
+BROADCAST_BY_MEASURE = "spark.sql.adaptive.autoBroadcastJoinThreshold"
 
 Store = Callable[[DataFrame], DataFrame]
 
 
+def store_at(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows to a new Parquet table and return them as read back."""
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Store]:
-    """Give a function that writes rows as Parquet and returns them as read back.
+    """Give a function that stores rows until the block ends. Checkpoint what is needed later.
 
-    The tables are removed when the block ends, so what is needed later must be checkpointed inside
-    it. Meanwhile Spark frees the shuffle files of each step as soon as its table is written, so a
-    job of many steps needs the disk of its largest step, not of all together.
+    Inside the block Spark frees the shuffle files of each step as soon as it is done, so a job of
+    many steps needs the disk of the largest, not of all. It also broadcasts only by measured size,
+    since the size of a compressed table says little about its size in memory.
     """
-    with temporary_folder(spark, shared_dir(spark)) as folder:
-
-        def store(rows: DataFrame) -> DataFrame:
-            path = child(folder, uuid.uuid4().hex)
-            rows.write.parquet(path, compression="zstd")
-            return spark.read.schema(rows.schema).parquet(path)
-
-        before = spark.conf.get(SHUFFLE_CLEANUP)
-        spark.conf.set(SHUFFLE_CLEANUP, "true")
-        try:
-            yield store
-        finally:
-            spark.conf.set(SHUFFLE_CLEANUP, before)
+    settings = {
+        SHUFFLE_CLEANUP: "true",
+        BROADCAST_BY_MEASURE: spark.conf.get(BROADCAST_BY_MEASURE, None)
+        or spark.conf.get(BROADCAST_BY_ESTIMATE),
+        BROADCAST_BY_ESTIMATE: "-1",
+    }
+    with temporary_folder(spark, shared_dir(spark)) as folder, _configured(spark, settings):
+        yield lambda rows: store_at(rows, child(folder, uuid.uuid4().hex))
+
+
+@contextmanager
+def _configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
