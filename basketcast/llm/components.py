@@ -11,6 +11,8 @@ from basketcast.llm.batches import Batches, Columns, map_batches
 from basketcast.llm.scratch import Store
 from basketcast.operators.skew import salted_join
 
+STARS = "node long, root long"
+
 
 def connected_components(edges: DataFrame, store: Store, task_edges: int = 500_000) -> DataFrame:
     """``node`` and ``root``, the smallest node it is connected to, for all nodes but the roots.
@@ -20,7 +22,6 @@ def connected_components(edges: DataFrame, store: Store, task_edges: int = 500_0
     small-star steps (Kiveris et al., 2014), which never gather a node's neighbours in one place.
     """
     edges = edges.toDF("node", "root")
-    tasks = math.ceil(edges.count() / task_edges) or 1
 
     def contract(batches: Batches) -> Iterator[Columns]:
         held = []
@@ -32,16 +33,16 @@ def connected_components(edges: DataFrame, store: Store, task_edges: int = 500_0
         if held:
             yield local_stars(np.hstack(held))
 
-    while True:
-        together = edges.repartitionByRange(tasks, "root", "node")
-        stars = store(map_batches(together, contract, "node long, root long").distinct())
+    while (count := edges.count()) > task_edges:
+        together = edges.repartitionByRange(math.ceil(count / task_edges), "root", "node")
+        stars = store(map_batches(together, contract, STARS).distinct())
         if _is_forest_of_stars(stars):
             return stars
-        both_ways = stars.union(stars.select("root", "node"))
-        large = store(_moved(both_ways).where(F.col("root") > F.col("node")).select("root", "least"))
-        small = _moved(large.toDF("node", "root"))
-        ends = F.explode(F.array("node", "root")).alias("node")
-        edges = store(small.select(ends, F.col("least").alias("root")).distinct())
+        large = _moved(stars.union(stars.select("root", "node"))).where("root > node")
+        small = _moved(store(large.select("root", "least").toDF("node", "root")))
+        small = small.select(F.explode(F.array("node", "root")), "least").toDF("node", "root")
+        edges = store(small.where("node != root").distinct())
+    return store(map_batches(edges.coalesce(1), contract, STARS))
 
 
 def local_stars(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
