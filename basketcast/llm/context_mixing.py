@@ -33,10 +33,10 @@ TRAINING_STEP_BYTES = 64
 MIXER_RATE, MAP_RATE = 0.002, 0.02
 
 # The last mixer weighs the refined prediction against those of two short contexts, which are the
-# safer ones in unfamiliar text. It is updated after every step.
+# safer ones in unfamiliar text. After every step it takes an AdaGrad update.
 FALLBACK_ORDERS = (1, 3)
 READING_STEP_BYTES = 256
-READING_RATE = 0.5 / (8 * READING_STEP_BYTES)
+READING_RATE, READING_DAMPING = 0.25, 0.25
 MAX_LOG_ODDS = 20
 
 # Predictions are rounded to a byte each, and those of recent grams are kept, in 64 MB per task.
@@ -160,14 +160,16 @@ def code_lengths(cache: PredictionCache, texts: pa.Array) -> tuple[np.ndarray, n
     nats = np.zeros(len(texts))
     weights = np.zeros((len(texts), 1, 1 + len(FALLBACK_ORDERS)), np.float32)
     weights[..., 0] = 1
+    squares = np.full((len(texts), 1, 1), READING_DAMPING, np.float32)
     for start in range(0, len(steps), STEPS_AT_ONCE):
         step, text = schedule[:, start : start + STEPS_AT_ONCE]
         predictions = _predict_steps(cache, grams, step, text)
         for first, end in pairwise(run_bounds(step, np.arange(len(step)) // READERS_AT_ONCE)):
             readers = text[first:end]
-            cost, change = _read(predictions[first:end].astype(np.float32), weights[readers])
+            cost, slope = _read(predictions[first:end].astype(np.float32), weights[readers])
             nats[readers] += cost
-            weights[readers] += change
+            squares[readers] += (slope**2).sum(axis=2, keepdims=True)
+            weights[readers] += READING_RATE * slope / np.sqrt(squares[readers])
 
     # Bytes past the end of a text were given log-odds of 0, and so cost exactly one bit per bit.
     surplus = steps_needed * READING_STEP_BYTES - grams.lengths
@@ -186,13 +188,13 @@ def _predict_steps(
 
 
 def _read(inputs: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The nats that one step costs each reader, and the change to its weights afterwards."""
+    """The nats that one step costs each reader, and how they fall per bit with each weight."""
     against = np.exp(np.clip((-LOG_ODDS_UNIT * weights) @ inputs, -MAX_LOG_ODDS, MAX_LOG_ODDS))
     inverse_probability = 1 + against
     # Four factors at a time stay within range, and save three logarithms.
     products = inverse_probability.reshape(len(inputs), 4, -1).prod(axis=1)
     gradient = (against / inverse_probability) @ inputs.transpose(0, 2, 1)
-    return np.log(products).sum(axis=1, dtype=float), READING_RATE * LOG_ODDS_UNIT * gradient
+    return np.log(products).sum(axis=1, dtype=float), gradient * (LOG_ODDS_UNIT / inputs.shape[2])
 
 
 def _error(bits: np.ndarray, log_odds: np.ndarray) -> np.ndarray:

@@ -98,7 +98,8 @@ def _shared_lines(parsed: DataFrame) -> DataFrame:
     two = F.sort_array(F.collect_list(F.struct("nearness", "shared")), asc=False)
     nearer, farther = two[0], F.get(two, 1)
     with_both = F.array_intersect(nearer["shared"], farther["shared"])
-    shared = F.when(nearer["nearness"] == farther["nearness"], with_both).otherwise(nearer["shared"])
+    equally_near = nearer["nearness"] == farther["nearness"]
+    shared = F.when(equally_near, with_both).otherwise(nearer["shared"])
     return verdicts.groupBy("layout").agg(shared.alias("shared"))
 
 

@@ -157,7 +157,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LANGUAGE_MODEL_SCORES_SQL = r"""
 WITH tokens AS (
-    SELECT doc_id, crc32(doc_id::VARCHAR) % 7 = 2 AS held_out, unnest(list_append(regexp_extract_all(
+    SELECT doc_id, crc32(doc_id::VARCHAR) % 7 = 2 AS held_out,
+      unnest(list_append(regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x20\x09-\x0D]+'), ' end')) AS token
     FROM documents),

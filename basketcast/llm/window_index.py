@@ -61,7 +61,8 @@ def _index_chunk(batch: pa.RecordBatch, window: int, buckets: int) -> Iterator[C
     words = split_words(batch["text"])
     starts = np.flatnonzero(words.remaining() >= window)
     owners = words.owners()[starts]
-    hashes, doc_ids = gram_hashes(words.hashes(), window)[starts], batch["doc_id"].to_numpy()[owners]
+    hashes = gram_hashes(words.hashes(), window)[starts]
+    doc_ids = batch["doc_id"].to_numpy()[owners]
     blocks = ((starts - words.bounds[owners]) // BLOCK_WINDOWS).astype(np.int32)
     del words, starts, owners
 
