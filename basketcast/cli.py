@@ -4,13 +4,13 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import fields, is_dataclass
 from datetime import date
 
 from basketcast.domain import GRAINS
 from basketcast.jobs import Job, all_jobs
 from basketcast.plans.custom import FEATURES
 from basketcast.session import build_session
-from basketcast.streaming.runner import Pace
 
 
 def _one_of(choices: Mapping[str, object]) -> tuple[Callable[[str], object], str]:
@@ -24,8 +24,8 @@ def _one_of(choices: Mapping[str, object]) -> tuple[Callable[[str], object], str
     return parse, meaning
 
 
-def _day_counts(text: str) -> list[int]:
-    return sorted({int(days) for days in text.split(",")})
+def _whole_numbers(text: str) -> list[int]:
+    return sorted({int(number) for number in text.split(",")})
 
 
 # How to read each job parameter from the command line, and what it means.
@@ -37,7 +37,21 @@ OPTIONS = {
     "feature": _one_of({name: name for name in FEATURES}),
     "grain": _one_of(GRAINS),
     "group": _one_of({name: GRAINS[name] for name in ("brand", "category", "item")}),
-    "windows": (_day_counts, "the lengths of the windows in days, with commas between"),
+    "windows": (_whole_numbers, "the lengths of the windows in days, with commas between"),
+    "periods": (_whole_numbers, "the lengths of the periods in days, with commas between"),
+    "window": (int, "how many days back a pair must have been seen to be a candidate"),
+    "half_life": (float, "the days after which an action weighs half"),
+    "half_lives": (_whole_numbers, "the half-lives to try, in days, with commas between"),
+    "log_dir": (str, "a stored log to start from, such as an ingested, enriched or cleaned one"),
+    "top_clickers": (int, "how many of the heaviest clickers are suspected of crawling"),
+    "min_events": (int, "the fewest events with which a user is kept"),
+    "top_clicker_options": (_whole_numbers, "the numbers of suspected clickers to try"),
+    "min_event_options": (_whole_numbers, "the least numbers of events to try"),
+    "min_clicks": (int, "the clicks from which a visitor counts as active"),
+    "stages": (lambda text: text.split(","), "run only these stages, with commas between"),
+    "files_per_batch": (int, "most files per micro-batch, instead of a limit in bytes"),
+    "bytes_per_batch": (int, "most bytes of files per micro-batch"),
+    "interval": (str, 'keep running at this pace, e.g. "1 minute"'),
     "cap": (int, "the limit to check against"),
     "top_k": (int, "how many of each user's favourites count"),
     "threshold": (float, "the probability from which a purchase is predicted"),
@@ -71,8 +85,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the job named on the command line, then save or show its result."""
     arguments = vars(build_parser().parse_args(argv))
     job, master, save_to = (arguments.pop(name) for name in ("job", "master", "save"))
-    if "interval" in arguments:
-        arguments["pace"] = Pace(arguments.pop("files_per_batch"), arguments.pop("interval"))
+    for name, default in _parameters(job).items():
+        if is_dataclass(default):
+            arguments[name] = type(default)(*(arguments.pop(f.name) for f in fields(default)))
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("basketcast").setLevel(logging.INFO)
@@ -88,15 +103,20 @@ def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
     command.add_argument("data_dir", help="the folder that holds the input tables")
     command.add_argument("--save", help="a new folder to save the result in, instead of showing it")
     command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-    for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
-        flag = "--" + name.replace("_", "-")
-        if name == "pace":
-            command.add_argument("--files-per-batch", type=int, help="most files per micro-batch")
-            command.add_argument("--interval", help='keep running at this pace, e.g. "1 minute"')
-        elif name in SWITCHES:
-            command.add_argument(flag, action="store_true", help=SWITCHES[name])
-        else:
-            parse, meaning = OPTIONS[name]
-            if parameter.default is not None:
-                meaning += " (default: %(default)s)"
-            command.add_argument(flag, type=parse, default=parameter.default, help=meaning)
+    for parameter, default in _parameters(job).items():
+        # A group of settings is offered field by field.
+        settings = vars(default) if is_dataclass(default) else {parameter: default}
+        for name, value in settings.items():
+            flag = "--" + name.replace("_", "-")
+            if name in SWITCHES:
+                command.add_argument(flag, action="store_true", help=SWITCHES[name])
+            else:
+                parse, meaning = OPTIONS[name]
+                if value is not None:
+                    meaning += " (default: %(default)s)"
+                command.add_argument(flag, type=parse, default=value, help=meaning)
+
+
+def _parameters(job: Job) -> dict[str, object]:
+    """A job's own parameters with their defaults."""
+    return {p.name: p.default for p in list(inspect.signature(job).parameters.values())[2:]}

@@ -79,3 +79,19 @@ TOP_CLICKERS = 20
 MIN_USER_EVENTS = 10
 CART_CAP = 50
 ITEM_PURCHASE_CAP = 7000
+
+
+@dataclass(frozen=True)
+class Cleaning:
+    """Whom cleaning removes: crawlers, and then users with fewer than ``min_events`` events.
+
+    Crawlers are the non-buyers among the ``top_clickers`` users with most clicks or, if ``strict``,
+    all of those users and all non-buyers.
+    """
+
+    top_clickers: int = TOP_CLICKERS
+    min_events: int = MIN_USER_EVENTS
+    strict: bool = False
+
+
+KEEP_EVERYONE = Cleaning(top_clickers=0, min_events=0)

@@ -50,6 +50,12 @@ def decayed_counts(as_of: date, half_life: float) -> list[Column]:
     ]
 
 
+def decayed_sums(age: Column, half_life: float) -> list[Column]:
+    """``X_decayed`` from the rows of a daily summary, each of which is ``age`` days old."""
+    weight = F.pow(F.lit(0.5), age / half_life)
+    return [F.sum(b.count * weight).alias(f"{b}_decayed") for b in BEHAVIORS]
+
+
 def buy_age_sum(as_of: date) -> Column:
     """``buy_age_sum``: the ages in days of all purchases, added up."""
     return F.sum(F.when(BUY.matches, age_days(F.col("ts"), as_of))).alias("buy_age_sum")
@@ -61,11 +67,12 @@ def hours_of_one_day(*behaviors: Behavior) -> list[Column]:
     A day's hours are the bits of one integer, so any number of these distinct counts fits into
     one ordinary aggregation.
     """
-    hour_bit = F.expr("shiftleft(1, hour(ts))")
-    return [
-        F.bit_count(F.bit_or(F.when(b.matches, hour_bit).otherwise(0))).alias(f"{b}_hours")
-        for b in behaviors
-    ]
+    return [F.bit_count(hour_bits(b)).alias(f"{b}_hours") for b in behaviors]
+
+
+def hour_bits(behavior: Behavior) -> Column:
+    """An integer with a bit for each hour of the day in which there is such an event."""
+    return F.bit_or(F.when(behavior.matches, F.expr("shiftleft(1, hour(ts))")).otherwise(0))
 
 
 def is_statistic(column: str) -> bool:

@@ -2,8 +2,6 @@
 
 from collections.abc import Iterable, Mapping
 from datetime import date
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,8 +19,10 @@ PREFERENCE_WEIGHTS = {CLICK: 1, FAV: 2, CART: 3}
 
 
 def total(terms: Iterable[Column]) -> Column:
-    """The sum of several columns of one row."""
-    return reduce(add, terms)
+    """The sum of several columns of one row, added in halves to keep the expression shallow."""
+    terms = list(terms)
+    half = len(terms) // 2
+    return total(terms[:half]) + total(terms[half:]) if half else terms[0]
 
 
 def flag(condition: Column) -> Column:

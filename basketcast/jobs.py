@@ -11,14 +11,17 @@ from basketcast.plans import (
     custom,
     estimates,
     evaluation,
+    exports,
     feature_store,
     forecast,
     ingest,
+    insights,
     items,
     maintenance,
     pairs,
     preprocessing,
     training,
+    tuning,
     users,
 )
 from basketcast.streaming import carts, features
@@ -34,9 +37,12 @@ MODULES = (
     items,
     audience,
     custom,
+    insights,
+    exports,
     training,
     feature_store,
     forecast,
+    tuning,
     evaluation,
     maintenance,
     estimates,

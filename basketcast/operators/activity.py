@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from basketcast.domain import ANY, BEHAVIORS, BUY, CLICK, HALF_LIFE_DAYS, Behavior, Keys
+from basketcast.domain import ANY, BEHAVIORS, BUY, CART, CLICK, HALF_LIFE_DAYS, PAIR, Behavior, Keys
 from basketcast.functions import aggregates, scores
 from basketcast.functions.aggregates import counts, first_times, hours_of_one_day, last_times
 from basketcast.functions.clock import event_day
@@ -71,6 +71,13 @@ def mean_gaps(events: DataFrame, keys: Keys, *behaviors: Behavior) -> DataFrame:
     return summary.select(*keys, *(b.count for b in behaviors), *gaps)
 
 
+def over_pairs(events: DataFrame, keys: Keys, *figures: Column) -> DataFrame:
+    """``figures`` from ``functions.rates`` about the user-item pairs that each key has."""
+    pairs = events.groupBy(*dict.fromkeys(keys + PAIR))
+    summary = pairs.agg(*counts(*BEHAVIORS), *first_times(CART), *last_times(BUY))
+    return summary.groupBy(*keys).agg(*figures)
+
+
 def pairs_with(events: DataFrame, *behaviors: Behavior, owner: str = "user_id") -> GroupedData:
     """Group by user-item pair, for features that only look at some rare behaviours.
 

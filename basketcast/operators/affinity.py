@@ -7,7 +7,7 @@ and group with an event.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketcast.domain import (
@@ -34,7 +34,9 @@ from basketcast.functions.aggregates import (
 )
 from basketcast.operators.catalog import per_user_and_group, with_group
 from basketcast.operators.cleaning import user_activity
-from basketcast.operators.skew import balanced_join, reusable, with_totals
+from basketcast.operators.running import top_ranked
+from basketcast.operators.skew import balanced_join, with_totals
+from basketcast.sources.workspace import materialize
 
 
 def group_counts(events: DataFrame, catalog: DataFrame, group: Keys = CATEGORY) -> DataFrame:
@@ -113,23 +115,17 @@ def mean_purchase_age(
 def purchases_in_preferred_category(
     events: DataFrame, catalog: DataFrame, top_k: int = 1
 ) -> DataFrame:
-    """For each bought pair, whether its category is among the buyer's ``top_k``, ties included.
-
-    Spark applies a limit on ``row_number`` before the shuffle too, so finding the score that a
-    category must reach moves at most ``top_k`` rows per user and task.
-    """
-    liked = like_scores(events, catalog).select(*USER, *CATEGORY, BUY.count, "like_score")
-    liked = reusable(liked)
-    place = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("like_score")))
-    best = liked.withColumn("place", place).where(F.col("place") <= top_k)
-    bars = best.groupBy("user_id").agg(F.min("like_score").alias("bar"))
+    """Whether each bought pair's category is among the buyer's ``top_k``, ties included."""
+    liked = materialize(like_scores(events, catalog))
+    best = top_ranked(liked, USER, [F.desc("like_score"), *CATEGORY], top_k, "place")
+    bars = materialize(best.groupBy("user_id").agg(F.min("like_score").alias("bar")))
     rated = balanced_join(liked.where(BUY.count > 0), bars, USER).select(
         *USER, *CATEGORY, (F.col("like_score") >= F.col("bar")).alias("preferred")
     )
 
     bought = events.where(BUY.matches).select(*PAIR).distinct()
     placed = with_group(bought, catalog, CATEGORY, how="left")
-    return balanced_join(placed, rated, USER + CATEGORY).select(
+    return balanced_join(placed, materialize(rated), USER + CATEGORY).select(
         *PAIR, *CATEGORY, scores.flag(F.col("preferred")).alias("in_preferred")
     )
 

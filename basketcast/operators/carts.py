@@ -1,16 +1,20 @@
-"""Following carts through time: which were bought soon after, and how full each cart became.
+"""Following carts through time: what was bought next, and how full each cart became.
 
-Both read only carts and purchases, and neither is changed by repeated rows.
+All of this reads only carts and purchases, and none of it is changed by repeated rows.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketcast.domain import BUY, CART, CART_CAP, PAIR, USER
-from basketcast.functions.clock import hours
-from basketcast.functions.scores import flag
+from basketcast.domain import BUY, CART, CART_CAP, CATEGORY, ITEM, PAIR, USER
+from basketcast.functions.aggregates import last_times
+from basketcast.functions.clock import event_day, hours
+from basketcast.functions.scores import flag, left_in_cart
+from basketcast.operators.catalog import with_group
 from basketcast.operators.events import EVENT_COLUMNS
 from basketcast.operators.running import previous_values, running_sums
+from basketcast.operators.skew import balanced_join
+from basketcast.sources.workspace import materialize
 
 CONVERSION_HOURS = 48
 
@@ -40,22 +44,76 @@ def cart_outcomes(events: DataFrame, within_hours: int = CONVERSION_HOURS) -> Da
     )
 
 
-def cart_sizes(events: DataFrame, cap: int = CART_CAP) -> DataFrame:
-    """Per user with a cart: the items open now, the most ever open, and when ``cap`` was passed.
+def replay_cart_days(moments: DataFrame, opening: DataFrame, cap: int = CART_CAP) -> DataFrame:
+    """Per user and replayed day: the cart's net ``change``, ``peak`` and first time over ``cap``.
 
-    An item is open when its latest event is a cart, so an event changes the cart's size by its
-    own state less the state before it.
+    ``moments`` are distinct carts and purchases, each with ``since``, the first day to replay for
+    its user. ``opening`` has the ``size`` of the carts as that day began. An item is open when its
+    latest event is a cart, so an event changes the size by its own state less the one before it. Of
+    earlier days, only the last state of each replayed item is therefore needed.
     """
-    moments = events.where(CART.matches | BUY.matches).select(*PAIR, "ts", "behavior").distinct()
-    in_order = ["ts", "behavior"]
+    in_order, replayed = ["ts", "behavior"], event_day() >= F.col("since")
+    last = F.max(F.when(~replayed, F.struct(*in_order)))
+    last_states = (
+        moments.groupBy(*PAIR, "since")
+        .agg(last.alias("last"), F.bool_or(replayed).alias("used"))
+        .where(F.col("used") & F.isnotnull("last"))
+        .select(*PAIR, "since", "last.*")
+    )
     is_open = flag(CART.matches)
-    states = previous_values(moments, PAIR, in_order, was_open=is_open)
+    needed = moments.where(replayed).unionByName(last_states)
+    states = previous_values(needed, PAIR, in_order, was_open=is_open).where(replayed)
     steps = states.groupBy("user_id", *in_order).agg(
         F.sum(is_open - F.coalesce("was_open", F.lit(0))).alias("step")
     )
-    sizes = running_sums(steps.where(F.col("step") != 0), USER, in_order, size=F.col("step"))
-    return sizes.groupBy("user_id").agg(
-        F.sum("step").alias("open_items"),
-        F.max("size").alias("peak_items"),
-        F.min(F.when(F.col("size") > cap, F.col("ts"))).alias("first_over_ts"),
+    # The opening size is a step without a time, and so comes first.
+    start = opening.select("user_id", F.col("size").alias("step"))
+    steps = steps.unionByName(start, allowMissingColumns=True)
+    sizes = running_sums(steps, USER, in_order, size=F.col("step")).where(F.isnotnull("ts"))
+    return sizes.groupBy("user_id", event_day().alias("event_day")).agg(
+        F.sum("step").alias("change"),
+        F.max("size").alias("peak"),
+        F.min(F.when(F.col("size") > cap, F.col("ts"))).alias("over_ts"),
+    )
+
+
+def cart_sizes(cart_days: DataFrame) -> DataFrame:
+    """Per user with a cart: the items open now, the most ever open, and when the cap was passed."""
+    sizes = cart_days.groupBy("user_id").agg(
+        F.sum("change").alias("open_items"),
+        F.max("peak").alias("peak_items"),
+        F.min("over_ts").alias("first_over_ts"),
+    )
+    return sizes.where(F.col("peak_items") > 0)
+
+
+def cart_substitutes(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """For each item left in carts, the items of its category that were bought next, ranked.
+
+    Going backwards through a user's abandoned carts and purchases in a category, the substitute is
+    the purchase seen last, so carts and purchases are never paired up.
+    """
+    wanted = materialize(cart_events(events))
+    left = wanted.groupBy(*PAIR).agg(*last_times(CART, BUY)).where(left_in_cart())
+    last_cart = F.lit(CART.code).alias("behavior"), CART.last.alias("ts")
+    left = materialize(left.select(*PAIR, *last_cart))
+    both = wanted.where(BUY.matches).unionByName(left, allowMissingColumns=True)
+    matched = previous_values(
+        with_group(both, catalog, CATEGORY),
+        USER + CATEGORY,
+        [F.desc("ts"), F.desc("behavior"), F.desc("event_id"), "item_id"],
+        substitute_id=F.when(BUY.matches, F.col("item_id")),
+    )
+    switches = (
+        matched.where(CART.matches & F.isnotnull("substitute_id"))
+        .groupBy("item_id", "substitute_id")
+        .agg(F.count("*").alias("switchers"))
+    )
+    ranked = running_sums(switches, ITEM, [F.desc("switchers"), "substitute_id"], rank=F.lit(1))
+    leavers = left.groupBy("item_id").agg(F.count("*").alias("leavers"))
+    return balanced_join(ranked, leavers, ITEM).select(
+        *switches.columns,
+        "leavers",
+        (F.col("switchers") / F.col("leavers")).alias("switch_share"),
+        F.col("rank").cast("int").alias("substitute_rank"),
     )

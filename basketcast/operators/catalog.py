@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from basketcast.domain import ITEM, PAIR, Keys
 from basketcast.functions.aggregates import merged
-from basketcast.operators.skew import balanced_join, can_broadcast, reusable
+from basketcast.operators.skew import balanced_join, can_broadcast, salted_join
 from basketcast.sources.inputs import InputError
+from basketcast.sources.workspace import materialize
 
 
 def require_unique_items(catalog: DataFrame) -> None:
@@ -35,10 +36,11 @@ def grouped_items(catalog: DataFrame, group: Keys) -> DataFrame:
 def with_group(rows: DataFrame, catalog: DataFrame, group: Keys, how: str = "inner") -> DataFrame:
     """Add the item's category or brand. Rows without one are left out, unless ``how`` is left.
 
-    With ``group=ITEM`` every item is a group of its own and there is nothing to look up.
+    There is nothing to look up if the rows carry it already, as those of an enriched log do, or
+    with ``group=ITEM``, where every item is a group of its own.
     """
-    if group == ITEM:
-        return rows
+    if group[0] in rows.columns:
+        return rows if how == "left" else rows.where(F.isnotnull(*group))
     return balanced_join(rows, grouped_items(catalog, group), ITEM, how)
 
 
@@ -51,7 +53,10 @@ def per_user_and_group(
     are first summarised per pair, so that far fewer rows are shuffled to meet it.
     """
     keys = ("user_id", *group, *also_by)
-    if group == ITEM or can_broadcast(catalog):
+    if group[0] in events.columns:
         return with_group(events, catalog, group).groupBy(*keys).agg(*statistics)
-    pairs = reusable(events.groupBy(*PAIR, *also_by).agg(*statistics))
-    return with_group(pairs, catalog, group).groupBy(*keys).agg(*merged(pairs.columns))
+    items = grouped_items(catalog, group)
+    if can_broadcast(items):
+        return events.join(F.broadcast(items), "item_id").groupBy(*keys).agg(*statistics)
+    pairs = materialize(events.groupBy(*PAIR, *also_by).agg(*statistics))
+    return salted_join(pairs, items, ITEM, "inner").groupBy(*keys).agg(*merged(pairs.columns))

@@ -6,111 +6,132 @@ with a ``user_id``, so jobs can summarise the log first and clean the smaller su
 """
 
 from collections.abc import Sequence
-from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketcast.domain import ANY, BUY, CLICK, MIN_USER_EVENTS, TOP_CLICKERS, USER
+from basketcast.domain import ANY, BUY, CLICK, KEEP_EVERYONE, USER, Cleaning
 from basketcast.functions.aggregates import counts, summed_counts
-from basketcast.functions.clock import midnight
 from basketcast.functions.scores import flag
-from basketcast.operators.events import history
-from basketcast.operators.skew import balanced_join, reusable
+from basketcast.operators.skew import balanced_join
+from basketcast.sources.workspace import materialize
 
 CRAWLER = "crawler"
 LOW_ACTIVITY = "low_activity"
 KEPT = "kept"
+VERDICTS = (CRAWLER, LOW_ACTIVITY, KEPT)
 
 
 def user_activity(events: DataFrame) -> DataFrame:
-    """Each user's events, clicks and purchases."""
-    return reusable(events.groupBy("user_id").agg(*counts(ANY, CLICK, BUY)))
+    """Each user's events, clicks and purchases, checkpointed because every rule reads them."""
+    return materialize(events.groupBy("user_id").agg(*counts(ANY, CLICK, BUY)))
 
 
-def user_activity_before(events: DataFrame, days: Sequence[date]) -> dict[date, DataFrame]:
-    """The activity as it stood at the opening of each of ``days``, from one pass over the log."""
-    names = {day: f"before_{day:%Y%m%d}" for day in days}
-    side_by_side = [
-        F.struct(*counts(ANY, CLICK, BUY, where=F.col("ts") < midnight(day))).alias(name)
-        for day, name in names.items()
-    ]
-    users = reusable(history(events, max(days)).groupBy("user_id").agg(*side_by_side))
-    return {
-        day: users.select("user_id", f"{name}.*").where(ANY.count > 0)
-        for day, name in names.items()
-    }
+def top_clickers(activity: DataFrame, count: int) -> DataFrame:
+    """The ``count`` users with most clicks and their ``click_rank``; ties go to the smaller id."""
+    order = [CLICK.count.desc(), "user_id"]
+    top = activity.orderBy(*order).limit(count)
+    return top.withColumn("click_rank", F.row_number().over(Window.orderBy(*order)))
 
 
-def top_clickers(activity: DataFrame, top_n: int = TOP_CLICKERS) -> DataFrame:
-    """The ``top_n`` users with most clicks; a tie goes to the smaller id."""
-    return activity.orderBy(CLICK.count.desc(), "user_id").limit(top_n)
+def clean(rows: DataFrame, activity: DataFrame, rules: Cleaning = Cleaning()) -> DataFrame:
+    """Drop the rows of crawlers and of near-inactive users.
 
-
-def remove_crawlers(
-    rows: DataFrame, activity: DataFrame, top_n: int = TOP_CLICKERS, strict: bool = False
-) -> DataFrame:
-    """Drop the top clickers who never bought or, if ``strict``, all top clickers and non-buyers.
-
-    At most ``top_n`` ids are broadcast, so the heaviest users are gone before anything is shuffled.
+    At most ``top_clickers`` ids are broadcast first, so the heaviest users are gone before anything
+    is shuffled.
     """
-    suspects = top_clickers(activity, top_n)
-    if not strict:
-        suspects = suspects.where(BUY.count == 0)
-    kept = rows.join(F.broadcast(suspects.select("user_id")), "user_id", "left_anti")
-    if strict:
-        kept = _without_users(kept, activity, BUY.count == 0)
+    kept = rows
+    if rules.top_clickers:
+        suspects = top_clickers(activity, rules.top_clickers)
+        crawlers = suspects if rules.strict else suspects.where(BUY.count == 0)
+        kept = kept.join(F.broadcast(crawlers.select("user_id")), "user_id", "left_anti")
+    if rules.min_events > 1 or rules.strict:
+        unwanted = (ANY.count < rules.min_events) | F.lit(rules.strict) & (BUY.count == 0)
+        users = activity.where(unwanted).select("user_id")
+        kept = balanced_join(kept, users, USER, "left_anti", census=activity, weight=ANY.count)
     return kept.select(*rows.columns)
 
 
-def remove_low_activity(
-    rows: DataFrame, activity: DataFrame, min_events: int = MIN_USER_EVENTS
-) -> DataFrame:
-    """Drop the users with fewer than ``min_events`` events."""
-    return _without_users(rows, activity, ANY.count < min_events).select(*rows.columns)
-
-
-def clean(rows: DataFrame, activity: DataFrame) -> DataFrame:
-    """Drop crawlers and then near-inactive users."""
-    return remove_low_activity(remove_crawlers(rows, activity), activity)
-
-
-def clean_summary(summary: DataFrame) -> DataFrame:
+def clean_summary(summary: DataFrame, rules: Cleaning = Cleaning()) -> DataFrame:
     """Clean a summary of the whole history by its own event, click and purchase counts."""
-    summary = reusable(summary)
-    activity = reusable(summary.groupBy("user_id").agg(*summed_counts(ANY, CLICK, BUY)))
-    return clean(summary, activity)
+    if rules == KEEP_EVERYONE:
+        return summary
+    summary = materialize(summary)
+    activity = materialize(summary.groupBy("user_id").agg(*summed_counts(ANY, CLICK, BUY)))
+    return clean(summary, activity, rules)
 
 
-def screen_users(
-    activity: DataFrame, top_n: int = TOP_CLICKERS, min_events: int = MIN_USER_EVENTS
-) -> DataFrame:
-    """Add to each user what cleaning does with them, under the usual and the strict rule."""
-    top = top_clickers(activity, top_n).select("user_id", F.lit(True).alias("_top"))
-    is_top, never_bought, is_idle = F.isnotnull("_top"), BUY.count == 0, ANY.count < min_events
-
-    def verdict(is_crawler: Column) -> Column:
-        return F.when(is_crawler, CRAWLER).when(is_idle, LOW_ACTIVITY).otherwise(KEPT)
-
-    return activity.join(F.broadcast(top), "user_id", "left").select(
+def screen_users(activity: DataFrame, rules: Cleaning = Cleaning()) -> DataFrame:
+    """Add to each user what cleaning does with them, and what it would do if it were strict."""
+    strict = Cleaning(rules.top_clickers, rules.min_events, strict=True)
+    return _with_click_rank(activity, rules.top_clickers).select(
         *activity.columns,
-        flag(is_top).alias("top_clicker"),
-        verdict(is_top & never_bought).alias("verdict"),
-        verdict(is_top | never_bought).alias("strict_verdict"),
+        flag(F.isnotnull("click_rank")).alias("top_clicker"),
+        _verdict(rules).alias("verdict"),
+        _verdict(strict).alias("strict_verdict"),
     )
 
 
-def removal_report(activity: DataFrame) -> DataFrame:
+def kept_users(activity: DataFrame, rules: Cleaning) -> DataFrame:
+    """The rows of ``activity``, which may have further columns, that cleaning keeps."""
+    return screen_users(activity, rules).where(F.col("verdict") == KEPT).select(*activity.columns)
+
+
+def removal_report(activity: DataFrame, rules: Cleaning = Cleaning()) -> DataFrame:
     """One row with the users and the records that each rule removes, and those that stay."""
     figures = []
-    for verdict in (CRAWLER, LOW_ACTIVITY, KEPT):
+    for verdict in VERDICTS:
         applies = F.col("verdict") == verdict
-        records = F.coalesce(F.sum(F.when(applies, ANY.count)), F.lit(0))
         figures.append(F.count_if(applies).alias(f"{verdict}_users"))
-        figures.append(records.alias(f"{verdict}_records"))
-    return screen_users(activity).agg(*figures)
+        figures.append(_sum_where(applies, ANY.count).alias(f"{verdict}_records"))
+    return screen_users(activity, rules).agg(*figures)
+
 
+def compare_rules(activity: DataFrame, bought: DataFrame, options: Sequence[Cleaning]) -> DataFrame:
+    """For each option, the users and events that it removes, and the ``bought`` pairs it loses.
 
-def _without_users(rows: DataFrame, activity: DataFrame, unwanted: Column) -> DataFrame:
-    users = activity.where(unwanted).select("user_id")
-    return balanced_join(rows, users, USER, "left_anti", census=activity, weight=ANY.count)
+    Users whom no option can tell apart are counted together first, so the cost of trying many
+    options does not grow with the shop.
+    """
+    ranked = _with_click_rank(activity, max(option.top_clickers for option in options))
+    users = ranked.join(bought.groupBy("user_id").count(), "user_id", "full")
+    enough = max(option.min_events for option in options)
+    kinds = users.groupBy(
+        "click_rank",
+        F.when(ANY.count > enough, enough).otherwise(ANY.count).alias("event_count"),
+        F.sign(BUY.count).alias("buy_count"),
+    ).agg(F.count(ANY.count).alias("users"), F.sum(ANY.count).alias("events"), F.sum("count"))
+    pairs = F.col("sum(count)")
+
+    def figures(rules: Cleaning) -> Column:
+        verdict = F.when(ANY.count.isNotNull(), _verdict(rules))
+        return F.struct(
+            F.lit(rules.top_clickers).alias("top_n"),
+            F.lit(rules.min_events).alias("min_events"),
+            F.lit(int(rules.strict)).alias("is_strict"),
+            *(
+                _sum_where(verdict == name, F.col(unit)).alias(f"{name.partition('_')[0]}_{unit}")
+                for unit in ("users", "events")
+                for name in VERDICTS
+            ),
+            _sum_where(F.lit(True), pairs).alias("bought"),
+            _sum_where(verdict != KEPT, pairs).alias("lost_pairs"),
+        )
+
+    return kinds.agg(F.array(*map(figures, options)).alias("all")).select(F.inline("all"))
+
+
+def _with_click_rank(activity: DataFrame, count: int) -> DataFrame:
+    top = top_clickers(activity, count).select("user_id", "click_rank")
+    return activity.join(F.broadcast(top), "user_id", "left")
+
+
+def _verdict(rules: Cleaning) -> Column:
+    is_top, never_bought = F.col("click_rank") <= rules.top_clickers, BUY.count == 0
+    is_crawler = is_top | never_bought if rules.strict else is_top & never_bought
+    is_idle = ANY.count < rules.min_events
+    return F.when(is_crawler, CRAWLER).when(is_idle, LOW_ACTIVITY).otherwise(KEPT)
+
+
+def _sum_where(condition: Column, amount: Column) -> Column:
+    return F.coalesce(F.sum(F.when(condition, amount)), F.lit(0))

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from basketcast.domain import BEHAVIORS, PAIR
 from basketcast.functions.scores import flag, total
 from basketcast.operators.events import valid_events
-from basketcast.operators.skew import balanced_join
 
 CONTENT = ("user_id", "item_id", "behavior", "ts")
 
@@ -22,13 +21,6 @@ def logged_versions(log: DataFrame) -> DataFrame:
     return events.withColumns({"delivery_id": F.lit(None).cast("long"), "in_log": F.lit(True)})
 
 
-def newly_logged(log: DataFrame, stored: DataFrame) -> DataFrame:
-    """The versions of the events that the log has gained since ``stored`` last saw it."""
-    seen = stored.where("in_log")
-    new_ids = log.select("event_id").distinct().join(seen, "event_id", "left_anti")
-    return logged_versions(balanced_join(log, new_ids, ("event_id",), "left_semi"))
-
-
 def changed_versions(stored: DataFrame, offered: DataFrame) -> DataFrame:
     """The rows to upsert for the ``offered`` versions, each with its forerunner as ``replaced``."""
     version = F.struct("received_at", "delivery_id", *CONTENT)

@@ -1,25 +1,45 @@
 """Candidates, labels and the feature table that the purchase model learns from.
 
 A day's *candidates* are the user-item pairs with an event in the days just before it. Every table
-here has that day in its key, as ``as_of``, so one pass over the log serves many days. Only
-``with_labels`` looks at the day itself.
+here has that day in its key, as ``as_of``, so one pass over the log serves many days. Only the
+label looks at the day itself.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketcast.domain import BEHAVIORS, CANDIDATE_DAYS, PAIR
+from basketcast.domain import (
+    ANY,
+    BEHAVIORS,
+    BUY,
+    CANDIDATE_DAYS,
+    CLICK,
+    HALF_LIFE_DAYS,
+    KEEP_EVERYONE,
+    PAIR,
+    Cleaning,
+)
 from basketcast.functions import rates
-from basketcast.functions.aggregates import counts, summed_counts
-from basketcast.functions.clock import event_day, shift
-from basketcast.functions.scores import total
-from basketcast.operators.cleaning import clean, user_activity_before
-from basketcast.operators.events import between, purchased_pairs
-from basketcast.operators.skew import balanced_join, reusable
+from basketcast.functions.aggregates import (
+    counts,
+    decayed_sums,
+    first_times,
+    last_times,
+    merged,
+    summed_counts,
+)
+from basketcast.functions.clock import age_days, event_day, hours_between, midnight, shift
+from basketcast.functions.scores import flag, left_in_cart, total
+from basketcast.operators.catalog import attach_catalog
+from basketcast.operators.cleaning import clean
+from basketcast.operators.events import between, history, purchased_pairs
+from basketcast.operators.skew import balanced_join
+from basketcast.session import in_parallel
 from basketcast.sources.workspace import materialize
 
 CANDIDATE = ("as_of", *PAIR)
@@ -34,33 +54,119 @@ FEATURE_GROUPS = {
 }
 FEATURE_COLUMNS = [name for group in FEATURE_GROUPS.values() for name in group]
 
+# Inputs that know the order of events. What a cart means depends on whether it is still open, so
+# some features come a second time, for open carts only.
+FOR_OPEN_CARTS = ("cart_last_hours", "click_count", "user_cart", "user_buy")
+ORDER_COLUMNS = [
+    *(f"{b}_{statistic}" for statistic in ("decayed", "last_hours") for b in BEHAVIORS),
+    "day_count",
+    "in_cart",
+    "left_yesterday",
+    *(f"{name}_if_in_cart" for name in FOR_OPEN_CARTS),
+]
+FORECAST_COLUMNS = FEATURE_COLUMNS + ORDER_COLUMNS
 
-def seen_from(events: DataFrame, days: Sequence[date]) -> DataFrame:
-    """Repeat each event for every one of ``days`` whose window holds it, with its ``age`` then."""
+
+@dataclass(frozen=True)
+class Lookback:
+    """The days in which a candidate must have been seen, and how fast its events fade."""
+
+    window: int = CANDIDATE_DAYS
+    half_life: float = HALF_LIFE_DAYS
+
+
+def pair_days(events: DataFrame, days: Sequence[date], window: int, whole: bool) -> DataFrame:
+    """Counts and times per pair and ``event_day``, for the windows of ``days`` and those days.
+
+    With the ``whole`` history, each user's older events are one more row, without item and day.
+    """
+    start = shift(min(days), -window)
+    recent = F.col("ts") >= midnight(start)
+    keys = {"item_id": F.when(recent, F.col("item_id")), "event_day": F.when(recent, event_day())}
+    needed = between(events, None if whole else start, shift(max(days), 1)).withColumns(keys)
+    statistics = [*counts(ANY, *BEHAVIORS), *first_times(*BEHAVIORS), *last_times(*BEHAVIORS)]
+    return materialize(needed.groupBy(*PAIR, "event_day").agg(*statistics))
+
+
+def seen_from(daily: DataFrame, days: Sequence[date], ages: range) -> DataFrame:
+    """Repeat each row of a daily summary for every one of ``days`` that sees it at such an age."""
     return (
-        between(events, shift(min(days), -CANDIDATE_DAYS), max(days))
-        .withColumn("as_of", F.explode(F.lit(sorted(set(days)))))
-        .withColumn("age", F.datediff("as_of", event_day()).cast("long"))
-        .where(F.col("age").between(1, CANDIDATE_DAYS))
+        daily.withColumn("as_of", F.explode(F.lit(sorted(set(days)))))
+        .withColumn("age", F.datediff("as_of", "event_day"))
+        .where(F.col("age").between(ages[0], ages[-1]))
     )
 
 
-def candidates(events: DataFrame, days: Sequence[date], *extras: Column) -> DataFrame:
-    """Each day's candidates with their counts and the days since each kind of action.
+def candidates_from(
+    daily: DataFrame, days: Sequence[date], lookback: Lookback, *extras: Column
+) -> DataFrame:
+    """The labelled candidates of each of ``days``, with their own features, from ``pair_days``.
 
-    Further aggregates can be had in the same pass as ``extras``. This also works on a stream.
+    Further aggregates over the days' counts and ``age`` can be had in the same pass as ``extras``.
     """
-    recency = [F.min(F.when(b.matches, F.col("age"))).alias(f"{b}_days") for b in BEHAVIORS]
-    return seen_from(events, days).groupBy(*CANDIDATE).agg(*counts(*BEHAVIORS), *recency, *extras)
+    earlier = F.col("age") > 0
+    statistics = daily.drop(*PAIR, "event_day", "event_count").columns
+    blinded = {name: F.when(earlier, F.col(name)) for name in statistics}
+    return (
+        seen_from(daily, days, range(lookback.window + 1))
+        .where(earlier | (BUY.count > 0))
+        .withColumns(blinded)
+        .groupBy(*CANDIDATE)
+        .agg(
+            F.max(flag(~earlier)).alias("label"),
+            F.count_if(earlier).alias("day_count"),
+            *merged(statistics),
+            *decayed_sums(F.col("age"), lookback.half_life),
+            *extras,
+        )
+        .where(F.col("day_count") > 0)
+        .withColumns({f"{b}_days": age_days(b.last, F.col("as_of")) for b in BEHAVIORS})
+    )
 
 
-def cleaned_candidates(events: DataFrame, days: Sequence[date], *extras: Column) -> DataFrame:
-    """The candidates of the users whom each day's cleaning keeps, judged by what it could know."""
-    per_day = (
-        clean(candidates(events, [day], *extras), activity)
-        for day, activity in user_activity_before(events, days).items()
-    )
-    return reduce(DataFrame.unionByName, per_day)
+def labelled_candidates(
+    events: DataFrame,
+    days: Sequence[date],
+    lookback: Lookback = Lookback(),
+    rules: Cleaning = Cleaning(),
+) -> DataFrame:
+    """``candidates_from`` one pass over the log. Each day is cleaned by what it could know."""
+    daily = pair_days(events, days, lookback.window, whole=rules != KEEP_EVERYONE)
+    if rules == KEEP_EVERYONE:
+        return candidates_from(daily, days, lookback)
+
+    def activity_before(day: date) -> Column:
+        earlier = F.isnull("event_day") | (F.col("event_day") < day)
+        return F.struct(*summed_counts(ANY, CLICK, BUY, where=earlier)).alias(f"{day:d%Y%m%d}")
+
+    users = daily.groupBy("user_id").agg(*map(activity_before, days))
+    pairs, users = _materialize_all(candidates_from(daily, days, lookback), users)
+
+    def cleaned(day: date) -> DataFrame:
+        activity = users.select("user_id", f"{day:d%Y%m%d}.*").where(ANY.count > 0)
+        return clean(pairs.where(F.col("as_of") == day), activity, rules)
+
+    return reduce(DataFrame.unionByName, map(cleaned, days))
+
+
+def candidates(events: DataFrame, as_of: date, window: int = CANDIDATE_DAYS) -> DataFrame:
+    """One day's candidates with counts and days since each action. This also works on a stream."""
+    recency = [age_days(F.max(F.when(b.matches, F.col("ts"))), as_of) for b in BEHAVIORS]
+    recency = [age.alias(name) for age, name in zip(recency, FEATURE_GROUPS["days"])]
+    return history(events, as_of, window).groupBy(*PAIR).agg(*counts(*BEHAVIORS), *recency)
+
+
+def with_order_features(table: DataFrame, *carried: str) -> DataFrame:
+    """An assembled table with its key, label, ``FORECAST_COLUMNS`` and ``carried`` columns."""
+    now, in_cart = F.col("as_of").cast("timestamp_ntz"), flag(left_in_cart())
+    timed = table.withColumns({f"{b}_last_hours": hours_between(b.last, now) for b in BEHAVIORS})
+    return timed.withColumns(
+        {
+            "in_cart": in_cart,
+            "left_yesterday": in_cart * flag(F.col("cart_days") == 1),
+            **{f"{name}_if_in_cart": in_cart * F.col(name) for name in FOR_OPEN_CARTS},
+        }
+    ).select(*CANDIDATE, "label", *FORECAST_COLUMNS, *carried)
 
 
 def with_labels(pairs: DataFrame, events: DataFrame, days: Sequence[date]) -> DataFrame:
@@ -80,7 +186,7 @@ def user_totals(pairs: DataFrame) -> DataFrame:
 def item_totals(pairs: DataFrame, catalog: DataFrame) -> DataFrame:
     """``item_X``: each item's counts in the window, with its category and brand."""
     items = _totals(pairs, "item", FEATURE_GROUPS["counts"])
-    return items.join(catalog.select("item_id", "category_id", "brand_id"), "item_id", "left")
+    return attach_catalog(items, catalog).drop("listed")
 
 
 def group_totals(items: DataFrame, grain: str) -> DataFrame:
@@ -94,12 +200,12 @@ def assemble(
     """Put the totals of its user, item, category and brand beside each candidate.
 
     Category and brand totals go onto the items first, so the much longer table of candidates is
-    joined twice instead of four times.
+    joined twice instead of four times. All tables of totals should be stored.
     """
     described = balanced_join(items, categories, ("as_of", "category_id"))
     described = balanced_join(described, brands, ("as_of", "brand_id"), census=items)
-    table = _add_totals(pairs, users, "user", census=users)
-    table = _add_totals(table, described.drop("category_id", "brand_id"), "item", census=items)
+    described = materialize(described.drop("category_id", "brand_id"))
+    table = _add_totals(_add_totals(pairs, users, "user"), described, "item")
     added = [name for name in FEATURE_COLUMNS if name not in pairs.columns]
     return table.select(*pairs.columns, *added)
 
@@ -107,14 +213,21 @@ def assemble(
 def feature_table(pairs: DataFrame, catalog: DataFrame) -> DataFrame:
     """The candidates with all features. What feeds several branches is checkpointed first."""
     pairs = materialize(pairs)
-    items = materialize(item_totals(pairs, catalog))
-    categories, brands = group_totals(items, "category"), group_totals(items, "brand")
-    return assemble(pairs, user_totals(pairs), items, categories, brands)
+    users, items = _materialize_all(user_totals(pairs), item_totals(pairs, catalog))
+    groups = _materialize_all(group_totals(items, "category"), group_totals(items, "brand"))
+    return assemble(pairs, users, items, *groups)
 
 
-def training_table(events: DataFrame, catalog: DataFrame, days: Sequence[date]) -> DataFrame:
-    """One labelled row with all features for each cleaned candidate of ``days``."""
-    return feature_table(with_labels(cleaned_candidates(events, days), events, days), catalog)
+def forecast_table(
+    events: DataFrame,
+    catalog: DataFrame,
+    days: Sequence[date],
+    lookback: Lookback = Lookback(),
+    rules: Cleaning = Cleaning(),
+) -> DataFrame:
+    """One labelled row with all ``FORECAST_COLUMNS`` for each cleaned candidate of ``days``."""
+    pairs = labelled_candidates(events, days, lookback, rules)
+    return with_order_features(feature_table(pairs, catalog))
 
 
 def item_snapshots(events: DataFrame, days: Sequence[date], known_by_then: bool) -> DataFrame:
@@ -123,20 +236,27 @@ def item_snapshots(events: DataFrame, days: Sequence[date], known_by_then: bool)
     With ``known_by_then`` a day sees only the rows that had arrived when it began, and so shows
     what a job run on that morning would have stored.
     """
-    seen = seen_from(events, days)
+    needed = between(events, shift(min(days), -CANDIDATE_DAYS), max(days))
+    dates = event_day().alias("event_day"), F.col("received_at").cast("date").alias("arrival")
+    daily = needed.groupBy(*PAIR, *dates).agg(*counts(*BEHAVIORS))
+    seen = seen_from(daily, days, range(1, CANDIDATE_DAYS + 1))
     if known_by_then:
-        seen = seen.where(F.col("received_at").cast("date") < F.col("as_of"))
-    pairs = seen.groupBy(*CANDIDATE).agg(*counts(*BEHAVIORS))
+        seen = seen.where(F.col("arrival") < F.col("as_of"))
+    pairs = seen.groupBy(*CANDIDATE).agg(*summed_counts(*BEHAVIORS))
     return pairs.groupBy("as_of", "item_id").agg(*summed_counts(*BEHAVIORS), rates.visitors())
 
 
 def _totals(rows: DataFrame, grain: str, sources: Sequence[str]) -> DataFrame:
     sums = [F.sum(source).alias(name) for source, name in zip(sources, FEATURE_GROUPS[grain])]
     known = rows.where(F.isnotnull("as_of") & F.isnotnull(f"{grain}_id"))
-    return reusable(known.groupBy("as_of", f"{grain}_id").agg(*sums))
+    return known.groupBy("as_of", f"{grain}_id").agg(*sums)
 
 
-def _add_totals(rows: DataFrame, totals: DataFrame, grain: str, census: DataFrame) -> DataFrame:
-    """Join a grain's totals. The counts in ``census`` already tell which keys are hot."""
+def _add_totals(rows: DataFrame, totals: DataFrame, grain: str) -> DataFrame:
+    """Join a grain's totals, whose counts already tell which keys are hot."""
     events = total(F.col(name) for name in FEATURE_GROUPS[grain])
-    return balanced_join(rows, totals, ("as_of", f"{grain}_id"), census=census, weight=events)
+    return balanced_join(rows, totals, ("as_of", f"{grain}_id"), census=totals, weight=events)
+
+
+def _materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    return in_parallel(tables[0].sparkSession, materialize, tables)

@@ -1,23 +1,27 @@
 """Features of an item or a category."""
 
-from collections.abc import Mapping
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketcast.domain import ANY, BEHAVIORS, BUY, CART, CATEGORY, ITEM, PAIR, Keys
+from basketcast.domain import ANY, BEHAVIORS, BUY, CART, CATEGORY, ITEM, PAIR, Cleaning, Keys
 from basketcast.functions import rates, scores
 from basketcast.functions.aggregates import counts, first_times, last_times, summed_counts
 from basketcast.functions.clock import event_day
 from basketcast.operators.activity import behavior_counts, pairs_with
-from basketcast.operators.catalog import grouped_items
+from basketcast.operators.catalog import with_group
 from basketcast.operators.cleaning import clean_summary
+from basketcast.operators.skew import balanced_join
+from basketcast.sources.workspace import materialize
 
+SCHEMES_PER_GROUP = 1_000
 
-def cleaned_pair_counts(events: DataFrame) -> DataFrame:
+
+def cleaned_pair_counts(events: DataFrame, rules: Cleaning = Cleaning()) -> DataFrame:
     """The four counts of every pair whose user cleaning keeps."""
     pairs = events.groupBy(*PAIR).agg(*counts(ANY, *BEHAVIORS))
-    return clean_summary(pairs).drop(ANY.count)
+    return clean_summary(pairs, rules).drop(ANY.count)
 
 
 def item_features(pair_counts: DataFrame) -> DataFrame:
@@ -70,18 +74,18 @@ def purchase_days(events: DataFrame, item: Keys = ITEM) -> DataFrame:
     return events.groupBy(*item).agg(F.count_distinct(sale_day).alias("days_sold"))
 
 
-def popularity(summary: DataFrame, keys: Keys, schemes: Mapping[str, scores.Weights]) -> DataFrame:
-    """Score each row of a table of counts under every named weighting."""
-    options = F.array(
-        *(
-            F.struct(F.lit(name), *(F.lit(weights.get(b, 0)).cast("double") for b in BEHAVIORS))
-            for name, weights in schemes.items()
-        )
-    ).cast("array<struct<scheme: string, click: double, fav: double, cart: double, buy: double>>")
-    score = scores.weighted_counts({b: F.col(b.name) for b in BEHAVIORS})
-    return summary.select("*", F.inline(options)).select("scheme", *keys, score.alias("popularity"))
+def popularity(summary: DataFrame, keys: Keys, schemes: DataFrame) -> DataFrame:
+    """Score each row of a table of counts under every ``scheme``, by its columns ``X_weight``.
+
+    The schemes are joined in groups, so there may be any number of them.
+    """
+    groups = math.ceil(schemes.count() / SCHEMES_PER_GROUP) or 1
+    grouped = schemes.withColumn("group", F.pmod(F.hash("scheme"), F.lit(groups)))
+    rows = materialize(summary).withColumn("group", F.explode(F.lit(list(range(groups)))))
+    score = scores.weighted_counts({b: F.col(f"{b}_weight").cast("double") for b in BEHAVIORS})
+    scored = balanced_join(rows, grouped, ("group",), "inner")
+    return scored.select("scheme", *keys, score.alias("popularity"))
 
 
 def _in_categories(items: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Both sides have one row per item, so this join cannot be skewed."""
-    return items.join(grouped_items(catalog, CATEGORY), "item_id")
+    return with_group(materialize(items), catalog, CATEGORY)

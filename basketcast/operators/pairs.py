@@ -2,10 +2,21 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketcast.domain import ANY, BEHAVIORS, BUY, CART, CLICK, HALF_LIFE_DAYS, ITEM, PAIR, USER
+from basketcast.domain import (
+    ANY,
+    BEHAVIORS,
+    BUY,
+    CART,
+    CLICK,
+    HALF_LIFE_DAYS,
+    ITEM,
+    PAIR,
+    USER,
+    Cleaning,
+)
 from basketcast.functions import scores
 from basketcast.functions.aggregates import (
     counts,
@@ -17,18 +28,20 @@ from basketcast.functions.aggregates import (
 )
 from basketcast.functions.clock import age_days
 from basketcast.operators.activity import behavior_counts
-from basketcast.operators.cleaning import KEPT, screen_users
-from basketcast.operators.skew import balanced_join, reusable, with_totals
+from basketcast.operators.cleaning import kept_users
+from basketcast.operators.running import top_ranked
+from basketcast.operators.skew import balanced_join, with_totals
+from basketcast.sources.workspace import materialize
 
 
 def cleaned_pair_features(
-    events: DataFrame, as_of: date, half_life: float = HALF_LIFE_DAYS
+    events: DataFrame, as_of: date, half_life: float = HALF_LIFE_DAYS, rules: Cleaning = Cleaning()
 ) -> DataFrame:
     """Counts, decayed counts, gaps, recency and preferences of the users whom cleaning keeps.
 
     One join both removes the unwanted users and brings in the means of the others.
     """
-    pairs = reusable(
+    pairs = materialize(
         events.groupBy(*PAIR).agg(
             *counts(ANY, *BEHAVIORS),
             *decayed_counts(as_of, half_life),
@@ -36,11 +49,10 @@ def cleaned_pair_features(
             *last_times(*BEHAVIORS),
         )
     )
-    users = reusable(
+    users = materialize(
         pairs.groupBy("user_id").agg(*summed_counts(ANY, CLICK, BUY), *mean_counts(*BEHAVIORS))
     )
-    kept = screen_users(users).where(F.col("verdict") == KEPT)
-    means = kept.select("user_id", *(f"{b}_mean" for b in BEHAVIORS))
+    means = kept_users(users, rules).select("user_id", *(f"{b}_mean" for b in BEHAVIORS))
     return balanced_join(pairs, means, USER, "inner", census=users, weight=ANY.count).select(
         *PAIR,
         *(f"{b}_{statistic}" for statistic in ("count", "decayed") for b in BEHAVIORS),
@@ -56,18 +68,11 @@ def like_scores(events: DataFrame) -> DataFrame:
 
 
 def top_liked_items(events: DataFrame, as_of: date, top_k: int = 3) -> DataFrame:
-    """Each user's ``top_k`` items by like score, with the days since they were last carted.
-
-    Spark applies a limit on ``row_number`` before the shuffle too, so even a crawler sends no
-    more than ``top_k`` rows from each task.
-    """
+    """Each user's ``top_k`` items by like score, with the days since they were last carted."""
     pairs = events.groupBy(*PAIR).agg(*counts(*BEHAVIORS), *last_times(CART))
     scored = pairs.select(*PAIR, scores.like_score(), age_days(CART.last, as_of).alias("cart_days"))
-    best_first = Window.partitionBy("user_id").orderBy(F.desc("like_score"), "item_id")
-    ranked = scored.withColumn("item_rank", F.row_number().over(best_first))
-    return ranked.where(F.col("item_rank") <= top_k).select(
-        "user_id", "item_rank", "item_id", "like_score", "cart_days"
-    )
+    ranked = top_ranked(scored, USER, [F.desc("like_score"), "item_id"], top_k, "item_rank")
+    return ranked.select("user_id", "item_rank", "item_id", "like_score", "cart_days")
 
 
 def interaction_age(events: DataFrame, as_of: date) -> DataFrame:

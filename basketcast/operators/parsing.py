@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketcast.functions.clock import event_day
-from basketcast.operators.events import valid_events
+from basketcast.operators.events import EVENT_COLUMNS, valid_events
+from basketcast.operators.skew import balanced_join
 
 ACCEPTED = "accepted"
 
@@ -21,41 +22,42 @@ FIELDS = HEADER.split(",")
 ID_FIELDS = FIELDS[:3]
 
 
-def behavior_code(action: Column, codes: Mapping[str, int]) -> Column:
-    """The code of an action name, null if it is unknown. Only A to Z are taken as upper case."""
-    names = F.lit(list(codes)).cast("array<string>")
-    lookup = F.map_from_arrays(names, F.lit(list(codes.values())).cast("array<int>"))
-    lowered = F.translate(action, string.ascii_uppercase, string.ascii_lowercase)
-    return F.try_element_at(lookup, lowered)
+def with_behavior(rows: DataFrame, codes: DataFrame) -> DataFrame:
+    """Add the ``behavior`` that ``codes`` gives each row's ``action``, or null if it has none.
+
+    Only A to Z are taken as upper case.
+    """
+    lowered = F.translate("action", string.ascii_uppercase, string.ascii_lowercase)
+    named = rows.withColumn("action_name", lowered)
+    return balanced_join(named, codes.select("action_name", "behavior"), ("action_name",))
 
 
-def conform(raw: DataFrame, fields: Mapping[str, Column], codes: Mapping[str, int]) -> DataFrame:
+def conform(raw: DataFrame, fields: Mapping[str, Column], codes: DataFrame) -> DataFrame:
     """The events in any table, given where it keeps ids, ``action`` and ``ts``.
 
     Rows with another action, or whose user, item or time cannot be read, are left out.
     """
     log = raw.select(
         *(fields[name].try_cast("long").alias(name) for name in ID_FIELDS),
-        behavior_code(fields["action"], codes).alias("behavior"),
+        fields["action"].alias("action"),
         fields["ts"].try_cast("timestamp_ntz").alias("ts"),
     )
-    return valid_events(log)
+    return valid_events(with_behavior(log, codes)).select(*EVENT_COLUMNS)
+
 
+def check_lines(lines: DataFrame, codes: DataFrame) -> DataFrame:
+    """Split export lines and add a ``verdict``: ``accepted`` or the first fault found.
 
-def check_lines(lines: DataFrame, codes: Mapping[str, int]) -> DataFrame:
-    """Split export lines and add a ``verdict``: ``accepted`` or the first fault found."""
+    Store the result before filtering on the verdict, or Spark splits each line for every check.
+    """
     text = F.col("line_text")
     # One field too many is enough to reject a line, so the rest of it is not split further.
     split = lines.withColumn("fields", F.split(text, ",", len(FIELDS) + 1))
     named = split.withColumns({name: F.trim(F.get("fields", i)) for i, name in enumerate(FIELDS)})
 
     time = F.col("time")
-    typed = named.withColumns(
-        {
-            "behavior": behavior_code(F.col("action"), codes),
-            "ts": F.when(time.rlike(TIME_PATTERN), time.try_cast("timestamp_ntz")),
-        }
-    )
+    ts = F.when(time.rlike(TIME_PATTERN), time.try_cast("timestamp_ntz"))
+    typed = with_behavior(named, codes).withColumn("ts", ts)
     good_ids = F.least(*(F.col(name).rlike(ID_PATTERN) for name in ID_FIELDS))
     verdict = (
         F.when(text.isNull() | (F.trim(text) == ""), "blank")
@@ -66,10 +68,7 @@ def check_lines(lines: DataFrame, codes: Mapping[str, int]) -> DataFrame:
         .when(F.isnull("ts"), "bad_time")
         .otherwise(ACCEPTED)
     )
-    # Spark would inline a later filter on the verdict and so split every line eight times. It does
-    # not move filters through a generator.
-    row = F.struct(*lines.columns, *ID_FIELDS, "behavior", "ts", verdict.alias("verdict"))
-    return typed.select(F.inline(F.array(row)))
+    return typed.select(*lines.columns, *ID_FIELDS, "behavior", "ts", verdict.alias("verdict"))
 
 
 def accepted_events(checked: DataFrame) -> DataFrame:

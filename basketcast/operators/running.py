@@ -55,6 +55,20 @@ def previous_values(rows: DataFrame, keys: Keys, order: Order, **values: Column)
     return carried.select(*rows.columns, *previous)
 
 
+def top_ranked(rows: DataFrame, keys: Keys, order: Order, count: int, name: str) -> DataFrame:
+    """The first ``count`` rows of each group, numbered from 1 in the column ``name``.
+
+    Up to a threshold Spark applies such a limit before the shuffle too, so that even a huge group
+    sends only ``count`` rows from each task. Beyond it the rows are numbered slice by slice.
+    """
+    if count <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        in_order = Window.partitionBy(*keys).orderBy(*order)
+        ranked = rows.withColumn(name, F.row_number().over(in_order))
+    else:
+        ranked = running_sums(rows, keys, order, **{name: F.lit(1)})
+    return ranked.where(F.col(name) <= count).withColumn(name, F.col(name).cast("int"))
+
+
 def _slice(rows: DataFrame, keys: Keys, order: Order) -> DataFrame:
     """Sort and number the rows. Spark samples the cuts, so they must be fixed before reuse."""
     numbers = {"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
@@ -71,8 +85,15 @@ def _with_carry_over(
     """One task per slice, and in ``_carry`` what the earlier slices of a row's group amount to."""
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carry = F.struct(*(value.over(earlier).alias(name) for name, value in over_slices.items()))
+    # Only the groups at the two ends of a slice can span several, so the others are passed over.
+    tag = F.hash(F.lit(0), *keys)
+    ends = sliced.groupBy(F.col("_slice").alias("_of")).agg(
+        F.min_by(tag, "_position").alias("_first"), F.max_by(tag, "_position").alias("_last")
+    )
+    at_an_end = (F.col("_slice") == F.col("_of")) & tag.isin(F.col("_first"), F.col("_last"))
     carries = (
-        sliced.groupBy(*keys, "_slice")
+        sliced.join(F.broadcast(ends), at_an_end, "left_semi")
+        .groupBy(*keys, "_slice")
         .agg(*(value.alias(name) for name, value in per_slice.items()))
         .select(
             F.col("_slice").alias("_into"),

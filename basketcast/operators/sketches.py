@@ -10,8 +10,8 @@ from basketcast.domain import ANY, AUDIENCE_PERIODS, BUY, CLICK, PAIR
 from basketcast.functions.aggregates import counts, summed_counts
 from basketcast.functions.clock import age_days, event_day
 from basketcast.operators.catalog import attach_catalog
-from basketcast.operators.skew import reusable
 from basketcast.operators.windows import Windows
+from basketcast.sources.workspace import materialize
 
 GRAIN = ("grain", "grain_id")
 
@@ -27,7 +27,7 @@ CLICK_BUCKETS = 2**14
 def daily_reach_sketches(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per category or brand and day: events, and HyperLogLog sketches of visitors and buyers."""
     visits = events.groupBy(*PAIR, event_day().alias("event_day")).agg(*counts(ANY, BUY))
-    placed = attach_catalog(reusable(visits), catalog).select(
+    placed = attach_catalog(materialize(visits), catalog).select(
         "*", _stacked(category=F.col("category_id"), brand=F.col("brand_id")).alias(*GRAIN)
     )
     buyer = F.when(BUY.count > 0, F.col("user_id"))
@@ -63,7 +63,7 @@ def activity_quantiles(events: DataFrame, per_milles: Sequence[int] = PER_MILLES
     Counts that add up to N take fewer than sqrt(2N) + 1 different values. Their histogram is thus
     small however large the log is, merges in parallel, and gives the quantiles without any error.
     """
-    pairs = reusable(events.groupBy(*PAIR).agg(*counts(ANY, CLICK, BUY)))
+    pairs = materialize(events.groupBy(*PAIR).agg(*counts(ANY, CLICK, BUY)))
     users = pairs.groupBy("user_id").agg(*summed_counts(ANY, CLICK))
     items = pairs.where(BUY.count > 0).groupBy("item_id").agg(*summed_counts(BUY))
     values = (

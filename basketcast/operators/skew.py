@@ -6,10 +6,13 @@ it sends the whole key to one task. Adaptive execution cannot be relied on to st
 does not split a join whose other side is an aggregate on the same key.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketcast.domain import Keys
+from basketcast.sources.workspace import materialize
 
 # Load is measured per bucket of hashed keys. That bounds the measurement, and the list of hot
 # buckets that is broadcast, to this many rows of two integers, however many keys there are.
@@ -20,34 +23,27 @@ SHARDS = 2**14
 MIN_SHARD_ROWS = 1_000
 FILTER_BUCKETS = 2**20
 
-SMALLEST_HASH = -(2**31)
 EXACT_TYPES = ("bigint", "int", "string", "date", "timestamp_ntz")
 
-
-def reusable(summary: DataFrame) -> DataFrame:
-    """Let several branches of one query share the scan and shuffle behind an aggregate.
-
-    Spark reuses a shuffle only between identical branches, and column pruning makes them differ.
-    A condition that reads every measure and is always true keeps them identical.
-    """
-    measures = [name for name in summary.columns if not name.endswith("_id")]
-    conditions = [f"hash(`{name}`) >= {SMALLEST_HASH}" for name in measures]
-    return summary.where(" AND ".join(conditions)) if conditions else summary
+# A field takes this many bytes in a row in memory, and a text its own length on top.
+FIELD_BYTES = 8
+BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
 
 def can_broadcast(table: DataFrame) -> bool:
-    """Whether ``table`` stays within ``spark.sql.autoBroadcastJoinThreshold``. This runs no job.
+    """Whether the rows of ``table``, measured as they lie in memory, fit Spark's broadcast limit.
 
-    A table with one row per key has no more rows than its inputs, so their stored sizes, scaled to
-    its width, bound it. Spark's own estimate multiplies the sizes of joined inputs instead.
+    Spark's own estimate starts from compressed files, in which a long repeated text takes next to
+    no room. Measuring is one pass over the table. Nested columns are never broadcast.
     """
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    plan = table._jdf.queryExecution().analyzed()
-    leaves, width = plan.collectLeaves(), plan.schema().defaultSize()
-    return all(
-        leaf.stats().sizeInBytes() * width <= limit * leaf.schema().defaultSize()
-        for leaf in map(leaves.apply, range(leaves.size()))
-    )
+    amount, unit = re.match(r"(-?\d+)(\w?)", table.sparkSession.conf.get(BROADCAST_LIMIT)).groups()
+    limit = int(amount) * 1024 ** "bkmgtp".index(unit.lower() or "b")
+    if limit <= 0 or any("<" in kind for _, kind in table.dtypes):
+        return False
+    texts = [name for name, kind in table.dtypes if kind.startswith(("string", "binary"))]
+    rows, *text_bytes = table.agg(F.count("*"), *(F.sum(F.octet_length(t)) for t in texts)).first()
+    fields = 1 + len(table.columns) + len(texts)
+    return rows * fields * FIELD_BYTES + sum(size or 0 for size in text_bytes) <= limit
 
 
 def balanced_join(
@@ -61,6 +57,7 @@ def balanced_join(
     """Join ``rows``, where a key may be very frequent, to a ``table`` with one row per key.
 
     If ``can_broadcast`` allows it, the table is broadcast. Otherwise this is a ``salted_join``.
+    Either way the table is read twice, so one that is costly to compute should be stored first.
     """
     _check_join(rows, table, keys, how)
     if can_broadcast(table):
@@ -123,12 +120,12 @@ def with_totals(
 ) -> DataFrame:
     """Add aggregates over each key's rows to those rows, as a window would, but balanced.
 
-    When totals for several keys are added in turn, pass the ``reusable`` summary that they all
-    come from as ``source``, so that the later ones do not repeat the earlier joins.
+    When totals for several keys are added in turn, pass the stored summary that they all come
+    from as ``source``, so that the later ones do not repeat the earlier joins.
     """
     if source is None:
-        rows = source = reusable(rows)
-    per_key = reusable(source.groupBy(*keys).agg(F.count("*").alias("_rows"), *totals))
+        rows = source = materialize(rows)
+    per_key = materialize(source.groupBy(*keys).agg(F.count("*").alias("_rows"), *totals))
     return balanced_join(rows, per_key.drop("_rows"), keys, census=per_key, weight=F.col("_rows"))
 
 

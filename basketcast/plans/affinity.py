@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketcast.domain import AS_OF, BUY, CART, CLICK, FAV
+from basketcast.domain import AS_OF, BUY, CART, CLICK, FAV, HALF_LIFE_DAYS
 from basketcast.operators import affinity, sequence
 from basketcast.plans.reading import read_catalog, read_history
 from basketcast.plans.sql import COUNTS, PREFERENCES, each, elapsed, over_events
@@ -88,11 +88,15 @@ USER_BRAND_FAVORITE_DEVIATION_SQL = over_events(f"""
 
 
 def user_brand_span(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = AS_OF,
+    days: int | None = None,
+    half_life: float = HALF_LIFE_DAYS,
 ) -> DataFrame:
     """Give the time from a user's first visit, favourite, cart and purchase to their last visit."""
     events = read_history(spark, data_dir, as_of, days)
-    return affinity.visit_spans(events, read_catalog(spark, data_dir), as_of)
+    return affinity.visit_spans(events, read_catalog(spark, data_dir), as_of, half_life=half_life)
 
 
 USER_BRAND_SPAN_SQL = over_events(f"""

@@ -4,10 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketcast.domain import AS_OF, BRAND, Keys
+from basketcast.domain import AS_OF, AUDIENCE_PERIODS, BRAND, Cleaning, Keys
 from basketcast.functions import rates
 from basketcast.operators import audience
-from basketcast.plans.reading import read_catalog, read_history
+from basketcast.operators.windows import Windows
+from basketcast.plans.reading import read_catalog, read_for_cleaning, read_history
 from basketcast.plans.sql import COUNTS, PER_USER, each, over_events
 from basketcast.sources.day_tables import store_day
 
@@ -20,14 +21,24 @@ BRAND_USERS = f"""(
 
 
 def brand_audience_job(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = AS_OF,
+    output_dir: str | None = None,
+    log_dir: str | None = None,
+    rules: Cleaning = Cleaning(),
+    periods: Windows = AUDIENCE_PERIODS,
+    min_clicks: int = rates.ACTIVE_CLICKS,
 ) -> DataFrame:
     """Store each brand's bounce rate, active-user rate and actions per user for each period.
 
     Cleans the log and writes ``brand_audience`` under the prediction day.
     """
-    events = read_history(spark, data_dir, as_of)
-    ratios = audience.cleaned_period_ratios(events, read_catalog(spark, data_dir), as_of)
+    events, rules = read_for_cleaning(spark, data_dir, as_of, log_dir, rules)
+    catalog = read_catalog(spark, data_dir)
+    ratios = audience.cleaned_period_ratios(
+        events, catalog, as_of, periods=periods, min_clicks=min_clicks, rules=rules
+    )
     return store_day(ratios, output_dir, "brand_audience", as_of)
 
 
@@ -62,10 +73,12 @@ def active_user_rate(
     as_of: date = AS_OF,
     days: int | None = None,
     group: Keys = BRAND,
+    min_clicks: int = rates.ACTIVE_CLICKS,
 ) -> DataFrame:
     """Give the share of each brand's visitors who clicked three times or more."""
     events, catalog = read_history(spark, data_dir, as_of, days), read_catalog(spark, data_dir)
-    return audience.describe(events, catalog, group, rates.visitors(), rates.active_rate())
+    figures = rates.visitors(), rates.active_rate(min_clicks)
+    return audience.describe(events, catalog, group, *figures)
 
 
 ACTIVE_USER_RATE_SQL = over_events(f"""
@@ -89,11 +102,15 @@ PER_CAPITA_ACTIONS_SQL = over_events(f"""
 
 
 def repeat_customer_rate(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, group: Keys = BRAND
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = AS_OF,
+    group: Keys = BRAND,
+    periods: Windows = AUDIENCE_PERIODS,
 ) -> DataFrame:
     """Give each brand's share of buyers who bought again in a period; likewise other actions."""
-    events = read_history(spark, data_dir, as_of)
-    return audience.repeat_customer_rate(events, read_catalog(spark, data_dir), as_of, group)
+    events, catalog = read_history(spark, data_dir, as_of), read_catalog(spark, data_dir)
+    return audience.repeat_customer_rate(events, catalog, as_of, group, periods)
 
 
 REPEAT_CUSTOMER_RATE_SQL = over_events("""
@@ -105,11 +122,15 @@ REPEAT_CUSTOMER_RATE_SQL = over_events("""
 
 
 def old_customer_rate(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, group: Keys = BRAND
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = AS_OF,
+    group: Keys = BRAND,
+    periods: Windows = AUDIENCE_PERIODS,
 ) -> DataFrame:
     """Give each brand's share of a period's buyers who bought before; likewise other actions."""
-    events = read_history(spark, data_dir, as_of)
-    return audience.old_customer_rate(events, read_catalog(spark, data_dir), as_of, group)
+    events, catalog = read_history(spark, data_dir, as_of), read_catalog(spark, data_dir)
+    return audience.old_customer_rate(events, catalog, as_of, group, periods)
 
 
 OLD_CUSTOMER_RATE_SQL = over_events("""

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from basketcast.domain import ANY, AS_OF, BEHAVIORS, BRAND, FEATURE_WINDOWS, ITEM, PAIR, USER, Keys
+from basketcast.functions import rates
 from basketcast.operators import activity
 from basketcast.operators.catalog import with_group
 from basketcast.operators.windows import Windows, repeat_over_windows
@@ -21,6 +22,12 @@ FEATURES: dict[str, Callable[[DataFrame, Keys, date], DataFrame]] = {
     "hourly_rates": lambda events, keys, _: activity.hourly_rates(events, keys, *BEHAVIORS),
     "mean_gaps": lambda events, keys, _: activity.mean_gaps(events, keys, *BEHAVIORS),
     "recency": activity.recency,
+    "cart_conversion": lambda events, keys, _: activity.over_pairs(
+        events, keys, *rates.cart_outcomes("pairs")
+    ),
+    "repeat_rates": lambda events, keys, _: activity.over_pairs(
+        events, keys, *(rates.repeat_rate(b).alias(f"{b}_repeat_rate") for b in BEHAVIORS)
+    ),
 }
 
 

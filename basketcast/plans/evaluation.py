@@ -5,14 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketcast.domain import AS_OF, BUY, CLICK, FAV, TRAINING_DAYS
-from basketcast.functions.aggregates import first_times, last_times
+from basketcast.domain import AS_OF, BUY, CLICK, FAV, KEEP_EVERYONE, TRAINING_DAYS
 from basketcast.functions.clock import days_ending, shift
 from basketcast.functions.scores import f1_score, mean_gap_hours
 from basketcast.operators import dataset, evaluation, fitting, model
-from basketcast.operators.dataset import CANDIDATE, FEATURE_COLUMNS, FEATURE_GROUPS
+from basketcast.operators.dataset import CANDIDATE, FEATURE_GROUPS, FORECAST_COLUMNS, Lookback
 from basketcast.operators.events import purchased_pairs
 from basketcast.operators.model import Feature, features_of
+from basketcast.operators.windows import Windows
 from basketcast.plans.reading import read_catalog, read_events
 from basketcast.plans.sql import ACCURACY, over_events
 from basketcast.session import in_parallel
@@ -66,9 +66,14 @@ PREDICTION_CUTOFF_CURVE_SQL = over_events(f"""
     FROM curve""")
 
 
-def candidate_window_recall(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def candidate_window_recall(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = AS_OF,
+    windows: Windows = evaluation.CANDIDATE_WINDOWS,
+) -> DataFrame:
     """Show how many candidates each window yields and how many purchases it can reach."""
-    return evaluation.window_recall(read_events(spark, data_dir), as_of)
+    return evaluation.window_recall(read_events(spark, data_dir), as_of, windows)
 
 
 CANDIDATE_WINDOW_RECALL_SQL = over_events(f"""
@@ -139,14 +144,12 @@ def feature_group_ablation(spark: SparkSession, data_dir: str, as_of: date = AS_
     """Test which feature families help, by refitting the model without each in turn."""
     events, days = read_events(spark, data_dir), days_ending(as_of, 2)
     groups = {**FEATURE_GROUPS, "gaps": [f"{b}_gap_hours" for b in GAP_BEHAVIORS]}
-    times = [*first_times(*GAP_BEHAVIORS), *last_times(*GAP_BEHAVIORS)]
-    pairs = dataset.cleaned_candidates(events, days, *times).select(
-        *CANDIDATE, *groups["counts"], *groups["days"], *map(mean_gap_hours, GAP_BEHAVIORS)
+    labelled = dataset.labelled_candidates(events, days).select(
+        *CANDIDATE, "label", *groups["counts"], *groups["days"], *map(mean_gap_hours, GAP_BEHAVIORS)
     )
-    labelled = dataset.with_labels(pairs, events, days)
     table = dataset.feature_table(labelled, read_catalog(spark, data_dir))
 
-    # The inputs are filled and scaled once here, instead of in every pass of every fit.
+    # The inputs are filled and scaled once here, instead of for every fit.
     everything = [name for columns in groups.values() for name in columns]
     scaled = {f.column: f.value() for f in features_of(everything, log_scale=True)}
     prepared = materialize(table.withColumns(scaled))
@@ -167,6 +170,7 @@ def rolling_model_backtest(
     test_days: int = TRAINING_DAYS,
     output_dir: str | None = None,
     restart: bool = False,
+    lookback: Lookback = Lookback(),
 ) -> DataFrame:
     """Retrain the model for each of the last days and mark its top picks.
 
@@ -177,15 +181,15 @@ def rolling_model_backtest(
     events, days = read_events(spark, data_dir), days_ending(as_of, test_days)
     table = DayTable(spark, child(output, "backtest_table"))
     picks = DayTable(spark, child(output, "backtest_picks"))
-    features = features_of(FEATURE_COLUMNS, log_scale=True)
+    features = features_of(FORECAST_COLUMNS, log_scale=True, window=lookback.window)
 
     def build_table() -> None:
-        needed = days_ending(as_of, test_days + 1)
-        labelled = dataset.with_labels(dataset.candidates(events, needed), events, needed)
-        table.replace_days(dataset.feature_table(labelled, read_catalog(spark, data_dir)), needed)
+        needed, catalog = days_ending(as_of, test_days + 1), read_catalog(spark, data_dir)
+        rows = dataset.forecast_table(events, catalog, needed, lookback, KEEP_EVERYONE)
+        table.replace_days(rows, needed)
 
     def pick(day: date) -> None:
-        fitted = fitting.fit(table.read_day(shift(day, -1)), features)
+        fitted = fitting.fit(table.read_day(shift(day, -1)), features, balanced=False)
         picks.replace_day(model.top_picks(fitted, table.read_day(day), fitted.positives), day)
 
     progress = Progress(spark, child(output, "backtest_progress", f"{days[0]}_{as_of}"), restart)

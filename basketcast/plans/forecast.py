@@ -6,16 +6,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketcast.domain import AS_OF, PAIR
+from basketcast.domain import AS_OF, PAIR, Cleaning
 from basketcast.functions.clock import days_ending
 from basketcast.functions.scores import f1_score
 from basketcast.operators import audits, cleaning, dataset, evaluation, fitting, model
 from basketcast.operators.catalog import require_unique_items
+from basketcast.operators.dataset import FORECAST_COLUMNS, Lookback
 from basketcast.operators.events import EVENT_COLUMNS, history, purchased_pairs, valid_events
 from basketcast.plans.reading import read_catalog
 from basketcast.sources.day_tables import DayTable
 from basketcast.sources.files import child
-from basketcast.sources.inputs import BEHAVIOR_LOG
+from basketcast.sources.inputs import ACTIONS
 from basketcast.sources.progress import Progress
 from basketcast.sources.workspace import resolve_output
 
@@ -29,16 +30,18 @@ def daily_forecast_run(
     output_dir: str | None = None,
     top_n: int | None = None,
     restart: bool = False,
+    lookback: Lookback = Lookback(),
+    rules: Cleaning = Cleaning(),
 ) -> DataFrame:
     """Clean the log, build features, fit the model, predict the day's purchases and mark them.
 
     Every stage stores its tables below ``forecast`` under the prediction day. After a stop the
     same call resumes at the unfinished stage; after a finished run, or with ``restart``, it
-    redoes that day and no other. It predicts the candidates with a probability of at least one
-    half, or the ``top_n`` best, and returns the run's one row of marks.
+    redoes that day and no other. It predicts the candidates that reach the cutoff which was best on
+    the training day, or else the ``top_n`` best, and returns the run's one row of marks.
     """
     folder = child(resolve_output(spark, output_dir), "forecast")
-    forecast = Forecast(spark, data_dir, as_of, folder, top_n)
+    forecast = Forecast(spark, data_dir, as_of, folder, top_n, lookback, rules)
     progress = Progress(spark, child(folder, "progress", as_of.isoformat()), restart)
     for stage in (
         forecast.validate,
@@ -62,15 +65,24 @@ class Forecast:
     """
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, as_of: date, folder: str, top_n: int | None
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        as_of: date,
+        folder: str,
+        top_n: int | None,
+        lookback: Lookback,
+        rules: Cleaning,
     ):
         self.spark = spark
         self.as_of = as_of
         self.days = days_ending(as_of, 2)
         self.folder = folder
         self.top_n = top_n
+        self.lookback = lookback
+        self.rules = rules
         self.stored: dict[str, DataFrame] = {}
-        self.log = BEHAVIOR_LOG.read(spark, data_dir)
+        self.log = ACTIONS.read(spark, data_dir)
         self.catalog = read_catalog(spark, data_dir)
         self.events = valid_events(self.log)
 
@@ -83,13 +95,12 @@ class Forecast:
     def clean(self) -> None:
         """Store the history without crawlers and near-inactive users."""
         past = history(self.events, self.as_of).select(*EVENT_COLUMNS)
-        self.store("cleaned_log", cleaning.clean(past, cleaning.user_activity(past)))
+        self.store("cleaned_log", cleaning.clean(past, cleaning.user_activity(past), self.rules))
 
     def build_features(self) -> None:
         """Store the features of every grain. The training day is cleaned by what it knew."""
-        training = dataset.cleaned_candidates(self.events, self.days[:1])
-        current = dataset.candidates(self.load("cleaned_log"), [self.as_of])
-        pairs = self.store("user_item_features", training.unionByName(current))
+        labelled = dataset.labelled_candidates(self.events, self.days, self.lookback, self.rules)
+        pairs = self.store("user_item_features", labelled)
         self.store("user_features", dataset.user_totals(pairs))
         items = self.store("item_features", dataset.item_totals(pairs, self.catalog))
         for grain in ("category", "brand"):
@@ -97,14 +108,15 @@ class Forecast:
 
     def assemble(self) -> None:
         """Store one labelled row with all features per candidate."""
-        pairs = dataset.with_labels(self.load("user_item_features"), self.events, self.days)
         totals = (self.load(f"{grain}_features") for grain in ("user", "item", "category", "brand"))
-        self.store("training_table", dataset.assemble(pairs, *totals))
+        table = dataset.assemble(self.load("user_item_features"), *totals)
+        self.store("training_table", dataset.with_order_features(table))
 
     def train(self) -> None:
-        """Fit the model on the training day and save it."""
+        """Fit the model and choose its cutoff on the training day, and save both."""
         rows = self.load("training_table").where(F.col("as_of") < self.as_of)
-        fitted = fitting.fit(rows, model.features_of(dataset.FEATURE_COLUMNS, log_scale=True))
+        features = model.features_of(FORECAST_COLUMNS, log_scale=True, window=self.lookback.window)
+        fitted = model.with_best_cutoff(fitting.fit(rows, features, balanced=False), rows)
         self.store("model", fitted.to_table(self.spark))
 
     def predict(self) -> None:

@@ -12,12 +12,13 @@ from basketcast.plans.reading import read_catalog
 from basketcast.plans.sql import over_events
 from basketcast.sources.day_tables import append_unseen, gathered, replace_partitions
 from basketcast.sources.files import child
+from basketcast.sources.incremental import NewFiles
 from basketcast.sources.inputs import (
+    ACTIONS,
     BEHAVIOR_CODES,
     BEHAVIOR_LOG,
     LOG_LINES,
     TRACKING_EVENTS,
-    read_settings,
 )
 from basketcast.sources.workspace import materialize, resolve_output
 
@@ -53,14 +54,18 @@ def ingest_log_lines(
 ) -> DataFrame:
     """Load text exports into a typed log stored by day, and set bad lines aside.
 
-    Writes ``ingested_log`` and ``quarantine``. Lines that either already holds are skipped, so the
-    job can be rerun, restarted, or given new exports.
+    Writes ``ingested_log`` and ``quarantine``. Files that were loaded before are not read again,
+    and lines that either table holds are skipped, so the job can be rerun, restarted, or given new
+    exports.
     """
     output = resolve_output(spark, output_dir)
-    checked = _checked_lines(spark, data_dir)
+    exports = NewFiles(LOG_LINES.read(spark, data_dir), child(output, "ingested_files"))
+    checked = materialize(parsing.check_lines(exports.rows, BEHAVIOR_CODES.read(spark, data_dir)))
     append_unseen(parsing.rejected_lines(checked), child(output, "quarantine"), "line_id", "reason")
     accepted = parsing.accepted_events(checked)
-    return append_unseen(accepted, child(output, "ingested_log"), "line_id", "event_day")
+    loaded = append_unseen(accepted, child(output, "ingested_log"), "line_id", "event_day")
+    exports.record()
+    return loaded
 
 
 INGEST_LOG_LINES_SQL = f"""{LINE_VERDICTS_SQL}
@@ -71,7 +76,8 @@ FROM checked WHERE verdict = 'accepted'"""
 
 def ingest_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check export files before loading: how many lines of each pass, and why the others fail."""
-    return parsing.verdicts_per_file(_checked_lines(spark, data_dir))
+    lines, codes = LOG_LINES.read(spark, data_dir), BEHAVIOR_CODES.read(spark, data_dir)
+    return parsing.verdicts_per_file(parsing.check_lines(lines, codes))
 
 
 INGEST_REJECT_REPORT_SQL = f"""{LINE_VERDICTS_SQL}
@@ -89,7 +95,8 @@ def import_tracking_events(spark: SparkSession, data_dir: str, item_path: str =
         "action": F.col("event_type"),
         "ts": F.col("ts"),
     }
-    return parsing.conform(TRACKING_EVENTS.read(spark, data_dir), fields, _codes(spark, data_dir))
+    codes = BEHAVIOR_CODES.read(spark, data_dir)
+    return parsing.conform(TRACKING_EVENTS.read(spark, data_dir), fields, codes)
 
 
 IMPORT_TRACKING_EVENTS_SQL = """
@@ -99,25 +106,16 @@ FROM events JOIN behavior_codes ON action_name = lower(event_type)
 WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND ts IS NOT NULL"""
 
 
-def attach_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def attach_catalog(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, log_dir: str | None = None
+) -> DataFrame:
     """Store the valid log by day with each event's category and brand.
 
-    Writes ``enriched_log`` and adds the number of invalid rows to ``enriched_log_report``. A
+    Replaces ``enriched_log`` and adds the number of invalid rows to ``enriched_log_report``. A
     catalogue that lists an item twice is refused before anything is written.
     """
-    log, items = BEHAVIOR_LOG.read(spark, data_dir), read_catalog(spark, data_dir)
-    catalog.require_unique_items(items)
-
-    output = resolve_output(spark, output_dir)
-    enriched = catalog.attach_catalog(valid_events(log).select(*EVENT_COLUMNS), items)
-    by_day = gathered(enriched.withColumn("event_day", event_day()), "event_day")
-    stored = replace_partitions(by_day, child(output, "enriched_log"), "event_day")
-
-    report = materialize(audits.validity(log))
-    logger.info("input: %s", report.first().asDict())
-    stamped = report.withColumn("checked_at", F.current_timestamp())
-    stamped.write.parquet(child(output, "enriched_log_report"), mode="append")
-    return stored.drop("event_day")
+    log = ACTIONS.read_at(spark, log_dir or ACTIONS.path(data_dir))
+    return store_enriched(log, read_catalog(spark, data_dir), output_dir)
 
 
 ATTACH_CATALOG_SQL = over_events("""
@@ -147,9 +145,16 @@ FROM behavior_log AS log LEFT JOIN item_catalog ON log.item_id = item_catalog.it
 GROUP BY received_day"""
 
 
-def _codes(spark: SparkSession, data_dir: str) -> dict[str, int]:
-    return {row.action_name: row.behavior for row in read_settings(spark, data_dir, BEHAVIOR_CODES)}
-
+def store_enriched(log: DataFrame, items: DataFrame, output_dir: str | None) -> DataFrame:
+    """The work of ``attach_catalog``, for a log from any source."""
+    catalog.require_unique_items(items)
+    output = resolve_output(log.sparkSession, output_dir)
+    enriched = catalog.attach_catalog(valid_events(log).select(*EVENT_COLUMNS), items)
+    by_day = gathered(enriched.withColumn("event_day", event_day()), "event_day")
+    stored = replace_partitions(by_day, child(output, "enriched_log"), "event_day")
 
-def _checked_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parsing.check_lines(LOG_LINES.read(spark, data_dir), _codes(spark, data_dir))
+    report = materialize(audits.validity(log))
+    logger.info("input: %s", report.first().asDict())
+    stamped = report.withColumn("checked_at", F.current_timestamp())
+    stamped.write.parquet(child(output, "enriched_log_report"), mode="append")
+    return stored.drop("event_day")

@@ -5,15 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketcast.domain import AS_OF, BEHAVIORS, CATEGORY, ITEM, PAIR
+from basketcast.domain import AS_OF, CATEGORY, ITEM, PAIR, Cleaning
 from basketcast.functions import rates
-from basketcast.functions.scores import Weights
 from basketcast.operators import activity, affinity, audience, cleaning, items, sequence, trends
 from basketcast.operators.skew import balanced_join
-from basketcast.plans.reading import read_catalog, read_history
+from basketcast.plans.reading import read_catalog, read_for_cleaning, read_history
 from basketcast.plans.sql import COUNTS, PER_USER, PREFERENCES, each, over_events
 from basketcast.sources.day_tables import store_day
-from basketcast.sources.inputs import POPULARITY_WEIGHTS, read_settings
+from basketcast.sources.inputs import POPULARITY_WEIGHTS
 from basketcast.sources.workspace import materialize, resolve_output
 
 # Pieces of the SQL statements below.
@@ -26,13 +25,19 @@ PER_CATEGORY = "FROM history WHERE category_id IS NOT NULL GROUP BY category_id"
 
 
 def item_feature_job(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = AS_OF,
+    output_dir: str | None = None,
+    log_dir: str | None = None,
+    rules: Cleaning = Cleaning(),
 ) -> DataFrame:
     """Store each item's totals, means per user, returning customers and buyers per visitor.
 
     Cleans the log and writes ``item_features`` under the prediction day.
     """
-    pairs = items.cleaned_pair_counts(read_history(spark, data_dir, as_of))
+    events, rules = read_for_cleaning(spark, data_dir, as_of, log_dir, rules)
+    pairs = items.cleaned_pair_counts(events, rules)
     return store_day(items.item_features(pairs), output_dir, "item_features", as_of)
 
 
@@ -43,7 +48,12 @@ ITEM_FEATURE_JOB_SQL = over_events(f"""
 
 
 def category_feature_job(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = AS_OF,
+    output_dir: str | None = None,
+    log_dir: str | None = None,
+    rules: Cleaning = Cleaning(),
 ) -> DataFrame:
     """Store each category's totals and means, and each regular user's preference for it.
 
@@ -51,9 +61,9 @@ def category_feature_job(
     prediction day, and returns the two side by side.
     """
     output = resolve_output(spark, output_dir)
-    events = read_history(spark, data_dir, as_of)
+    events, rules = read_for_cleaning(spark, data_dir, as_of, log_dir, rules)
     counts = affinity.group_counts(events, read_catalog(spark, data_dir))
-    counts = materialize(cleaning.clean(counts, cleaning.user_activity(events)))
+    counts = materialize(cleaning.clean(counts, cleaning.user_activity(events), rules))
     totals = store_day(items.category_features(counts), output, "category_features", as_of)
     liking = store_day(affinity.preferences(counts), output, "user_category_preferences", as_of)
     both = balanced_join(liking, totals, CATEGORY, census=totals, weight=F.col("category_users"))
@@ -200,7 +210,7 @@ def item_popularity(
 ) -> DataFrame:
     """Score every item's popularity under each of the analysts' weightings."""
     counts = activity.behavior_counts(read_history(spark, data_dir, as_of, days), ITEM)
-    return items.popularity(counts, ITEM, _schemes(spark, data_dir))
+    return items.popularity(counts, ITEM, POPULARITY_WEIGHTS.read(spark, data_dir))
 
 
 ITEM_POPULARITY_SQL = over_events(f"""
@@ -235,7 +245,7 @@ def category_popularity(
 ) -> DataFrame:
     """Score every category's popularity under each of the analysts' weightings."""
     counts = category_behavior_counts(spark, data_dir, as_of, days)
-    return items.popularity(counts, CATEGORY, _schemes(spark, data_dir))
+    return items.popularity(counts, CATEGORY, POPULARITY_WEIGHTS.read(spark, data_dir))
 
 
 CATEGORY_POPULARITY_SQL = over_events(f"""
@@ -258,8 +268,3 @@ CATEGORY_CART_CONVERSION_SQL = over_events("""
     FROM (SELECT *, bool_or(behavior = 3) OVER (PARTITION BY user_id, item_id ORDER BY ts) AS carted
           FROM history)
     WHERE category_id IS NOT NULL GROUP BY category_id""")
-
-
-def _schemes(spark: SparkSession, data_dir: str) -> dict[str, Weights]:
-    rows = read_settings(spark, data_dir, POPULARITY_WEIGHTS)
-    return {row.scheme: {b: float(row[f"{b}_weight"]) for b in BEHAVIORS} for row in rows}

@@ -1,5 +1,7 @@
 """Keeping stored tables right when rows arrive late or are corrected."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +13,11 @@ from basketcast.operators import corrections
 from basketcast.operators.activity import behavior_counts
 from basketcast.operators.dataset import item_snapshots
 from basketcast.operators.events import valid_events
-from basketcast.plans.reading import read_events
 from basketcast.plans.sql import COUNTS, each, over_events
 from basketcast.sources.batch_tables import DELETED, BatchTable, UpsertTable
 from basketcast.sources.day_tables import DayTable
 from basketcast.sources.files import child
+from basketcast.sources.incremental import NewFiles, near_keys
 from basketcast.sources.inputs import BEHAVIOR_LOG, LATE_EVENTS
 from basketcast.sources.workspace import materialize, resolve_output
 
@@ -35,11 +37,12 @@ def merge_late_events(
     """Upsert late deliveries and corrections into the stored log, keeping the newest versions.
 
     The first run stores the log as ``event_versions``. Every run then adds one batch with just
-    the events that change, and returns the table as read back.
+    the events that change, and returns the table as read back. A later run reads only the input
+    files that are new, and only the stored events with ids near theirs.
     """
     path = child(resolve_output(spark, output_dir), "event_versions")
-    versions, winners = _versions_and_changes(spark, data_dir, path)
-    versions.write(winners, versions.last_batch() + 1)
+    with _new_versions(spark, data_dir, path) as (versions, winners):
+        versions.write(winners, versions.last_batch() + 1)
     return corrections.with_outcome(versions.read())
 
 
@@ -62,18 +65,19 @@ def refresh_pair_counts(
     from the state before it, so no delivery is ever counted twice.
     """
     output = resolve_output(spark, output_dir)
-    versions, winners = _versions_and_changes(spark, data_dir, child(output, "counted_events"))
     counts = pair_count_table(spark, output)
-    if counts.last_batch() is None:
-        first_counts = behavior_counts(valid_events(versions.read()), PAIR)
-        counts.write(first_counts.withColumn(DELETED, F.lit(False)), 0)
-
-    done = versions.last_batch()
-    winners = materialize(winners)
     history = BatchTable(spark, child(output, "pair_count_changes"), PAIR_CHANGE_SCHEMA)
-    changes = history.write(corrections.pair_count_changes(counts.read(done), winners), done + 1)
-    counts.write(changes.withColumn(DELETED, F.col("outcome") == "deleted"), done + 1)
-    versions.write(winners, done + 1)
+    with _new_versions(spark, data_dir, child(output, "counted_events")) as (versions, winners):
+        if counts.last_batch() is None:
+            first_counts = behavior_counts(valid_events(versions.read()), PAIR)
+            counts.write(first_counts.withColumn(DELETED, F.lit(False)), 0)
+
+        done, winners = versions.last_batch(), materialize(winners)
+        users = winners.select(F.explode(F.array("user_id", "replaced.user_id")).alias("user_id"))
+        before = counts.read(done, near_keys(users, "user_id"))
+        changes = history.write(corrections.pair_count_changes(before, winners), done + 1)
+        counts.write(changes.withColumn(DELETED, F.col("outcome") == "deleted"), done + 1)
+        versions.write(winners, done + 1)
     return changes
 
 
@@ -100,7 +104,7 @@ def write_feature_snapshots(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Backfill ``item_snapshots`` as each day knew it, then redo yesterday with its late rows."""
-    events = read_events(spark, data_dir)
+    events = valid_events(BEHAVIOR_LOG.read(spark, data_dir))
     table = DayTable(spark, child(resolve_output(spark, output_dir), "item_snapshots"))
     backfill, rerun = days_ending(as_of, backfill_days), [shift(as_of, -1)]
     table.replace_days(item_snapshots(events, backfill, known_by_then=True), backfill)
@@ -122,15 +126,23 @@ def pair_count_table(spark: SparkSession, output_dir: str) -> UpsertTable:
     return UpsertTable(spark, child(output_dir, "pair_counts"), schema, PAIR)
 
 
-def _versions_and_changes(
+@contextmanager
+def _new_versions(
     spark: SparkSession, data_dir: str, path: str
-) -> tuple[UpsertTable, DataFrame]:
-    """A table with one version per event, filled from the log if it is new, and what to upsert."""
+) -> Iterator[tuple[UpsertTable, DataFrame]]:
+    """A table with one version per event, filled from the log if it is new, and what to upsert.
+
+    The input files count as loaded once the block has ended without an error.
+    """
     table = UpsertTable(spark, path, VERSION_SCHEMA, ("event_id",))
-    log, offered = BEHAVIOR_LOG.read(spark, data_dir), LATE_EVENTS.read(spark, data_dir)
+    log = NewFiles(BEHAVIOR_LOG.read(spark, data_dir), f"{path}_files")
+    late = NewFiles(LATE_EVENTS.read(spark, data_dir), f"{path}_files")
     if table.last_batch() is None:
-        table.write(corrections.logged_versions(log), 0)
+        stored, offered = table.write(corrections.logged_versions(log.rows), 0), late.rows
     else:
-        gained = corrections.newly_logged(log, table.read())
-        offered = offered.unionByName(gained, allowMissingColumns=True)
-    return table, corrections.changed_versions(table.read(), offered)
+        gained = corrections.logged_versions(log.rows)
+        offered = materialize(late.rows.unionByName(gained, allowMissingColumns=True))
+        stored = table.read(where=near_keys(offered, "event_id"))
+    yield table, corrections.changed_versions(stored, offered)
+    log.record()
+    late.record()

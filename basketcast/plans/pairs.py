@@ -4,9 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketcast.domain import AS_OF, BUY, CLICK, FAV, PAIR
+from basketcast.domain import AS_OF, BUY, CLICK, FAV, HALF_LIFE_DAYS, PAIR, Cleaning
 from basketcast.operators import activity, affinity, pairs, sequence, trends
-from basketcast.plans.reading import read_catalog, read_history
+from basketcast.plans.reading import read_catalog, read_for_cleaning, read_history
 from basketcast.plans.sql import (
     COUNT_NAMES,
     COUNTS,
@@ -31,13 +31,20 @@ WITH_FIRST_BUY = """(
 
 
 def user_item_feature_job(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = AS_OF,
+    output_dir: str | None = None,
+    log_dir: str | None = None,
+    rules: Cleaning = Cleaning(),
+    half_life: float = HALF_LIFE_DAYS,
 ) -> DataFrame:
     """Store counts, decayed counts, gaps, recency and preferences of each regular user's items.
 
     Cleans the log and writes ``user_item_features`` under the prediction day.
     """
-    features = pairs.cleaned_pair_features(read_history(spark, data_dir, as_of), as_of)
+    events, rules = read_for_cleaning(spark, data_dir, as_of, log_dir, rules)
+    features = pairs.cleaned_pair_features(events, as_of, half_life, rules)
     return store_day(features, output_dir, "user_item_features", as_of)
 
 
@@ -75,10 +82,15 @@ PAIR_BEHAVIOR_COUNTS_SQL = over_events(f"SELECT * FROM {PAIR_COUNTS}")
 
 
 def pair_decayed_counts(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = AS_OF,
+    days: int | None = None,
+    half_life: float = HALF_LIFE_DAYS,
 ) -> DataFrame:
-    """Count a user's actions on an item with a weight that halves every three days."""
-    return activity.decayed_counts(read_history(spark, data_dir, as_of, days), PAIR, as_of)
+    """Count a user's actions on an item with a weight that halves every few days."""
+    events = read_history(spark, data_dir, as_of, days)
+    return activity.decayed_counts(events, PAIR, as_of, half_life)
 
 
 PAIR_DECAYED_COUNTS_SQL = over_events(f"""

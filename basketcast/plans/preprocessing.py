@@ -1,14 +1,25 @@
 """Cleaning the log, cutting it into cohorts and periods, and checking it against known limits."""
 
 import logging
+from collections.abc import Sequence
 from datetime import date
+from itertools import product, starmap
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketcast.domain import AS_OF, CART_CAP, ITEM_PURCHASE_CAP
+from basketcast.domain import (
+    AS_OF,
+    BRAND,
+    CART_CAP,
+    CATEGORY,
+    ITEM_PURCHASE_CAP,
+    MIN_USER_EVENTS,
+    TOP_CLICKERS,
+    Cleaning,
+)
 from basketcast.operators import audits, cleaning, cohorts
-from basketcast.operators.events import EVENT_COLUMNS
-from basketcast.plans.reading import read_events, read_history
+from basketcast.operators.events import EVENT_COLUMNS, history, purchased_pairs
+from basketcast.plans.reading import read_events, read_for_cleaning, read_history
 from basketcast.plans.sql import over_events
 from basketcast.sources.day_tables import store_day
 from basketcast.sources.workspace import resolve_output
@@ -29,7 +40,12 @@ HISTORY_WINDOW_SQL = over_events("SELECT event_id, user_id, item_id, behavior, t
 
 
 def clean_behavior_log(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = AS_OF,
+    output_dir: str | None = None,
+    log_dir: str | None = None,
+    rules: Cleaning = Cleaning(),
 ) -> DataFrame:
     """Remove crawlers and then near-inactive users, and store what is left.
 
@@ -37,22 +53,30 @@ def clean_behavior_log(
     ``cleaning_report`` of what each rule removed, all under the prediction day.
     """
     output = resolve_output(spark, output_dir)
-    events = read_history(spark, data_dir, as_of).select(*EVENT_COLUMNS)
+    events, rules = read_for_cleaning(spark, data_dir, as_of, log_dir, rules)
+    groups = [key for key in CATEGORY + BRAND if key in events.columns]
+    events = events.select(*EVENT_COLUMNS, *groups)
     activity = store_day(cleaning.user_activity(events), output, "user_activity", as_of)
-    report = store_day(cleaning.removal_report(activity), output, "cleaning_report", as_of)
+    report = store_day(cleaning.removal_report(activity, rules), output, "cleaning_report", as_of)
     logger.info("cleaning for %s: %s", as_of, report.first().asDict())
-    return store_day(cleaning.clean(events, activity), output, "cleaned_log", as_of)
+    cleaned = store_day(cleaning.clean(events, activity, rules), output, "cleaned_log", as_of)
+    return cleaned.select(*EVENT_COLUMNS)
 
 
 CLEAN_BEHAVIOR_LOG_SQL = over_events("SELECT event_id, user_id, item_id, behavior, ts FROM cleaned")
 
 
 def remove_crawlers(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = AS_OF,
+    strict: bool = False,
+    top_clickers: int = TOP_CLICKERS,
 ) -> DataFrame:
     """Drop the top clickers who never bought or, if strict, all top clickers and non-buyers."""
     events = read_history(spark, data_dir, as_of).select(*EVENT_COLUMNS)
-    return cleaning.remove_crawlers(events, cleaning.user_activity(events), strict=strict)
+    rules = Cleaning(top_clickers, min_events=0, strict=strict)
+    return cleaning.clean(events, cleaning.user_activity(events), rules)
 
 
 REMOVE_CRAWLERS_SQL = over_events("""
@@ -64,11 +88,16 @@ REMOVE_CRAWLERS_SQL = over_events("""
 
 
 def remove_low_activity(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = AS_OF,
+    days: int | None = None,
+    min_events: int = MIN_USER_EVENTS,
 ) -> DataFrame:
-    """Drop the users with fewer than ten events."""
+    """Drop the users with too few events, by default fewer than ten."""
     events = read_history(spark, data_dir, as_of, days).select(*EVENT_COLUMNS)
-    return cleaning.remove_low_activity(events, cleaning.user_activity(events))
+    rules = Cleaning(top_clickers=0, min_events=min_events)
+    return cleaning.clean(events, cleaning.user_activity(events), rules)
 
 
 REMOVE_LOW_ACTIVITY_SQL = over_events("""
@@ -77,11 +106,15 @@ REMOVE_LOW_ACTIVITY_SQL = over_events("""
 
 
 def crawler_screen(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = AS_OF,
+    days: int | None = None,
+    rules: Cleaning = Cleaning(),
 ) -> DataFrame:
     """Show for every user whether cleaning removes them and why, also under the strict rule."""
     events = read_history(spark, data_dir, as_of, days)
-    return cleaning.screen_users(cleaning.user_activity(events))
+    return cleaning.screen_users(cleaning.user_activity(events), rules)
 
 
 CRAWLER_SCREEN_SQL = over_events("""
@@ -98,6 +131,47 @@ CRAWLER_SCREEN_SQL = over_events("""
     FROM users""")
 
 
+def cleaning_threshold_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = AS_OF,
+    top_clicker_options: Sequence[int] = (0, 20, 100),
+    min_event_options: Sequence[int] = (1, 5, 10, 20),
+) -> DataFrame:
+    """Show what each choice of cleaning thresholds removes, and which purchases go with it.
+
+    Every combination is tried under the usual and the strict rule. ``lost_pairs`` are the pairs
+    bought on the prediction day by removed users, which no forecast could then find.
+    """
+    events = read_events(spark, data_dir)
+    options = product(top_clicker_options, min_event_options, (False, True))
+    activity = cleaning.user_activity(history(events, as_of))
+    bought = purchased_pairs(events, [as_of])
+    return cleaning.compare_rules(activity, bought, list(starmap(Cleaning, options)))
+
+
+CLEANING_THRESHOLD_SWEEP_SQL = over_events("""
+    WITH truth AS (SELECT DISTINCT user_id, item_id FROM actions WHERE behavior = 4 AND age = 0),
+    users AS (
+        SELECT count(*) AS n, bool_or(behavior = 4) AS buyer,
+               row_number() OVER (ORDER BY count(*) FILTER (behavior = 1) DESC, user_id) AS place,
+               (SELECT count(*) FROM truth WHERE truth.user_id = history.user_id) AS pairs
+        FROM history GROUP BY user_id),
+    options AS (
+        FROM (VALUES (0), (20), (100)) a (top_n), (VALUES (1), (5), (10), (20)) b (min_events),
+             (VALUES (0), (1)) c (is_strict)),
+    judged AS (
+        SELECT *, (place <= top_n)::INT + (NOT buyer)::INT + is_strict >= 2 AS crawler,
+               NOT crawler AND n < min_events AS low, NOT crawler AND NOT low AS kept
+        FROM options LEFT JOIN users ON true)
+    SELECT top_n, min_events, is_strict, count(*) FILTER (crawler) AS crawler_users,
+           count(*) FILTER (low) AS low_users, count(*) FILTER (kept) AS kept_users,
+           sum(if(crawler, n, 0))::BIGINT AS crawler_events,
+           sum(if(low, n, 0))::BIGINT AS low_events, sum(if(kept, n, 0))::BIGINT AS kept_events,
+           (SELECT count(*) FROM truth) AS bought, sum(if(NOT kept, pairs, 0))::BIGINT AS lost_pairs
+    FROM judged GROUP BY top_n, min_events, is_strict""")
+
+
 def non_buyers(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int | None = None
 ) -> DataFrame:

@@ -1,16 +1,19 @@
 """What most jobs start from."""
 
+import re
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from basketcast.domain import KEEP_EVERYONE, Cleaning
 from basketcast.operators.events import history, valid_events
-from basketcast.sources.inputs import BEHAVIOR_LOG, ITEM_CATALOG
+from basketcast.sources.inputs import ACTIONS, ITEM_CATALOG, InputError
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid rows of the behaviour log, of all dates."""
-    return valid_events(BEHAVIOR_LOG.read(spark, data_dir))
+    return valid_events(ACTIONS.read(spark, data_dir))
 
 
 def read_history(
@@ -20,6 +23,24 @@ def read_history(
     return history(read_events(spark, data_dir), as_of, days)
 
 
+def read_for_cleaning(
+    spark: SparkSession, data_dir: str, as_of: date, log_dir: str | None, rules: Cleaning
+) -> tuple[DataFrame, Cleaning]:
+    """The history from the log stored at ``log_dir``, or else the folder's, and how to clean it.
+
+    A log that is stored by prediction day has been cleaned already. Cleaning it again would remove
+    the next heaviest clickers, so the rules that come back for it keep everyone.
+    """
+    if log_dir is None:
+        return read_history(spark, data_dir, as_of), rules
+    log = ACTIONS.read_at(spark, re.sub(r"/as_of=[^/]*/?$", "", str(log_dir)))
+    if "as_of" in log.columns:
+        log, rules = log.where(F.col("as_of") == as_of).drop("as_of"), KEEP_EVERYONE
+        if not any(f"/as_of={as_of}/" in file for file in log.inputFiles()):
+            raise InputError(f"{log_dir} holds no log that was cleaned for {as_of}")
+    return history(valid_events(log), as_of), rules
+
+
 def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item catalogue."""
     return ITEM_CATALOG.read(spark, data_dir)

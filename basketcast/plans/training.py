@@ -4,15 +4,23 @@ A forecast for ``as_of`` learns from the day before: that day's candidates, labe
 day's purchases.
 """
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketcast.domain import AS_OF, PAIR
-from basketcast.functions.clock import days_ending, shift
+from basketcast.domain import AS_OF, BUY, CANDIDATE_DAYS, KEEP_EVERYONE, PAIR, Cleaning
+from basketcast.functions.clock import days_ending, midnight, shift
+from basketcast.functions.scores import flag
 from basketcast.operators import dataset, events, fitting, model
-from basketcast.operators.dataset import FEATURE_COLUMNS, FEATURE_GROUPS
+from basketcast.operators.dataset import (
+    CANDIDATE,
+    FEATURE_COLUMNS,
+    FEATURE_GROUPS,
+    FORECAST_COLUMNS,
+    Lookback,
+)
 from basketcast.operators.model import PurchaseModel, features_of
 from basketcast.plans.reading import read_catalog, read_events, read_history
 from basketcast.plans.sql import COUNTS, each, over_events
@@ -49,11 +57,16 @@ TIME_SPLIT_SQL = over_events("""
     FROM actions WHERE age BETWEEN 1 AND 8 OR (age = 0 AND behavior = 4)""")
 
 
-def purchase_labels(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """List the pairs seen in the last seven days and whether each was bought on the day itself."""
-    log = read_events(spark, data_dir)
-    labelled = dataset.with_labels(dataset.candidates(log, [as_of]), log, [as_of])
-    return labelled.select(*PAIR, "label")
+def purchase_labels(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, window: int = CANDIDATE_DAYS
+) -> DataFrame:
+    """List the pairs seen in the last days and whether each was bought on the day itself."""
+    log = events.between(read_events(spark, data_dir), shift(as_of, -window), shift(as_of, 1))
+    earlier = F.col("ts") < midnight(as_of)
+    pairs = log.groupBy(*PAIR).agg(
+        F.max(flag(~earlier & BUY.matches)).alias("label"), F.bool_or(earlier).alias("seen")
+    )
+    return pairs.where("seen").drop("seen")
 
 
 PURCHASE_LABELS_SQL = over_events("""
@@ -62,7 +75,12 @@ PURCHASE_LABELS_SQL = over_events("""
 
 
 def training_table(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = AS_OF,
+    output_dir: str | None = None,
+    window: int = CANDIDATE_DAYS,
+    rules: Cleaning = Cleaning(),
 ) -> DataFrame:
     """Store the labelled feature rows of the training day and of the prediction day.
 
@@ -70,7 +88,8 @@ def training_table(
     """
     days = days_ending(as_of, 2)
     log, catalog = read_events(spark, data_dir), read_catalog(spark, data_dir)
-    table = dataset.training_table(log, catalog, days)
+    table = dataset.forecast_table(log, catalog, days, Lookback(window), rules)
+    table = table.select(*CANDIDATE, "label", *FEATURE_COLUMNS)
     path = child(resolve_output(spark, output_dir), "training_table")
     return DayTable(spark, path).replace_days(table, days)
 
@@ -96,16 +115,21 @@ TRAINING_TABLE_SQL = over_events(f"""
 
 
 def train_purchase_model(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = AS_OF,
+    output_dir: str | None = None,
+    window: int = CANDIDATE_DAYS,
+    rules: Cleaning = Cleaning(),
 ) -> DataFrame:
     """Fit and save a model on the unscaled features, whose coefficients can be read directly.
 
     Writes ``purchase_model`` under the prediction day and returns the saved coefficients.
     """
     past, catalog = read_history(spark, data_dir, as_of), read_catalog(spark, data_dir)
-    table = materialize(dataset.training_table(past, catalog, [shift(as_of, -1)]))
-    features = features_of(FEATURE_COLUMNS, log_scale=False)
-    fitted = fitting.fit_exactly(table, features, SLIGHT_PENALTY)
+    table = dataset.forecast_table(past, catalog, [shift(as_of, -1)], Lookback(window), rules)
+    features = features_of(FEATURE_COLUMNS, log_scale=False, window=window)
+    fitted = fitting.fit(materialize(table), features, SLIGHT_PENALTY)
     saved = store_day(fitted.to_table(spark), output_dir, "purchase_model", as_of)
     return saved.select("feature", "coefficient", "train_rows", "positives")
 
@@ -117,6 +141,8 @@ def predict_purchases(
     output_dir: str | None = None,
     threshold: float = model.THRESHOLD,
     model_dir: str | None = None,
+    lookback: Lookback = Lookback(),
+    rules: Cleaning = Cleaning(),
 ) -> DataFrame:
     """Rate every candidate of the prediction day and hand over the likely purchases.
 
@@ -127,17 +153,17 @@ def predict_purchases(
     output = resolve_output(spark, output_dir)
     past, catalog = read_history(spark, data_dir, as_of), read_catalog(spark, data_dir)
     days = [as_of] if model_dir else days_ending(as_of, 2)
-    table = materialize(dataset.training_table(past, catalog, days))
+    table = materialize(dataset.forecast_table(past, catalog, days, lookback, rules))
 
     if model_dir:
         saved = spark.read.parquet(model_dir)
     else:
-        features = features_of(FEATURE_COLUMNS, log_scale=True)
+        features = features_of(FORECAST_COLUMNS, log_scale=True, window=lookback.window)
         fitted = fitting.fit(table.where(F.col("as_of") < as_of), features)
         saved = store_day(fitted.to_table(spark), output, "scoring_model", as_of)
 
     candidates = table.where(F.col("as_of") == as_of)
-    scored = model.predict(PurchaseModel.from_table(saved), candidates, threshold)
+    scored = model.predict(replace(PurchaseModel.from_table(saved), cutoff=threshold), candidates)
     picks = scored.where(F.col("predicted") == 1).select(*PAIR)
     store_day(picks, output, "predicted_purchases", as_of)
     return scored
@@ -150,11 +176,11 @@ def fit_like_score_weights(spark: SparkSession, data_dir: str, as_of: date = AS_
     large the log is, so running the fit to full convergence costs next to nothing.
     """
     past, days = read_history(spark, data_dir, as_of), [shift(as_of, -1)]
-    labelled = dataset.with_labels(dataset.candidates(past, days), past, days)
+    labelled = dataset.labelled_candidates(past, days, rules=KEEP_EVERYONE)
     columns = FEATURE_GROUPS["counts"]
     patterns = materialize(labelled.groupBy("label", *columns).count())
     features = features_of(columns, log_scale=False)
-    fitted = fitting.fit_exactly(patterns, features, LIKE_WEIGHT_PENALTY, copies="count")
+    fitted = fitting.fit(patterns, features, LIKE_WEIGHT_PENALTY, copies="count")
     return fitted.to_table(spark).select(
         F.substring_index("feature", "_", 1).alias("term"),
         F.col("coefficient").alias("weight"),

@@ -4,9 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketcast.domain import ANY, AS_OF, BUY, CART, CLICK, FAV, USER
+from basketcast.domain import ANY, AS_OF, BUY, CART, CLICK, FAV, HALF_LIFE_DAYS, USER, Cleaning
 from basketcast.operators import activity, recent, sequence, trends, users
-from basketcast.plans.reading import read_catalog, read_history
+from basketcast.plans.reading import read_catalog, read_for_cleaning, read_history
 from basketcast.plans.sql import (
     COUNT,
     COUNT_NAMES,
@@ -47,13 +47,20 @@ PURCHASE_PATHS = """
 
 
 def user_feature_job(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = AS_OF,
+    output_dir: str | None = None,
+    log_dir: str | None = None,
+    rules: Cleaning = Cleaning(),
+    half_life: float = HALF_LIFE_DAYS,
 ) -> DataFrame:
     """Store counts, decayed counts, active hours and recency of each regular user.
 
     Cleans the log and writes ``user_features`` under the prediction day.
     """
-    features = users.cleaned_user_features(read_history(spark, data_dir, as_of), as_of)
+    events, rules = read_for_cleaning(spark, data_dir, as_of, log_dir, rules)
+    features = users.cleaned_user_features(events, as_of, half_life, rules)
     return store_day(features, output_dir, "user_features", as_of)
 
 
@@ -63,14 +70,20 @@ USER_FEATURE_JOB_SQL = over_events(f"""
 
 
 def user_recent_activity_job(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = AS_OF,
+    output_dir: str | None = None,
+    log_dir: str | None = None,
+    rules: Cleaning = Cleaning(),
 ) -> DataFrame:
     """Store each regular user's two-day counts and breadth, their share of nine days, and desire.
 
     Cleans the log and writes ``user_recent_activity`` under the prediction day.
     """
-    events = read_history(spark, data_dir, as_of)
-    features = recent.cleaned_recent_activity(events, read_catalog(spark, data_dir), as_of)
+    events, rules = read_for_cleaning(spark, data_dir, as_of, log_dir, rules)
+    catalog = read_catalog(spark, data_dir)
+    features = recent.cleaned_recent_activity(events, catalog, as_of, rules=rules)
     return store_day(features, output_dir, "user_recent_activity", as_of)
 
 
@@ -90,10 +103,15 @@ USER_BEHAVIOR_COUNTS_SQL = over_events(f"SELECT user_id, {COUNTS} FROM history G
 
 
 def user_decayed_counts(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = AS_OF,
+    days: int | None = None,
+    half_life: float = HALF_LIFE_DAYS,
 ) -> DataFrame:
-    """Count each user's actions with a weight that halves every three days."""
-    return activity.decayed_counts(read_history(spark, data_dir, as_of, days), USER, as_of)
+    """Count each user's actions with a weight that halves every few days."""
+    events = read_history(spark, data_dir, as_of, days)
+    return activity.decayed_counts(events, USER, as_of, half_life)
 
 
 USER_DECAYED_COUNTS_SQL = over_events(f"SELECT user_id, {DECAYED} FROM history GROUP BY user_id")
@@ -163,13 +181,13 @@ USER_RECENT_COUNTS_SQL = over_events(f"""
 
 
 def user_recent_breadth(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Count the items and categories that each user active in the last two days visited."""
+    """Count the items and categories that each user visited in the last two days."""
     events = read_history(spark, data_dir, as_of)
     return recent.recent_breadth(events, read_catalog(spark, data_dir), as_of)
 
 
 USER_RECENT_BREADTH_SQL = over_events(f"""
-    SELECT user_id, {RECENT_BREADTH} FROM history GROUP BY user_id HAVING min(age) <= 2""")
+    SELECT user_id, {RECENT_BREADTH} FROM history GROUP BY user_id""")
 
 
 def user_recent_activity_ratio(

@@ -17,11 +17,8 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Settings that apply unless the cluster or the caller has chosen otherwise.
-SQL_DEFAULTS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Streams keep one state row per user-item pair, far more than fits on the heap.
+# Streams keep one state row per user-item pair, far more than fits on the heap.
+STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -29,6 +26,12 @@ SQL_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+SQL_DEFAULTS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    **STATE_DEFAULTS,
+}
+
 PARALLEL_JOBS = 4
 
 Item = TypeVar("Item")
@@ -52,10 +55,15 @@ def build_session(
     defaults = dict(SQL_DEFAULTS)
     if runs_locally(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    apply_defaults(spark, defaults)
+    return spark
+
+
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
+    """Make the settings that neither the cluster nor the caller has made."""
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
-    return spark
 
 
 def in_parallel(

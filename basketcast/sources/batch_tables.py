@@ -2,24 +2,23 @@
 
 Rewriting a large table for every small change is out of the question, so each batch gets a folder
 ``batch=N`` and readers combine the folders. A batch counts once Spark has put its success marker
-there, and writing the same number again replaces it, which makes a retry harmless. ``compact``
-folds everything so far into ``snapshot=N``; readers then ignore the older folders, and they can
-be left to the storage's retention rules.
+there, and writing the same number again replaces it, which makes a retry harmless.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from basketcast.domain import Keys
 from basketcast.sources import files
+from basketcast.sources.incremental import searchable
 
 COMPACT_EVERY = 50
 DELETED = "deleted"
 
 
 class BatchTable:
-    """A table whose rows are those of all its batches together."""
+    """An append-only table. Its folder can also be read as plain Parquet."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark = spark
@@ -27,98 +26,129 @@ class BatchTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Store one batch and return its rows as stored. Now and then this compacts the table."""
-        self._commit(rows, "batch", batch)
-        if batch > 0 and batch % COMPACT_EVERY == 0:
-            # The newest batch stays out of the snapshot, because a retry may still replace it.
-            self.compact(through=batch - 1)
-        return self._load("batch", batch)
-
-    def read(self, through: int | None = None) -> DataFrame:
-        """The table's content, now or as it was after batch ``through``."""
-        snapshot = self._latest("snapshot", through)
-        batches = [
-            batch
-            for batch in self._numbers("batch", through)
-            if (snapshot is None or batch > snapshot) and self._is_complete("batch", batch)
-        ]
-        if snapshot is not None:
-            base = self._load("snapshot", snapshot)
-        elif batches:
-            base = self._load("batch", batches.pop(0))
-        else:
-            base = self.spark.createDataFrame([], self.schema)
-        if not batches:
-            return base
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return self._combine(base, reader.parquet(*(self._folder("batch", n) for n in batches)))
+        """Store one batch and return its rows as stored."""
+        return self._commit(rows, "batch", batch)
+
+    def read(self, through: int | None = None, where: Column | str = "true") -> DataFrame:
+        """The table's content, now or as it was after batch ``through``.
+
+        ``where`` is applied as the files are read. In a table with keys it may only test those.
+        """
+        parts = self._parts(through)
+        if not parts:
+            return self.spark.createDataFrame([], self.schema)
+        base, changes = self._load(parts[:1]).where(where).drop("batch"), parts[1:]
+        return self._combine(base, self._load(changes).where(where)) if changes else base
 
     def last_batch(self) -> int | None:
         """The number of the newest complete batch, if there is one."""
-        return self._latest("batch", None)
+        return next((n for n in reversed(self._numbers()) if self._is_complete("batch", n)), None)
 
-    def compact(self, through: int) -> None:
-        """Fold the batches up to ``through`` into one snapshot, to keep reading cheap."""
-        if not self._is_complete("snapshot", through):
-            self._commit(self.read(through), "snapshot", through)
+    def _parts(self, through: int | None) -> list[tuple[str, int]]:
+        """The kinds and numbers of the folders that make up the table, oldest first."""
+        return [("batch", n) for n in self._numbers(through) if self._is_complete("batch", n)]
 
     def _combine(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         return base.unionByName(changes.drop("batch"))
 
-    def _folder(self, kind: str, number: int) -> str:
-        return files.child(self.path, f"{kind}={number}")
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write
 
-    def _commit(self, rows: DataFrame, kind: str, number: int) -> None:
-        writer = rows.select(*self.schema.names).write
+    def _commit(self, rows: DataFrame, kind: str, number: int) -> DataFrame:
+        writer = self._writer(rows.select(*self.schema.names))
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(self._folder(kind, number), mode="overwrite")
+        return self._load([(kind, number)]).drop("batch")
 
-    def _load(self, kind: str, number: int) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self._folder(kind, number))
+    def _load(self, parts: list[tuple[str, int]]) -> DataFrame:
+        """The rows of some folders, with each folder's number as ``batch``."""
+        reader, rows = self.spark.read.schema(self.schema).option("basePath", self.path), None
+        for kind in dict(parts):
+            folders = [self._folder(*part) for part in parts if part[0] == kind]
+            more = reader.parquet(*folders).withColumnRenamed(kind, "batch")
+            rows = more if rows is None else rows.unionByName(more)
+        return rows
+
+    def _folder(self, kind: str, number: int) -> str:
+        return files.child(self.path, f"{kind}={number}")
 
     def _is_complete(self, kind: str, number: int) -> bool:
         return files.exists(self.spark, files.child(self._folder(kind, number), "_SUCCESS"))
 
-    def _numbers(self, kind: str, through: int | None) -> list[int]:
+    def _numbers(self, through: int | None = None) -> list[int]:
         entries = (name.partition("=") for name in files.names_in(self.spark, self.path))
-        numbers = sorted(int(number) for prefix, _, number in entries if prefix == kind)
+        numbers = sorted({int(number) for _, found, number in entries if found})
         return [number for number in numbers if through is None or number <= through]
 
-    def _latest(self, kind: str, through: int | None) -> int | None:
-        newest_first = reversed(self._numbers(kind, through))
-        return next((n for n in newest_first if self._is_complete(kind, n)), None)
 
+class KeyedTable(BatchTable):
+    """A table with one row per key, sorted by key, whose batches are folded together in tiers.
 
-class CounterTable(BatchTable):
-    """A table of counts per key. Each batch holds what it adds, in one row per key."""
+    Every 50 batches become a ``snapshot=N``, every 50 of those a larger one, and so on. A row is
+    thus rewritten only a few times however long the table lives, and reading opens few folders.
+    Folders that a snapshot covers are no longer read, and can be left to retention rules.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keys: Keys):
         super().__init__(spark, path, schema)
         self.keys = keys
 
+    def write(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Store one batch and return its rows as stored. Now and then this folds earlier ones."""
+        stored, last = super().write(rows, batch), batch - 1
+        # The newest batch stays out of the snapshot, because a retry may still replace it.
+        if _span(last) > 1 and not self._is_complete("snapshot", last):
+            parts = [part for part in self._parts(last) if part[1] > last - _span(last)]
+            if parts:
+                folded = self._combine(stored.limit(0), self._load(parts))
+                self._commit(folded.repartitionByRange(*self.keys), "snapshot", last)
+        return stored
+
+    def _parts(self, through: int | None) -> list[tuple[str, int]]:
+        parts, numbers = [], self._numbers(through)
+        while numbers:
+            number = numbers.pop()
+            if _span(number) > 1 and self._is_complete("snapshot", number):
+                parts.append(("snapshot", number))
+                numbers = [older for older in numbers if older <= number - _span(number)]
+            elif self._is_complete("batch", number):
+                parts.append(("batch", number))
+        return parts[::-1]
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return searchable(rows, self.keys)
+
+
+class CounterTable(KeyedTable):
+    """A table of counts per key. Each batch holds what it adds, in one row per key."""
+
     def _combine(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.keys]
         return super()._combine(base, changes).groupBy(*self.keys).agg(*sums)
 
 
-class UpsertTable(BatchTable):
+class UpsertTable(KeyedTable):
     """A table with one row per key. Each batch holds new and changed rows, one per key.
 
     If the schema has a boolean column ``deleted``, a row in which it is true removes its key.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keys: Keys):
-        super().__init__(spark, path, schema)
-        self.keys = keys
-
-    def read(self, through: int | None = None) -> DataFrame:
+    def read(self, through: int | None = None, where: Column | str = "true") -> DataFrame:
         """The newest row of every key that has not been removed."""
-        rows = super().read(through)
+        rows = super().read(through, where)
         return rows.where(~F.col(DELETED)) if DELETED in self.schema.names else rows
 
     def _combine(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        # A key has at most one row per batch since the last snapshot, so these windows are tiny.
+        # A key has at most one row per folder, so these windows are tiny.
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("batch"))
         ranked = changes.withColumn("_rank", F.row_number().over(newest_first))
         newest = ranked.where(F.col("_rank") == 1).select(*self.schema.names)
         return newest.unionByName(base.join(changes, list(self.keys), "left_anti"))
+
+
+def _span(last: int) -> int:
+    """How many batches a snapshot covers that ends with batch ``last``; 1 if none ends there."""
+    span = 1
+    while last >= 0 and (last + 1) % (span * COMPACT_EVERY) == 0:
+        span *= COMPACT_EVERY
+    return span

@@ -9,24 +9,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from basketcast.sources import files
+from basketcast.sources.incremental import near_keys, searchable
 from basketcast.sources.workspace import resolve_output
 
+# How Spark names the partition of null values.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
 
 def replace_partitions(rows: DataFrame, path: str, column: str, values: Sequence = ()) -> DataFrame:
     """Replace the partitions that ``rows`` fall into.
 
     Spark stages the files and moves them into place only after every task has finished, so a write
     that stops leaves the earlier content visible. It passes over partitions that get no rows,
-    though; those named in ``values`` are emptied instead. Returns those partitions as stored or,
-    if none are named, the whole table.
+    though; those named in ``values`` or, if none are named, all of them are emptied instead.
+    Returns the named partitions as stored, or else the whole table.
     """
     spark = rows.sparkSession
     folders = [files.child(path, f"{column}={value}") for value in values]
-    old_files = {folder: files.any_data_file(spark, folder) for folder in folders}
+    replaced = folders or [
+        files.child(path, name) for name in files.names_in(spark, path) if f"{column}=" in name
+    ]
+    old_files = {folder: files.any_data_file(spark, folder) for folder in replaced}
 
     writer = rows.write.partitionBy(column).option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite")
 
+    if not replaced and not any(f"{column}=" in name for name in files.names_in(spark, path)):
+        # A table without any file could not be read by those who do not know its columns.
+        old_files[files.child(path, f"{column}={NO_VALUE}")] = None
     for folder, old_file in old_files.items():
         is_stale = old_file is not None and files.exists(spark, old_file)
         if is_stale or not files.exists(spark, folder):
@@ -38,12 +48,15 @@ def append_unseen(rows: DataFrame, path: str, id_column: str, divided_by: str) -
     """Add the rows whose unique id the table does not hold yet, and return the whole table.
 
     Files appear whole or not at all, so running this again after a stop adds exactly the rest.
+    Only the stored rows with ids near the new ones are read.
     """
     spark = rows.sparkSession
     unseen = rows
     if files.exists(spark, path):
-        unseen = rows.join(_read(spark, path, rows.schema), id_column, "left_anti")
-    gathered(unseen, divided_by).write.partitionBy(divided_by).parquet(path, mode="append")
+        nearby = _read(spark, path, rows.schema).where(near_keys(rows, id_column))
+        unseen = rows.join(nearby, id_column, "left_anti")
+    writer = searchable(gathered(unseen, divided_by), [divided_by, id_column])
+    writer.partitionBy(divided_by).parquet(path, mode="append")
     return _read(spark, path, rows.schema)
 
 

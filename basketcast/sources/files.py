@@ -3,9 +3,11 @@
 They go through Hadoop's file system layer, so they work wherever Spark can write.
 """
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +17,11 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def from_uri(uri: str) -> str:
+    """The path, as readers take it, of a file that ``DataFrame.inputFiles`` names."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", unquote(uri))
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

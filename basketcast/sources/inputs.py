@@ -5,13 +5,11 @@ A data folder holds each table as ``<name>.parquet``, which may be one file or a
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from basketcast.sources.files import child
 
-MAX_SETTING_ROWS = 10_000
-
 ID = T.LongType()
 CODE = T.IntegerType()
 TEXT = T.StringType()
@@ -55,8 +53,12 @@ class InputTable:
             raise InputError(f"{self.name} does not match its schema: {'; '.join(faults)}")
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The table, after its stored schema has been checked against the declared one."""
-        table = spark.read.parquet(self.path(data_dir))
+        """The table of a data folder, once its stored schema has been checked."""
+        return self.read_at(spark, self.path(data_dir))
+
+    def read_at(self, spark: SparkSession, path: str) -> DataFrame:
+        """A table with these columns that lies anywhere, once its schema has been checked."""
+        table = spark.read.parquet(str(path))
         self.check(table.schema)
         widened = {
             name: table[name].cast(kind)
@@ -66,10 +68,11 @@ class InputTable:
         return table.withColumns(widened) if widened else table
 
 
-BEHAVIOR_LOG = InputTable(
-    "behavior_log",
-    dict(event_id=ID, user_id=ID, item_id=ID, behavior=CODE, ts=TIME, received_at=TIME),
+# Features need only the actions. The time of arrival matters to streams, audits and corrections.
+ACTIONS = InputTable(
+    "behavior_log", dict(event_id=ID, user_id=ID, item_id=ID, behavior=CODE, ts=TIME)
 )
+BEHAVIOR_LOG = InputTable("behavior_log", dict(**ACTIONS.columns, received_at=TIME))
 LATE_EVENTS = InputTable("late_events", dict(delivery_id=ID, **BEHAVIOR_LOG.columns))
 ITEM_CATALOG = InputTable("item_catalog", dict(item_id=ID, category_id=TEXT, brand_id=TEXT))
 LOG_LINES = InputTable("log_lines", dict(line_id=ID, file_name=TEXT, line_text=TEXT))
@@ -86,11 +89,3 @@ POPULARITY_WEIGHTS = InputTable(
         scheme=TEXT, click_weight=WEIGHT, fav_weight=WEIGHT, cart_weight=WEIGHT, buy_weight=WEIGHT
     ),
 )
-
-
-def read_settings(spark: SparkSession, data_dir: str, table: InputTable) -> list[Row]:
-    """All rows of a hand-kept table of settings. One too large to be that is refused."""
-    rows = table.read(spark, data_dir).take(MAX_SETTING_ROWS + 1)
-    if len(rows) > MAX_SETTING_ROWS:
-        raise InputError(f"{table.name} holds settings, so {MAX_SETTING_ROWS} rows at most")
-    return rows

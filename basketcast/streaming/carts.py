@@ -3,26 +3,29 @@
 Both depend on the order of events, and a late event can change any earlier answer. Holding a
 user's history in streaming state would put a heavy user into one task. Instead each micro-batch
 adds its carts and purchases to a stored journal, works out again the answers of just the keys that
-it touches, and upserts them.
+it touches, and upserts them. It reads back only the days, or the users, that it needs.
 """
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketcast.domain import CART_CAP, PAIR, USER, Keys
+from basketcast.domain import CART_CAP, PAIR, USER
 from basketcast.functions.clock import event_day
 from basketcast.operators import carts
 from basketcast.operators.skew import balanced_join
 from basketcast.plans.sql import over_events
-from basketcast.sources.batch_tables import DELETED, BatchTable, UpsertTable
-from basketcast.sources.files import child
-from basketcast.sources.workspace import resolve_output
+from basketcast.sources.batch_tables import DELETED, UpsertTable
+from basketcast.sources.day_tables import gathered
+from basketcast.sources.files import child, names_in
+from basketcast.sources.incremental import near_keys, searchable
+from basketcast.sources.workspace import materialize, resolve_output
 from basketcast.streaming.runner import Pace, run, stream_events
 
-JOURNAL_SCHEMA = """event_id bigint, user_id bigint, item_id bigint, behavior int,
-    ts timestamp_ntz, event_day date"""
+MOMENT = (*PAIR, "ts", "behavior")
+MOMENT_SCHEMA = "user_id bigint, item_id bigint, ts timestamp_ntz, behavior int"
+DAY_SCHEMA = "user_id bigint, event_day date, change bigint, peak bigint, over_ts timestamp_ntz"
 OUTCOME_SCHEMA = """event_id bigint, user_id bigint, item_id bigint,
     cart_ts timestamp_ntz, buy_ts timestamp_ntz, converted int"""
 SIZE_SCHEMA = "user_id bigint, open_items bigint, peak_items bigint, first_over_ts timestamp_ntz"
@@ -33,22 +36,33 @@ def stream_cart_outcomes(
 ) -> DataFrame:
     """Match every cart with the purchase that follows within two days, in ``cart_outcomes``."""
     output = resolve_output(spark, output_dir)
-    journal = BatchTable(spark, child(output, "cart_outcome_journal"), JOURNAL_SCHEMA)
+    journal = child(output, "cart_events_by_day")
     outcomes = UpsertTable(spark, child(output, "cart_outcomes"), OUTCOME_SCHEMA, ("event_id",))
     reach = math.ceil(carts.CONVERSION_HOURS / 24)
 
     def store(batch: DataFrame, number: int) -> None:
-        fresh = _record(journal, batch, number)
-        day_number = F.unix_date("event_day")
-        span = fresh.agg(F.min(day_number), F.max(day_number)).first()
-        if None in span:
+        fresh = materialize(carts.cart_events(batch).withColumn("day", F.unix_date(event_day())))
+        # There is one row here for each day of the calendar at most.
+        days = [row.day for row in fresh.select("day").distinct().collect()]
+        if not days:
             return
-        first, last = (F.date_from_unix_date(F.lit(day)) for day in span)
-        # A new purchase can convert carts up to `reach` days back, and a new cart needs the
-        # purchases up to `reach` days ahead. Later carts are not affected.
-        nearby = F.col("event_day").between(F.date_sub(first, reach), F.date_add(last, reach))
-        matched = carts.cart_outcomes(_with_earlier(fresh, journal, number, PAIR, nearby))
-        outcomes.write(matched.where(F.col("cart_ts").cast("date") <= last), number)
+        # A new purchase can convert carts up to `reach` days back, and a cart needs the purchases
+        # up to `reach` days ahead.
+        affected = {day - back for day in days for back in range(reach + 1)}
+        needed = {f"day={day + ahead}" for day in affected for ahead in range(reach + 1)}
+        events = fresh
+        if folders := [child(journal, name) for name in needed & set(names_in(spark, journal))]:
+            stored = spark.read.schema(fresh.schema).option("basePath", journal).parquet(*folders)
+            stored = stored.where(near_keys(fresh, "user_id"))
+            touched = fresh.select(*PAIR).distinct()
+            events = fresh.unionByName(balanced_join(stored, touched, PAIR, "left_semi"))
+        matched = carts.cart_outcomes(materialize(events))
+        cart_day = F.unix_date(F.col("cart_ts").cast("date"))
+        outcomes.write(matched.where(cart_day.isin(affected)), number)
+
+        # A replayed batch adds its events again, which is harmless: copies count once.
+        writer = searchable(gathered(fresh, "day"), ["day", *PAIR])
+        writer.partitionBy("day").parquet(journal, mode="append")
 
     run(stream_events(spark, data_dir, pace), store, output, "cart_outcomes", pace)
     return outcomes.read()
@@ -72,18 +86,31 @@ def stream_cart_watch(
 ) -> DataFrame:
     """Keep every user's cart size in ``cart_sizes`` and those over the cap in ``cart_alerts``.
 
-    An alert is withdrawn if a late purchase shows that the cart never was too full.
+    A user's cart is replayed from the day of their earliest new event; earlier days are taken from
+    ``cart_days``. An alert is withdrawn if a late purchase shows that the cart never was too full.
     """
     output = resolve_output(spark, output_dir)
-    journal = BatchTable(spark, child(output, "cart_size_journal"), JOURNAL_SCHEMA)
+    journal = UpsertTable(spark, child(output, "cart_moments"), MOMENT_SCHEMA, MOMENT)
+    cart_days = UpsertTable(spark, child(output, "cart_days"), DAY_SCHEMA, (*USER, "event_day"))
     sizes = UpsertTable(spark, child(output, "cart_sizes"), SIZE_SCHEMA, USER)
     alerts = alert_table(spark, output)
 
     def store(batch: DataFrame, number: int) -> None:
-        events = _with_earlier(_record(journal, batch, number), journal, number, USER, F.lit(True))
-        current = sizes.write(carts.cart_sizes(events, cap), number)
+        fresh = journal.write(carts.cart_events(batch).select(*MOMENT).distinct(), number)
+        nearby = near_keys(fresh, "user_id")
+        touched = materialize(fresh.groupBy("user_id").agg(F.min(event_day()).alias("since")))
+
+        def of_touched(table: UpsertTable, through: int) -> DataFrame:
+            return materialize(balanced_join(table.read(through, nearby), touched, USER, "inner"))
+
+        settled = of_touched(cart_days, number - 1).where(F.col("event_day") < F.col("since"))
+        opening = settled.groupBy("user_id").agg(F.sum("change").alias("size"))
+        replayed = carts.replay_cart_days(of_touched(journal, number), opening, cap)
+        all_days = cart_days.write(replayed, number).unionByName(settled.drop("since"))
+        current = sizes.write(carts.cart_sizes(all_days), number)
+
         marked = current.withColumn(DELETED, F.isnull("first_over_ts"))
-        withdrawn = marked.where(F.col(DELETED)).join(alerts.read(number - 1), "user_id", "semi")
+        withdrawn = marked.where(DELETED).join(alerts.read(number - 1, nearby), "user_id", "semi")
         alerts.write(marked.where(~F.col(DELETED)).unionByName(withdrawn), number)
 
     run(stream_events(spark, data_dir, pace), store, output, "cart_watch", pace)
@@ -107,18 +134,3 @@ def alert_table(spark: SparkSession, output_dir: str) -> UpsertTable:
     """The alerts that ``stream_cart_watch`` keeps in an output folder, one row per user."""
     schema = f"{SIZE_SCHEMA}, {DELETED} boolean"
     return UpsertTable(spark, child(output_dir, "cart_alerts"), schema, USER)
-
-
-def _record(journal: BatchTable, batch: DataFrame, number: int) -> DataFrame:
-    """Add a micro-batch's carts and purchases to the journal, and return them."""
-    return journal.write(carts.cart_events(batch).withColumn("event_day", event_day()), number)
-
-
-def _with_earlier(
-    fresh: DataFrame, journal: BatchTable, number: int, keys: Keys, needed: Column
-) -> DataFrame:
-    """A micro-batch's events together with the ``needed`` earlier ones of the same keys."""
-    if number == 0:
-        return fresh
-    earlier, touched = journal.read(number - 1).where(needed), fresh.select(*keys).distinct()
-    return fresh.unionByName(balanced_join(earlier, touched, keys, "left_semi"))

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketcast.domain import AS_OF, BEHAVIORS, PAIR
+from basketcast.domain import AS_OF, BEHAVIORS, KEEP_EVERYONE, PAIR
 from basketcast.functions.aggregates import counts, last_times
 from basketcast.functions.clock import event_hour, shift
 from basketcast.functions.scores import like_score
@@ -122,7 +122,7 @@ def stream_purchase_scores(
         models.replace_day(_fit_pair_model(spark, data_dir, as_of).to_table(spark), as_of)
     saved = PurchaseModel.from_table(models.read_day(as_of))
 
-    pairs = dataset.candidates(stream_events(spark, data_dir, pace), [as_of])
+    pairs = dataset.candidates(stream_events(spark, data_dir, pace), as_of)
     scores = pairs.select(*PAIR, *FEATURE_GROUPS["counts"], saved.probability())
     table = UpsertTable(spark, child(output, "live_scores", str(as_of)), scores.schema, PAIR)
     run(scores, table.write, output, f"purchase_scores_{as_of}", pace)
@@ -132,6 +132,6 @@ def stream_purchase_scores(
 def _fit_pair_model(spark: SparkSession, data_dir: str, as_of: date) -> PurchaseModel:
     """A model of the pair's own features, so that an event changes no other pair's score."""
     past, days = read_history(spark, data_dir, as_of), [shift(as_of, -1)]
-    labelled = materialize(dataset.with_labels(dataset.candidates(past, days), past, days))
+    labelled = materialize(dataset.labelled_candidates(past, days, rules=KEEP_EVERYONE))
     columns = FEATURE_GROUPS["counts"] + FEATURE_GROUPS["days"]
     return fitting.fit(labelled, features_of(columns, log_scale=True))

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from basketcast.operators.events import valid_events
+from basketcast.session import STATE_DEFAULTS, apply_defaults
 from basketcast.sources.files import child
 from basketcast.sources.inputs import BEHAVIOR_LOG
 
@@ -16,11 +17,13 @@ class Pace:
     """How a stream is cut into micro-batches.
 
     With an ``interval``, such as ``"1 minute"``, the job keeps looking for new files until it is
-    stopped. Without one it ends when it has caught up.
+    stopped. Without one it ends when it has caught up. A backlog is worked off in batches of
+    ``bytes_per_batch``, or of ``files_per_batch`` if that is given, so a stop loses little work.
     """
 
     files_per_batch: int | None = None
     interval: str | None = None
+    bytes_per_batch: int = 32 * 2**30
 
 
 def stream_events(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
@@ -31,6 +34,8 @@ def stream_events(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
     reader = reader.option("maxFileAge", "36500d")
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", pace.bytes_per_batch)
     return valid_events(reader.parquet(_as_pattern(BEHAVIOR_LOG.path(data_dir))))
 
 
@@ -42,6 +47,7 @@ def run(
     pace: Pace,
 ) -> None:
     """Pass each micro-batch's new or changed rows to ``handle_batch``, with the batch's number."""
+    apply_defaults(stream.sparkSession, STATE_DEFAULTS)
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
         stream.writeStream.outputMode("update")

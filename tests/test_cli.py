@@ -5,8 +5,9 @@ from datetime import date
 import pytest
 
 from basketcast import cli
+from basketcast.domain import Cleaning
 from basketcast.jobs import all_jobs
-from basketcast.plans.users import user_recency
+from basketcast.plans.users import user_feature_job, user_recency
 from tests.compare import assert_same_rows
 
 
@@ -29,6 +30,16 @@ def test_options_reach_the_job_and_the_result_is_saved(spark, messy_shop, tmp_pa
     assert_same_rows(spark.read.parquet(saved), expected)
 
 
+def test_groups_of_settings_are_offered_field_by_field(spark, messy_shop, tmp_path):
+    saved = str(tmp_path / "result")
+    options = ["--top-clickers", "2", "--min-events", "30", "--strict", "--half-life", "1.5"]
+    cli.main(["user_feature_job", messy_shop, *options, "--save", saved])
+    expected = user_feature_job(spark, messy_shop, rules=Cleaning(2, 30, True), half_life=1.5)
+    assert_same_rows(spark.read.parquet(saved), expected)
+    parsed = cli.build_parser().parse_args(["daily_forecast_run", "shop", "--window", "3"])
+    assert (parsed.window, parsed.half_life) == (3, 3)
+
+
 def test_a_feature_can_be_made_to_order(spark, messy_shop, capsys):
     options = ["--feature", "counts", "--grain", "user_category", "--windows", "5,1"]
     cli.main(["multi_window_features", messy_shop, *options])

@@ -5,8 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from basketcast.domain import AS_OF, PAIR
+from basketcast.domain import AS_OF, KEEP_EVERYONE, PAIR
 from basketcast.operators import fitting
+from basketcast.operators.dataset import Lookback
 from basketcast.plans import evaluation, preprocessing, training
 from basketcast.plans.forecast import daily_forecast_run
 from tests.compare import run_sql
@@ -39,8 +40,16 @@ def test_the_run_counts_right_and_beats_chance(spark, small_shop, tmp_path):
     assert picks.label.mean() > 3 * test.label.mean()
 
 
-def test_a_fixed_number_of_picks_can_replace_the_threshold(spark, messy_shop):
-    assert daily_forecast_run(spark, messy_shop, top_n=7).first().predicted == 7
+def test_the_run_does_at_least_as_well_as_the_cart_rule(spark, medium_shop):
+    rule = run_sql(medium_shop, evaluation.CART_RULE_BACKTEST_SQL).to_pandas().set_index("as_of")
+    assert daily_forecast_run(spark, medium_shop).first().f1_score >= rule.f1_score[AS_OF]
+
+
+def test_the_number_of_picks_the_window_and_the_cleaning_can_be_chosen(spark, messy_shop):
+    options = {"top_n": 7, "lookback": Lookback(2, half_life=1), "rules": KEEP_EVERYONE}
+    marks = daily_forecast_run(spark, messy_shop, **options).first()
+    sizes = run_sql(messy_shop, evaluation.CANDIDATE_WINDOW_RECALL_SQL).to_pandas()
+    assert (marks.predicted, marks.test_rows) == (7, sizes.set_index("window_days").candidates[2])
 
 
 def test_an_empty_log_gives_a_row_of_zeros(spark, empty_shop):
@@ -53,7 +62,7 @@ def test_a_stopped_run_resumes_and_a_rerun_replaces_only_its_day(
     def run(day: date = AS_OF):
         return daily_forecast_run(spark, messy_shop, day, str(tmp_path)).collect()
 
-    def stop(*_):
+    def stop(*_, **__):
         raise InterruptedError
 
     yesterday = date(2023, 11, 30)

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from basketcast.plans import ingest, training
+from basketcast.sources.incremental import NewFiles
 from basketcast.sources.inputs import InputError
 from tests.compare import by_key
 from tests.shops import CODES, LINES, log_rows, write_part, write_shop
@@ -25,12 +26,17 @@ def test_every_line_is_loaded_or_quarantined_whole_with_its_reason(spark, tmp_pa
             assert (rejected[number].line_text, rejected[number].reason) == (text, verdict)
 
 
-def test_reruns_restarts_and_new_exports_load_no_line_twice(spark, tmp_path):
+def test_reruns_restarts_and_new_exports_load_no_line_twice(spark, tmp_path, monkeypatch):
     shop = write_shop(tmp_path / "shop", log_lines=NUMBERED, behavior_codes=CODES)
-    accepted = ingest.ingest_log_lines(spark, shop, str(tmp_path)).count()
 
-    # A load that stopped part-way has put only some of its files in place.
+    # A load that stopped part-way has put only some of its files in place, and recorded nothing.
+    with monkeypatch.context() as patch:
+        patch.setattr(NewFiles, "record", lambda _: None)
+        accepted = ingest.ingest_log_lines(spark, shop, str(tmp_path)).count()
     next((tmp_path / "ingested_log" / "event_day=2024-02-29").glob("part-*")).unlink()
+    assert ingest.ingest_log_lines(spark, shop, str(tmp_path)).count() == accepted
+
+    write_part(shop, "log_lines", NUMBERED, part=3)
     write_part(shop, "log_lines", [(500, "next.csv", "8,8,8,buy,2023-11-05 09")], part=2)
 
     loaded = ingest.ingest_log_lines(spark, shop, str(tmp_path))
@@ -56,6 +62,14 @@ def test_the_enriched_log_is_stored_by_day_with_a_count_of_invalid_rows(spark, t
     assert (report.log_rows, report.invalid_rows) == (3, 1)
 
 
+def test_a_day_that_leaves_the_log_leaves_the_enriched_log(spark, tmp_path):
+    log = log_rows((1, 1, 1, "2023-11-01"), (1, 2, 4, "2023-11-02"))
+    for size in (0, 2, 1, 0):
+        shop = write_shop(tmp_path / "shop", behavior_log=log[:size])
+        assert ingest.attach_catalog(spark, shop, str(tmp_path)).count() == size
+        assert spark.read.parquet(str(tmp_path / "enriched_log")).count() == size
+
+
 def test_a_new_split_replaces_both_sets(spark, tmp_path):
     log = log_rows((1, 1, 1, "2023-11-22"), (1, 1, 1, "2023-11-30"), (1, 1, 4, "2023-12-01"))
     shop = write_shop(tmp_path / "shop", behavior_log=log)

@@ -115,14 +115,41 @@ def test_an_exact_fit_copes_with_huge_constant_and_repeated_inputs(spark):
     rows = pd.DataFrame({"a": clicks, "b": clicks, "zero": 0.0, "five": 5.0, "label": labels})
 
     features = [Feature(name) for name in rows.columns[:-1]]
-    fitted = fitting.fit_exactly(spark.createDataFrame(rows), features, penalty=0.001)
+    fitted = fitting.fit(spark.createDataFrame(rows), features, penalty=0.001)
     expected = newton(rows.to_numpy()[:, :-1], labels, penalty=0.001)
     assert [fitted.intercept, *fitted.coefficients.values()] == pytest.approx(expected, abs=1e-6)
 
 
+@pytest.mark.parametrize("balanced", [True, False])
+def test_a_ranking_fit_ends_where_its_loss_is_flat(spark, small_shop, balanced):
+    rows, _ = labelled_days(small_shop)
+    inputs, labels = np.log1p(unscaled(rows)), rows.label.to_numpy()
+    filled = pd.DataFrame(unscaled(rows), columns=FEATURE_COLUMNS)
+    table = spark.createDataFrame(filled.assign(label=labels))
+    fitted = fitting.fit(table, model.features_of(FEATURE_COLUMNS, True), balanced=balanced)
+    terms = np.array([fitted.intercept, *fitted.coefficients.values()])
+
+    penalty = fitting.PENALTY_PER_PURCHASE / labels.sum()
+    design = np.column_stack([np.ones(len(inputs)), inputs])
+    weights = 0.5 / np.where((labels == 0) & balanced, (1 - labels).sum(), labels.sum())
+    errors = 1 / (1 + np.exp(-design @ terms)) - labels
+    slope = design.T @ (weights * errors) + 2 * penalty * np.r_[0, terms[1:]]
+    assert slope == pytest.approx(0, abs=1e-8)
+    if balanced:
+        assert terms == pytest.approx(newton(inputs, labels, penalty), abs=1e-6)
+
+
+def test_the_cutoff_is_the_highest_with_the_best_f1(large_scale):
+    rows = [(x, int(x in (9, 6))) for x in range(10)]
+    table = large_scale.createDataFrame(rows, "x int, label int")
+    rising = PurchaseModel({Feature("x"): 1.0}, -9.0, train_rows=10, positives=2)
+    assert model.with_best_cutoff(rising, table).cutoff == 0.5
+    assert model.with_best_cutoff(rising, table.where("x != 7")).cutoff == pytest.approx(0.0474259)
+
+
 def test_a_model_survives_being_stored(spark):
     coefficients = {Feature("b", 8.0, True): 0.1 + 0.2, Feature("a"): -1e-300}
-    original = PurchaseModel(coefficients, 3.5, train_rows=2**40, positives=7)
+    original = PurchaseModel(coefficients, 3.5, train_rows=2**40, positives=7, cutoff=0.3)
     assert PurchaseModel.from_table(original.to_table(spark).orderBy("feature")) == original
 
 
@@ -205,14 +232,14 @@ def test_the_backtest_resumes_and_beats_chance(spark, small_shop, tmp_path, monk
     fit, fitted_sizes = fitting.fit, []
     days = {age: run_sql(small_shop, candidates_sql(age)).to_pandas() for age in range(9)}
 
-    def stop_on_one_day(table, features):
+    def stop_on_one_day(table, features, **options):
         if table.count() == len(days[3]):
             raise InterruptedError
-        return fit(table, features)
+        return fit(table, features, **options)
 
-    def record(table, features):
+    def record(table, features, **options):
         fitted_sizes.append(table.count())
-        return fit(table, features)
+        return fit(table, features, **options)
 
     monkeypatch.setattr(fitting, "fit", stop_on_one_day)
     with pytest.raises(InterruptedError):

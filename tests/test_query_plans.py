@@ -1,86 +1,121 @@
 """The plans that Spark runs have the shape that large inputs need."""
 
-import inspect
 import re
+from collections.abc import Callable
+from functools import partial
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
-from basketcast.domain import AS_OF
 from basketcast.functions.clock import event_day
 from basketcast.jobs import all_jobs
 from basketcast.operators import parsing
-from basketcast.operators.pairs import cleaned_pair_features
+from basketcast.operators.catalog import attach_catalog
 from basketcast.plans import pairs, users
-from basketcast.plans.reading import read_history
-from basketcast.sources.inputs import BEHAVIOR_LOG, LOG_LINES
-from tests.compare import assert_same_rows
-
-QUERIES = {
-    name: job
-    for name, job in all_jobs().items()
-    if "output_dir" not in inspect.signature(job).parameters and name != "feature_group_ablation"
-}
+from basketcast.plans.reading import read_events
+from basketcast.sources.inputs import BEHAVIOR_CODES, BEHAVIOR_LOG, LOG_LINES
+from tests.compare import assert_same_rows, run_together
+
+# These only put jobs together whose plans are checked one by one.
+COMPOSITES = {"exports_to_features_run", "full_feature_forecast", "tune_forecast_settings"}
+JOBS = {name: job for name, job in all_jobs().items() if name not in COMPOSITES}
 
 # Windows are allowed only over groups whose size is bounded, or that are limited before a shuffle.
-BOUNDED_WINDOWS = {"ingest_reject_report", "user_purchase_hour_dist", "approx_activity_quantiles"}
+BOUNDED_WINDOWS = {
+    "approx_activity_quantiles",
+    "ingest_reject_report",
+    "repurchase_due_dates",
+    "shop_daily_trend",
+}
+BOUNDED_BY_COLUMN = "_slice|click_rank|batch#"
 
 
 def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
-def log_scans(result: DataFrame) -> int:
-    """How often running a query reads the log. A reused shuffle has no scan below it."""
-    result.collect()
-    scans, pending = set(), [result._jdf.queryExecution().executedPlan()]
-    while pending:
-        node = pending.pop()
-        kind = node.nodeName()
-        if kind == "AdaptiveSparkPlan":
-            pending.append(node.executedPlan())
-        elif kind.endswith("QueryStage"):
-            pending.append(node.plan())
-        elif kind.startswith("Scan parquet") and "behavior" in node.schema().fieldNames():
-            scans.add(node.id())
-        for branch in (node.children(), node.subqueries()):
-            pending += [branch.apply(i) for i in range(branch.size())]
-    return len(scans)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_no_plan_leaves_the_jvm_pairs_all_rows_or_gathers_a_group(large_scale, messy_shop, name):
-    plan = plan_of(QUERIES[name](large_scale, messy_shop))
-    assert not re.search("EvalPython|InPandas|InArrow|CartesianProduct|NestedLoopJoin", plan)
-    limited_early = re.search("WindowGroupLimit .*Partial", plan)
-    for window in re.findall(r"- Window \[.*", plan):
-        assert "_slice" in window or limited_early or name in BOUNDED_WINDOWS
+@pytest.fixture(scope="module")
+def plans(large_scale, messy_shop):
+    """The plans of everything that each job stores, looks at or returns."""
+    recorded, settings = {name: [] for name in JOBS}, large_scale.conf.getAll
+
+    def recording(method: Callable) -> Callable:
+        def record(owner, *arguments, **options):
+            rows = owner._df if isinstance(owner, DataFrameWriter) else owner
+            recorded[rows.sparkSession.conf.get("job")].append(plan_of(rows))
+            return method(owner, *arguments, **options)
+
+        return record
+
+    def run(name: str) -> list[str]:
+        session = large_scale.newSession()
+        for key in filter(session.conf.isModifiable, settings):
+            session.conf.set(key, settings[key])
+        session.conf.set("job", name)
+        session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+        result = JOBS[name](session, messy_shop)
+        return [*recorded[name], plan_of(result)]
+
+    with pytest.MonkeyPatch.context() as patch:
+        frame = type(large_scale.range(0))
+        for name in ("checkpoint", "collect", "count"):
+            patch.setattr(frame, name, recording(getattr(frame, name)))
+        patch.setattr(DataFrameWriter, "parquet", recording(DataFrameWriter.parquet))
+        return run_together({name: partial(run, name) for name in JOBS})
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_no_plan_leaves_the_jvm_pairs_all_rows_or_gathers_a_group(plans, name):
+    for plan in plans[name].result():
+        assert not re.search("EvalPython|InPandas|InArrow|CartesianProduct|NestedLoopJoin", plan)
+        is_limited = re.search("WindowGroupLimit .*Partial|hour_of_day", plan)
+        if name not in BOUNDED_WINDOWS and not is_limited:
+            for window in re.findall(r"- Window \[.*", plan):
+                assert re.search(BOUNDED_BY_COLUMN, window)
 
 
 @pytest.mark.parametrize(
-    "name",
-    [
-        "pair_interest",
-        "pair_multi_window_features",
-        "user_brand_favorite_deviation",
-        "user_category_purchase_share",
-        "user_breadth",
-        "crawler_screen",
-        "approx_activity_quantiles",
-    ],
+    "name, scans",
+    {
+        "pair_interest": 1,
+        "pair_multi_window_features": 1,
+        "pair_cart_patterns": 1,
+        "user_brand_favorite_deviation": 1,
+        "user_category_purchase_share": 1,
+        "user_breadth": 1,
+        "crawler_screen": 1,
+        "approx_activity_quantiles": 1,
+        "user_item_feature_job": 1,
+        "training_table": 1,
+        "predict_purchases": 1,
+        "user_cart_affinity": 1,
+        "user_direct_purchases": 2,
+        "user_clicks_per_purchase": 2,
+        "user_brand_clicks_before_first_purchase": 2,
+    }.items(),
 )
-def test_totals_and_hot_keys_come_from_the_same_scan(large_scale, messy_shop, name):
-    assert log_scans(QUERIES[name](large_scale, messy_shop)) == 1
+def test_totals_and_hot_keys_need_no_scan_of_their_own(plans, name, scans):
+    assert len(re.findall("FileScan .*behavior_log", "".join(plans[name].result()))) == scans
+
 
+def test_export_lines_are_read_and_split_only_once(spark, messy_shop, plans):
+    lines, codes = LOG_LINES.read(spark, messy_shop), BEHAVIOR_CODES.read(spark, messy_shop)
+    assert plan_of(parsing.check_lines(lines, codes)).count("split(") == 1
+    assert sum("split(" in plan for plan in plans["ingest_log_lines"].result()) == 1
 
-def test_cleaning_pair_features_needs_no_second_scan(large_scale, messy_shop):
-    events = read_history(large_scale, messy_shop, AS_OF)
-    assert log_scans(cleaned_pair_features(events, AS_OF)) == 1
 
+@pytest.mark.parametrize("brand_length, is_broadcast", [(10, True), (2_000, False)])
+def test_a_small_file_of_long_brands_is_not_broadcast(
+    spark, small_shop, tmp_path, brand_length, is_broadcast
+):
+    columns = "id AS item_id", "'c' AS category_id", f"repeat('b', {brand_length}) AS brand_id"
+    spark.range(50_000).selectExpr(*columns).write.parquet(str(tmp_path / "catalog"))
+    assert sum(file.stat().st_size for file in (tmp_path / "catalog").iterdir()) < 2**20
 
-def test_an_export_line_is_split_only_once(spark, messy_shop):
-    checked = parsing.check_lines(LOG_LINES.read(spark, messy_shop), {"click": 1})
-    assert plan_of(parsing.accepted_events(checked)).count("split(") == 1
+    catalog = spark.read.parquet(str(tmp_path / "catalog"))
+    enriched = attach_catalog(read_events(spark, small_shop).where("event_id % 100 = 0"), catalog)
+    enriched.collect()
+    assert bool(re.search(r"BroadcastHashJoin \[item_id", plan_of(enriched))) == is_broadcast
 
 
 def test_only_the_needed_columns_are_read(spark, messy_shop):

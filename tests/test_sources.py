@@ -1,21 +1,25 @@
 """Stored tables survive reruns and stops, and bad inputs are refused."""
 
 from datetime import date
+from decimal import Decimal
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from basketcast.sources import batch_tables, inputs
+from basketcast.plans.ingest import ingest_reject_report
+from basketcast.plans.items import item_popularity
+from basketcast.sources import batch_tables
 from basketcast.sources.batch_tables import BatchTable, CounterTable, UpsertTable
 from basketcast.sources.day_tables import DayTable
-from basketcast.sources.inputs import BEHAVIOR_CODES, BEHAVIOR_LOG, InputError
+from basketcast.sources.inputs import BEHAVIOR_LOG, InputError
 from basketcast.sources.literals import small_table
 from basketcast.sources.progress import Progress
 from basketcast.sources.workspace import resolve_output, shared_dir
 from basketcast.streaming.features import STREAM_PAIR_FEATURES_SQL, stream_pair_features
 from tests.compare import assert_same_rows, run_sql
+from tests.shops import log_rows, write_shop
 
 MONDAY, TUESDAY = date(2023, 11, 27), date(2023, 11, 28)
 
@@ -45,10 +49,19 @@ class TestInputs:
         streamed = stream_pair_features(spark, str(tmp_path))
         assert_same_rows(streamed, run_sql(messy_shop, STREAM_PAIR_FEATURES_SQL))
 
-    def test_an_oversized_table_of_settings_is_refused(self, spark, messy_shop, monkeypatch):
-        monkeypatch.setattr(inputs, "MAX_SETTING_ROWS", 3)
-        with pytest.raises(InputError, match="3 rows at most"):
-            inputs.read_settings(spark, messy_shop, BEHAVIOR_CODES)
+    def test_tables_of_settings_may_have_any_size(self, spark, large_scale, tmp_path):
+        names = [f"name{number}" for number in range(10_001)]
+        shop = write_shop(
+            tmp_path,
+            behavior_log=log_rows((1, 1, 4, "2023-11-01")),
+            popularity_weights=[(name, *[Decimal(2)] * 4) for name in names],
+            behavior_codes=[(name, 4) for name in names],
+            log_lines=[(n, "a.csv", f"1,1,1,{name},2023-11-01 00") for n, name in enumerate(names)],
+        )
+        for session in (spark, large_scale):
+            assert content(item_popularity(session, shop)) == sorted((name, 1, 2) for name in names)
+            (report,) = ingest_reject_report(session, shop).collect()
+            assert (report.verdict, report.line_count) == ("accepted", 10_001)
 
 
 class TestWorkspace:
@@ -98,6 +111,24 @@ class TestBatchTables:
             table.write(spark.range(7, 8), 1)
         assert content(table.read()) == [(0,), (7,)]
 
+    def test_an_append_only_table_stays_plain_parquet(self, spark, tmp_path):
+        table = BatchTable(spark, str(tmp_path), "id long")
+        for number in (49, 50, 51):
+            table.write(spark.range(1), number)
+        assert content(spark.read.parquet(str(tmp_path))) == [(0, 49), (0, 50), (0, 51)]
+
+    def test_snapshots_are_tiered_and_keep_deletions(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr(batch_tables, "COMPACT_EVERY", 2)
+        schema = "id long, deleted boolean"
+        table = UpsertTable(spark, str(tmp_path), schema, ("id",))
+        for number in range(7):
+            table.write(small_table(spark, [(number % 5, number == 5)], schema), number)
+
+        assert content(table.read().select("id")) == [(1,), (2,), (3,), (4,)]
+        folders = {path.split("/")[-2] for path in table.read().inputFiles()}
+        assert folders == {"snapshot=3", "snapshot=5", "batch=6"}
+        assert content(spark.read.parquet(str(tmp_path / "snapshot=5"))) == [(0, True), (4, False)]
+
     def test_upserts_and_deletes_survive_compaction(self, spark, tmp_path, monkeypatch):
         monkeypatch.setattr(batch_tables, "COMPACT_EVERY", 3)
         schema = "id long, value string, deleted boolean"

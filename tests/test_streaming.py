@@ -116,7 +116,7 @@ def test_streamed_scores_equal_the_saved_model_on_the_whole_log(spark, messy_sho
             forget_last_commit(output)
 
     assert saved.is_trained
-    pairs = dataset.candidates(read_events(spark, messy_shop), [AS_OF])
+    pairs = dataset.candidates(read_events(spark, messy_shop), AS_OF)
     expected = pairs.select(*PAIR, *dataset.FEATURE_GROUPS["counts"], saved.probability())
     assert_same_rows(scores, expected)
     assert scores.where(~F.col("probability").between(0, 1)).isEmpty()

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from basketcast.domain import ANY, AS_OF, BRAND, CLICK, ITEM, PAIR, USER
+from basketcast.domain import ANY, AS_OF, BRAND, CLICK, ITEM, KEEP_EVERYONE, PAIR, USER, Cleaning
 from basketcast.functions import rates
 from basketcast.operators import (
     activity,
@@ -84,7 +84,7 @@ def column(table, name):
 
 
 def test_cohorts(events, past):
-    regulars = cleaning.remove_low_activity(past, cleaning.user_activity(past))
+    regulars = cleaning.clean(past, cleaning.user_activity(past), Cleaning(top_clickers=0))
     assert {row.user_id for row in regulars.collect()} == {1}
     assert column(cohorts.non_buyers(past), "event_count") == {3: 1}
     assert column(cohorts.new_buyers(events, AS_OF), "day_buys") == {3: 1}
@@ -162,7 +162,7 @@ def test_items_can_stand_in_for_brands(past, catalog):
 
 
 def test_labels_and_marks(spark, events):
-    labelled = dataset.with_labels(dataset.candidates(events, [AS_OF]), events, [AS_OF]).collect()
+    labelled = dataset.labelled_candidates(events, [AS_OF], rules=KEEP_EVERYONE).collect()
     assert (len(labelled), sum(row.label for row in labelled)) == (6, 2)
 
     guesses = spark.createDataFrame([("mine", 1, 10), ("mine", 2, 10)], ["list_name", *PAIR])
