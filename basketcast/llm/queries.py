@@ -90,8 +90,7 @@ def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity and toxic passages, by a model learned from two thirds of labels."""
-    docs = read_texts(spark, data_dir)
-    return score_toxicity(docs, toxicity_model(docs, data_dir)).select(
+    return score_toxicity(read_texts(spark, data_dir), toxicity_model(spark, data_dir)).select(
         "doc_id",
         in_fold(*TOXICITY_TEST_FOLD).alias("held_out"),
         "score",
@@ -100,9 +99,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
-    """Fit a model to those of ``docs`` that the folder's labels cover outside the test fold."""
-    labels = read_table(docs.sparkSession, data_dir, "labels")
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """Fit a model to the folder's labelled documents outside the test fold."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     return fit_toxicity(docs, labels.where(~in_fold(*TOXICITY_TEST_FOLD)))
 
 
