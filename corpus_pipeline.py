@@ -21,8 +21,8 @@ from basketcast.sources.workspace import resolve_output
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model learned from their labels finds toxic."""
-    return drop_toxic(docs, toxicity_model(docs, sf_dir), TOXIC_FROM)
+    """Drop the documents that a model learned from the folder's labels finds toxic."""
+    return drop_toxic(docs, toxicity_model(spark, sf_dir), TOXIC_FROM)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
