@@ -68,22 +68,22 @@ SWITCHES = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """A parser with one subcommand per job, offering the job's own parameters."""
     parser = argparse.ArgumentParser(
         prog="basketcast", description="Shopper-behaviour features and purchase forecasts."
     )
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
         _add_arguments(commands.add_parser(name, help=summary, description=description), job)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run the job named on the command line, then save or show its result."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(jobs).parse_args(argv))
     job, master, save_to = (arguments.pop(name) for name in ("job", "master", "save"))
     for name, default in _parameters(job).items():
         if is_dataclass(default):

@@ -116,7 +116,8 @@ class Forecast:
         """Fit the model and choose its cutoff on the training day, and save both."""
         rows = self.load("training_table").where(F.col("as_of") < self.as_of)
         features = model.features_of(FORECAST_COLUMNS, log_scale=True, window=self.lookback.window)
-        fitted = model.with_best_cutoff(fitting.fit(rows, features, balanced=False), rows)
+        bought = purchased_pairs(self.events, self.days[:1]).count()
+        fitted = model.with_best_cutoff(fitting.fit(rows, features, balanced=False), rows, bought)
         self.store("model", fitted.to_table(self.spark))
 
     def predict(self) -> None:

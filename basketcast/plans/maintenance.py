@@ -69,8 +69,8 @@ def refresh_pair_counts(
     history = BatchTable(spark, child(output, "pair_count_changes"), PAIR_CHANGE_SCHEMA)
     with _new_versions(spark, data_dir, child(output, "counted_events")) as (versions, winners):
         if counts.last_batch() is None:
-            first_counts = behavior_counts(valid_events(versions.read()), PAIR)
-            counts.write(first_counts.withColumn(DELETED, F.lit(False)), 0)
+            first = behavior_counts(valid_events(versions.read()), PAIR).repartitionByRange(*PAIR)
+            counts.write(first.withColumn(DELETED, F.lit(False)), 0)
 
         done, winners = versions.last_batch(), materialize(winners)
         users = winners.select(F.explode(F.array("user_id", "replaced.user_id")).alias("user_id"))
@@ -138,7 +138,8 @@ def _new_versions(
     log = NewFiles(BEHAVIOR_LOG.read(spark, data_dir), f"{path}_files")
     late = NewFiles(LATE_EVENTS.read(spark, data_dir), f"{path}_files")
     if table.last_batch() is None:
-        stored, offered = table.write(corrections.logged_versions(log.rows), 0), late.rows
+        first = corrections.logged_versions(log.rows).repartitionByRange("event_id")
+        stored, offered = table.write(first, 0), late.rows
     else:
         gained = corrections.logged_versions(log.rows)
         offered = materialize(late.rows.unionByName(gained, allowMissingColumns=True))

@@ -96,7 +96,10 @@ def stream_cart_watch(
     alerts = alert_table(spark, output)
 
     def store(batch: DataFrame, number: int) -> None:
-        fresh = journal.write(carts.cart_events(batch).select(*MOMENT).distinct(), number)
+        def upsert(table: UpsertTable, rows: DataFrame) -> DataFrame:
+            return table.write(rows.repartitionByRange(*table.keys), number)
+
+        fresh = upsert(journal, carts.cart_events(batch).select(*MOMENT).distinct())
         nearby = near_keys(fresh, "user_id")
         touched = materialize(fresh.groupBy("user_id").agg(F.min(event_day()).alias("since")))
 
@@ -106,8 +109,8 @@ def stream_cart_watch(
         settled = of_touched(cart_days, number - 1).where(F.col("event_day") < F.col("since"))
         opening = settled.groupBy("user_id").agg(F.sum("change").alias("size"))
         replayed = carts.replay_cart_days(of_touched(journal, number), opening, cap)
-        all_days = cart_days.write(replayed, number).unionByName(settled.drop("since"))
-        current = sizes.write(carts.cart_sizes(all_days), number)
+        all_days = upsert(cart_days, replayed).unionByName(settled.drop("since"))
+        current = upsert(sizes, carts.cart_sizes(all_days))
 
         marked = current.withColumn(DELETED, F.isnull("first_over_ts"))
         withdrawn = marked.where(DELETED).join(alerts.read(number - 1, nearby), "user_id", "semi")

@@ -139,12 +139,12 @@ def test_a_ranking_fit_ends_where_its_loss_is_flat(spark, small_shop, balanced):
         assert terms == pytest.approx(newton(inputs, labels, penalty), abs=1e-6)
 
 
-def test_the_cutoff_is_the_highest_with_the_best_f1(large_scale):
+def test_the_cutoff_is_half_of_the_best_f1(large_scale):
     rows = [(x, int(x in (9, 6))) for x in range(10)]
     table = large_scale.createDataFrame(rows, "x int, label int")
     rising = PurchaseModel({Feature("x"): 1.0}, -9.0, train_rows=10, positives=2)
-    assert model.with_best_cutoff(rising, table).cutoff == 0.5
-    assert model.with_best_cutoff(rising, table.where("x != 7")).cutoff == pytest.approx(0.0474259)
+    assert model.with_best_cutoff(rising, table, bought=2).cutoff == 1 / (1 + 2)
+    assert model.with_best_cutoff(rising, table, bought=6).cutoff == 2 / (4 + 6)
 
 
 def test_a_model_survives_being_stored(spark):
