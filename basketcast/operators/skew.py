@@ -90,8 +90,9 @@ def salted_join(
 
     salt = F.pmod(_row_hash(rows), shards)
     every_shard = F.explode(F.sequence(F.lit(0), shards - 1))
-    joined = sharded(rows, salt).join(sharded(table, every_shard), [*keys, "_shard"], how)
-    return joined.drop("_shard")
+    # Without the hint Spark might still broadcast the table, going by its compressed size.
+    copies = sharded(table, every_shard).hint("merge")
+    return sharded(rows, salt).join(copies, [*keys, "_shard"], how).drop("_shard")
 
 
 def salted(rows: DataFrame, keys: Keys, shard_rows: int) -> DataFrame:

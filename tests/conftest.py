@@ -34,6 +34,7 @@ def large_scale(spark):
     """
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold", "0")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.session.timeZone", "America/New_York")
     with pytest.MonkeyPatch.context() as patch:
