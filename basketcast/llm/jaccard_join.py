@@ -19,9 +19,10 @@ from basketcast.llm.arrays import unpack
 from basketcast.llm.batches import Batches, Columns, map_batches
 from basketcast.llm.components import connected_components
 from basketcast.llm.corpus import DOC_KEY, id_order, join_results, keyed
+from basketcast.llm.joins import prefilter
 from basketcast.llm.scratch import Store, scratch_tables
 from basketcast.llm.shingle_sets import shingle_sets
-from basketcast.operators.skew import prefilter, salted_join
+from basketcast.operators.skew import salted_join
 from basketcast.sources.workspace import materialize
 
 LEADERS_PER_NODE = 2
@@ -90,7 +91,8 @@ def similar_pairs(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFra
         for end, name in (("node", "one_id"), ("other", "two_id")):
             links = salted_join(links, sets.select("node", "doc_id").toDF(end, name), [end])
         ids = F.array_sort(F.array("one_id", "two_id"))
-        return materialize(links.select(ids[0].alias("doc_id"), ids[1].alias("other_id"), "jaccard"))
+        ends = ids[0].alias("doc_id"), ids[1].alias("other_id")
+        return materialize(links.select(*ends, "jaccard"))
 
 
 def least_difference(one: np.ndarray, other: np.ndarray, depth: int = SUFFIX_DEPTH) -> int:
@@ -174,7 +176,7 @@ def _contested(postings: DataFrame) -> DataFrame:
 
 
 def _candidates(postings: DataFrame, probes: DataFrame, percent: int) -> DataFrame:
-    """Sets of different groups that meet in a shingle and pass the length and positional filters."""
+    """Sets of different groups that share a shingle and pass length and positional filters."""
     probes = probes.select("shingle", F.struct("node", "root", "size", "rest").alias("probe"))
     size, probe = F.col("size"), F.col("probe")
     lengths_fit = 100 * F.least(size, probe["size"]) >= percent * F.greatest(size, probe["size"])

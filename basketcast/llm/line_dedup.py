@@ -20,14 +20,16 @@ from pyspark.sql import functions as F
 from basketcast.llm.arrays import ranges, run_bounds
 from basketcast.llm.batches import Batches, Columns, map_batches
 from basketcast.llm.corpus import DOC_KEY, WORD, bind, id_order, join_results, keyed, text_column
+from basketcast.llm.joins import prefilter
 from basketcast.llm.line_signatures import line_signatures
 from basketcast.llm.scratch import Store, scratch_tables
-from basketcast.operators.skew import prefilter, salted, salted_join
+from basketcast.operators.skew import salted, salted_join
 from basketcast.sources.workspace import materialize
 
 SHARD_POSTINGS = 20_000
 PAIRS_AT_ONCE = 2**18
 FIRST_WINDOW = 8
+LEADS_PER_POSTING = 3
 
 SET = ("set_id", "size", "low_bits", "high_bits")
 PLACE = ("doc_order", "text_hash", "line")
@@ -84,9 +86,13 @@ def _kept_lines(docs: DataFrame, percent: int) -> DataFrame:
         best = store(promising.agg(F.min_by("other", "distance").alias("other")))
         matched = store(_verified(best, lines, docs, percent, store))
 
-        in_doubt = store(leads.join(matched, "set_id", "left_anti").drop("other", "distance"))
-        if not in_doubt.isEmpty():
-            pairs = store(_all_candidates(in_doubt, postings, percent).subtract(best))
+        in_doubt = store(leads.join(matched, "set_id", "left_anti"))
+        if in_doubt.count():
+            pairs = in_doubt.select("set_id", "other").dropna()
+            if (probes := in_doubt.where("more").select(*postings.columns)).count():
+                partners = store(prefilter(postings, probes, ["key"]))
+                pairs = pairs.union(_all_candidates(probes, partners, percent))
+            pairs = store(pairs.subtract(best))
             matched = matched.union(_verified(pairs, lines, docs, percent, store))
 
         kept = lines.join(matched, "set_id", "left_anti")
@@ -116,23 +122,26 @@ def _size_class(size: Column) -> Column:
 
 
 def _first_candidates(postings: DataFrame, percent: int) -> DataFrame:
-    """The postings that may have an earlier match, each with one ``other`` line if it found one.
+    """The first few ``other`` lines that each posting finds, and whether it may have ``more``.
 
-    A hot key is searched shard by shard. Its postings may then have missed their match, so all of
-    them are returned.
+    A hot key is searched shard by shard. All its postings may then have more, even if they found
+    no other line.
     """
-    dealt = salted(postings, ["key"], SHARD_POSTINGS).fillna(-1, "shard").repartition("key", "shard")
+    dealt = salted(postings, ["key"], SHARD_POSTINGS).fillna(-1, "shard")
+    dealt = dealt.repartition("key", "shard").sortWithinPartitions("key")
 
     def search(batches: Batches) -> Iterator[Columns]:
         for table, cut in _whole_keys(batches):
             columns = {name: table[name].to_numpy() for name in table.column_names}
-            other, distance = _earliest_fits(columns, percent)
-            open_ = (other >= 0) | (columns["shard"] >= 0) | np.isin(columns["key"], cut)
-            other_ids = pa.array(columns["set_id"][other[open_]], mask=other[open_] < 0)
-            yield *table.drop_columns("shard").filter(open_).columns, other_ids, distance[open_]
+            one, other, distance, more = _earliest_fits(columns, percent)
+            more |= (columns["shard"] >= 0) | np.isin(columns["key"], cut)
+            without = np.setdiff1d(np.flatnonzero(more), one)
+            table, nothing = table.drop_columns("shard"), pa.nulls(len(without))
+            yield *table.take(one).columns, columns["set_id"][other], distance, more[one]
+            yield *table.take(without).columns, nothing, nothing, more[without]
 
-    schema = f"{postings.schema.toDDL()}, other long, distance long"
-    return map_batches(dealt.sortWithinPartitions("key"), search, schema)
+    schema = f"{postings.schema.toDDL()}, other long, distance long, more boolean"
+    return map_batches(dealt, search, schema)
 
 
 def _whole_keys(batches: Batches) -> Iterator[tuple[pa.Table, list[int]]]:
@@ -151,11 +160,11 @@ def _whole_keys(batches: Batches) -> Iterator[tuple[pa.Table, list[int]]]:
         yield pa.Table.from_batches(held), cut
 
 
-def _earliest_fits(columns: dict[str, np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each posting, a row that passes all filters, or -1, and their bitmaps' distance.
+def _earliest_fits(columns: dict[str, np.ndarray], percent: int) -> tuple[np.ndarray, ...]:
+    """Pairs of rows that pass all filters with their bitmaps' distance, and which rows stopped.
 
     A posting goes through those of its key from the same or earlier documents, earliest first, in
-    growing windows. It stops with the closest in the first window that has any.
+    growing windows. It keeps the closest, and stops as soon as it has found more than it may keep.
     """
     order = np.lexsort((columns["doc_order"], columns["key"]))
     key, doc, size, largest, low, high = (
@@ -163,7 +172,7 @@ def _earliest_fits(columns: dict[str, np.ndarray], percent: int) -> tuple[np.nda
     )
     keys, docs = run_bounds(key), run_bounds(key, doc)
     cursor, end = np.repeat(keys[:-1], np.diff(keys)), np.repeat(docs[1:], np.diff(docs))
-    found, distances = np.full((2, len(key)), -1)
+    found, leads = np.zeros(len(key), np.int64), [np.empty((3, 0), np.int64)]
 
     active, window = np.flatnonzero(end - cursor > 1), FIRST_WINDOW
     while len(active):
@@ -174,21 +183,25 @@ def _earliest_fits(columns: dict[str, np.ndarray], percent: int) -> tuple[np.nda
         distance = sum(np.bitwise_count((b[one] ^ b[other]).view(np.uint64)) for b in (low, high))
         distance = distance.astype(np.int64)
         near = np.flatnonzero(_near(distance, size[one] + size[other], percent) & (one != other))
-        near = near[np.lexsort((distance[near], doc[one[near]] == doc[other[near]], one[near]))]
-        near = near[run_bounds(one[near])[:-1]]
-        found[order[one[near]]], distances[order[one[near]]] = order[other[near]], distance[near]
+        near = near[np.lexsort((distance[near], one[near]))]
+        runs = run_bounds(one[near])
+        finders = one[near[runs[:-1]]]
+        kept = near[ranges(found[finders], np.diff(runs)) < LEADS_PER_POSTING]
+        leads.append([order[one[kept]], order[other[kept]], distance[kept]])
+        found[finders] += np.diff(runs)
 
         cursor[active] += counts
-        active = active[(cursor[active] < end[active]) & (found[order[active]] < 0)]
+        active = active[(cursor[active] < end[active]) & (found[active] <= LEADS_PER_POSTING)]
         window = max(FIRST_WINDOW, min(2 * window, PAIRS_AT_ONCE // max(len(active), 1)))
-    return found, distances
+    stopped = np.zeros(len(key), bool)
+    stopped[order[found > LEADS_PER_POSTING]] = True
+    return *np.hstack(leads), stopped
 
 
 def _all_candidates(probes: DataFrame, postings: DataFrame, percent: int) -> DataFrame:
     """Every ``other`` line that passes all filters with one of the ``probes``."""
-    theirs = prefilter(postings, probes, ["key"])
     mine = F.col("mine")
-    met = salted_join(theirs, probes.select("key", F.struct("*").alias("mine")), ["key"], "inner")
+    met = salted_join(postings, probes.select("key", F.struct("*").alias("mine")), ["key"], "inner")
     distance = sum(F.bit_count(F.col(bits).bitwiseXOR(mine[bits])) for bits in SET[2:])
     passing = (
         (F.col("doc_order") <= mine["doc_order"])

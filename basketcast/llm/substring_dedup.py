@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from basketcast.llm.batches import Batches, Columns, map_batches, text_batches
 from basketcast.llm.corpus import DOC_KEY, keyed
+from basketcast.llm.joins import prefilter
 from basketcast.llm.scratch import scratch_tables
 from basketcast.llm.window_index import BLOCK_WINDOWS, reference_routes
 from basketcast.llm.words import Words, split_words
-from basketcast.operators.skew import prefilter, salted_join
+from basketcast.operators.skew import salted_join
 from basketcast.sources.workspace import materialize
 
 Span = tuple[int, int]
