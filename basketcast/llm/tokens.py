@@ -1,6 +1,6 @@
 """Turning documents into pieces of token ids with a ready-made tokenizer."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -17,57 +17,66 @@ BATCH_BYTES = 3 * 2**20
 CACHE_BYTES = 32 * 2**20
 ENCODE_BYTES = 2**19
 
-# A tokenizer that gives this text the ids of its single words is taken to ignore white space.
-PROBE = "  It's one  word,\tor 2\n\nwords ? of the Zoë\r\n"
+PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[,.]?$"
+PROBE = "  It's ONE  word,\tor 2\n\nUncommonest words ? Émile, of the Straße.\r\n"
 
 
 class Encoder:
     """Token ids for batches of texts, without special tokens.
 
-    If white space merely separates words for the tokenizer, each distinct word is encoded once and
-    then looked up, which is several times faster.
+    Some tokenizers ignore case and white space and split signs off words. For them each distinct
+    word is encoded once and then looked up, which is several times faster. Whether a tokenizer is
+    of that kind is tried out on a probe and on its special tokens; any other gets whole texts.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        whole, *single = self._encode_texts([PROBE, *PROBE.split()]).to_pylist()
-        self.by_word = whole == [token for word in single for token in word]
         self.words = pa.array([], pa.string())
         self.ids = pa.array([], pa.list_(pa.uint32()))
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        probes = pa.array([PROBE, *added])
+        self.by_word = self._by_word(probes) == self._whole(probes)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts one after the other, and the bounds between the texts."""
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text. A null text has none."""
         texts = texts.cast(pa.string()).fill_null("")
-        if not self.by_word:
-            ids = self._encode_texts(texts.to_pylist())
-            return ids.values.to_numpy(), ids.offsets.to_numpy()
-        words = pc.ascii_split_whitespace(texts)
-        coded = words.values.dictionary_encode()
-        ids = self._look_up(coded.dictionary).take(coded.indices)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[words.offsets.to_numpy()]
+        return self._by_word(texts) if self.by_word else self._whole(texts)
+
+    def _whole(self, texts: pa.Array) -> pa.ListArray:
+        encode = self.tokenizer.encode
+        ids = [encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
+        return pa.array(ids, self.ids.type)
+
+    def _by_word(self, texts: pa.Array) -> pa.ListArray:
+        return _word_by_word(texts, lambda words: _word_by_word(_folded(words), self._look_up))
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. Once the cache is full, new words are no longer added."""
         places = pc.index_in(words, self.words).fill_null(-1).to_numpy().copy()
         unknown = np.flatnonzero(places < 0)
-        places[unknown] = len(self.words) + np.arange(len(unknown))
-        new = words.take(unknown)
-        encoded = [self._encode_words(new[part].to_pylist()) for part in slices(new, ENCODE_BYTES)]
-        ids = pa.concat_arrays([self.ids, *encoded])
-        if self.words.nbytes + new.nbytes + ids.nbytes <= CACHE_BYTES:
-            self.words, self.ids = pa.concat_arrays([self.words, new]), ids
+        bare = np.asarray(pc.match_substring_regex(words.take(unknown), "^[a-z]+$"))
+        known_words, known_ids = [self.words], [self.ids]
+        for chosen, encode in ((unknown[bare], self._bare), (unknown[~bare], self._mixed)):
+            places[chosen] = sum(map(len, known_words)) + np.arange(len(chosen))
+            known_words.append(new := words.take(chosen))
+            known_ids += [encode(new[part].to_pylist()) for part in slices(new, ENCODE_BYTES)]
+        ids = pa.concat_arrays(known_ids)
+        if ids.nbytes + sum(part.nbytes for part in known_words) <= CACHE_BYTES:
+            self.words, self.ids = pa.concat_arrays(known_words), ids
         return ids.take(places)
 
-    def _encode_words(self, words: list[str]) -> pa.ListArray:
+    def _bare(self, words: list[str]) -> pa.ListArray:
+        """Words of a to z have nothing to normalize or split, so they go straight to the model."""
+        tokenize = self.tokenizer.model.tokenize
+        return pa.array([[token.id for token in tokenize(word)] for word in words], self.ids.type)
+
+    def _mixed(self, words: list[str]) -> pa.ListArray:
         encoded = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         lengths = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
         return lists(lengths, np.array(encoded.ids, np.uint32))
 
-    def _encode_texts(self, texts: list[str]) -> pa.ListArray:
-        ids = [self.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-        return pa.array(ids, pa.list_(pa.uint32()))
-
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int) -> DataFrame:
     """Each row's ids and then ``end_id``, cut into pieces of ``max_tokens`` and a shorter last one.
@@ -82,7 +91,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
         encoder = None
         for batch in text_batches(batches, BATCH_BYTES):
             encoder = encoder or Encoder(definition.value)
-            ids, bounds = encoder.encode(batch["text"])
+            encoded = encoder.encode(batch["text"])
+            ids, bounds = encoded.values.to_numpy(), encoded.offsets.to_numpy()
             ids, totals = np.insert(ids, bounds[1:], end_id).astype("<u4"), np.diff(bounds) + 1
             pieces = -(-totals // max_tokens)
             row, piece = owners_of(pieces), ranges(0, pieces)
@@ -92,3 +102,17 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
     return map_batches(keyed(docs).select("doc_id", "text"), cut, schema)
+
+
+def _word_by_word(texts: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """The ids of each text, put together from those that ``encode`` gives its distinct words."""
+    words = pc.ascii_split_whitespace(texts)
+    coded = words.values.dictionary_encode()
+    ids = encode(coded.dictionary).take(coded.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
+
+
+def _folded(words: pa.Array) -> pa.Array:
+    """Plain words in lower case and apart from their comma or full stop; others as they are."""
+    apart = pc.replace_substring(pc.replace_substring(pc.utf8_lower(words), ",", " ,"), ".", " .")
+    return pc.if_else(pc.match_substring_regex(words, PLAIN_WORD), apart, words)
