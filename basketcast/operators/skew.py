@@ -21,7 +21,7 @@ KEY_BUCKETS = 2**16
 # bucket's partners once per shard thus adds at most SHARDS rows and a quarter to the other side.
 SHARDS = 2**14
 MIN_SHARD_ROWS = 1_000
-FILTER_BUCKETS = 2**20
+SHARD = "_shard"
 
 EXACT_TYPES = ("bigint", "int", "string", "date", "timestamp_ntz")
 
@@ -73,12 +73,24 @@ def salted_join(
     census: DataFrame | None = None,
     weight: Column | None = None,
 ) -> DataFrame:
-    """Split the ``rows`` of hot keys into shards, and copy just their partners to each shard.
+    """Join the two sides of ``shard_hot_keys``, which is never a broadcast."""
+    _check_join(rows, table, keys, how)
+    salted, copies = shard_hot_keys(rows, table, keys, census, weight)
+    return salted.join(copies, [*keys, SHARD], how).drop(SHARD)
+
+
+def shard_hot_keys(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Keys,
+    census: DataFrame | None = None,
+    weight: Column | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Give each row of a hot key a ``SHARD``, and copy its partners in ``table`` to every shard.
 
     Hot keys are found by counting ``rows``. If a cheaper frame has the same spread of keys, pass
     it as ``census``, with the ``weight`` of each of its rows if they stand for more than one.
     """
-    _check_join(rows, table, keys, how)
     bucket = F.xxhash64(*keys).bitwiseAND(KEY_BUCKETS - 1)
     census = rows if census is None else census
     hot = F.broadcast(_hot_buckets(census, bucket, weight, MIN_SHARD_ROWS))
@@ -86,13 +98,12 @@ def salted_join(
 
     def sharded(side: DataFrame, shard: Column) -> DataFrame:
         counted = side.withColumn("_bucket", bucket).join(hot, "_bucket", "left")
-        return counted.select(*side.columns, shard.alias("_shard"))
+        return counted.select(*side.columns, shard.alias(SHARD))
 
     salt = F.pmod(_row_hash(rows), shards)
     every_shard = F.explode(F.sequence(F.lit(0), shards - 1))
     # Without the hint Spark might still broadcast the table, going by its compressed size.
-    copies = sharded(table, every_shard).hint("merge")
-    return sharded(rows, salt).join(copies, [*keys, "_shard"], how).drop("_shard")
+    return sharded(rows, salt), sharded(table, every_shard).hint("merge")
 
 
 def salted(rows: DataFrame, keys: Keys, shard_rows: int) -> DataFrame:
@@ -106,16 +117,6 @@ def salted(rows: DataFrame, keys: Keys, shard_rows: int) -> DataFrame:
     return counted.select(*rows.columns, F.pmod(_row_hash(rows), "_shards").alias("shard"))
 
 
-def prefilter(rows: DataFrame, wanted: DataFrame, keys: Keys) -> DataFrame:
-    """Drop, without a shuffle, most of the ``rows`` whose keys are not among the ``wanted`` ones.
-
-    It goes before a join with few matches. At most ``FILTER_BUCKETS`` integers are broadcast.
-    """
-    bucket = F.xxhash64(*keys).bitwiseAND(FILTER_BUCKETS - 1)
-    used = wanted.select(bucket.alias("_used")).distinct()
-    return rows.join(F.broadcast(used), bucket == F.col("_used"), "left_semi")
-
-
 def with_totals(
     rows: DataFrame, keys: Keys, *totals: Column, source: DataFrame | None = None
 ) -> DataFrame:
