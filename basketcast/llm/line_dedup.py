@@ -6,11 +6,12 @@ tokens, pass length, positional and bitmap filters, and are verified on their ac
 Wang, Lin and Yu, 2008).
 
 One earlier match is enough to remove a line. So each line is first verified against just its most
-promising candidate, and only the few that this leaves in doubt against all of theirs. A line with
-thousands of variants thus never gives all pairs.
+promising lead, and only the few that this leaves in doubt against all their candidates. Both
+searches stop at what they find, so a line with thousands of variants never gives all pairs.
 """
 
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +20,20 @@ from pyspark.sql import functions as F
 
 from basketcast.llm.arrays import ranges, run_bounds
 from basketcast.llm.batches import Batches, Columns, map_batches
-from basketcast.llm.corpus import DOC_KEY, WORD, bind, id_order, join_results, keyed, text_column
+from basketcast.llm.corpus import (
+    DOC_KEY,
+    WORD,
+    bind,
+    id_order,
+    join_results,
+    keyed,
+    text_column,
+    words_of,
+)
 from basketcast.llm.joins import prefilter
 from basketcast.llm.line_signatures import line_signatures
 from basketcast.llm.scratch import Store, scratch_tables
-from basketcast.operators.skew import salted, salted_join
+from basketcast.operators.skew import SHARD, salted, salted_join, shard_hot_keys
 from basketcast.sources.workspace import materialize
 
 SHARD_POSTINGS = 20_000
@@ -32,6 +42,7 @@ FIRST_WINDOW = 8
 LEADS_PER_POSTING = 3
 
 SET = ("set_id", "size", "low_bits", "high_bits")
+POSTING = ("key", *SET, "doc_order", "largest")
 PLACE = ("doc_order", "text_hash", "line")
 
 
@@ -79,27 +90,21 @@ def _kept_lines(docs: DataFrame, percent: int) -> DataFrame:
         signatures = line_signatures(docs, percent).withColumn("doc_order", id_order())
         first = F.min(F.struct(*PLACE, "doc_id", "prefix")).alias("first")
         lines = store(signatures.groupBy(*SET).agg(first).select(*SET, "first.*"))
-        postings = _postings(lines, percent)
+        postings = all_postings(lines, percent)
 
         leads = store(_first_candidates(postings, percent))
         promising = leads.where(F.col("other").isNotNull()).groupBy("set_id")
         best = store(promising.agg(F.min_by("other", "distance").alias("other")))
-        matched = store(_verified(best, lines, docs, percent, store))
-
-        in_doubt = store(leads.join(matched, "set_id", "left_anti"))
-        if in_doubt.count():
-            pairs = in_doubt.select("set_id", "other").dropna()
-            if (probes := in_doubt.where("more").select(*postings.columns)).count():
-                partners = store(prefilter(postings, probes, ["key"]))
-                pairs = pairs.union(_all_candidates(probes, partners, percent))
-            pairs = store(pairs.subtract(best))
-            matched = matched.union(_verified(pairs, lines, docs, percent, store))
+        texts = _fetch(_ids(best), lines, docs, store)
+        matched = store(_verified(best, texts, percent))
+        if (in_doubt := store(leads.join(matched, "set_id", "left_anti"))).count():
+            matched = matched.union(_settle(in_doubt, lines, docs, percent, store))
 
         kept = lines.join(matched, "set_id", "left_anti")
         return materialize(kept.groupBy(*DOC_KEY).agg(F.collect_list("line").alias("kept")))
 
 
-def _postings(lines: DataFrame, percent: int) -> DataFrame:
+def all_postings(lines: DataFrame, percent: int) -> DataFrame:
     """A row for each prefix token of a line and each class of sizes in which it can find a match.
 
     ``largest`` is the positional filter: if this is the first token that two lines share, the other
@@ -182,7 +187,7 @@ def _earliest_fits(columns: dict[str, np.ndarray], percent: int) -> tuple[np.nda
         one, other = one[fit], other[fit]
         distance = sum(np.bitwise_count((b[one] ^ b[other]).view(np.uint64)) for b in (low, high))
         distance = distance.astype(np.int64)
-        near = np.flatnonzero(_near(distance, size[one] + size[other], percent) & (one != other))
+        near = np.flatnonzero(is_near(distance, size[one] + size[other], percent) & (one != other))
         near = near[np.lexsort((distance[near], one[near]))]
         runs = run_bounds(one[near])
         finders = one[near[runs[:-1]]]
@@ -198,28 +203,55 @@ def _earliest_fits(columns: dict[str, np.ndarray], percent: int) -> tuple[np.nda
     return *np.hstack(leads), stopped
 
 
-def _all_candidates(probes: DataFrame, postings: DataFrame, percent: int) -> DataFrame:
-    """Every ``other`` line that passes all filters with one of the ``probes``."""
-    mine = F.col("mine")
-    met = salted_join(postings, probes.select("key", F.struct("*").alias("mine")), ["key"], "inner")
-    distance = sum(F.bit_count(F.col(bits).bitwiseXOR(mine[bits])) for bits in SET[2:])
-    passing = (
-        (F.col("doc_order") <= mine["doc_order"])
-        & (F.col("set_id") != mine["set_id"])
-        & (F.col("size") <= mine["largest"])
-        & (mine["size"] <= F.col("largest"))
-        & _near(distance, F.col("size").cast("long") + mine["size"], percent)
+def _settle(
+    in_doubt: DataFrame, lines: DataFrame, docs: DataFrame, percent: int, store: Store
+) -> DataFrame:
+    """The lines in doubt that match another of their leads, or any candidate beyond those."""
+    pairs = store(in_doubt.select("set_id", "other").dropna().distinct())
+    probes = in_doubt.where("more").select(*POSTING)
+    if not probes.count():
+        return _verified(pairs, _fetch(_ids(pairs), lines, docs, store), percent)
+
+    mine, theirs = F.col("mine"), F.col("theirs")
+    passing = passes_filters(mine, theirs, percent)
+    sharing = store(prefilter(all_postings(lines, percent), probes, ["key"]))
+    sharing, copies = shard_hot_keys(_packed(sharing, "theirs"), _packed(probes, "mine"), ["key"])
+    partners = store(_having_partner(sharing, copies, passing).select("theirs.*"))
+
+    wanted = _ids(pairs).union(probes.select("set_id")).union(partners.select("set_id"))
+    texts = _fetch(wanted, lines, docs, store)
+    lowered = F.translate(F.col("line").cast("string"), ascii_uppercase, ascii_lowercase)
+    sets = texts.select("set_id", "place", F.array_distinct(words_of(lowered)).alias("tokens"))
+    partners, copies = shard_hot_keys(
+        _packed(partners.join(sets, "set_id"), "theirs"),
+        _packed(probes.distinct().join(sets, "set_id"), "mine"),
+        ["key"],
+        census=partners,
     )
-    return met.where(passing).select(mine["set_id"].alias("set_id"), F.col("set_id").alias("other"))
+    sizes = F.size(mine["tokens"]).cast("long") + F.size(theirs["tokens"])
+    difference = sizes - 2 * F.size(F.array_intersect(mine["tokens"], theirs["tokens"]))
+    matching = passing & (theirs["place"] < mine["place"]) & is_near(difference, sizes, percent)
+    found = _having_partner(copies, partners, matching).select("mine.set_id")
+    return found.union(_verified(pairs, texts, percent))
 
 
-def _verified(
-    pairs: DataFrame, lines: DataFrame, docs: DataFrame, percent: int, store: Store
-) -> DataFrame:
+def _packed(postings: DataFrame, name: str) -> DataFrame:
+    return postings.select("key", F.struct("*").alias(name))
+
+
+def _having_partner(rows: DataFrame, others: DataFrame, condition: Column) -> DataFrame:
+    """A semi join within each key and shard, which stops at a row's first partner."""
+    others = others.withColumnsRenamed({"key": "other_key", SHARD: "other_shard"})
+    together = (F.col("key") == F.col("other_key")) & (F.col(SHARD) == F.col("other_shard"))
+    return rows.join(others, together & condition, "left_semi")
+
+
+def _ids(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("set_id", "other")).alias("set_id"))
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The ``set_id`` of each pair whose ``other`` line really is earlier and similar."""
-    wanted = pairs.select(F.explode(F.array("set_id", "other")).alias("set_id"))
-    wanted = prefilter(lines, wanted, ["set_id"]).join(wanted.distinct(), "set_id", "left_semi")
-    texts = store(_line_texts(store(wanted.select("set_id", "doc_id", *PLACE)), docs))
     mine, theirs = texts.toDF("set_id", "my_place", "mine"), texts.toDF("other", "place", "theirs")
     loaded = salted_join(pairs, mine, ["set_id"], "inner")
     loaded = salted_join(loaded, theirs, ["other"], "inner", census=pairs)
@@ -229,14 +261,16 @@ def _verified(
         for batch in batches:
             texts = zip(batch["mine"].to_pylist(), batch["theirs"].to_pylist())
             sets = ((set(one.lower().split()), set(two.lower().split())) for one, two in texts)
-            similar = [_near(len(one ^ two), len(one) + len(two), percent) for one, two in sets]
+            similar = [is_near(len(one ^ two), len(one) + len(two), percent) for one, two in sets]
             yield [batch["set_id"].filter(similar)]
 
     return map_batches(earlier.select("set_id", "mine", "theirs"), verify, "set_id long")
 
 
-def _line_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
-    """The ``set_id``, place and bytes of some lines."""
+def _fetch(ids: DataFrame, lines: DataFrame, docs: DataFrame, store: Store) -> DataFrame:
+    """The ``set_id``, ``place`` and bytes of some lines."""
+    wanted = prefilter(lines, ids, ["set_id"]).join(ids.distinct(), "set_id", "left_semi")
+    wanted = store(wanted.select("set_id", "doc_id", *PLACE))
     entry = F.struct("set_id", F.struct(*PLACE).alias("place"))
     per_doc = wanted.groupBy(*DOC_KEY).agg(F.collect_list(entry).alias("wanted"))
     rows, result = join_results(prefilter(docs, wanted, DOC_KEY), per_doc, "inner")
@@ -246,9 +280,21 @@ def _line_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
             result["wanted"], lambda w: w.withField("line", lines[w.place.line].cast("binary"))
         )
 
-    return rows.select(F.inline_outer(bind(F.split("text", "\n"), fetch))).distinct()
+    return store(rows.select(F.inline_outer(bind(F.split("text", "\n"), fetch))).distinct())
+
+
+def passes_filters(mine: Column, theirs: Column, percent: int) -> Column:
+    """Whether ``theirs`` is a candidate for ``mine``, given as structs of two postings of a key."""
+    distance = sum(F.bit_count(theirs[bits].bitwiseXOR(mine[bits])) for bits in SET[2:])
+    return (
+        (theirs["doc_order"] <= mine["doc_order"])
+        & (theirs["set_id"] != mine["set_id"])
+        & (theirs["size"] <= mine["largest"])
+        & (mine["size"] <= theirs["largest"])
+        & is_near(distance, theirs["size"].cast("long") + mine["size"], percent)
+    )
 
 
-def _near(difference, both_sizes, percent: int):
+def is_near(difference, both_sizes, percent: int):
     """Whether two sets that differ in so many elements are ``percent`` similar."""
     return difference * (100 + percent) <= both_sizes * (100 - percent)
