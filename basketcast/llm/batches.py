@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from basketcast.llm.arrays import run_bounds
+from basketcast.llm.arrays import pack, run_bounds, unpack
 from basketcast.llm.corpus import text_column
 
 SLICE_BYTES = 2**20
 # Each row is charged this much beside its text, which bounds the rows of a slice as well.
 ROW_BYTES = 256
 TALLY_KEYS = 2**20
+SLOTS, SLOT_BLOCKS = 2**20, 256
 
 Columns = Sequence[np.ndarray | pa.Array | list]
 Batches = Iterator[pa.RecordBatch]
@@ -48,13 +49,15 @@ def map_batches(
 
 
 def map_groups(
-    rows: DataFrame, key: str, work: Callable[[Batches], Columns], schema: str
+    rows: DataFrame, key: str, work: Callable[[Batches], Columns | Iterator[Columns]], schema: str
 ) -> DataFrame:
-    """``applyInArrow`` for a function that reads a group's batches and returns plain columns."""
+    """``applyInArrow`` for a function of a group's batches that returns or yields plain columns."""
     fields = to_arrow_schema(T.StructType.fromDDL(schema))
 
     def apply(group: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _conform(work(group), fields)
+        result = work(group)
+        for columns in result if isinstance(result, Iterator) else [result]:
+            yield _conform(columns, fields)
 
     return rows.groupBy(key).applyInArrow(apply, schema)
 
@@ -102,6 +105,28 @@ def count_keys(docs: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray])
     return tallies.repartition("key").groupBy("key").agg(F.sum("count").alias("count"))
 
 
+def count_slots(rows: DataFrame, keys_of: Callable[[Batches], Iterable[np.ndarray]]) -> np.ndarray:
+    """How many of the keys found in all rows fall, by their low bits, into each of ``SLOTS``."""
+    width = SLOTS // SLOT_BLOCKS
+
+    def tally(batches: Batches) -> Iterator[Columns]:
+        counts = np.zeros(SLOTS, np.int64)
+        for keys in keys_of(batches):
+            np.add.at(counts, keys.view(np.int64) & (SLOTS - 1), 1)
+        if counts.any():
+            yield np.arange(SLOT_BLOCKS), pack(counts, np.arange(SLOT_BLOCKS + 1) * width)
+
+    def add_up(group: Batches) -> Columns:
+        total = np.zeros(width, np.int64)
+        for batch in group:
+            total += unpack(batch["counts"], np.int64)[0].reshape(-1, width).sum(axis=0)
+        return batch["block"][:1], [total.tobytes()]
+
+    schema = "block long, counts binary"
+    blocks = map_groups(map_batches(rows, tally, schema), "block", add_up, schema).toArrow()
+    return np.resize(unpack(blocks.sort_by("block")["counts"], np.int64)[0], SLOTS)
+
+
 def bucket_count(docs: DataFrame, bucket_bytes: int) -> int:
     """How many buckets it takes for each to stand for at most ``bucket_bytes`` of the texts."""
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -13,12 +13,9 @@ searches stop at what they find, so a line with thousands of variants never give
 from collections.abc import Iterator
 from string import ascii_lowercase, ascii_uppercase
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketcast.llm.arrays import ranges, run_bounds
 from basketcast.llm.batches import Batches, Columns, map_batches
 from basketcast.llm.corpus import (
     DOC_KEY,
@@ -31,18 +28,19 @@ from basketcast.llm.corpus import (
     words_of,
 )
 from basketcast.llm.joins import prefilter
+from basketcast.llm.line_postings import (
+    POSTING,
+    SET,
+    all_postings,
+    first_leads,
+    is_near,
+    passes_filters,
+)
 from basketcast.llm.line_signatures import line_signatures
 from basketcast.llm.scratch import Store, scratch_tables
-from basketcast.operators.skew import SHARD, salted, salted_join, shard_hot_keys
+from basketcast.operators.skew import SHARD, salted_join, shard_hot_keys
 from basketcast.sources.workspace import materialize
 
-SHARD_POSTINGS = 20_000
-PAIRS_AT_ONCE = 2**18
-FIRST_WINDOW = 8
-LEADS_PER_POSTING = 3
-
-SET = ("set_id", "size", "low_bits", "high_bits")
-POSTING = ("key", *SET, "doc_order", "largest")
 PLACE = ("doc_order", "text_hash", "line")
 
 
@@ -90,9 +88,8 @@ def _kept_lines(docs: DataFrame, percent: int) -> DataFrame:
         signatures = line_signatures(docs, percent).withColumn("doc_order", id_order())
         first = F.min(F.struct(*PLACE, "doc_id", "prefix")).alias("first")
         lines = store(signatures.groupBy(*SET).agg(first).select(*SET, "first.*"))
-        postings = all_postings(lines, percent)
 
-        leads = store(_first_candidates(postings, percent))
+        leads = store(first_leads(lines, percent))
         promising = leads.where(F.col("other").isNotNull()).groupBy("set_id")
         best = store(promising.agg(F.min_by("other", "distance").alias("other")))
         texts = _fetch(_ids(best), lines, docs, store)
@@ -104,105 +101,6 @@ def _kept_lines(docs: DataFrame, percent: int) -> DataFrame:
         return materialize(kept.groupBy(*DOC_KEY).agg(F.collect_list("line").alias("kept")))
 
 
-def all_postings(lines: DataFrame, percent: int) -> DataFrame:
-    """A row for each prefix token of a line and each class of sizes in which it can find a match.
-
-    ``largest`` is the positional filter: if this is the first token that two lines share, the other
-    line can have no more tokens than that. The ``key`` is the length filter: it joins the token to
-    a power of two, and two lines meet under the power of the larger one.
-    """
-    size = F.col("size").cast("long")
-    largest = F.floor((size - F.col("pos")) * (100 + percent) / percent) - size
-    classes = F.sequence(_size_class(size), _size_class(F.greatest(size, "largest")))
-    return (
-        lines.select(*SET, "doc_order", F.posexplode("prefix"))
-        .withColumn("largest", largest.cast("int"))
-        .withColumn("size_class", F.explode(classes))
-        .select(F.xxhash64("col", "size_class").alias("key"), *SET, "doc_order", "largest")
-    )
-
-
-def _size_class(size: Column) -> Column:
-    return F.floor(F.log2(size + 0.5))
-
-
-def _first_candidates(postings: DataFrame, percent: int) -> DataFrame:
-    """The first few ``other`` lines that each posting finds, and whether it may have ``more``.
-
-    A hot key is searched shard by shard. All its postings may then have more, even if they found
-    no other line.
-    """
-    dealt = salted(postings, ["key"], SHARD_POSTINGS).fillna(-1, "shard")
-    dealt = dealt.repartition("key", "shard").sortWithinPartitions("key")
-
-    def search(batches: Batches) -> Iterator[Columns]:
-        for table, cut in _whole_keys(batches):
-            columns = {name: table[name].to_numpy() for name in table.column_names}
-            one, other, distance, more = _earliest_fits(columns, percent)
-            more |= (columns["shard"] >= 0) | np.isin(columns["key"], cut)
-            without = np.setdiff1d(np.flatnonzero(more), one)
-            table, nothing = table.drop_columns("shard"), pa.nulls(len(without))
-            yield *table.take(one).columns, columns["set_id"][other], distance, more[one]
-            yield *table.take(without).columns, nothing, nothing, more[without]
-
-    schema = f"{postings.schema.toDDL()}, other long, distance long, more boolean"
-    return map_batches(dealt, search, schema)
-
-
-def _whole_keys(batches: Batches) -> Iterator[tuple[pa.Table, list[int]]]:
-    """Sorted postings in tables of whole keys. Keys too large for that are cut, and listed."""
-    held, cut = [], []
-    for batch in batches:
-        table = pa.Table.from_batches([*held, batch])
-        keys = table["key"].to_numpy()
-        last_key = int(np.searchsorted(keys, keys[-1]))
-        if len(table) - last_key > 2 * SHARD_POSTINGS:
-            last_key, cut = len(table), [*cut[-1:], keys[-1]]
-        if last_key:
-            yield table[:last_key], cut
-        held = [part for part in table[last_key:].to_batches() if len(part)]
-    if held:
-        yield pa.Table.from_batches(held), cut
-
-
-def _earliest_fits(columns: dict[str, np.ndarray], percent: int) -> tuple[np.ndarray, ...]:
-    """Pairs of rows that pass all filters with their bitmaps' distance, and which rows stopped.
-
-    A posting goes through those of its key from the same or earlier documents, earliest first, in
-    growing windows. It keeps the closest, and stops as soon as it has found more than it may keep.
-    """
-    order = np.lexsort((columns["doc_order"], columns["key"]))
-    key, doc, size, largest, low, high = (
-        columns[name][order] for name in ("key", "doc_order", "size", "largest", *SET[2:])
-    )
-    keys, docs = run_bounds(key), run_bounds(key, doc)
-    cursor, end = np.repeat(keys[:-1], np.diff(keys)), np.repeat(docs[1:], np.diff(docs))
-    found, leads = np.zeros(len(key), np.int64), [np.empty((3, 0), np.int64)]
-
-    active, window = np.flatnonzero(end - cursor > 1), FIRST_WINDOW
-    while len(active):
-        counts = np.minimum(end[active] - cursor[active], window)
-        one, other = np.repeat(active, counts), ranges(cursor[active], counts)
-        fit = np.flatnonzero((size[other] <= largest[one]) & (size[one] <= largest[other]))
-        one, other = one[fit], other[fit]
-        distance = sum(np.bitwise_count((b[one] ^ b[other]).view(np.uint64)) for b in (low, high))
-        distance = distance.astype(np.int64)
-        near = np.flatnonzero(is_near(distance, size[one] + size[other], percent) & (one != other))
-        near = near[np.lexsort((distance[near], one[near]))]
-        runs = run_bounds(one[near])
-        finders = one[near[runs[:-1]]]
-        kept = near[ranges(found[finders], np.diff(runs)) < LEADS_PER_POSTING]
-        leads.append([order[one[kept]], order[other[kept]], distance[kept]])
-        found[finders] += np.diff(runs)
-
-        cursor[active] += counts
-        active = active[(cursor[active] < end[active]) & (found[active] <= LEADS_PER_POSTING)]
-        window = max(FIRST_WINDOW, min(2 * window, PAIRS_AT_ONCE // max(len(active), 1)))
-    stopped = np.zeros(len(key), bool)
-    stopped[order[found > LEADS_PER_POSTING]] = True
-    return *np.hstack(leads), stopped
-
-
 def _settle(
     in_doubt: DataFrame, lines: DataFrame, docs: DataFrame, percent: int, store: Store
 ) -> DataFrame:
@@ -281,20 +179,3 @@ def _fetch(ids: DataFrame, lines: DataFrame, docs: DataFrame, store: Store) -> D
         )
 
     return store(rows.select(F.inline_outer(bind(F.split("text", "\n"), fetch))).distinct())
-
-
-def passes_filters(mine: Column, theirs: Column, percent: int) -> Column:
-    """Whether ``theirs`` is a candidate for ``mine``, given as structs of two postings of a key."""
-    distance = sum(F.bit_count(theirs[bits].bitwiseXOR(mine[bits])) for bits in SET[2:])
-    return (
-        (theirs["doc_order"] <= mine["doc_order"])
-        & (theirs["set_id"] != mine["set_id"])
-        & (theirs["size"] <= mine["largest"])
-        & (mine["size"] <= theirs["largest"])
-        & is_near(distance, theirs["size"].cast("long") + mine["size"], percent)
-    )
-
-
-def is_near(difference, both_sizes, percent: int):
-    """Whether two sets that differ in so many elements are ``percent`` similar."""
-    return difference * (100 + percent) <= both_sizes * (100 - percent)

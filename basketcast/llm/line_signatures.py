@@ -8,20 +8,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from basketcast.llm.arrays import lists, owners_of, ranges, run_bounds, sorted_distinct
-from basketcast.llm.batches import (
-    Batches,
-    Columns,
-    collect_arrays,
-    count_keys,
-    map_batches,
-    text_batches,
-)
+from basketcast.llm.batches import SLOTS, Batches, Columns, count_slots, map_batches, text_batches
 from basketcast.llm.shingle_sets import prefix_length
 from basketcast.llm.words import Words, scramble, split_words
 
-# Tokens are counted in this many hashed slots. Any order that all lines share keeps the join exact.
-RARITY_SLOTS = 2**20
-
 SIGNATURES = """doc_id long, text_hash long, line int,
     set_id long, size int, low_bits long, high_bits long, prefix array<long>"""
 
@@ -49,15 +39,15 @@ def _tokens(texts: pa.Array) -> Words:
 
 
 def _rarity(docs: DataFrame) -> np.ndarray:
-    """For each slot, a byte that rises with the logarithm of its count in all documents."""
+    """For each hashed slot of tokens, a byte that rises with its count in all documents.
+
+    Tokens that share a slot seem less rare than they are, but any one order keeps the join exact.
+    """
 
-    def slots_of(batch: pa.RecordBatch) -> np.ndarray:
-        return _tokens(batch["text"]).hashes() & (RARITY_SLOTS - 1)
+    def hashes(batches: Batches) -> Iterator[np.ndarray]:
+        return (_tokens(batch["text"]).hashes() for batch in text_batches(batches))
 
-    slots, counts = collect_arrays(count_keys(docs.select("text"), slots_of))
-    levels = np.zeros(RARITY_SLOTS, np.uint8)
-    levels[slots] = 4 * np.log2(counts)
-    return levels
+    return (4 * np.log2(1 + count_slots(docs.select("text"), hashes))).astype(np.uint8)
 
 
 def _signatures(words: Words, rarity: np.ndarray, percent: int) -> Columns:
@@ -66,7 +56,7 @@ def _signatures(words: Words, rarity: np.ndarray, percent: int) -> Columns:
 
     coded = pa.array(words.hashes()).dictionary_encode()
     distinct = coded.dictionary.to_numpy()
-    rare_first = np.lexsort((distinct, rarity[distinct & (RARITY_SLOTS - 1)]))
+    rare_first = np.lexsort((distinct, rarity[distinct & (SLOTS - 1)]))
     rank = np.empty_like(rare_first)
     rank[rare_first] = np.arange(len(rank))
     members = sorted_distinct(line_of_word << 32 | rank.take(coded.indices.to_numpy()))

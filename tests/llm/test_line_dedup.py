@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from basketcast.llm import line_dedup, queries
+from basketcast.llm import line_postings, queries
 from basketcast.llm.corpus import LAST_ID, keyed
 from basketcast.llm.line_dedup import deduplicate_lines
 from tests.llm.corpora import documents, edited, in_order, odd_rows, prose, tokens
@@ -47,12 +47,13 @@ def corpus() -> list[tuple]:
     return [*zip(rng.sample(range(1000), len(texts)), texts), *odd_rows()]
 
 
-@pytest.mark.parametrize("percent, shard_postings", [(80, 20_000), (60, 15), (100, 20_000)])
-def test_lines_equal_brute_force(spark, monkeypatch, percent, shard_postings):
-    monkeypatch.setattr(line_dedup, "SHARD_POSTINGS", shard_postings)
-    session = spark.newSession()
-    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
-    docs = documents(session, corpus())
+@pytest.mark.parametrize(
+    "percent, limits", [(80, {}), (60, {"SHARD_POSTINGS": 15}), (90, {"MAX_POSTINGS": 5_000})]
+)
+def test_lines_equal_brute_force(large_scale, monkeypatch, percent, limits):
+    for name, limit in limits.items():
+        monkeypatch.setattr(line_postings, name, limit)
+    docs = documents(large_scale, corpus())
     result = deduplicate_lines(docs, percent)
     assert result.columns == [*docs.columns, "n_lines", "n_removed"]
     found = result.select("doc_id", "text", "n_lines", "n_removed").collect()
