@@ -15,8 +15,14 @@ STARTUP_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording a Python call site for every expression slows the building of wide feature tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job of many steps generates more classes than the default of 100 would keep compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# On one machine tasks are short, so clearing large memory pages and asking a session's own class
+# loader about every generated class would take much of their time.
+LOCAL_SETTINGS = {"spark.buffer.pageSize": "2m", "spark.sql.artifact.isolation.enabled": "false"}
+
 # Streams keep one state row per user-item pair, far more than fits on the heap.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -40,7 +46,7 @@ Result = TypeVar("Result")
 
 def runs_locally(spark: SparkSession) -> bool:
     """Whether all tasks of the session run on this machine."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
+    return _is_local(spark.sparkContext.master)
 
 
 def build_session(
@@ -49,7 +55,7 @@ def build_session(
     """Start or join a session. Leave ``master`` out under ``spark-submit``."""
     builder = SparkSession.builder.appName("basketcast")
     if master:
-        builder = builder.master(master)
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if _is_local(master) else {})
     spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
 
     defaults = dict(SQL_DEFAULTS)
@@ -77,3 +83,7 @@ def in_parallel(
         # Each call needs its own copy of this thread's job group and other local properties.
         tasks = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [task.result() for task in tasks]
+
+
+def _is_local(master: str) -> bool:
+    return master.partition("[")[0] == "local"
