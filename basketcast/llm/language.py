@@ -6,7 +6,7 @@ into that reference estimates the cross-entropy, and the language with the lowes
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +27,9 @@ EXCERPT_CHARS = 128
 # The excerpts of all languages together, which bounds the model however many languages there are.
 MAX_EXCERPTS = 2**15
 
-# Parsing starts afresh after this many bytes, for all languages alike, so that thousands of lanes
-# can go through an automaton side by side.
-LANE_BYTES = 256
+# Texts are cut into lanes of this many bytes, thousands of which go through an automaton side by
+# side. The seams are mended afterwards, so the length only affects the cost.
+LANE_BYTES = 512
 BATCH_BYTES = 4 * 2**20
 # A phrase is told by its place in the reference, or else as a literal byte, and by its length.
 LITERALS, LENGTH_BITS = 256, 4
@@ -133,12 +133,13 @@ def suffix_automaton(reference: bytes) -> Automaton:
 
 
 def count_phrases(texts: list[bytes], automata: list[Automaton]) -> np.ndarray:
-    """How many phrases each automaton (row) needs for each normalized text (column)."""
+    """How many phrases each automaton (row) needs for each whole normalized text (column)."""
     lengths = np.array([len(text) for text in texts])
     padding = -lengths % LANE_BYTES
     padded = b"".join(text + bytes(count) for text, count in zip(texts, padding.tolist()))
     by_step = np.frombuffer(padded, np.uint8).reshape(-1, LANE_BYTES).T.tobytes()
     owners = owners_of((lengths + padding) // LANE_BYTES)
+    continuing = np.flatnonzero(owners[1:] == owners[:-1]) + 1
 
     counts = []
     for symbols, edges in automata:
@@ -147,11 +148,34 @@ def count_phrases(texts: list[bytes], automata: list[Automaton]) -> np.ndarray:
         for step in np.frombuffer(by_step.translate(symbols), np.uint8).reshape(LANE_BYTES, -1):
             rows = table.take(rows + step)
             phrases += rows < width * width
+        mended = _mend_seams(table, width, padded.translate(symbols), rows.tolist(), continuing)
+        phrases[continuing] += np.fromiter(mended, np.int32)
         # Every byte of padding is unknown, and so was counted as a phrase.
         counts.append(np.bincount(owners, phrases, len(texts)) - padding)
     return np.array(counts)
 
 
+def _mend_seams(
+    table: np.ndarray, width: int, symbols: bytes, last_rows: list[int], lanes: np.ndarray
+) -> Iterator[int]:
+    """The phrases that each of the ``lanes`` gains by going on where the one before it ended.
+
+    The true parse is followed beside the one that started afresh until both reach the same row,
+    which seldom takes more than a few phrases. From there on they are the same.
+    """
+    next_row, beginnings = memoryview(table), int(width * width)
+    for lane in lanes.tolist():
+        true, fresh, gained = last_rows[lane - 1], 0, 0
+        for symbol in symbols[lane * LANE_BYTES : (lane + 1) * LANE_BYTES]:
+            true, fresh = next_row[true + symbol], next_row[fresh + symbol]
+            if true == fresh:
+                break
+            gained += (true < beginnings) - (fresh < beginnings)
+        else:
+            last_rows[lane] = true
+        yield gained
+
+
 def _parsing_table(symbols: bytes, edges: np.ndarray) -> tuple[np.ndarray, int]:
     """A flat table from the start of a row plus a symbol to the start of the next row.
 

@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -15,25 +16,34 @@ TONGUES = {"aa": SYLLABLES, "bb": "kol am iren sut av hos".split(), "cc": "да
 
 
 def phrases_by_search(text: bytes, reference: bytes) -> int:
-    count = 0
-    for first in range(0, len(text), language.LANE_BYTES):
-        lane, start = text[first : first + language.LANE_BYTES], 0
-        while start < len(lane):
-            end = start + 1
-            while end < len(lane) and lane[start : end + 1] in reference:
-                end += 1
-            start, count = end, count + 1
+    count = start = 0
+    while start < len(text):
+        end = start + 1
+        while end < len(text) and text[start : end + 1] in reference:
+            end += 1
+        start, count = end, count + 1
     return count
 
 
+@pytest.mark.parametrize("lane_bytes", [1, 7, language.LANE_BYTES])
 @settings(deadline=None, database=None)
 @given(st.text("ab ", max_size=60), st.lists(st.text("abc ", min_size=1, max_size=40), min_size=1))
-def test_phrases_equal_a_plain_search(reference, texts):
-    reference, texts = reference.encode(), [(text * 9).encode() for text in texts]
-    (counts,) = language.count_phrases(texts, [language.suffix_automaton(reference)])
+def test_phrases_equal_a_plain_search_of_the_whole_text(lane_bytes, reference, texts):
+    reference, texts = reference.encode(), [(text * 30).encode() for text in texts]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(language, "LANE_BYTES", lane_bytes)
+        (counts,) = language.count_phrases(texts, [language.suffix_automaton(reference)])
     assert counts.tolist() == [phrases_by_search(text, reference) for text in texts]
 
 
+def test_a_phrase_runs_through_many_lanes_but_not_into_the_next_text():
+    reference = prose(random.Random(4), 2000, SYLLABLES).encode()
+    cut = 4 * language.LANE_BYTES
+    texts = [reference[:cut], reference[cut:], reference * 3]
+    (counts,) = language.count_phrases(texts, [language.suffix_automaton(reference)])
+    assert counts.tolist() == [1, 1, 3]
+
+
 def test_a_rare_language_is_not_outweighed_by_a_much_copied_one(spark):
     rng = random.Random(6)
     rows = [(1, prose(rng, 300, TONGUES["aa"]), "aa") for _ in range(60)]
