@@ -17,15 +17,17 @@ from pyspark.sql import functions as F
 
 from basketcast.llm.batches import Batches, Columns, map_batches, text_batches
 from basketcast.llm.corpus import DOC_KEY, keyed
-from basketcast.llm.joins import prefilter
+from basketcast.llm.joins import FILTER_KEYS, prefilter
 from basketcast.llm.scratch import scratch_tables
-from basketcast.llm.window_index import BLOCK_WINDOWS, reference_routes
+from basketcast.llm.window_index import BLOCK_WINDOWS, REFERENCE, reference_routes
 from basketcast.llm.words import Words, split_words
 from basketcast.operators.skew import salted_join
 from basketcast.sources.workspace import materialize
 
 Span = tuple[int, int]
 
+TEXT_KEY = ("doc_id", "variant")
+
 # In the parse each distinct word of a block is one character, and all other words are this one.
 FOREIGN = "\0"
 
@@ -42,15 +44,6 @@ def deduplicate_substrings(docs: DataFrame, window: int = 50) -> DataFrame:
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
-    rows = keyed(docs)
-    ordered = rows.where(F.col("doc_id").isNotNull())
-    with scratch_tables(docs.sparkSession) as store:
-        # Sorting makes a retried task cut the same chunks, whatever order its rows arrive in.
-        routes = store(reference_routes(ordered.sortWithinPartitions(*DOC_KEY), window))
-        blocks = _reference_blocks(ordered, routes, window)
-        references = salted_join(routes, blocks, ["ref_id", "ref_block"], "inner")
-        entries = F.collect_list(F.struct("block", "reference")).alias("references")
-        references = materialize(references.groupBy("doc_id").agg(entries))
 
     def parse(batches: Batches) -> Iterator[Columns]:
         for batch in text_batches(batches):
@@ -63,9 +56,22 @@ def deduplicate_substrings(docs: DataFrame, window: int = 50) -> DataFrame:
                     texts[row] = _without(words, row, spans[row])
             yield batch["doc_id"], words.counts(), spans, pa.array(texts, pa.binary())
 
-    joined = salted_join(rows.drop("text_hash"), references, ["doc_id"])
     schema = "doc_id long, n_words long, spans array<struct<start: long, end: long>>, text string"
-    return map_batches(joined, parse, schema)
+    return map_batches(with_references(docs, window), parse, schema)
+
+
+def with_references(docs: DataFrame, window: int) -> DataFrame:
+    """Each row's id and text with the ``references`` of its own blocks, or null if it has none."""
+    rows = _with_variants(keyed(docs))
+    ordered = rows.where(F.col("doc_id").isNotNull())
+    with scratch_tables(docs.sparkSession) as store:
+        # Sorting makes a retried task cut the same chunks, whatever order its rows arrive in.
+        routes = store(reference_routes(ordered.sortWithinPartitions(*DOC_KEY), window))
+        blocks = _reference_blocks(ordered, routes, window)
+        references = salted_join(routes, blocks, list(REFERENCE), "inner")
+        entries = F.collect_list(F.struct("block", "reference")).alias("references")
+        references = materialize(references.groupBy(*TEXT_KEY).agg(entries))
+    return salted_join(rows.drop("text_hash"), references, TEXT_KEY)
 
 
 def factorize(text: str, reference: str) -> list[int]:
@@ -103,11 +109,24 @@ def duplicate_spans(text: str, reference: str, window: int) -> Iterator[Span]:
                     yield first, first + window
 
 
+def _with_variants(rows: DataFrame) -> DataFrame:
+    """Add a ``variant``, so that the texts under one id do not all share each other's references.
+
+    It is 0, which a shuffle compresses away, unless the id falls in the slot of a repeated one.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_KEYS))
+    repeated = rows.groupBy("doc_id").count().where(F.col("count") > 1)
+    slots = materialize(repeated.select(slot.alias("slot")).distinct())
+    variant = F.when(F.col("slot").isNull(), 0).otherwise(F.hash("text"))
+    marked = rows.join(F.broadcast(slots), slot == F.col("slot"), "left")
+    return marked.select(*rows.columns, variant.alias("variant"))
+
+
 def _reference_blocks(docs: DataFrame, routes: DataFrame, window: int) -> DataFrame:
     """The bytes of each block that some route leads to, as ``reference``."""
-    wanted = routes.select(F.col("ref_id").alias("doc_id"), "ref_block")
-    sources = prefilter(docs.select("doc_id", "text"), wanted, ["doc_id"])
-    wanted = wanted.groupBy("doc_id").agg(F.collect_set("ref_block").alias("blocks"))
+    wanted = routes.select(*REFERENCE).toDF(*TEXT_KEY, "block")
+    sources = prefilter(docs.select(*TEXT_KEY, "text"), wanted, TEXT_KEY)
+    wanted = wanted.groupBy(*TEXT_KEY).agg(F.collect_set("block").alias("blocks"))
 
     def cut(batches: Batches) -> Iterator[Columns]:
         for batch in text_batches(batches):
@@ -115,10 +134,10 @@ def _reference_blocks(docs: DataFrame, routes: DataFrame, window: int) -> DataFr
             rows = np.repeat(np.arange(len(batch)), batch["blocks"].value_lengths())
             blocks = batch["blocks"].flatten()
             texts = [_block(words, *at, window) for at in zip(rows.tolist(), blocks.to_pylist())]
-            yield batch["doc_id"].take(rows), blocks, texts
+            yield batch["doc_id"].take(rows), batch["variant"].take(rows), blocks, texts
 
-    sources = salted_join(sources, wanted, ["doc_id"], "inner")
-    return map_batches(sources, cut, "ref_id long, ref_block int, reference binary").distinct()
+    schema = "ref_id long, ref_variant int, ref_block int, reference binary"
+    return map_batches(salted_join(sources, wanted, TEXT_KEY, "inner"), cut, schema).distinct()
 
 
 def _block(words: Words, row: int, block: int, window: int) -> bytes:

@@ -30,12 +30,16 @@ from basketcast.llm.words import GOLDEN, gram_hashes, scramble, split_words
 BLOCK_WINDOWS = 256
 CHUNK_BYTES = 6 * 2**20
 
-ROUTE = np.dtype([("doc_id", "i8"), ("block", "i4"), ("ref_id", "i8"), ("ref_block", "i4")])
-ENTRIES = "bucket long, hashes binary, doc_ids binary, blocks binary, routes binary"
+# A route leads from a block to its reference. The variant tells apart the texts under one id.
+BLOCK = {"doc_id": np.int64, "variant": np.int32, "block": np.int32}
+REFERENCE = {"ref_id": np.int64, "ref_variant": np.int32, "ref_block": np.int32}
+ROUTE = np.dtype([*BLOCK.items(), *REFERENCE.items()])
+ROUTES = "doc_id long, variant int, block int, ref_id long, ref_variant int, ref_block int"
+ENTRIES = "bucket long, hash binary, doc_id binary, variant binary, block binary, routes binary"
 
 
 def reference_routes(docs: DataFrame, window: int) -> DataFrame:
-    """Distinct rows ``doc_id``, ``block``, ``ref_id``, ``ref_block``, for documents with an id."""
+    """The distinct ``ROUTES`` of rows with a ``doc_id``, a ``variant`` and a ``text``."""
     buckets = bucket_count(docs, CHUNK_BYTES)
 
     def index(batches: Batches) -> Iterator[Columns]:
@@ -44,7 +48,7 @@ def reference_routes(docs: DataFrame, window: int) -> DataFrame:
 
     def trace(group: Batches) -> Columns:
         entries = pa.Table.from_batches(list(group))
-        kinds = {"hashes": np.uint64, "doc_ids": np.int64, "blocks": np.int32, "routes": ROUTE}
+        kinds = {"hash": np.uint64, **BLOCK, "routes": ROUTE}
         *windows, settled = (unpack(entries[name], kind)[0] for name, kind in kinds.items())
         return _by_target(np.concatenate([settled, _trace(*windows)[0]]), buckets)
 
@@ -52,9 +56,9 @@ def reference_routes(docs: DataFrame, window: int) -> DataFrame:
         routes = _distinct(np.concatenate([unpack(batch["routes"], ROUTE)[0] for batch in group]))
         return [routes[name].copy() for name in ROUTE.names]
 
-    entries = map_batches(docs.select("doc_id", "text"), index, ENTRIES)
+    entries = map_batches(docs.select("doc_id", "variant", "text"), index, ENTRIES)
     routes = map_groups(entries, "bucket", trace, "target long, routes binary")
-    return map_groups(routes, "target", merge, "doc_id long, block int, ref_id long, ref_block int")
+    return map_groups(routes, "target", merge, ROUTES)
 
 
 def _index_chunk(batch: pa.RecordBatch, window: int, buckets: int) -> Iterator[Columns]:
@@ -62,22 +66,22 @@ def _index_chunk(batch: pa.RecordBatch, window: int, buckets: int) -> Iterator[C
     starts = np.flatnonzero(words.remaining() >= window)
     owners = words.owners()[starts]
     hashes = gram_hashes(words.hashes(), window)[starts]
-    doc_ids = batch["doc_id"].to_numpy()[owners]
-    blocks = ((starts - words.bounds[owners]) // BLOCK_WINDOWS).astype(np.int32)
+    places = [batch[name].to_numpy()[owners] for name in ("doc_id", "variant")]
+    places.append(((starts - words.bounds[owners]) // BLOCK_WINDOWS).astype(np.int32))
     del words, starts, owners
 
-    routes, firsts = _trace(hashes, doc_ids, blocks)
+    routes, firsts = _trace(hashes, *places)
     bucket, packed = _by_target(routes, buckets)
-    yield bucket, *[pa.nulls(len(bucket))] * 3, packed
+    yield bucket, *[pa.nulls(len(bucket))] * (1 + len(BLOCK)), packed
 
-    columns = [column[firsts] for column in (hashes, doc_ids, blocks)]
+    columns = [column[firsts] for column in (hashes, *places)]
     distinct = run_bounds(*columns)[:-1]
     bucket, bounds = bucket_runs(columns[0][distinct], buckets)
     yield bucket, *(pack(column[distinct], bounds) for column in columns), pa.nulls(len(bucket))
 
 
 def _trace(
-    hashes: np.ndarray, doc_ids: np.ndarray, blocks: np.ndarray
+    hashes: np.ndarray, doc_ids: np.ndarray, variants: np.ndarray, blocks: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Routes for the windows that an earlier document has too, and the others in order of hash."""
     order = np.argsort(hashes, kind="stable")
@@ -88,8 +92,8 @@ def _trace(
     targets, sources = order[later], firsts[run_bounds(run[~later])[run[later]]]
 
     routes = np.empty(len(targets), ROUTE)
-    routes["doc_id"], routes["block"] = doc_ids[targets], blocks[targets]
-    routes["ref_id"], routes["ref_block"] = doc_ids[sources], blocks[sources]
+    for own, referred, column in zip(BLOCK, REFERENCE, (doc_ids, variants, blocks)):
+        routes[own], routes[referred] = column[targets], column[sources]
     return routes, firsts
 
 
@@ -101,8 +105,8 @@ def _distinct(routes: np.ndarray) -> np.ndarray:
 def _by_target(routes: np.ndarray, buckets: int) -> tuple[np.ndarray, pa.Array]:
     """The distinct routes, packed by the bucket of the block that they start from."""
     routes = _distinct(routes)
-    targets = routes["doc_id"].astype(np.uint64) * GOLDEN + routes["block"].astype(np.uint64)
-    targets = scramble(targets)
+    doc_ids, variants, blocks = (routes[name].astype(np.uint64) for name in BLOCK)
+    targets = scramble((doc_ids * GOLDEN + variants) * GOLDEN + blocks)
     order = np.argsort(targets, kind="stable")
     bucket, bounds = bucket_runs(targets[order], buckets)
     return bucket, pack(routes.take(order), bounds)

@@ -7,7 +7,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from basketcast.llm import queries, window_index
-from basketcast.llm.substring_dedup import deduplicate_substrings, duplicate_spans, factorize
+from basketcast.llm.substring_dedup import (
+    deduplicate_substrings,
+    duplicate_spans,
+    factorize,
+    with_references,
+)
 from tests.llm.corpora import (
     assert_agrees_with_sql,
     documents,
@@ -84,6 +89,20 @@ def test_spans_and_texts_equal_brute_force(large_scale, monkeypatch, window, chu
     assert in_order(found) == in_order(brute_force(rows, window))
 
 
+def test_many_texts_under_one_id_get_only_their_own_references(large_scale):
+    rng = random.Random(3)
+    texts = [prose(rng, 60) for _ in range(100)]
+    rows = [(1, text) for text in texts] + [(2, f"{text} z") for text in texts]
+    rows += [(2, prose(rng, 60)), *enumerate(texts, 3)]
+    docs = documents(large_scale, rows)
+
+    references = [len(row.references or []) for row in with_references(docs, 50).collect()]
+    assert sorted(references) == [0] * 101 + [1] * 200
+    found = deduplicate_substrings(docs).collect()
+    spans = [(row.doc_id, row.n_words, list(map(tuple, row.spans))) for row in found]
+    assert in_order(spans) == in_order(row[:3] for row in brute_force(rows, 50))
+
+
 def test_what_stays_keeps_its_white_space(spark):
     rows = [(1, "a b c"), (2, " x\na\tb  c y\n\nz a b c"), (3, "A b c "), (4, "")]
     result = deduplicate_substrings(documents(spark, rows), 3).select("doc_id", "text")
