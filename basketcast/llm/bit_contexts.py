@@ -5,6 +5,7 @@ down, and a *node* is the part of it seen so far behind a leading 1. Each contex
 neighbouring slots of one table, a slot for each node, which holds two 16-bit counts.
 """
 
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -22,8 +23,9 @@ GRAM_MASK = 256 ** (max(ORDERS) + 1) - 1
 # This byte never occurs in UTF-8. It ends every text and fills the context before its start.
 EDGE = b"\xff"
 
-# The table takes 33 MB. A context belongs to one block, and each block is filled by one task.
-BLOCKS, BLOCK_SLOTS = 251, 2**15
+# A context belongs to one block of the table, and each block is filled by one task.
+BLOCKS, SLOT_BYTES = 251, 4
+TABLE_BYTES = BLOCKS * 2**15 * SLOT_BYTES
 
 BIT_SHIFTS = np.arange(7, -1, -1)[:, None]
 
@@ -57,8 +59,11 @@ def count_grams(docs: DataFrame) -> DataFrame:
     return count_keys(docs.select(text_column().alias("text")), all_grams)
 
 
-def build_table(gram_counts: DataFrame) -> np.ndarray:
+def build_table(gram_counts: DataFrame, table_bytes: int = TABLE_BYTES) -> np.ndarray:
     """The bit counts of all contexts. Both counts of a slot shrink alike if one would overflow."""
+    block_slots = table_bytes // (BLOCKS * SLOT_BYTES)
+    if block_slots < 256:
+        raise ValueError(f"the table needs at least {256 * BLOCKS * SLOT_BYTES} bytes")
     gram = F.col("key")
     cuts = [gram % 256 ** (order + 1) + 256 ** (order + 1) for order in ORDERS]
     per_context = (
@@ -67,8 +72,9 @@ def build_table(gram_counts: DataFrame) -> np.ndarray:
         .agg(F.sum("count").alias("count"))
         .withColumn("block", F.shiftright("key", 8) % BLOCKS)
     )
-    blocks = map_groups(per_context, "block", _fill_block, "block long, slots binary").toArrow()
-    table = np.zeros((BLOCKS, BLOCK_SLOTS), "<u4")
+    fill = partial(_fill_block, block_slots)
+    blocks = map_groups(per_context, "block", fill, "block long, slots binary").toArrow()
+    table = np.zeros((BLOCKS, block_slots), "<u4")
     for block, slots in zip(blocks["block"].to_pylist(), blocks["slots"]):
         table[block] = np.frombuffer(slots.as_buffer(), "<u4")
     return table.ravel()
@@ -82,24 +88,24 @@ def bits_and_nodes(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def look_up(table: np.ndarray, grams: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     """The counts of zeros and of ones, each by order, bit and gram."""
-    before = grams >> 8
+    before, block_slots = grams >> 8, len(table) // BLOCKS
     contexts = np.stack([before & (256**order - 1) | 256**order for order in ORDERS])
-    first = contexts % BLOCKS * BLOCK_SLOTS + _place_in_block(contexts)
+    first = contexts % BLOCKS * block_slots + _place_in_block(contexts, block_slots)
     slots = table.take(first[:, None] + nodes)
     return np.moveaxis(slots.view("<u2").reshape(*slots.shape, 2), -1, 0).astype("f4", order="C")
 
 
-def _place_in_block(contexts: np.ndarray) -> np.ndarray:
+def _place_in_block(contexts: np.ndarray, block_slots: int) -> np.ndarray:
     hashed = scramble(contexts.view(np.uint64)) >> 32
-    return (hashed * (BLOCK_SLOTS - 256) >> 32).view(np.int64)
+    return (hashed * (block_slots - 256) >> 32).view(np.int64)
 
 
-def _fill_block(batches: Batches) -> Columns:
-    counts = np.zeros(2 * BLOCK_SLOTS)
+def _fill_block(block_slots: int, batches: Batches) -> Columns:
+    counts = np.zeros(2 * block_slots)
     for batch in batches:
         keys, block = batch["key"].to_numpy(), batch["block"][:1]
         bits, nodes = bits_and_nodes(keys)
-        cells = 2 * (_place_in_block(keys >> 8) + nodes) + bits
+        cells = 2 * (_place_in_block(keys >> 8, block_slots) + nodes) + bits
         counts += np.bincount(cells.ravel(), np.tile(batch["count"].to_numpy(), 8), len(counts))
     pairs = counts.reshape(-1, 2)
     pairs = pairs / np.maximum(pairs.max(axis=1, keepdims=True) / 0xFFFF, 1)

@@ -82,15 +82,21 @@ class PredictionCache:
         return (grams.view(np.uint64) * GOLDEN >> (64 - CACHE_BITS)).view(np.int64)
 
 
-def fit_mixing_model(docs: DataFrame, mixer_bytes: int = 400_000) -> MixingModel:
+def fit_mixing_model(
+    docs: DataFrame, mixer_bytes: int = 400_000, table_bytes: int = bit_contexts.TABLE_BYTES
+) -> MixingModel:
     """Count the contexts of all ``docs``, then train the mixers and the map online.
 
     They are logistic classifiers of the next bit, and see a sample of about ``mixer_bytes`` bytes
     of the corpus. Without any documents every bit has probability one half.
+
+    The counts are hashed into a table of at most ``table_bytes``, 33 MB by default, which every
+    scoring task holds. A varied corpus has fewer collisions, and better scores, in a larger one.
     """
     with scratch_tables(docs.sparkSession) as store:
         gram_counts = store(bit_contexts.count_grams(docs))
-        table, stream = bit_contexts.build_table(gram_counts), _draw(gram_counts, mixer_bytes)
+        table = bit_contexts.build_table(gram_counts, table_bytes)
+        stream = _draw(gram_counts, mixer_bytes)
     weights = np.full((2, len(ORDERS), 256), 1 / len(ORDERS), np.float32)
     model = MixingModel(table, weights, np.zeros(256 * MAP_KNOTS, np.float32))
     for start in range(0, len(stream), TRAINING_STEP_BYTES):

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from basketcast.llm import bit_contexts, context_mixing, queries
+from basketcast.llm import bit_contexts, queries
 from basketcast.llm.context_mixing import PredictionCache, code_lengths, fit_mixing_model, predict
 from basketcast.llm.unigrams import unigram_scores
 from tests.llm.corpora import assert_agrees_with_sql, documents, in_order, odd_rows, prose, tokens
@@ -121,3 +121,16 @@ def test_the_job_agrees_with_its_sql_and_compresses_held_out_documents(spark, sm
     rows = assert_agrees_with_sql(result, small_corpus, queries.LANGUAGE_MODEL_SCORES_SQL)
     held_out = rows.filter(rows["held_out"]).to_pandas()
     assert (held_out.score < 0).all() and held_out.bits_per_byte.median() < 2.6
+
+
+def test_a_larger_table_has_fewer_collisions_and_gives_shorter_codes(spark):
+    rng = random.Random(8)
+    training = documents(spark, [(number, prose(rng, 500)) for number in range(20)])
+    unseen, nats = pa.array([prose(rng, 500)]), []
+    for table_bytes in (2**18, 2**24):
+        model = fit_mixing_model(training, 20_000, table_bytes)
+        assert 0.99 * table_bytes < model.table.nbytes <= table_bytes
+        nats.append(code_lengths(PredictionCache(model), unseen)[0])
+    assert nats[1] < nats[0]
+    with pytest.raises(ValueError, match="at least"):
+        bit_contexts.build_table(bit_contexts.count_grams(training), 1000)
