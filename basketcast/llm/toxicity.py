@@ -71,7 +71,8 @@ def fit_toxicity(
 
     Terms count once per text, and a group of near copies about once, so that neither repetition nor
     copying makes a harmless word look toxic. Without examples of both kinds the model is empty, and
-    every text scores 0.
+    every text scores 0. The model is broadcast, so of the terms that lean towards toxic texts it
+    keeps the ``max_terms`` that the most of those texts have.
     """
     examples = labelled_sample(keyed(docs), labels, "toxic", max_examples)
     tallies = count_keys(_without_copies(examples, max_examples), _labelled_terms)
