@@ -29,7 +29,7 @@ ENDS = {
 }
 
 # Elements, and words in class names, ids and roles, by which a page declares its furniture.
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments
     complementary consent contentinfo cookie cookies footer header masthead menu nav navbar
@@ -40,6 +40,8 @@ FURNITURE_WORDS = frozenset(
 QUALIFIERS = frozenset("category has no tag with without".split())
 
 ELSEWHERE, IN_MAIN, IN_ARTICLE = range(3)
+# Why an element's text is skipped, from the weakest reason to the strongest.
+NOT_SKIPPED, IN_FORM, IN_FURNITURE, OUT_OF_SIGHT = range(4)
 MAX_LINK_SHARE = 0.8
 
 
@@ -59,7 +61,7 @@ class _Element(NamedTuple):
     block: int
     path: int
     region: int
-    skipped: bool
+    skipped: int
     link: bool
     prose: bool
 
@@ -68,8 +70,9 @@ def read_lines(html: str | None) -> list[Line]:
     """The lines that may be main text, in page order, with references decoded and spaces folded.
 
     Left out are unseen and hidden elements, declared furniture, lines that are just links, and, if
-    the page marks an article or main part, everything outside it. Broken markup is read the way a
-    browser would roughly read it.
+    the page marks an article or main part, everything outside it. Some sites wrap the whole page in
+    a form, or in a box named after its sidebar, so a declared main part counts even inside
+    furniture, and an article inside a form. Broken markup is read roughly as a browser reads it.
     """
     reader = _Reader()
     reader.feed(html or "")
@@ -82,7 +85,7 @@ def read_lines(html: str | None) -> list[Line]:
 class _Reader(HTMLParser):
     def __init__(self):
         super().__init__()
-        self.open = [_Element("", 0, 0, ELSEWHERE, False, False, False)]
+        self.open = [_Element("", 0, 0, ELSEWHERE, NOT_SKIPPED, False, False)]
         self.open_tags = Counter()
         self.parts, self.link_chars = [], 0
         self.lines = []
@@ -117,11 +120,19 @@ class _Reader(HTMLParser):
     def child(self, tag: str, attributes: dict[str, str | None]) -> _Element:
         parent, role = self.open[-1], attributes.get("role")
         region, skipped = parent.region, parent.skipped
+        is_main = "main" in (tag, role)
         if tag == "article" or role == "article" or attributes.get("itemprop") == "articleBody":
-            region = IN_ARTICLE
-        elif "main" in (tag, role):
+            region, skipped = IN_ARTICLE, NOT_SKIPPED if skipped == IN_FORM else skipped
+        elif is_main:
             region = max(region, IN_MAIN)
-        skipped = skipped or _is_skipped(tag, attributes, region)
+        if skipped == OUT_OF_SIGHT or _is_unseen(tag, attributes):
+            skipped = OUT_OF_SIGHT
+        elif is_main:
+            skipped = NOT_SKIPPED
+        elif skipped == IN_FURNITURE or _is_furniture(tag, attributes, region):
+            skipped = IN_FURNITURE
+        elif tag == "form":
+            skipped = IN_FORM
         link = parent.link or tag == "a" and "href" in attributes
         if tag not in BLOCKS:
             return _Element(tag, parent.block, parent.path, region, skipped, link, parent.prose)
@@ -145,14 +156,20 @@ class _Reader(HTMLParser):
         self.parts, self.link_chars = [], 0
 
 
-def _is_skipped(tag: str, attributes: dict[str, str | None], region: int) -> bool:
-    """Whether an element is unseen or furniture. An article's own header is neither."""
-    if tag in UNSEEN or tag in FURNITURE_TAGS:
+def _is_unseen(tag: str, attributes: dict[str, str | None]) -> bool:
+    """Whether a reader never sees an element. A page hidden as a whole is shown by its scripts."""
+    if not attributes or tag in UNSEEN or tag in ("html", "body"):
+        return tag in UNSEEN
+    style = (attributes.get("style") or "").replace(" ", "").lower()
+    return "hidden" in attributes or "display:none" in style
+
+
+def _is_furniture(tag: str, attributes: dict[str, str | None], region: int) -> bool:
+    """Whether an element's tag or name says that it is furniture. An article's header is not."""
+    if tag in FURNITURE_TAGS:
         return tag != "header" or region != IN_ARTICLE
-    if not attributes or tag in ("html", "body", "main"):
+    if not attributes or tag in ("html", "body"):
         return False
-    if "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", ""):
-        return True
     # The id of a heading or paragraph is an anchor made from its words, not a name for its kind.
     naming = ("class", "role") if tag in PROSE else ("class", "id", "role")
     for name in " ".join(attributes.get(source) or "" for source in naming).lower().split():

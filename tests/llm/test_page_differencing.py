@@ -44,6 +44,13 @@ def unmarked(*paragraphs: str, site: str = "Corner Shop") -> str:
         ("</div></b><p><i>a<div>b</i>c</div>1 < 2", ["a", "bc", "1 < 2"]),
         ("<article><p>cut o", ["cut o"]),
         ("<nav>only a menu</nav>", []),
+        ("<form>x<nav>n</nav><article><p>a<form>y</form><p>b</article>z</form>", ["a", "b"]),
+        ('<div class="content-sidebar-wrap">x<main><p>a<aside>s</aside></main>y</div>', ["a"]),
+        ('<header>never closed<div role="main" class="sidebar-left"><p>a', ["a"]),
+        ('<p>a<form><div class="comments"><article>x</article></div></form>', ["a"]),
+        ('<p>a<aside><form><article>x</article></form></aside><form id="ad"><article>y', ["a"]),
+        ("<template><main>x</main></template><main hidden>y</main><main>a</main>", ["a"]),
+        ('<body style="display:none"><p style="DISPLAY: None">x<p>a', ["a"]),
     ],
 )
 def test_markup_is_read_into_lines(page, lines):
