@@ -79,15 +79,14 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) ->
 def similar_pairs(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """Every link between two different texts, as ``doc_id``, ``other_id`` and ``jaccard``.
 
-    Exact copies of a text are represented by the smallest of their ids. The result can be quadratic
-    in the size of a group of near copies; to deduplicate, use ``jaccard_components``.
+    Exact copies of a text are represented by the smallest of their ids, the ``class_id`` of
+    ``link_counts``. The result can be quadratic in the size of a group of near copies; to
+    deduplicate, use ``jaccard_components``.
     """
     _check(width, percent)
-    texts = keyed(docs).groupBy("text").agg(F.min("doc_id").alias("doc_id"))
     with scratch_tables(docs.sparkSession) as store:
-        sets = store(shingle_sets(store(texts), width, percent))
-        postings = _postings(sets.withColumn("root", F.col("node")))
-        links = _verify(store(_unordered(_candidates(postings, postings, percent))), sets, percent)
+        sets = store(shingle_sets(store(_classes(docs)), width, percent))
+        links = _all_links(sets, percent, store)
         for end, name in (("node", "one_id"), ("other", "two_id")):
             links = salted_join(links, sets.select("node", "doc_id").toDF(end, name), [end])
         ids = F.array_sort(F.array("one_id", "two_id"))
@@ -95,6 +94,36 @@ def similar_pairs(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFra
         return materialize(links.select(*ends, "jaccard"))
 
 
+def link_counts(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
+    """For every row ``doc_id``, ``class_id`` and ``n_links``, the number of rows similar to it.
+
+    A class holds the exact copies of a text and goes by their smallest id, null if they have none.
+    Copies count as links but are never expanded into pairs; different texts cost what they do in
+    ``similar_pairs``. A row without words has no links, whatever its class.
+    """
+    _check(width, percent)
+    digest = F.coalesce(F.sha2("text", 256), F.lit("")).alias("digest")
+    with scratch_tables(docs.sparkSession) as store:
+        texts = store(_classes(docs))
+        sets = store(shingle_sets(texts, width, percent))
+        rows, own = join_results(texts, sets.select(*DOC_KEY, "node", "size"), "inner")
+        fields = (own[name].alias(name) for name in ("node", "size"))
+        classes = store(rows.select(digest, "doc_id", "copies", *fields))
+
+        links = store(_all_links(sets, percent, store).drop("jaccard"))
+        weights = classes.select("node", "copies").toDF("other", "copies")
+        both_ways = salted_join(links.union(links.select("other", "node")), weights, ["other"])
+        outside = both_ways.groupBy("node").agg(F.sum("copies").alias("outside"))
+        inside = F.when(F.col("size") > 0, F.col("copies") - 1).otherwise(0)
+        counted = classes.join(outside, "node", "left").select(
+            "digest",
+            F.col("doc_id").alias("class_id"),
+            (inside + F.coalesce("outside", F.lit(0))).alias("n_links"),
+        )
+        members = keyed(docs).select("doc_id", digest)
+        return materialize(salted_join(members, counted, ["digest"], "inner").drop("digest"))
+
+
 def least_difference(one: np.ndarray, other: np.ndarray, depth: int = SUFFIX_DEPTH) -> int:
     """The suffix filter: a lower bound on the elements that only one of two sorted sets has.
 
@@ -109,6 +138,17 @@ def least_difference(one: np.ndarray, other: np.ndarray, depth: int = SUFFIX_DEP
     return below + 1 - found + least_difference(one[middle + 1 :], other[cut + found :], depth - 1)
 
 
+def _classes(docs: DataFrame) -> DataFrame:
+    """Each distinct ``text`` with its smallest ``doc_id`` and the number of its ``copies``."""
+    totals = F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
+    return keyed(docs).groupBy("text").agg(*totals)
+
+
+def _all_links(sets: DataFrame, percent: int, store: Store) -> DataFrame:
+    postings = _postings(sets.withColumn("root", F.col("node")))
+    return _verify(store(_unordered(_candidates(postings, postings, percent))), sets, percent)
+
+
 def _connect(sets: DataFrame, percent: int, store: Store) -> DataFrame:
     """The ``root`` of each ``node`` that has a smaller one in its group.
 

@@ -1,6 +1,7 @@
 """The filtered join gives the links and groups that comparing all pairs gives."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -10,7 +11,12 @@ from hypothesis import strategies as st
 
 from basketcast.llm import jaccard_join, queries, shingle_sets
 from basketcast.llm.components import connected_components
-from basketcast.llm.jaccard_join import drop_near_duplicates, jaccard_components, similar_pairs
+from basketcast.llm.jaccard_join import (
+    drop_near_duplicates,
+    jaccard_components,
+    link_counts,
+    similar_pairs,
+)
 from basketcast.llm.scratch import scratch_tables
 from tests.llm.corpora import (
     assert_agrees_with_sql,
@@ -84,6 +90,16 @@ def test_pairs_equal_brute_force(spark):
     assert in_order(similar_pairs(documents(spark, rows)).collect()) == in_order(expected)
 
 
+def test_link_counts_equal_brute_force(spark):
+    rows, expected = corpus(), []
+    links = all_links([shingle_set(text, 5) for _, text in rows], 75)
+    counts = Counter(node for link in links for node in link)
+    for node, (doc_id, text) in enumerate(rows):
+        ids = [other for other, same in rows if same == text and other is not None]
+        expected.append((doc_id, min(ids, default=None), counts[node]))
+    assert in_order(link_counts(documents(spark, rows)).collect()) == in_order(expected)
+
+
 def test_a_large_group_is_connected_with_few_pairs_each_verified_once(spark, monkeypatch):
     rng, verified, verify = random.Random(13), [], jaccard_join._verify
     original = prose(rng, 300)
@@ -112,6 +128,10 @@ def test_an_empty_table_has_no_groups(spark):
     assert jaccard_components(documents(spark, [])).collect() == []
 
 
+def test_an_empty_table_has_no_link_counts(spark):
+    assert link_counts(documents(spark, [])).collect() == []
+
+
 @settings(deadline=None, database=None)
 @given(SETS, SETS)
 def test_the_suffix_filter_never_overstates_and_is_exact_at_full_depth(one, other):
