@@ -1,12 +1,15 @@
 """Intermediate tables in the shared folder, where they outlive any executor."""
 
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketcast.sources.files import child, temporary_folder
+from basketcast.sources.files import child, exists, temporary_folder
 from basketcast.sources.workspace import shared_dir
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -14,6 +17,12 @@ BROADCAST_BY_ESTIMATE = "spark.sql.autoBroadcastJoinThreshold"
 BROADCAST_BY_MEASURE = "spark.sql.adaptive.autoBroadcastJoinThreshold"
 
 Store = Callable[[DataFrame], DataFrame]
+Settings = dict[str, str | None]
+
+# Threads may share a session. The first block to open changes its settings, the last restores them.
+_lock = threading.Lock()
+_open_blocks: Counter[SparkSession] = Counter()
+_own_settings: dict[SparkSession, Settings] = {}
 
 
 def store_at(rows: DataFrame, path: str) -> DataFrame:
@@ -22,6 +31,20 @@ def store_at(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def store_once(spark: SparkSession, compute: Callable[[], DataFrame], path: str) -> DataFrame:
+    """The table that an earlier call finished at ``path``, or else ``compute()``, stored there.
+
+    What a stopped write left behind is neither read nor removed. The next attempt goes beside it,
+    to ``<path>-2`` and so on. A table counts as finished once Spark has marked it ``_SUCCESS``.
+    """
+    for attempt in count(1):
+        folder = path if attempt == 1 else f"{path}-{attempt}"
+        if exists(spark, child(folder, "_SUCCESS")):
+            return spark.read.parquet(folder)
+        if not exists(spark, folder):
+            return store_at(compute(), folder)
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """Give a function that stores rows until the block ends. Checkpoint what is needed later.
@@ -30,26 +53,37 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     many steps needs the disk of the largest, not of all. It also broadcasts only by measured size,
     since the size of a compressed table says little about its size in memory.
     """
-    settings = {
-        SHUFFLE_CLEANUP: "true",
-        BROADCAST_BY_MEASURE: spark.conf.get(BROADCAST_BY_MEASURE, None)
-        or spark.conf.get(BROADCAST_BY_ESTIMATE),
-        BROADCAST_BY_ESTIMATE: "-1",
-    }
-    with temporary_folder(spark, shared_dir(spark)) as folder, _configured(spark, settings):
+    with temporary_folder(spark, shared_dir(spark)) as folder, _configured(spark):
         yield lambda rows: store_at(rows, child(folder, uuid.uuid4().hex))
 
 
 @contextmanager
-def _configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+def _configured(spark: SparkSession) -> Iterator[None]:
+    with _lock:
+        if not _open_blocks[spark]:
+            _own_settings[spark] = _exchange(spark, _scratch_settings(spark))
+        _open_blocks[spark] += 1
     try:
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _lock:
+            _open_blocks[spark] -= 1
+            if not _open_blocks[spark]:
+                del _open_blocks[spark]
+                _exchange(spark, _own_settings.pop(spark))
+
+
+def _scratch_settings(spark: SparkSession) -> Settings:
+    limit = spark.conf.get(BROADCAST_BY_MEASURE, None) or spark.conf.get(BROADCAST_BY_ESTIMATE)
+    return {SHUFFLE_CLEANUP: "true", BROADCAST_BY_MEASURE: limit, BROADCAST_BY_ESTIMATE: "-1"}
+
+
+def _exchange(spark: SparkSession, settings: Settings) -> Settings:
+    """Make the settings, where None stands for unset, and return those that they replace."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+    return before
