@@ -6,6 +6,8 @@ and empty texts pass through every stage and are packed as a single end token; a
 empty.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from basketcast.llm.decontamination import drop_contaminated
 from basketcast.llm.jaccard_join import drop_near_duplicates
 from basketcast.llm.line_dedup import deduplicate_lines
 from basketcast.llm.queries import TOXIC_FROM, packing_layout, toxicity_model
-from basketcast.llm.scratch import store_at
+from basketcast.llm.scratch import store_at, store_once
 from basketcast.llm.toxicity import drop_toxic
 from basketcast.sources.files import child
 from basketcast.sources.workspace import resolve_output
@@ -61,13 +63,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False
+) -> DataFrame:
     """Apply all stages to the folder's ``documents`` and return the last result.
 
     Each result is written as Parquet under its stage's name and read back for the next. Without an
     ``output_dir`` they go to a new folder under ``spark.checkpoint.dir``.
+
+    A folder that holds earlier results is refused, unless the caller vouches with ``resume`` that
+    they come from the same input. Stages that were finished there are then not computed again.
     """
     folder, docs = resolve_output(spark, output_dir), read_texts(spark, sf_dir)
     for name, stage in STAGES:
-        docs = store_at(stage(spark, docs, sf_dir), child(folder, name))
+        compute, path = partial(stage, spark, docs, sf_dir), child(folder, name)
+        docs = store_once(spark, compute, path) if resume else store_at(compute(), path)
     return docs
