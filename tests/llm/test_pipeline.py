@@ -2,6 +2,10 @@
 
 import random
 
+import pytest
+from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.corpora import documents, in_order, prose, table
 
@@ -52,5 +56,30 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert {piece.doc_id for piece in pieces} == set(left)
 
 
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def first(spark, docs, folder):
+        calls.append("first")
+        return docs.where("doc_id > 1")
+
+    def second(spark, docs, folder):
+        calls.append("second")
+        stops = F.lit(calls.count("second") == 1) & (F.col("doc_id") == 3)
+        number = F.when(stops, F.raise_error("stopped")).otherwise(docs.doc_id)
+        return docs.select(number.alias("number"))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    folder = write_corpus(spark, tmp_path, [(1, "a"), (2, "b"), (3, "c")], "item")
+    output = str(tmp_path / "out")
+    with pytest.raises(PySparkException, match="stopped"):
+        corpus_pipeline.run(spark, folder, output)
+    for _ in range(2):
+        assert in_order(corpus_pipeline.run(spark, folder, output, True).collect()) == [(2,), (3,)]
+    assert calls == ["first", "second", "second"]
+    with pytest.raises(AnalysisException, match="already exists"):
+        corpus_pipeline.run(spark, folder, output)
+
+
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], "item")).collect() == []
