@@ -1,31 +1,38 @@
 """How often each bit of a byte is 0 or 1 after the preceding bytes, counted over a whole corpus.
 
 A *gram* is a byte with the five before it, as one number. A byte is predicted from its highest bit
-down, and a *node* is the part of it seen so far behind a leading 1. Each context is hashed to 256
-neighbouring slots of one table, a slot for each node, which holds two 16-bit counts.
+down, and a *node* is the part of it seen so far behind a leading 1.
+
+A *table* has two rows. The first holds sorted keys, each a leading 1, a context and a byte that
+followed it. The second holds the sum of the counts before each key. The bytes below a node are
+neighbours, so its exact count is the difference of two sums, and no context reads another's.
 """
 
-from functools import partial
+import math
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketcast.llm.arrays import ranges
-from basketcast.llm.batches import Batches, Columns, count_keys, map_groups
+from basketcast.llm.arrays import bounds_of, ranges
+from basketcast.llm.batches import Batches, Columns, collect_arrays, count_keys, map_groups
 from basketcast.llm.corpus import text_column
-from basketcast.llm.words import scramble, terminated
+from basketcast.llm.scratch import scratch_tables
+from basketcast.llm.words import terminated
 
 ORDERS = (1, 2, 3, 4, 5)
 GRAM_MASK = 256 ** (max(ORDERS) + 1) - 1
 # This byte never occurs in UTF-8. It ends every text and fills the context before its start.
 EDGE = b"\xff"
 
-# A context belongs to one block of the table, and each block is filled by one task.
-BLOCKS, SLOT_BYTES = 251, 4
-TABLE_BYTES = BLOCKS * 2**15 * SLOT_BYTES
+# Grams are dealt into blocks by their context of this order, so a block has all counts of its long
+# contexts. The short ones, whose number the alphabet bounds, are given to every block.
+BLOCK_ORDER, BLOCK_GRAMS = 3, 2**15
+FIRST_LONG_KEY, END_KEY = 256 ** (BLOCK_ORDER + 1), 2**63 - 1
+TABLE_BYTES, ENTRY_BYTES = 33 * 10**6, 16
 
 BIT_SHIFTS = np.arange(7, -1, -1)[:, None]
 
@@ -59,25 +66,63 @@ def count_grams(docs: DataFrame) -> DataFrame:
     return count_keys(docs.select(text_column().alias("text")), all_grams)
 
 
-def build_table(gram_counts: DataFrame, table_bytes: int = TABLE_BYTES) -> np.ndarray:
-    """The bit counts of all contexts. Both counts of a slot shrink alike if one would overflow."""
-    block_slots = table_bytes // (BLOCKS * SLOT_BYTES)
-    if block_slots < 256:
-        raise ValueError(f"the table needs at least {256 * BLOCKS * SLOT_BYTES} bytes")
-    gram = F.col("key")
-    cuts = [gram % 256 ** (order + 1) + 256 ** (order + 1) for order in ORDERS]
-    per_context = (
-        gram_counts.select(F.explode(F.array(*cuts)).alias("key"), "count")
-        .groupBy("key")
-        .agg(F.sum("count").alias("count"))
-        .withColumn("block", F.shiftright("key", 8) % BLOCKS)
-    )
-    fill = partial(_fill_block, block_slots)
-    blocks = map_groups(per_context, "block", fill, "block long, slots binary").toArrow()
-    table = np.zeros((BLOCKS, block_slots), "<u4")
-    for block, slots in zip(blocks["block"].to_pylist(), blocks["slots"]):
-        table[block] = np.frombuffer(slots.as_buffer(), "<u4")
-    return table.ravel()
+def count_contexts(gram_counts: DataFrame) -> DataFrame:
+    """Every context of every order with each byte after it as ``key``, and its ``count``."""
+    keys = F.array(*(_key(F.col("key"), order) for order in ORDERS))
+    cut = gram_counts.select(F.explode(keys).alias("key"), "count")
+    return cut.groupBy("key").agg(F.sum("count").alias("count"))
+
+
+def build_table(gram_counts: DataFrame, table_bytes: int = TABLE_BYTES) -> tuple[np.ndarray, bool]:
+    """A table to broadcast, and whether it holds every context.
+
+    It has all short contexts, and as many of the most frequent long ones as fit ``table_bytes``.
+    A context is in it whole or not at all, and never without the shorter ones that it ends in.
+    """
+    is_short = F.col("key") < FIRST_LONG_KEY
+    seen = F.sum("count").over(Window.partitionBy(F.shiftright("key", 8)))
+    rank = F.when(is_short, END_KEY).otherwise(seen)
+    with scratch_tables(gram_counts.sparkSession) as store:
+        entries = store(count_contexts(gram_counts).withColumn("rank", rank))
+        # Different counts add up fast: their number is about the root of the corpus's size at most.
+        ranks, sizes = collect_arrays(entries.groupBy("rank").count())
+        falling = np.argsort(-ranks)
+        left_out = ranks[falling][(np.cumsum(sizes[falling]) + 1) * ENTRY_BYTES > table_bytes]
+        kept = entries.where(is_short | (F.col("rank") > int(left_out.max(initial=0))))
+        keys, counts = collect_arrays(kept.select("key", "count"))
+    return table_of(keys, counts), len(keys) == int(sizes.sum())
+
+
+def table_of(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The table of some keys and their counts. The counts of a repeated key add up."""
+    rising = np.argsort(keys)
+    return np.stack([np.append(keys[rising], END_KEY), bounds_of(counts[rising])])
+
+
+def map_blocks(
+    gram_counts: DataFrame,
+    table: np.ndarray,
+    work: Callable[[np.ndarray, np.ndarray, np.ndarray], Columns],
+    schema: str,
+) -> DataFrame:
+    """Call ``work(table, grams, counts)`` on each block, with a table of all the block's contexts.
+
+    The number of blocks follows that of the grams. ``table`` supplies the short contexts.
+    """
+    end = np.searchsorted(table[0], FIRST_LONG_KEY)
+    context = gram_counts.sparkSession.sparkContext
+    short = context.broadcast((table[0, :end], np.diff(table[1, : end + 1])))
+    long_orders = ORDERS[ORDERS.index(BLOCK_ORDER) :]
+
+    def apply(batches: Batches) -> Columns:
+        rows = pa.Table.from_batches(list(batches)).sort_by("key")
+        grams, counts = rows["key"].to_numpy(), rows["count"].to_numpy()
+        parts = [short.value, *((_key(grams, order), counts) for order in long_orders)]
+        return work(table_of(*map(np.concatenate, zip(*parts))), grams, counts)
+
+    blocks = max(math.ceil(gram_counts.count() / BLOCK_GRAMS), 1)
+    block = F.pmod(F.xxhash64(F.shiftright("key", 8) % 256**BLOCK_ORDER), F.lit(blocks))
+    return map_groups(gram_counts.withColumn("block", block), "block", apply, schema)
 
 
 def bits_and_nodes(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -88,25 +133,25 @@ def bits_and_nodes(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def look_up(table: np.ndarray, grams: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     """The counts of zeros and of ones, each by order, bit and gram."""
-    before, block_slots = grams >> 8, len(table) // BLOCKS
-    contexts = np.stack([before & (256**order - 1) | 256**order for order in ORDERS])
-    first = contexts % BLOCKS * block_slots + _place_in_block(contexts, block_slots)
-    slots = table.take(first[:, None] + nodes)
-    return np.moveaxis(slots.view("<u2").reshape(*slots.shape, 2), -1, 0).astype("f4", order="C")
-
-
-def _place_in_block(contexts: np.ndarray, block_slots: int) -> np.ndarray:
-    hashed = scramble(contexts.view(np.uint64)) >> 32
-    return (hashed * (block_slots - 256) >> 32).view(np.int64)
-
-
-def _fill_block(block_slots: int, batches: Batches) -> Columns:
-    counts = np.zeros(2 * block_slots)
-    for batch in batches:
-        keys, block = batch["key"].to_numpy(), batch["block"][:1]
-        bits, nodes = bits_and_nodes(keys)
-        cells = 2 * (_place_in_block(keys >> 8, block_slots) + nodes) + bits
-        counts += np.bincount(cells.ravel(), np.tile(batch["count"].to_numpy(), 8), len(counts))
-    pairs = counts.reshape(-1, 2)
-    pairs = pairs / np.maximum(pairs.max(axis=1, keepdims=True) / 0xFFFF, 1)
-    return block, [pairs.round().astype("<u2").tobytes()]
+    # After the two ends of all bytes comes, for each node, the least byte whose next bit is 1.
+    ends = np.broadcast_to([[0], [256]], (2, len(grams)))
+    cuts = np.concatenate([ends, (2 * nodes + 1 << BIT_SHIFTS) - 256])
+    firsts = np.stack([_key(grams, order) & ~255 for order in ORDERS])
+    sums = table[1].take(np.searchsorted(table[0], firsts[..., None] + cuts.T))
+    low, high, *middles = np.moveaxis(sums, -1, 0)
+
+    counts = np.empty((2, len(ORDERS), *nodes.shape), np.float32)
+    for bit, (middle, is_one) in enumerate(zip(middles, (grams & 255) >= cuts[2:])):
+        counts[:, :, bit] = middle - low, high - middle
+        low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
+    return counts
+
+
+def covers(table: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """Whether the table has each gram's longest context, and with it all the others."""
+    first = _key(grams, max(ORDERS)) & ~255
+    return table[0].take(np.searchsorted(table[0], first)) < first + 256
+
+
+def _key(grams, order: int):
+    return grams % 256 ** (order + 1) + 256 ** (order + 1)

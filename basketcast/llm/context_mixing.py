@@ -1,6 +1,6 @@
 """Scoring texts by online logistic context mixing (Mahoney, 2005).
 
-Five hashed contexts, of one to five bytes, each give the log-odds of the next bit. Two mixers weigh
+Five exact contexts, of one to five bytes, each give the log-odds of the next bit. Two mixers weigh
 them, one with weights chosen by how well the long contexts are known and one by the bits seen so
 far. An adaptive probability map refines their mean. These parts learn online from a stream of
 training bytes. A last mixer goes on learning while it reads a document, and starts afresh with the
@@ -8,20 +8,32 @@ next, so a score depends on no other scored text.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketcast.llm import bit_contexts
-from basketcast.llm.arrays import owners_of, ranges, run_bounds
-from basketcast.llm.batches import Columns, collect_arrays, with_computed
-from basketcast.llm.bit_contexts import ORDERS, bits_and_nodes, grams_of, look_up
-from basketcast.llm.scratch import scratch_tables
+from basketcast.llm.arrays import (
+    lists,
+    owners_of,
+    pack,
+    ranges,
+    run_bounds,
+    sorted_distinct,
+    structs,
+    unpack,
+)
+from basketcast.llm.batches import Columns, collect_arrays, slices, with_computed
+from basketcast.llm.bit_contexts import END_KEY, ORDERS, bits_and_nodes, covers, grams_of, look_up
+from basketcast.llm.corpus import text_column
 from basketcast.llm.words import GOLDEN
+from basketcast.operators.skew import salted_join
+from basketcast.sources.workspace import materialize
 
 COUNT_PRIOR = 0.3
 CONFIDENCE_LEVELS = 8
@@ -42,6 +54,7 @@ MAX_LOG_ODDS = 20
 # Predictions are rounded to a byte each, and those of recent grams are kept, in 64 MB per task.
 LOG_ODDS_UNIT = 1 / 8
 CACHE_BITS = 21
+ENTRY_WIDTH = 2 + len(FALLBACK_ORDERS)
 
 BATCH_BYTES = 2**22
 STEPS_AT_ONCE, READERS_AT_ONCE, GRAMS_AT_ONCE = 1024, 16, 1024
@@ -49,11 +62,15 @@ STEPS_AT_ONCE, READERS_AT_ONCE, GRAMS_AT_ONCE = 1024, 16, 1024
 
 @dataclass(frozen=True)
 class MixingModel:
-    """Bit counts, each mixer's weights by order and gate, and the map's corrections to log-odds."""
+    """Bit counts, each mixer's weights by order and gate, and the map's corrections to log-odds.
+
+    If ``table`` has only the frequent contexts, ``gram_counts`` holds what the others are made of.
+    """
 
     table: np.ndarray
     weights: np.ndarray
     corrections: np.ndarray
+    gram_counts: DataFrame | None = None
 
 
 class PredictionCache:
@@ -61,25 +78,34 @@ class PredictionCache:
 
     def __init__(self, model: MixingModel):
         self.model = model
-        self.entries = np.full((2**CACHE_BITS, 2 + len(FALLBACK_ORDERS)), -1, np.int64)
+        self.entries = np.full((2**CACHE_BITS, ENTRY_WIDTH), -1, np.int64)
+        self.joined = None
+        if model.gram_counts is not None:
+            self.supply(self.entries[:0])
+
+    def supply(self, entries: np.ndarray) -> None:
+        """Take the entries for those grams of the next texts that the table does not cover."""
+        end = np.full((1, ENTRY_WIDTH), END_KEY)
+        self.joined = np.asfortranarray(np.concatenate([entries[np.argsort(entries[:, 0])], end]))
 
     def __getitem__(self, grams: np.ndarray) -> np.ndarray:
         """By gram and input, the eight rounded log-odds as the bytes of one number."""
-        entries = self.entries.take(self._slots(grams), axis=0)
+        entries = self.entries.take(_slots(grams), axis=0)
         missed = np.flatnonzero(entries[:, 0] != grams)
         new, which = np.unique(grams[missed], return_inverse=True)
-        computed = np.repeat(new[:, None], entries.shape[1], axis=1)
-        for start in range(0, len(new), GRAMS_AT_ONCE):
-            part = slice(start, start + GRAMS_AT_ONCE)
-            units = np.clip(predict(self.model, new[part]) / LOG_ODDS_UNIT, -127, 127).round()
-            computed[part, 1:] = units.astype(np.int8, order="C").view(np.int64)[..., 0]
-        self.entries[self._slots(new)] = computed
+        self.entries[_slots(new)] = computed = self._compute(new)
         entries[missed] = computed.take(which, axis=0)
         return entries[:, 1:]
 
-    @staticmethod
-    def _slots(grams: np.ndarray) -> np.ndarray:
-        return (grams.view(np.uint64) * GOLDEN >> (64 - CACHE_BITS)).view(np.int64)
+    def _compute(self, grams: np.ndarray) -> np.ndarray:
+        if self.joined is None:
+            return _entries(self.model, grams)
+        entries = self.joined[np.searchsorted(self.joined[:, 0], grams)]
+        own = entries[:, 0] != grams
+        if not covers(self.model.table, grams[own]).all():
+            raise LookupError("a context is neither in the model's table nor joined to its text")
+        entries[own] = _entries(self.model, grams[own])
+        return entries
 
 
 def fit_mixing_model(
@@ -90,34 +116,48 @@ def fit_mixing_model(
     They are logistic classifiers of the next bit, and see a sample of about ``mixer_bytes`` bytes
     of the corpus. Without any documents every bit has probability one half.
 
-    The counts are hashed into a table of at most ``table_bytes``, 33 MB by default, which every
-    scoring task holds. A varied corpus has fewer collisions, and better scores, in a larger one.
+    All counts are kept exactly. The most frequent contexts, up to ``table_bytes``, are broadcast
+    and the others are joined, so that size affects the cost of scoring but never a score.
     """
-    with scratch_tables(docs.sparkSession) as store:
-        gram_counts = store(bit_contexts.count_grams(docs))
-        table = bit_contexts.build_table(gram_counts, table_bytes)
-        stream = _draw(gram_counts, mixer_bytes)
+    gram_counts = materialize(bit_contexts.count_grams(docs))
+    table, complete = bit_contexts.build_table(gram_counts, table_bytes)
+    stream = _draw(gram_counts, mixer_bytes)
     weights = np.full((2, len(ORDERS), 256), 1 / len(ORDERS), np.float32)
-    model = MixingModel(table, weights, np.zeros(256 * MAP_KNOTS, np.float32))
+    drawn = table if complete else _table_for(gram_counts, stream)
+    model = MixingModel(drawn, weights, np.zeros(256 * MAP_KNOTS, np.float32))
     for start in range(0, len(stream), TRAINING_STEP_BYTES):
         predict(model, stream[start : start + TRAINING_STEP_BYTES], learn=True)
-    return model
+    return replace(model, table=table, gram_counts=None if complete else gram_counts)
 
 
 def score_texts(docs: DataFrame, model: MixingModel) -> DataFrame:
     """Add ``score``, the log10 probability of the text and its end, and ``bits_per_byte``.
 
-    The end counts as a byte, and is all that a null or empty text has.
+    The end counts as a byte, and is all that a null or empty text has. If the model's table does
+    not hold every context, ``docs`` is read twice: first to find the grams that must be joined.
     """
-    parts, cache = docs.sparkSession.sparkContext.broadcast(vars(model)), None
+    context, cache = docs.sparkSession.sparkContext, None
+    parts = context.broadcast((model.table, model.weights, model.corrections))
+    complete = model.gram_counts is None
 
-    def score(texts: pa.Array) -> Columns:
+    @F.arrow_udf("score double, bits_per_byte double")
+    def score(texts: pa.Array, joined: pa.Array) -> pa.Array:
         nonlocal cache
-        cache = cache or PredictionCache(MixingModel(**parts.value))
-        nats, lengths = code_lengths(cache, texts)
-        return -nats / math.log(10), nats / math.log(2) / lengths
-
-    return with_computed(docs, score, "score double, bits_per_byte double", BATCH_BYTES)
+        cache, costs = cache or PredictionCache(MixingModel(*parts.value)), []
+        for rows in slices(texts, BATCH_BYTES):
+            if not complete:
+                cache.supply(unpack(joined[rows].flatten(), np.int64)[0].reshape(-1, ENTRY_WIDTH))
+            costs.append(code_lengths(cache, texts[rows]))
+        nats, lengths = map(np.concatenate, zip(*costs))
+        return structs(score=-nats / math.log(10), bits_per_byte=nats / math.log(2) / lengths)
+
+    if complete:
+        docs = docs.withColumn("_joined", F.lit(None).cast("array<binary>"))
+    else:
+        docs = _join_uncovered(docs, model, parts)
+    result = score(text_column(), "_joined")
+    scores = {name: result[name] for name in ("score", "bits_per_byte")}
+    return docs.withColumns(scores).drop("_joined")
 
 
 def predict(model: MixingModel, grams: np.ndarray, learn: bool = False) -> np.ndarray:
@@ -182,6 +222,63 @@ def code_lengths(cache: PredictionCache, texts: pa.Array) -> tuple[np.ndarray, n
     return nats - surplus * 8 * math.log(2), grams.lengths
 
 
+def _join_uncovered(docs: DataFrame, model: MixingModel, parts: Broadcast) -> DataFrame:
+    """Add ``_joined``, the cache entries of each text's grams that the table does not cover.
+
+    An entry names its gram, so texts that happen to share a hash only get more than they need.
+    """
+    covered = None
+
+    def uncovered(texts: pa.Array) -> Columns:
+        nonlocal covered
+        covered = np.full(2**CACHE_BITS, -1) if covered is None else covered
+        own = grams_of(texts)
+        positions = ranges(own.starts, own.lengths)
+        contexts = own.at(positions) >> 8
+        positions = positions[covered.take(_slots(contexts)) != contexts]
+        grams, which = np.unique(own.at(positions), return_inverse=True)
+        found = covers(parts.value[0], grams)
+        covered[_slots(grams[found] >> 8)] = grams[found] >> 8
+
+        rest = ~found[which]
+        owners = np.searchsorted(own.starts, positions[rest], "right") - 1
+        owners, which = np.divmod(sorted_distinct(owners * len(grams) + which[rest]), len(grams))
+        return [lists(np.bincount(owners, minlength=len(texts)), grams[which])]
+
+    def predict_wanted(table: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> Columns:
+        wanted = grams[counts == 0]
+        entries = _entries(MixingModel(table, *parts.value[1:]), wanted)
+        return wanted, pack(entries.ravel(), np.arange(len(wanted) + 1) * ENTRY_WIDTH)
+
+    text_hash = F.xxhash64(text_column()).alias("text_hash")
+    needs = with_computed(docs.select("text"), uncovered, "grams array<long>")
+    needs = materialize(needs.select(text_hash, "grams"))
+    pairs = needs.select("text_hash", F.explode("grams").alias("key"))
+    # With a count of 0 a gram reaches the block of its contexts and leaves their counts alone.
+    asked = pairs.select("key").distinct().withColumn("count", F.lit(0))
+    predictions = bit_contexts.map_blocks(
+        model.gram_counts.unionByName(asked), model.table, predict_wanted, "key long, entry binary"
+    )
+    by_text = salted_join(pairs, predictions, ["key"], "inner").groupBy("text_hash")
+    joined = by_text.agg(F.collect_set("entry").alias("_joined"))
+    carried = docs.select(F.struct("*").alias("doc"), text_hash)
+    return salted_join(carried, joined, ["text_hash"], census=needs).select("doc.*", "_joined")
+
+
+def _entries(model: MixingModel, grams: np.ndarray) -> np.ndarray:
+    """Each gram, followed for every input by its eight rounded log-odds as one number."""
+    entries = np.repeat(grams[:, None], ENTRY_WIDTH, axis=1)
+    for start in range(0, len(grams), GRAMS_AT_ONCE):
+        part = slice(start, start + GRAMS_AT_ONCE)
+        units = np.clip(predict(model, grams[part]) / LOG_ODDS_UNIT, -127, 127).round()
+        entries[part, 1:] = units.astype(np.int8, order="C").view(np.int64)[..., 0]
+    return entries
+
+
+def _slots(keys: np.ndarray) -> np.ndarray:
+    return (keys.view(np.uint64) * GOLDEN >> (64 - CACHE_BITS)).view(np.int64)
+
+
 def _predict_steps(
     cache: PredictionCache, grams: bit_contexts.Grams, step: np.ndarray, text: np.ndarray
 ) -> np.ndarray:
@@ -215,3 +312,12 @@ def _draw(gram_counts: DataFrame, size: int) -> np.ndarray:
     drawn = gram_counts.select("key", times).where(F.col("times") > 0)
     grams, times = collect_arrays(drawn.orderBy("key").limit(2 * size))
     return np.random.default_rng(0).permutation(np.repeat(grams, times))
+
+
+def _table_for(gram_counts: DataFrame, grams: np.ndarray) -> np.ndarray:
+    """A table of all contexts of some grams."""
+    contexts = np.unique([(grams >> 8) % 256**order + 256**order for order in ORDERS])
+    wanted = gram_counts.sparkSession.createDataFrame(pa.table({"context": contexts}))
+    same = F.shiftright("key", 8) == F.col("context")
+    found = bit_contexts.count_contexts(gram_counts).join(wanted, same, "left_semi")
+    return bit_contexts.table_of(*collect_arrays(found))

@@ -2,6 +2,7 @@
 
 import math
 import random
+import string
 from collections import Counter
 
 import numpy as np
@@ -123,14 +124,44 @@ def test_the_job_agrees_with_its_sql_and_compresses_held_out_documents(spark, sm
     assert (held_out.score < 0).all() and held_out.bits_per_byte.median() < 2.6
 
 
-def test_a_larger_table_has_fewer_collisions_and_gives_shorter_codes(spark):
+def test_every_context_has_its_own_counts_and_an_unseen_one_has_none(spark):
+    # Made-up noise has many contexts, and the run of one letter a count beyond 16 bits.
+    rng = random.Random(3)
+    noise, unseen = ("".join(rng.choices(string.ascii_letters, k=size)) for size in (30_000, 200))
+    texts = [noise, "k" * 70_000]
+    table = fit_mixing_model(documents(spark, list(enumerate(texts)))).table
+
+    def cells(gram: int) -> list[tuple[int, int, int]]:
+        paths = [(gram & 255 | 256) >> shift for shift in range(7, -1, -1)]
+        return [(n, (gram >> 8) % 256**n, path) for n in bit_contexts.ORDERS for path in paths]
+
+    plain = Counter()
+    for gram, count in Counter(np.concatenate([*map(all_grams, texts)]).tolist()).items():
+        plain.update(dict.fromkeys(cells(gram), count))
+    grams = all_grams(noise[:200] + unseen + "k" * 7)
+    found = bit_contexts.look_up(table, grams, bit_contexts.bits_and_nodes(grams)[1])
+    for gram, counts in zip(grams.tolist(), found.reshape(2, -1, len(grams)).T.tolist()):
+        assert counts == [[plain[n, c, p & ~1], plain[n, c, p | 1]] for n, c, p in cells(gram)]
+
+
+@pytest.mark.parametrize("table_bytes", [0, 2**18])
+def test_scores_are_the_same_however_many_contexts_are_joined(
+    large_scale, monkeypatch, table_bytes
+):
+    monkeypatch.setattr(bit_contexts, "BLOCK_GRAMS", 5000, raising=False)
+    # Made-up noise, most of whose contexts are rare.
     rng = random.Random(8)
-    training = documents(spark, [(number, prose(rng, 500)) for number in range(20)])
-    unseen, nats = pa.array([prose(rng, 500)]), []
-    for table_bytes in (2**18, 2**24):
-        model = fit_mixing_model(training, 20_000, table_bytes)
-        assert 0.99 * table_bytes < model.table.nbytes <= table_bytes
-        nats.append(code_lengths(PredictionCache(model), unseen)[0])
-    assert nats[1] < nats[0]
-    with pytest.raises(ValueError, match="at least"):
-        bit_contexts.build_table(bit_contexts.count_grams(training), 1000)
+    noise = [(number, "".join(rng.choices("kalomirentus é", k=2000))) for number in range(12)]
+    training = documents(large_scale, TRAINING + noise[:10])
+    docs = documents(large_scale, odd_rows() + TRAINING[:3] + noise[8:] + noise[-1:] * 20)
+
+    whole, split = fit_mixing_model(training), fit_mixing_model(training, table_bytes=table_bytes)
+    expected, found = (context_mixing.score_texts(docs, m).collect() for m in (whole, split))
+    assert len(found) == docs.count()
+    for row, other in zip(in_order(found), in_order(expected), strict=True):
+        assert row[:2] == other[:2] and row[2:] == pytest.approx(other[2:], rel=1e-6)
+
+    assert split.table.nbytes <= 2**18 < whole.table.nbytes
+    assert context_mixing.score_texts(docs.limit(0), split).collect() == []
+    with pytest.raises(LookupError):
+        bits_per_byte(split, noise[-1][1])
