@@ -153,5 +153,12 @@ def covers(table: np.ndarray, grams: np.ndarray) -> np.ndarray:
     return table[0].take(np.searchsorted(table[0], first)) < first + 256
 
 
+def frequent_grams(table: np.ndarray, limit: int) -> np.ndarray:
+    """The ``limit`` most frequent grams that the table covers, in rising order."""
+    first = np.searchsorted(table[0], GRAM_MASK + 1)
+    falling = np.argsort(-np.diff(table[1, first:]), kind="stable")
+    return np.sort(table[0, first:].take(falling[:limit])) & GRAM_MASK
+
+
 def _key(grams, order: int):
     return grams % 256 ** (order + 1) + 256 ** (order + 1)

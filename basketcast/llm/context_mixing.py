@@ -2,19 +2,21 @@
 
 Five exact contexts, of one to five bytes, each give the log-odds of the next bit. Two mixers weigh
 them, one with weights chosen by how well the long contexts are known and one by the bits seen so
-far. An adaptive probability map refines their mean. These parts learn online from a stream of
-training bytes. A last mixer goes on learning while it reads a document, and starts afresh with the
-next, so a score depends on no other scored text.
+far. An adaptive probability map refines their mean. These parts learn online from every block of
+the training grams, and are then averaged. A last mixer goes on learning while it reads a document,
+and starts afresh with the next, so a score depends on no other scored text.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcast.llm import bit_contexts
@@ -28,9 +30,26 @@ from basketcast.llm.arrays import (
     structs,
     unpack,
 )
-from basketcast.llm.batches import Columns, collect_arrays, slices, with_computed
-from basketcast.llm.bit_contexts import END_KEY, ORDERS, bits_and_nodes, covers, grams_of, look_up
+from basketcast.llm.batches import (
+    Batches,
+    Columns,
+    collect_arrays,
+    map_batches,
+    slices,
+    with_computed,
+)
+from basketcast.llm.bit_contexts import (
+    BLOCK_GRAMS,
+    END_KEY,
+    ORDERS,
+    bits_and_nodes,
+    covers,
+    frequent_grams,
+    grams_of,
+    look_up,
+)
 from basketcast.llm.corpus import text_column
+from basketcast.llm.scratch import scratch_tables
 from basketcast.llm.words import GOLDEN
 from basketcast.operators.skew import salted_join
 from basketcast.sources.workspace import materialize
@@ -41,8 +60,12 @@ CONFIDENCE_LEVELS = 8
 MAP_RANGE = 12
 MAP_KNOTS = 2 * MAP_RANGE + 2
 
-TRAINING_STEP_BYTES = 64
-MIXER_RATE, MAP_RATE = 0.002, 0.02
+WEIGHTS_SHAPE = (2, len(ORDERS), 256)
+WEIGHTS, CORRECTIONS = math.prod(WEIGHTS_SHAPE), 256 * MAP_KNOTS
+
+# All grams of a block are dealt over this many AdaGrad steps.
+TRAINING_STEPS = 256
+TRAINING_RATE, TRAINING_DAMPING = 0.1, 10.0
 
 # The last mixer weighs the refined prediction against those of two short contexts, which are the
 # safer ones in unfamiliar text. After every step it takes an AdaGrad update.
@@ -55,6 +78,8 @@ MAX_LOG_ODDS = 20
 LOG_ODDS_UNIT = 1 / 8
 CACHE_BITS = 21
 ENTRY_WIDTH = 2 + len(FALLBACK_ORDERS)
+# Those of the most frequent grams are computed once for all tasks, and take 26 MB at most.
+SHARED_GRAMS = 800_000
 
 BATCH_BYTES = 2**22
 STEPS_AT_ONCE, READERS_AT_ONCE, GRAMS_AT_ONCE = 1024, 16, 1024
@@ -73,20 +98,32 @@ class MixingModel:
     gram_counts: DataFrame | None = None
 
 
+class Mixture(NamedTuple):
+    """The stages of a prediction, whose last two axes are bit and gram."""
+
+    bits: np.ndarray
+    inputs: np.ndarray
+    gates: tuple[np.ndarray, np.ndarray]
+    mixed: list[np.ndarray]
+    knot: np.ndarray
+    beyond: np.ndarray
+    refined: np.ndarray
+
+
 class PredictionCache:
     """``predict`` for a fixed model. A few grams make up most text, so it seldom has to compute."""
 
-    def __init__(self, model: MixingModel):
+    def __init__(self, model: MixingModel, shared: np.ndarray | None = None):
         self.model = model
         self.entries = np.full((2**CACHE_BITS, ENTRY_WIDTH), -1, np.int64)
+        self.shared = _searchable(self.entries[:0]) if shared is None else shared
         self.joined = None
         if model.gram_counts is not None:
             self.supply(self.entries[:0])
 
     def supply(self, entries: np.ndarray) -> None:
         """Take the entries for those grams of the next texts that the table does not cover."""
-        end = np.full((1, ENTRY_WIDTH), END_KEY)
-        self.joined = np.asfortranarray(np.concatenate([entries[np.argsort(entries[:, 0])], end]))
+        self.joined = _searchable(entries)
 
     def __getitem__(self, grams: np.ndarray) -> np.ndarray:
         """By gram and input, the eight rounded log-odds as the bytes of one number."""
@@ -98,9 +135,15 @@ class PredictionCache:
         return entries[:, 1:]
 
     def _compute(self, grams: np.ndarray) -> np.ndarray:
+        entries = _nearest(self.shared, grams)
+        rare = entries[:, 0] != grams
+        entries[rare] = self._compute_rare(grams[rare])
+        return entries
+
+    def _compute_rare(self, grams: np.ndarray) -> np.ndarray:
         if self.joined is None:
             return _entries(self.model, grams)
-        entries = self.joined[np.searchsorted(self.joined[:, 0], grams)]
+        entries = _nearest(self.joined, grams)
         own = entries[:, 0] != grams
         if not covers(self.model.table, grams[own]).all():
             raise LookupError("a context is neither in the model's table nor joined to its text")
@@ -109,25 +152,27 @@ class PredictionCache:
 
 
 def fit_mixing_model(
-    docs: DataFrame, mixer_bytes: int = 400_000, table_bytes: int = bit_contexts.TABLE_BYTES
+    docs: DataFrame, *, table_bytes: int = bit_contexts.TABLE_BYTES
 ) -> MixingModel:
-    """Count the contexts of all ``docs``, then train the mixers and the map online.
+    """Count the contexts of all ``docs``, then train the mixers and the map on all their grams.
 
-    They are logistic classifiers of the next bit, and see a sample of about ``mixer_bytes`` bytes
-    of the corpus. Without any documents every bit has probability one half.
+    Each block of grams trains its own copy. A parameter is then averaged by how many bits reached
+    it in each block. Without any documents every bit has probability one half.
 
     All counts are kept exactly. The most frequent contexts, up to ``table_bytes``, are broadcast
     and the others are joined, so that size affects the cost of scoring but never a score.
     """
-    gram_counts = materialize(bit_contexts.count_grams(docs))
-    table, complete = bit_contexts.build_table(gram_counts, table_bytes)
-    stream = _draw(gram_counts, mixer_bytes)
-    weights = np.full((2, len(ORDERS), 256), 1 / len(ORDERS), np.float32)
-    drawn = table if complete else _table_for(gram_counts, stream)
-    model = MixingModel(drawn, weights, np.zeros(256 * MAP_KNOTS, np.float32))
-    for start in range(0, len(stream), TRAINING_STEP_BYTES):
-        predict(model, stream[start : start + TRAINING_STEP_BYTES], learn=True)
-    return replace(model, table=table, gram_counts=None if complete else gram_counts)
+    with scratch_tables(docs.sparkSession) as store:
+        gram_counts = store(bit_contexts.count_grams(docs))
+        table, complete = bit_contexts.build_table(gram_counts, table_bytes)
+        schema = "place long, value double, reach double"
+        copies = bit_contexts.map_blocks(gram_counts, table, _train_block, schema)
+        mean = F.sum(F.col("value") * F.col("reach")) / F.sum("reach")
+        places, values = collect_arrays(copies.groupBy("place").agg(mean))
+        kept = None if complete else materialize(gram_counts)
+    parameters = _first_parameters()
+    parameters[places] = values
+    return replace(_model_of(table, parameters), gram_counts=kept)
 
 
 def score_texts(docs: DataFrame, model: MixingModel) -> DataFrame:
@@ -138,12 +183,13 @@ def score_texts(docs: DataFrame, model: MixingModel) -> DataFrame:
     """
     context, cache = docs.sparkSession.sparkContext, None
     parts = context.broadcast((model.table, model.weights, model.corrections))
+    shared = context.broadcast(_shared_entries(docs.sparkSession, parts))
     complete = model.gram_counts is None
 
     @F.arrow_udf("score double, bits_per_byte double")
     def score(texts: pa.Array, joined: pa.Array) -> pa.Array:
         nonlocal cache
-        cache, costs = cache or PredictionCache(MixingModel(*parts.value)), []
+        cache, costs = cache or PredictionCache(MixingModel(*parts.value), shared.value), []
         for rows in slices(texts, BATCH_BYTES):
             if not complete:
                 cache.supply(unpack(joined[rows].flatten(), np.int64)[0].reshape(-1, ENTRY_WIDTH))
@@ -160,40 +206,14 @@ def score_texts(docs: DataFrame, model: MixingModel) -> DataFrame:
     return docs.withColumns(scores).drop("_joined")
 
 
-def predict(model: MixingModel, grams: np.ndarray, learn: bool = False) -> np.ndarray:
+def predict(model: MixingModel, grams: np.ndarray) -> np.ndarray:
     """The log-odds of the bits that each gram really has, by gram, input of the last mixer and bit.
 
-    With ``learn``, each gram is first taken out of the counts, as if it were new, and the model's
-    weights then take a step of gradient descent.
+    The model's table must have every context of these grams that occurred in training.
     """
-    bits, nodes = bits_and_nodes(grams)
-    bits = bits.astype(np.float32)
-    zeros, ones = look_up(model.table, grams, nodes)
-    if learn:
-        zeros, ones = np.maximum(zeros - (1 - bits), 0), np.maximum(ones - bits, 0)
-    inputs = np.log((ones + COUNT_PRIOR) / (zeros + COUNT_PRIOR))
-
-    known = np.minimum(np.frexp(zeros[-2:] + ones[-2:])[1], CONFIDENCE_LEVELS - 1)
-    gates = (known[0] * CONFIDENCE_LEVELS + known[1], nodes)
-    mixed = [(w.take(gate, axis=1) * inputs).sum(axis=0) for w, gate in zip(model.weights, gates)]
-
-    mean = np.clip((mixed[0] + mixed[1]) / 2, -MAP_RANGE, MAP_RANGE)
-    whole = np.floor(mean)
-    knot = (((grams >> 8) & 255) * MAP_KNOTS + MAP_RANGE) + whole.astype(np.int64)
-    beyond = mean - whole
-    refined = mean + model.corrections.take(knot) * (1 - beyond)
-    refined += model.corrections[1:].take(knot) * beyond
-
-    if learn:
-        for weights, gate, log_odds in zip(model.weights, gates, mixed):
-            for row, step in zip(weights, MIXER_RATE * _error(bits, log_odds) * inputs):
-                np.add.at(row, gate.ravel(), step.ravel())
-        step = MAP_RATE * _error(bits, refined)
-        np.add.at(model.corrections, knot.ravel(), (step * (1 - beyond)).ravel())
-        np.add.at(model.corrections[1:], knot.ravel(), (step * beyond).ravel())
-
-    fallbacks = [inputs[ORDERS.index(order)] for order in FALLBACK_ORDERS]
-    return (np.stack([refined, *fallbacks]) * (2 * bits - 1)).transpose(2, 0, 1)
+    mixture = _mix(model, grams)
+    fallbacks = [mixture.inputs[ORDERS.index(order)] for order in FALLBACK_ORDERS]
+    return (np.stack([mixture.refined, *fallbacks]) * (2 * mixture.bits - 1)).transpose(2, 0, 1)
 
 
 def code_lengths(cache: PredictionCache, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -222,6 +242,28 @@ def code_lengths(cache: PredictionCache, texts: pa.Array) -> tuple[np.ndarray, n
     return nats - surplus * 8 * math.log(2), grams.lengths
 
 
+def _mix(model: MixingModel, grams: np.ndarray, as_new: bool = False) -> Mixture:
+    """Run the mixers and the map. With ``as_new``, each gram is first taken out of the counts."""
+    bits, nodes = bits_and_nodes(grams)
+    bits = bits.astype(np.float32)
+    zeros, ones = look_up(model.table, grams, nodes)
+    if as_new:
+        zeros, ones = np.maximum(zeros - (1 - bits), 0), np.maximum(ones - bits, 0)
+    inputs = np.log((ones + COUNT_PRIOR) / (zeros + COUNT_PRIOR))
+
+    known = np.minimum(np.frexp(zeros[-2:] + ones[-2:])[1], CONFIDENCE_LEVELS - 1)
+    gates = (known[0] * CONFIDENCE_LEVELS + known[1], nodes)
+    mixed = [(w.take(gate, axis=1) * inputs).sum(axis=0) for w, gate in zip(model.weights, gates)]
+
+    mean = np.clip((mixed[0] + mixed[1]) / 2, -MAP_RANGE, MAP_RANGE)
+    whole = np.floor(mean)
+    knot = (((grams >> 8) & 255) * MAP_KNOTS + MAP_RANGE) + whole.astype(np.int64)
+    beyond = mean - whole
+    refined = mean + model.corrections.take(knot) * (1 - beyond)
+    refined += model.corrections[1:].take(knot) * beyond
+    return Mixture(bits, inputs, gates, mixed, knot, beyond, refined)
+
+
 def _join_uncovered(docs: DataFrame, model: MixingModel, parts: Broadcast) -> DataFrame:
     """Add ``_joined``, the cache entries of each text's grams that the table does not cover.
 
@@ -275,6 +317,30 @@ def _entries(model: MixingModel, grams: np.ndarray) -> np.ndarray:
     return entries
 
 
+def _shared_entries(spark: SparkSession, parts: Broadcast) -> np.ndarray:
+    """The searchable entries of the most frequent grams, of which each core computes a share."""
+    cores = spark.sparkContext.defaultParallelism
+
+    def compute(batches: Batches) -> Iterator[Columns]:
+        model = MixingModel(*parts.value)
+        shares = np.array_split(frequent_grams(model.table, SHARED_GRAMS), cores)
+        for batch in batches:
+            yield [[_entries(model, shares[n]).tobytes() for n in batch["id"].to_pylist()]]
+
+    packed = map_batches(spark.range(cores), compute, "entries binary").toArrow()["entries"]
+    return _searchable(unpack(packed, np.int64)[0].reshape(-1, ENTRY_WIDTH))
+
+
+def _searchable(entries: np.ndarray) -> np.ndarray:
+    """The entries in the order of their grams, and a last one at which every search ends."""
+    end = np.full((1, ENTRY_WIDTH), END_KEY)
+    return np.asfortranarray(np.concatenate([entries[np.argsort(entries[:, 0])], end]))
+
+
+def _nearest(searchable: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    return searchable[np.searchsorted(searchable[:, 0], grams)]
+
+
 def _slots(keys: np.ndarray) -> np.ndarray:
     return (keys.view(np.uint64) * GOLDEN >> (64 - CACHE_BITS)).view(np.int64)
 
@@ -304,20 +370,46 @@ def _error(bits: np.ndarray, log_odds: np.ndarray) -> np.ndarray:
     return bits - (1 + np.tanh(log_odds / 2)) / 2
 
 
-def _draw(gram_counts: DataFrame, size: int) -> np.ndarray:
-    """About ``size`` grams, each as often as its count deserves, in a fixed random order."""
-    total = gram_counts.agg(F.sum("count")).first()[0] or 1
-    chance = F.pmod(F.xxhash64("key"), F.lit(2**52)) / 2**52
-    times = F.floor(F.col("count") * min(1.0, size / total) + chance).alias("times")
-    drawn = gram_counts.select("key", times).where(F.col("times") > 0)
-    grams, times = collect_arrays(drawn.orderBy("key").limit(2 * size))
-    return np.random.default_rng(0).permutation(np.repeat(grams, times))
-
-
-def _table_for(gram_counts: DataFrame, grams: np.ndarray) -> np.ndarray:
-    """A table of all contexts of some grams."""
-    contexts = np.unique([(grams >> 8) % 256**order + 256**order for order in ORDERS])
-    wanted = gram_counts.sparkSession.createDataFrame(pa.table({"context": contexts}))
-    same = F.shiftright("key", 8) == F.col("context")
-    found = bit_contexts.count_contexts(gram_counts).join(wanted, same, "left_semi")
-    return bit_contexts.table_of(*collect_arrays(found))
+def _first_parameters() -> np.ndarray:
+    """The untrained weights and corrections, one after the other."""
+    return np.repeat(np.float32([1 / len(ORDERS), 0]), [WEIGHTS, CORRECTIONS])
+
+
+def _model_of(table: np.ndarray, parameters: np.ndarray) -> MixingModel:
+    return MixingModel(table, parameters[:WEIGHTS].reshape(WEIGHTS_SHAPE), parameters[WEIGHTS:])
+
+
+def _train_block(table: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> Columns:
+    """The parameters that a block's grams reach, their trained values, and the bits that did."""
+    # A frequent gram's count is shared among several visits, so that it dominates no single step.
+    unit = max(counts.sum() / max(len(grams), BLOCK_GRAMS), 1)
+    visits = np.ceil(counts / unit).astype(np.int64)
+    shares = counts / visits
+    stream = np.random.default_rng(0).permutation(owners_of(visits))
+
+    parameters = _first_parameters()
+    squares, reach = np.full(len(parameters), TRAINING_DAMPING), np.zeros(len(parameters))
+    for step in np.array_split(stream, min(TRAINING_STEPS, len(stream))):
+        slope, reached = _slope(_model_of(table, parameters), grams[step], shares[step])
+        squares += slope**2
+        parameters += TRAINING_RATE * slope / np.sqrt(squares)
+        reach += reached
+    places = np.flatnonzero(reach)
+    return places, parameters[places], reach[places]
+
+
+def _slope(model: MixingModel, grams: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """How the grams' weighted cost falls with each parameter, and how many bits reach it."""
+    bits, inputs, gates, mixed, knot, beyond, refined = _mix(model, grams, as_new=True)
+    rows = np.arange(0, WEIGHTS, 256).reshape(2, len(ORDERS), 1, 1)
+    nearness = np.stack([1 - beyond, beyond])
+    parts = [
+        (rows + np.stack(gates)[:, None], _error(bits, np.stack(mixed))[:, None] * inputs, 1),
+        (WEIGHTS + np.stack([knot, knot + 1]), _error(bits, refined) * nearness, nearness),
+    ]
+    totals = np.zeros((2, WEIGHTS + CORRECTIONS))
+    for places, *amounts in parts:
+        for total, amount in zip(totals, amounts):
+            weighted = np.broadcast_to(amount * shares, places.shape)
+            total += np.bincount(places.ravel(), weighted.ravel(), len(total))
+    return totals

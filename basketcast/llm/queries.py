@@ -18,6 +18,7 @@ from basketcast.llm.line_dedup import deduplicate_lines
 from basketcast.llm.packing import pack_documents
 from basketcast.llm.page_differencing import extract_main_text
 from basketcast.llm.quality import apply_quality_rules, fit_quality_rules
+from basketcast.llm.scratch import scratch_tables
 from basketcast.llm.substring_dedup import deduplicate_substrings
 from basketcast.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from basketcast.llm.unigrams import unigram_scores
@@ -149,7 +150,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = in_fold(*SCORING_TEST_FOLD).alias("held_out")
     docs = read_texts(spark, data_dir).select("doc_id", held_out, "text")
     training = docs.where(~F.col("held_out"))
-    scored = unigram_scores(score_texts(docs, fit_mixing_model(training)), training)
+    # Inside the block, the shuffled texts are freed as soon as they are scored.
+    with scratch_tables(spark):
+        scored = unigram_scores(score_texts(docs, fit_mixing_model(training)), training)
     counts = ["n_tokens", "n_known", "train_tokens"]
     return scored.select("doc_id", "held_out", *counts, "base_score", "score", "bits_per_byte")
 

@@ -19,7 +19,7 @@ TRAINING = [(number, prose(random.Random(number), 300)) for number in range(60)]
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_mixing_model(documents(spark, TRAINING), mixer_bytes=50_000)
+    return fit_mixing_model(documents(spark, TRAINING))
 
 
 def all_grams(text: str) -> np.ndarray:
@@ -148,7 +148,7 @@ def test_every_context_has_its_own_counts_and_an_unseen_one_has_none(spark):
 def test_scores_are_the_same_however_many_contexts_are_joined(
     large_scale, monkeypatch, table_bytes
 ):
-    monkeypatch.setattr(bit_contexts, "BLOCK_GRAMS", 5000, raising=False)
+    monkeypatch.setattr(bit_contexts, "BLOCK_GRAMS", 5000)
     # Made-up noise, most of whose contexts are rare.
     rng = random.Random(8)
     noise = [(number, "".join(rng.choices("kalomirentus é", k=2000))) for number in range(12)]
@@ -158,10 +158,22 @@ def test_scores_are_the_same_however_many_contexts_are_joined(
     whole, split = fit_mixing_model(training), fit_mixing_model(training, table_bytes=table_bytes)
     expected, found = (context_mixing.score_texts(docs, m).collect() for m in (whole, split))
     assert len(found) == docs.count()
-    for row, other in zip(in_order(found), in_order(expected), strict=True):
-        assert row[:2] == other[:2] and row[2:] == pytest.approx(other[2:], rel=1e-6)
+    for row, other in zip(sorted(found, key=repr), sorted(expected, key=repr), strict=True):
+        for name, value in other.asDict().items():
+            close = pytest.approx(value, rel=1e-6) if isinstance(value, float) else value
+            assert row[name] == close
 
     assert split.table.nbytes <= 2**18 < whole.table.nbytes
     assert context_mixing.score_texts(docs.limit(0), split).collect() == []
     with pytest.raises(LookupError):
         bits_per_byte(split, noise[-1][1])
+
+
+def test_a_byte_that_occurs_once_in_a_large_corpus_trains_its_part_of_the_map(spark, monkeypatch):
+    monkeypatch.setattr(bit_contexts, "BLOCK_GRAMS", 1000)
+    rare = string.ascii_uppercase + string.digits
+    model = fit_mixing_model(documents(spark, TRAINING * 40 + [(0, " ".join(rare))]))
+    by_previous_byte = model.corrections.reshape(256, -1)
+    assert by_previous_byte[list(rare.encode())].any(axis=1).all()
+    assert not by_previous_byte[ord("~")].any()
+    assert bits_per_byte(model, prose(random.Random(1000), 2000))[0] < 1.6
