@@ -24,8 +24,6 @@ LETTER = r"\p{L}"
 LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
 
 EXCERPT_CHARS = 128
-# The excerpts of all languages together, which bounds the model however many languages there are.
-MAX_EXCERPTS = 2**15
 
 # Texts are cut into lanes of this many bytes, thousands of which go through an automaton side by
 # side. The seams are mended afterwards, so the length only affects the cost.
@@ -37,25 +35,31 @@ LITERALS, LENGTH_BITS = 256, 4
 Automaton = tuple[bytes, np.ndarray]
 
 
-def fit_languages(docs: DataFrame, excerpts: int = 1000) -> dict[str, bytes]:
+def fit_languages(
+    docs: DataFrame, excerpts: int = 1000, total_excerpts: int | None = None
+) -> dict[str, bytes]:
     """A reference text for each ``lang``: a sample of at most ``excerpts`` times 128 characters.
 
     The excerpts come from as many different texts as possible and are chosen by the texts' hashes,
     so copies count once. Rows with a null ``lang`` or without a letter are not learned from.
+
+    The model grows with the number of languages. To bound it, give ``total_excerpts``: the longest
+    references then shrink evenly until all together have no more excerpts than that.
     """
     texts = docs.select(F.col("lang").cast("string"), text_column().alias("text"))
     texts = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
     texts = texts.withColumn("draw", F.xxhash64("text"))
     slot = F.pmod("draw", F.lit(excerpts)).alias("slot")
     drawn = texts.groupBy("lang", slot).agg(F.min("draw").alias("draw"))
-    drawn = materialize(_fair_shares(drawn, excerpts, "draw").select("lang", "draw"))
+    drawn = materialize(_fair_shares(drawn, excerpts, total_excerpts, "draw").select("lang", "draw"))
 
     sample = texts.join(F.broadcast(drawn), ["lang", "draw"], "left_semi").distinct()
     cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{EXCERPT_CHARS}}}"), 0)
     parts = sample.withColumn("cut", cut).withColumn("parts", F.size("cut"))
     turn = F.pmod(F.shiftright("draw", 1) + F.col("pos"), "parts").alias("turn")
     parts = parts.select("lang", "draw", "parts", F.posexplode("cut"))
-    chosen = _fair_shares(parts.select("lang", "draw", turn, "col"), excerpts, "turn", "draw")
+    parts = parts.select("lang", "draw", turn, "col")
+    chosen = _fair_shares(parts, excerpts, total_excerpts, "turn", "draw")
 
     table, references = chosen.toArrow(), {}
     for lang, excerpt in zip(table["lang"].to_pylist(), normalize(table["col"])):
@@ -190,8 +194,9 @@ def _parsing_table(symbols: bytes, edges: np.ndarray) -> tuple[np.ndarray, int]:
     return table.ravel(), width
 
 
-def _fair_shares(rows: DataFrame, each: int, *order: str) -> DataFrame:
-    """The first ``each`` rows of every language, or evenly fewer to stay within the total."""
+def _fair_shares(rows: DataFrame, each: int, total: int | None, *order: str) -> DataFrame:
+    """The first ``each`` rows of every language, or evenly fewer to stay within a ``total``."""
     place = F.row_number().over(Window.partitionBy("lang").orderBy(*order))
     ranked = rows.withColumn("place", place).where(F.col("place") <= each)
-    return ranked.orderBy("place", "lang").limit(MAX_EXCERPTS)
+    ranked = ranked.orderBy("place", "lang")
+    return ranked if total is None else ranked.limit(total)

@@ -58,6 +58,17 @@ def test_a_rare_language_is_not_outweighed_by_a_much_copied_one(spark):
         assert row.lang_pred == row.lang and 0.5 < row.score <= 1
 
 
+def test_many_languages_keep_their_excerpts_unless_a_total_is_given(spark):
+    text = "k" * 1001 * language.EXCERPT_CHARS
+    docs = documents(spark, [(number, text, f"l{number}") for number in range(40)], ", lang string")
+
+    def sizes(**bounds: int) -> list[int]:
+        return [len(found.split(b"\n")) for found in fit_languages(docs, **bounds).values()]
+
+    assert sizes() == [1000] * 40
+    assert sizes(total_excerpts=400) == [10] * 40
+
+
 def test_texts_without_a_letter_are_undetermined_and_ties_go_to_the_first(spark):
     rows = identify_language(documents(spark, odd_rows()), {"zz": b" ka ", "yy": b" ka "}).collect()
     assert len(rows) == len(odd_rows())
