@@ -28,9 +28,9 @@ def read_texts(spark: SparkSession, data_dir: str, name: str = "documents") -> D
     return table
 
 
-def keyed(docs: DataFrame) -> DataFrame:
-    """Just ``doc_id``, ``text_hash`` and ``text``."""
-    return docs.select(*_key_columns(), text_column().alias("text"))
+def keyed(docs: DataFrame, *carried: str) -> DataFrame:
+    """Just ``doc_id``, ``text_hash``, ``text`` and the ``carried`` columns."""
+    return docs.select(*_key_columns(), text_column().alias("text"), *carried)
 
 
 def text_column() -> Column:
