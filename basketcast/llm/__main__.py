@@ -14,6 +14,9 @@ JOBS = (
     queries.deduplicated_substrings,
     queries.page_texts,
     queries.near_duplicate_groups,
+    queries.resampled_documents,
+    queries.hard_negatives,
+    queries.token_counts,
 )
 
 if __name__ == "__main__":

@@ -12,19 +12,25 @@ from pyspark.sql import functions as F
 from basketcast.llm.context_mixing import fit_mixing_model, score_texts
 from basketcast.llm.corpus import in_fold, read_table, read_texts, span_words, words_of
 from basketcast.llm.decontamination import find_contamination
+from basketcast.llm.hard_negatives import mine_hard_negatives
 from basketcast.llm.jaccard_join import jaccard_components
 from basketcast.llm.language import fit_languages, identify_language
 from basketcast.llm.line_dedup import deduplicate_lines
 from basketcast.llm.packing import pack_documents
 from basketcast.llm.page_differencing import extract_main_text
 from basketcast.llm.quality import apply_quality_rules, fit_quality_rules
+from basketcast.llm.resampling import draw, fit_importance, importance_weights
 from basketcast.llm.scratch import scratch_tables
 from basketcast.llm.substring_dedup import deduplicate_substrings
+from basketcast.llm.token_counts import count_tokens
 from basketcast.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from basketcast.llm.unigrams import unigram_scores
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+COUNTING_TOKENIZER_FILE = "byte_bpe_50k.json"
+TOKEN_LIMIT = 512
 TOXIC_FROM = 0.7
+ANCHOR_EVERY = 50
 
 # The documents that each model is tested on and never learns from, as arguments of ``in_fold``.
 TOXICITY_TEST_FOLD = (3, 1)
@@ -83,9 +89,8 @@ def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
 
     The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
     """
-    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     checksum = F.crc32("ids").alias("ids_crc32")
-    pieces = pack_documents(docs, tokenizer)
+    pieces = pack_documents(docs, _tokenizer(TOKENIZER_FILE, tokenizer_dir))
     return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
 
 
@@ -239,3 +244,87 @@ reach AS (
 SELECT doc_id, len(members) AS n_shingles, min(other) AS component_id, count(*) AS component_size
 FROM sets JOIN reach USING (doc_id) GROUP BY ALL
 """
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark, and its rank in a 5% sample drawn by it."""
+    docs = read_texts(spark, data_dir)
+    model = fit_importance(docs, read_table(spark, data_dir, "benchmark"))
+    drawn = draw(importance_weights(docs, model))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+RESAMPLED_DOCUMENTS_SQL = r"""
+WITH texts AS (
+    SELECT is_target, doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (SELECT false AS is_target, doc_id, text FROM documents
+          UNION ALL SELECT true, NULL, text FROM benchmark)),
+grams AS (
+    SELECT is_target, doc_id, unnest(
+        [array_to_string(words[i:i + n - 1], ' ') FOR i IN range(1, len(words) - n + 2)]) AS gram
+    FROM texts, range(1, 4) sizes (n)),
+features AS MATERIALIZED (SELECT is_target, doc_id, crc32(gram) % 10000 AS bucket FROM grams),
+counts AS (
+    SELECT bucket, count(*) FILTER (is_target)::DOUBLE AS t, count(*)::DOUBLE - t AS s
+    FROM features GROUP BY bucket),
+gains AS (
+    SELECT bucket, floor(1000 * ln((t + 1) * (sum(s) OVER () + 10000)
+                                   / ((s + 1) * (sum(t) OVER () + 10000)))) AS gain
+    FROM counts),
+weights AS (
+    SELECT doc_id, count(*) AS n, sum(gain)::BIGINT AS total
+    FROM features JOIN gains USING (bucket) WHERE NOT is_target GROUP BY doc_id),
+scores AS (
+    SELECT doc_id, len(words) >= 20 AS eligible, coalesce(n, 0) AS n_features,
+        coalesce(total, 0) AS weight, weight + floor(-1000 * ln(-ln(
+            (('0x' || sha256('42:' || doc_id)[1:8])::BIGINT + 0.5::DOUBLE) / 4294967296)))::BIGINT
+            AS score
+    FROM texts LEFT JOIN weights USING (doc_id) WHERE NOT is_target)
+SELECT doc_id, n_features, weight, score, CASE
+    WHEN eligible AND row_number() OVER best <= 5 * count(*) OVER (PARTITION BY eligible) // 100
+    THEN row_number() OVER best END AS rank
+FROM scores WINDOW best AS (PARTITION BY eligible ORDER BY score DESC, doc_id)
+"""
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, its five best positives with three hard negatives each."""
+    return training_triples(read_table(spark, data_dir, "embeddings"))
+
+
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """Mine all rows for the anchors, which are the rows whose id is a multiple of fifty."""
+    return mine_hard_negatives(embeddings, F.col("vec_id") % ANCHOR_EVERY == 0)
+
+
+HARD_NEGATIVES_SQL = """
+WITH points AS (
+    SELECT vec_id, label, [floor(256 * x::DOUBLE) FOR x IN embedding] AS v FROM embeddings
+    WHERE label IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)),
+scores AS (
+    SELECT a.vec_id AS anchor_id, b.vec_id, a.label = b.label AS alike,
+        list_dot_product(a.v, b.v)::BIGINT AS score
+    FROM points a JOIN points b ON a.vec_id <> b.vec_id WHERE a.vec_id % 50 = 0),
+positives AS (
+    FROM scores WHERE alike
+    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5)
+SELECT anchor_id, p.vec_id AS positive_id, row_number() OVER (
+        PARTITION BY anchor_id, p.vec_id ORDER BY n.score DESC, n.vec_id)::INT AS rank,
+    n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
+FROM positives p JOIN scores n USING (anchor_id)
+WHERE NOT n.alike AND 100 * n.score BETWEEN 50 * p.score AND 95 * p.score
+QUALIFY rank <= 3
+"""
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's bytes and byte-level BPE tokens, and whether it has more than 512."""
+    counted = count_tokens(read_texts(spark, data_dir), _tokenizer(COUNTING_TOKENIZER_FILE))
+    over_limit = (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit")
+    return counted.select("doc_id", "n_bytes", "n_tokens", over_limit)
+
+
+def _tokenizer(name: str, folder: str | None = None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
