@@ -68,19 +68,22 @@ def with_computed(
     schema: str,
     limit: int = SLICE_BYTES,
     source: Column | None = None,
+    along_with: Sequence[str] = (),
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` derives from each slice of texts.
 
-    Only the text, or the ``source`` column in its place, is sent to Python.
+    Only the text, or the ``source`` column in its place, is sent to Python. Columns named in
+    ``along_with`` go too, as further arguments.
     """
     fields = to_arrow_schema(T.StructType.fromDDL(schema))
 
     @F.arrow_udf(schema)
-    def computed(texts: pa.Array) -> pa.Array:
-        parts = [_conform(compute(texts[part]), fields) for part in slices(texts, limit)]
+    def computed(*columns: pa.Array) -> pa.Array:
+        cut = ([column[part] for column in columns] for part in slices(columns[0], limit))
+        parts = [_conform(compute(*arguments), fields) for arguments in cut]
         return pa.concat_arrays([part.to_struct_array() for part in parts])
 
-    result = computed(text_column() if source is None else source)
+    result = computed(text_column() if source is None else source, *along_with)
     return rows.withColumns({name: result[name] for name in fields.names})
 
 

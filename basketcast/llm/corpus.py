@@ -72,15 +72,21 @@ def join_results(docs: DataFrame, results: DataFrame, how: str) -> tuple[DataFra
 
     Returns the joined rows and the struct column that holds each row's result.
     """
-    name, taken = "result", {column.lower() for column in docs.columns}
-    while name in taken:
-        name += "_"
+    name = unused_name(docs, "result")
     doc_id, text_hash = _key_columns()
     result = F.col(name)
     same = doc_id.eqNullSafe(result.doc_id) & (text_hash == result.text_hash)
     return docs.join(results.select(F.struct("*").alias(name)), same, how), result
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """``name``, lengthened until none of the columns has it."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def _key_columns() -> tuple[Column, Column]:
     doc_id = F.col("doc_id").cast("long")
     return doc_id.alias("doc_id"), F.xxhash64(text_column()).alias("text_hash")

@@ -19,13 +19,15 @@ from pyspark.sql import functions as F
 
 from basketcast.llm.arrays import bounds_of, lists, run_bounds, sorted_distinct
 from basketcast.llm.batches import Columns, collect_arrays, count_keys, with_computed
-from basketcast.llm.corpus import keyed
+from basketcast.llm.corpus import keyed, text_column, unused_name
 from basketcast.llm.labels import labelled_sample
 from basketcast.llm.words import ALPHANUMERIC, Words, scramble, shingles, split_words
+from basketcast.operators.skew import salted_join
 from basketcast.sources.workspace import materialize
 
 # A word counts as three terms: itself and two stems, which carry evidence over to unseen endings.
 TERM_BYTES = (None, 6, 4)
+TERM_BITS = 47
 
 # The prior over a term's shares of toxic and clean texts mixes two Dirichlets. Nearly all terms are
 # neutral and have the shares of the corpus; the others start from these pseudo-counts.
@@ -43,12 +45,16 @@ RESULT = """score double, e_value double,
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Hashed terms with their log-odds, the cost of a word, and the decay of chance scores."""
+    """Hashed terms with their log-odds, the cost of a word, and the decay of chance scores.
+
+    If there are more terms than may be broadcast, the table ``rare_terms`` holds the others.
+    """
 
     terms: np.ndarray
     log_odds: np.ndarray
     word_cost: float
     decay: float
+    rare_terms: DataFrame | None = None
 
 
 class Segment(NamedTuple):
@@ -64,15 +70,15 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 200_000,
-    max_terms: int = 200_000,
+    broadcast_terms: int = 200_000,
     word_cost: float = 0.02,
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` documents that ``labels.toxic`` marks as 0 or 1.
 
     Terms count once per text, and a group of near copies about once, so that neither repetition nor
     copying makes a harmless word look toxic. Without examples of both kinds the model is empty, and
-    every text scores 0. The model is broadcast, so of the terms that lean towards toxic texts it
-    keeps the ``max_terms`` that the most of those texts have.
+    every text scores 0. All terms that lean towards toxic texts are kept. The ``broadcast_terms``
+    most frequent go to every task and the others are joined, so that number never changes a score.
     """
     examples = labelled_sample(keyed(docs), labels, "toxic", max_examples)
     tallies = count_keys(_without_copies(examples, max_examples), _labelled_terms)
@@ -87,17 +93,26 @@ def fit_toxicity(
 
     least_toxic = (F.col("clean") - 1) * (MIN_ODDS_RATIO * all_toxic / all_clean)
     leaning = counts.where(F.col("toxic") >= F.greatest(least_toxic, F.lit(2)))
-    terms, toxic, clean = collect_arrays(leaning.orderBy(F.desc("toxic"), "term").limit(max_terms))
     base_rate = all_toxic / (all_toxic + all_clean)
-    log_odds = term_log_odds(toxic, clean, base_rate)
+    # Terms with equal counts score alike, and the sample's size bounds how many counts there are.
+    toxic, clean, alike = collect_arrays(leaning.groupBy("toxic", "clean").count())
 
     # What each clean text would score if it had not been learned from, and the worst term once.
     unseen = term_log_odds(toxic, np.maximum(clean - 1, 0), base_rate)
-    chance_scores = np.append(unseen, log_odds.max(initial=0))
-    chances = np.append(clean, 1) * len(TERM_BYTES) / all_clean
-    telling = log_odds > word_cost
+    chance_scores = np.append(unseen, term_log_odds(toxic, clean, base_rate).max(initial=0))
+    chances = np.append(clean * alike, 1) * len(TERM_BYTES) / all_clean
     decay = _decay(chance_scores, chances, word_cost)
-    return ToxicityModel(terms[telling], log_odds[telling], word_cost, decay)
+
+    @F.arrow_udf("double")
+    def log_odds_of(toxic: pa.Array, clean: pa.Array) -> pa.Array:
+        return pa.array(term_log_odds(toxic.to_numpy(), clean.to_numpy(), base_rate))
+
+    scored = leaning.withColumn("log_odds", log_odds_of("toxic", "clean"))
+    telling = materialize(scored.where(F.col("log_odds") > word_cost))
+    head = telling.orderBy(F.desc("toxic"), "term").limit(broadcast_terms)
+    terms, log_odds = collect_arrays(head.select("term", "log_odds"))
+    rare = materialize(telling.exceptAll(head)) if len(terms) == broadcast_terms else None
+    return ToxicityModel(terms, log_odds, word_cost, decay, rare)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, significance: float = 0.005) -> DataFrame:
@@ -106,14 +121,18 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, significance: float =
     ``e_value`` is how often a clean text of that length would hold segments as strong, and
     ``score``, from 0 to 1, is one half where it equals ``significance``. ``passages`` are the word
     ranges, end excluded, that are significant by themselves. A text without any suspect word, such
-    as a null or empty one, has score 0 and a null ``e_value``.
+    as a null or empty one, has score 0 and a null ``e_value``. Of overlapping ranges that score
+    alike the shortest is the passage, and equal texts get equal results.
     """
     lexicon = docs.sparkSession.sparkContext.broadcast((model.terms, np.append(model.log_odds, 0)))
     word_cost, decay = model.word_cost, model.decay
 
-    def score(texts: pa.Array) -> Columns:
-        known, log_odds = pa.array(lexicon.value[0]), lexicon.value[1]
-        words = _words(texts)
+    def score(texts: pa.Array, joined: pa.Array | None = None) -> Columns:
+        known, log_odds = lexicon.value
+        if joined is not None:
+            own = (field.to_numpy() for field in joined.flatten().flatten())
+            known, log_odds = map(np.append, own, (known, log_odds))
+        known, words = pa.array(known), _words(texts)
         found = [pc.index_in(terms, known).fill_null(-1).to_numpy() for terms in _terms(words)]
         gains = np.maximum.reduce([log_odds[entry] for entry in found]) - word_cost
         suspects = np.flatnonzero(gains > 0)
@@ -129,7 +148,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, significance: float =
             results[text] = (significance / (significance + e_value), e_value, passages)
         return list(zip(*results))
 
-    return with_computed(docs, score, RESULT)
+    if model.rare_terms is None:
+        return with_computed(docs, score, RESULT)
+    name = unused_name(docs, "rare_terms")
+    joined = _with_rare_terms(docs, model.rare_terms, name)
+    return with_computed(joined, score, RESULT, along_with=[name]).drop(name)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
@@ -213,13 +236,32 @@ def _decay(scores: np.ndarray, chances: np.ndarray, word_cost: float) -> float:
     return high
 
 
+def _with_rare_terms(docs: DataFrame, rare_terms: DataFrame, name: str) -> DataFrame:
+    """Add, under ``name``, those rows of ``rare_terms`` whose term each text has."""
+
+    def distinct_terms(texts: pa.Array) -> Columns:
+        words = _words(texts)
+        present = sorted_distinct((words.owners() << TERM_BITS | np.stack(_terms(words))).ravel())
+        owners, terms = np.divmod(present, 2**TERM_BITS)
+        return [lists(np.bincount(owners, minlength=len(texts)), terms)]
+
+    text_hash = F.xxhash64(text_column()).alias("text_hash")
+    needs = with_computed(docs.select("text"), distinct_terms, "terms array<long>")
+    needs = materialize(needs.select(text_hash, "terms"))
+    pairs = needs.select("text_hash", F.explode("terms").alias("term"))
+    by_text = salted_join(pairs, rare_terms, ["term"], "inner").groupBy("text_hash")
+    found = by_text.agg(F.collect_set(F.struct("term", "log_odds")).alias(name))
+    carried = docs.select(F.struct("*").alias("doc"), text_hash)
+    return salted_join(carried, found, ["text_hash"], census=needs).select("doc.*", name)
+
+
 def _words(texts: pa.Array) -> Words:
     return split_words(pc.utf8_lower(texts), ALPHANUMERIC)
 
 
 def _terms(words: Words) -> list[np.ndarray]:
-    """The terms of each word as hashes of 47 bits, which leaves room for a row number."""
-    return [(words.hashes(size) >> 17).view(np.int64) for size in TERM_BYTES]
+    """The terms of each word as hashes that are short enough to leave room for a row number."""
+    return [(words.hashes(size) >> 64 - TERM_BITS).view(np.int64) for size in TERM_BYTES]
 
 
 def _labelled_terms(batch: pa.RecordBatch) -> np.ndarray:

@@ -25,7 +25,7 @@ def insulting(rng: random.Random, count: int) -> str:
 
 
 @pytest.fixture(scope="module")
-def model(spark):
+def examples(spark):
     """A third of the examples are near copies of one toxic text, whose other words are harmless."""
     rng = random.Random(4)
     texts = [prose(rng, 200) for _ in range(180)] + [insulting(rng, 200) for _ in range(30)]
@@ -34,7 +34,12 @@ def model(spark):
     labels = [(number, int(number >= 180)) for number in range(len(texts))]
     labels += [(None, 1), (9000, 1), (9002, 0), (9005, None), (0, 0)]
     docs = documents(spark, [*enumerate(texts), *odd_rows()])
-    return toxicity.fit_toxicity(docs, table(spark, labels, LABELS))
+    return docs, table(spark, labels, LABELS)
+
+
+@pytest.fixture(scope="module")
+def model(examples):
+    return toxicity.fit_toxicity(*examples)
 
 
 @settings(deadline=None, database=None, max_examples=500)
@@ -85,6 +90,13 @@ def test_odd_rows_are_scored_and_pass_the_filter_unchanged(spark, model):
     assert in_order(kept.collect()) == in_order(documents(spark, odd_rows()).collect())
 
 
+def test_scores_do_not_depend_on_how_many_terms_are_broadcast(examples, model):
+    joined = toxicity.fit_toxicity(*examples, broadcast_terms=1)
+    assert len(model.terms) == 1 + joined.rare_terms.count() > 3
+    whole, split = (toxicity.score_toxicity(examples[0], m).collect() for m in (model, joined))
+    assert in_order(split) == in_order(whole)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "zwack zwack")]], ids=["empty", "one kind"])
 def test_without_both_kinds_of_example_nothing_is_toxic(spark, rows):
     docs = documents(spark, rows)
