@@ -30,11 +30,12 @@ SEQUENCES_PER_SHARD = 2**32
 class Capacity:
     """What a sequence may hold, and how much each residual counts when sequences are compared.
 
-    ``attention`` is a share of the cost of a single piece that fills the sequence.
+    ``attention`` is a share of the cost of a single piece that fills the sequence. Without a limit
+    on ``documents``, there may be as many as tokens.
     """
 
     tokens: int = 2048
-    documents: int = 256
+    documents: int | None = None
     attention: float = 1.0
     weights: tuple[float, float, float] = (1.0, 0.001, 0.001)
 
@@ -45,7 +46,8 @@ class Capacity:
     @property
     def limits(self) -> tuple[int, int, int]:
         """The three capacities in their own units."""
-        return self.tokens, self.documents, int(self.attention * self.tokens**2)
+        documents = self.tokens if self.documents is None else self.documents
+        return self.tokens, documents, int(self.attention * self.tokens**2)
 
     @property
     def longest_piece(self) -> int:
@@ -64,7 +66,7 @@ def pack_documents(
 
     The other columns are those of ``token_pieces``; only documents longer than a sequence can hold
     are cut. Pieces are dealt evenly to as many shards as the corpus needs, and a task packs
-    ``pool_size`` of them at a time.
+    ``pool_size`` of them at a time. A pool's emptiest sequences are packed again with the next.
 
     Every row is packed, also a repeated one or one with a null id. A null or empty text is a piece
     of just ``end_id``. Among equally good sequences the one opened first is taken.
@@ -80,8 +82,7 @@ def pack_documents(
 
     def place(batches: Batches) -> Iterator[Columns]:
         first_id = TaskContext.get().partitionId() * SEQUENCES_PER_SHARD
-        for pool in _pools(batches, capacity.tokens, pool_size):
-            sequences, offsets = best_fit(pool["length"].to_numpy(), capacity)
+        for pool, sequences, offsets in packed_pools(batches, capacity, pool_size):
             placed = pool.append_column("sequence_id", [first_id + sequences])
             yield from (b.columns for b in placed.append_column("offset", [offsets]).to_batches())
             first_id += int(sequences.max()) + 1
@@ -123,17 +124,29 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.nd
     return sequences, offsets
 
 
-def _pools(batches: Batches, full_length: int, pool_size: int) -> Iterator[pa.Table]:
-    """Pools of at most ``pool_size`` pieces. Pieces that fill a sequence need not wait in one."""
+def packed_pools(
+    batches: Batches, capacity: Capacity, pool_size: int
+) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
+    """Groups of pieces with their sequences and offsets, packed ``pool_size`` at a time.
+
+    Pieces that fill a sequence need not wait in a pool. The emptiest sequences of a pool, up to
+    half of its pieces, are not closed but dissolved into the next.
+    """
     waiting = []
     for batch in batches:
-        full = pc.equal(batch["length"], full_length)
-        if full.true_count:
-            yield pa.Table.from_batches([batch.filter(full)])
-        pool = pa.Table.from_batches([*waiting, batch.filter(pc.invert(full))])
-        while len(pool) >= pool_size:
-            yield pool[:pool_size]
-            pool = pool[pool_size:]
-        waiting = [part for part in pool.to_batches() if len(part)]
+        full = pc.equal(batch["length"], capacity.tokens)
+        if count := full.true_count:
+            yield pa.table(batch.filter(full)), np.arange(count), np.zeros(count, np.int64)
+        queue = pa.Table.from_batches([*waiting, batch.filter(pc.invert(full))])
+        while len(queue) >= pool_size:
+            pool, lengths = queue[:pool_size], queue["length"][:pool_size].to_numpy()
+            sequences, offsets = best_fit(lengths, capacity)
+            emptiest = np.argsort(np.bincount(sequences, lengths), kind="stable")
+            reopened = emptiest[np.cumsum(np.bincount(sequences)[emptiest]) <= pool_size // 2]
+            closed = ~np.isin(sequences, reopened)
+            yield pool.filter(closed), sequences[closed], offsets[closed]
+            queue = pa.concat_tables([pool.filter(~closed), queue[pool_size:]])
+        waiting = [part for part in queue.to_batches() if len(part)]
     if waiting:
-        yield pa.Table.from_batches(waiting)
+        last = pa.Table.from_batches(waiting)
+        yield last, *best_fit(last["length"].to_numpy(), capacity)

@@ -14,7 +14,13 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from basketcast.llm import queries, tokens
-from basketcast.llm.packing import Capacity, assemble_sequences, best_fit, pack_documents
+from basketcast.llm.packing import (
+    Capacity,
+    assemble_sequences,
+    best_fit,
+    pack_documents,
+    packed_pools,
+)
 from tests.llm.corpora import documents, in_order, odd_rows, prose
 
 TOKENIZERS = Path(os.environ["TOKENIZER_DIR"])
@@ -72,6 +78,31 @@ def test_every_constraint_holds(lengths, most_documents, attention):
     assert_valid(*best_fit(np.array(lengths, int), capacity), lengths, capacity)
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(1, 45)), st.sampled_from([2, 4, 64]), st.sampled_from([0.5, 1.0]))
+def test_placement_equals_trying_every_sequence_in_turn(lengths, most_documents, attention):
+    # With powers of two as limits and weights, all norms are exact and so are their ties.
+    capacity, rooms, expected = Capacity(64, most_documents, attention, (1, 0.5, 2)), [], {}
+    for piece, length in sorted(enumerate(lengths), key=lambda entry: -entry[1]):
+        left = [room - [length, 1, length**2] for room in [*rooms, np.array(capacity.limits)]]
+        norms = [(room / capacity.limits) ** 2 @ capacity.weights for room in left]
+        fitting = [n for n in range(len(rooms)) if left[n].min() >= 0]
+        chosen = expected[piece] = min(fitting, key=norms.__getitem__, default=len(rooms))
+        rooms[chosen : chosen + 1] = [left[chosen]]
+    assert dict(enumerate(best_fit(np.array(lengths, int), capacity)[0])) == expected
+
+
+def test_ten_thousand_empty_texts_fill_five_sequences(spark):
+    packed = pack_documents(documents(spark, [(n, "") for n in range(10_000)]), WORD_BPE)
+    assert packed.select("sequence_id").distinct().count() == 5
+
+
+def test_what_a_pool_leaves_part_filled_is_filled_from_the_next():
+    pools = packed_pools(iter([pa.record_batch({"length": [10] * 40})] * 25), Capacity(100), 25)
+    sizes = [np.unique(sequences, return_counts=True)[1] for _, sequences, _ in pools]
+    assert np.concatenate(sizes).tolist() == [10] * 100
+
+
 def test_the_weights_decide_between_sequences_that_fit():
     lengths = np.array([70, 40, 40, 10])
     by_tokens, _ = best_fit(lengths, Capacity(100, weights=(1, 0, 0)))
