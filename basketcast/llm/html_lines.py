@@ -1,8 +1,10 @@
-"""Reading a web page into lines of text, one for each block, as far as its markup tells."""
+"""Reading a web page into lines of text, one for each block, with what its markup says of them."""
 
 import re
 from collections import Counter
+from collections.abc import Callable, Iterable
 from html.parser import HTMLParser
+from itertools import groupby
 from typing import NamedTuple
 
 import xxhash
@@ -32,63 +34,111 @@ ENDS = {
 FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies footer header masthead menu nav navbar
-    navigation newsletter notice popup promo related share sidebar social sponsor sponsored
-    subscribe""".split()
+    complementary consent contentinfo cookie cookies newsletter notice popup promo related share
+    social sponsor sponsored subscribe""".split()
 )
+# These name furniture too, but also boxes that hold the article beside it: "content-sidebar-wrap".
+LAYOUT_WORDS = frozenset("footer header masthead menu nav navbar navigation sidebar".split())
 # Words that make a class name describe an element rather than name it, as in "has-sidebar".
-QUALIFIERS = frozenset("category has no tag with without".split())
+QUALIFIERS = frozenset("category closed disabled enabled has no open tag with without".split())
 
-ELSEWHERE, IN_MAIN, IN_ARTICLE = range(3)
-# Why an element's text is skipped, from the weakest reason to the strongest.
-NOT_SKIPPED, IN_FORM, IN_FURNITURE, OUT_OF_SIGHT = range(4)
+# Why an element looks like furniture, from the weakest reason to the strongest.
+NOT_SUSPECT, IN_BOX, IN_FURNITURE, OUT_OF_SIGHT = range(4)
+# An article inside a form, a layout box or another article counts only if there is no better one.
+NO_ARTICLE, INNER_ARTICLE, ARTICLE = range(3)
 MAX_LINK_SHARE = 0.8
 
+# What the markup says of a line: that it is furniture, nothing, or that it is an article's prose.
+FURNITURE, UNDECIDED, PROSE_OF_ARTICLE = -1, 0, 1
+
 
 class Line(NamedTuple):
-    """A block's text, and a hash of it together with the elements around it.
+    """A block's text, the ``key`` by which it is aligned, and the ``evidence`` of the markup.
 
-    It is ``declared`` if the markup itself says that it is prose of the article.
+    The key is a hash of the text and the elements around it. Adverts and menus change from page to
+    page, so what looks like furniture goes by those elements alone, and has a negative key.
     """
 
     text: str
     key: int
-    declared: bool
+    evidence: int
 
 
 class _Element(NamedTuple):
     tag: str
     block: int
     path: int
-    region: int
-    skipped: int
+    in_main: bool
+    article: int
+    suspect: int
     link: bool
     prose: bool
 
 
+class _Block(NamedTuple):
+    text: str
+    element: _Element
+    suspect: bool
+
+
 def read_lines(html: str | None) -> list[Line]:
-    """The lines that may be main text, in page order, with references decoded and spaces folded.
+    """All lines that a reader sees, in page order, with references decoded and spaces folded.
 
-    Left out are unseen and hidden elements, declared furniture, lines that are just links, and, if
-    the page marks an article or main part, everything outside it. Some sites wrap the whole page in
-    a form, or in a box named after its sidebar, so a declared main part counts even inside
-    furniture, and an article inside a form. Broken markup is read roughly as a browser reads it.
+    Evidence of furniture is a telling tag or name, a line of nothing but links, or a place outside
+    the main part and the article. A run of such lines in one place, like a menu, is a single line.
+    Broken markup is read roughly as a browser reads it.
     """
     reader = _Reader()
     reader.feed(html or "")
     reader.close()
     reader.end_line()
-    innermost = max((region for region, _ in reader.lines), default=ELSEWHERE)
-    return [line for region, line in reader.lines if region == innermost]
+    is_content = _content_test([block for block in reader.blocks if not block.suspect])
+
+    def placed(block: _Block) -> int | None:
+        return ~block.element.path if block.suspect or not is_content(block.element) else None
+
+    lines = []
+    for place, blocks in groupby(reader.blocks, placed):
+        if place is not None:
+            lines.append(Line(" ".join(block.text for block in blocks), place, FURNITURE))
+            continue
+        for text, element, _ in blocks:
+            evidence = PROSE_OF_ARTICLE if element.article and element.prose else UNDECIDED
+            lines.append(Line(text, _hash(text, element.path), evidence))
+    return lines
+
+
+def _content_test(blocks: list[_Block]) -> Callable[[_Element], bool]:
+    """Where a page's content lies, going by how much text its main part and its articles hold.
+
+    Articles without the headline that hold less than the text around them are mere teasers.
+    """
+
+    def size(chosen: Iterable[_Block]) -> int:
+        return sum(len(block.text) for block in chosen)
+
+    main = [block for block in blocks if block.element.in_main]
+    elsewhere = (b for b in blocks if b.element.article == ARTICLE and not b.element.in_main)
+    only_main = bool(main) and size(main) >= size(elsewhere)
+    blocks = main if only_main else blocks
+
+    kind = max((block.element.article for block in blocks), default=NO_ARTICLE)
+    articles = [block for block in blocks if block.element.article == kind]
+    around = (block for block in blocks if not block.element.article)
+    if size(articles) < size(around) and all(block.element.tag != "h1" for block in articles):
+        kind = NO_ARTICLE
+    if only_main:
+        return lambda element: element.in_main and element.article in (kind, NO_ARTICLE)
+    return lambda element: element.article == kind or element.tag == "h1" and not element.article
 
 
 class _Reader(HTMLParser):
     def __init__(self):
         super().__init__()
-        self.open = [_Element("", 0, 0, ELSEWHERE, NOT_SKIPPED, False, False)]
+        self.open = [_Element("", 0, 0, False, NO_ARTICLE, NOT_SUSPECT, False, False)]
         self.open_tags = Counter()
         self.parts, self.link_chars = [], 0
-        self.lines = []
+        self.blocks = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -112,33 +162,29 @@ class _Reader(HTMLParser):
                     break
 
     def handle_data(self, data: str) -> None:
-        if not self.open[-1].skipped:
+        if self.open[-1].suspect != OUT_OF_SIGHT:
             self.parts.append(data)
             if self.open[-1].link:
                 self.link_chars += sum(map(len, data.split()))
 
     def child(self, tag: str, attributes: dict[str, str | None]) -> _Element:
-        parent, role = self.open[-1], attributes.get("role")
-        region, skipped = parent.region, parent.skipped
-        is_main = "main" in (tag, role)
-        if tag == "article" or role == "article" or attributes.get("itemprop") == "articleBody":
-            region, skipped = IN_ARTICLE, NOT_SKIPPED if skipped == IN_FORM else skipped
-        elif is_main:
-            region = max(region, IN_MAIN)
-        if skipped == OUT_OF_SIGHT or _is_unseen(tag, attributes):
-            skipped = OUT_OF_SIGHT
-        elif is_main:
-            skipped = NOT_SKIPPED
-        elif skipped == IN_FURNITURE or _is_furniture(tag, attributes, region):
-            skipped = IN_FURNITURE
-        elif tag == "form":
-            skipped = IN_FORM
-        link = parent.link or tag == "a" and "href" in attributes
-        if tag not in BLOCKS:
-            return _Element(tag, parent.block, parent.path, region, skipped, link, parent.prose)
-        path = xxhash.xxh3_64_intdigest(tag.encode(), parent.path)
-        prose = tag in PROSE and "class" not in attributes or tag == "article"
-        return _Element(tag, len(self.open), path, region, skipped, link, prose)
+        _, block, path, in_main, article, suspect, link, prose = self.open[-1]
+        link = link or tag == "a" and "href" in attributes
+        if _is_unseen(tag, attributes):
+            suspect = OUT_OF_SIGHT
+        if tag in BLOCKS:
+            block, path = len(self.open), _hash(tag, path)
+            prose = tag in PROSE and "class" not in attributes or tag == "article"
+
+        kinds = tag, attributes.get("role"), attributes.get("itemprop")
+        if "main" in kinds and suspect != OUT_OF_SIGHT:
+            in_main, suspect = True, NOT_SUSPECT
+        elif tag in BLOCKS:
+            if "article" in kinds or "articleBody" in kinds and not article:
+                article = INNER_ARTICLE if article or suspect else ARTICLE
+                suspect = NOT_SUSPECT if suspect == IN_BOX else suspect
+            suspect = max(suspect, _suspicion(tag, attributes, article))
+        return _Element(tag, block, path, in_main, article, suspect, link, prose)
 
     def close_from(self, depth: int) -> None:
         while len(self.open) > depth:
@@ -148,11 +194,11 @@ class _Reader(HTMLParser):
         if not self.parts:
             return
         text, block = " ".join("".join(self.parts).split()), self.open[self.open[-1].block]
-        declared = block.prose and block.region != ELSEWHERE
+        may_be_a_link = block.prose and (block.in_main or block.article)
         just_links = self.link_chars > MAX_LINK_SHARE * (len(text) - text.count(" "))
-        if text and (declared or not just_links):
-            key = xxhash.xxh3_64_intdigest(text.encode(), block.path) >> 1
-            self.lines.append((block.region, Line(text, key, declared)))
+        if text:
+            suspect = block.suspect != NOT_SUSPECT or just_links and not may_be_a_link
+            self.blocks.append(_Block(text, block, suspect))
         self.parts, self.link_chars = [], 0
 
 
@@ -164,16 +210,21 @@ def _is_unseen(tag: str, attributes: dict[str, str | None]) -> bool:
     return "hidden" in attributes or "display:none" in style
 
 
-def _is_furniture(tag: str, attributes: dict[str, str | None], region: int) -> bool:
-    """Whether an element's tag or name says that it is furniture. An article's header is not."""
+def _suspicion(tag: str, attributes: dict[str, str | None], article: int) -> int:
+    """How strongly a block's tag or name says that it is furniture. An article's header is not."""
     if tag in FURNITURE_TAGS:
-        return tag != "header" or region != IN_ARTICLE
-    if not attributes or tag in ("html", "body"):
-        return False
-    # The id of a heading or paragraph is an anchor made from its words, not a name for its kind.
-    naming = ("class", "role") if tag in PROSE else ("class", "id", "role")
-    for name in " ".join(attributes.get(source) or "" for source in naming).lower().split():
-        words = set(re.findall("[a-z]+", name)) - ({"header"} if region == IN_ARTICLE else set())
-        if words & FURNITURE_WORDS and not words & QUALIFIERS:
-            return True
-    return False
+        return NOT_SUSPECT if tag == "header" and article else IN_FURNITURE
+    words = set()
+    if attributes and tag not in ("html", "body"):
+        # The id of a heading or paragraph is an anchor made of its words, not a name for its kind.
+        naming = ("class", "role") if tag in PROSE else ("class", "id", "role")
+        for name in " ".join(attributes.get(source) or "" for source in naming).lower().split():
+            if QUALIFIERS.isdisjoint(parts := re.findall("[a-z]+", name)):
+                words.update(part for part in parts if part != "header" or not article)
+    if words & FURNITURE_WORDS:
+        return IN_FURNITURE
+    return IN_BOX if tag == "form" or tag != "article" and words & LAYOUT_WORDS else NOT_SUSPECT
+
+
+def _hash(text: str, seed: int) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode(), seed) >> 1

@@ -4,25 +4,24 @@ Pages that lie next to each other by URL path are mostly made from one template.
 lines by longest common subsequence reveals that template, whatever its markup, and the shared lines
 are deleted.
 
-Differencing alone is wrong in two ways, which the markup mends where it can. Adverts and menus that
-change from page to page are never shared, so declared furniture is dropped when a page is read. And
-two articles may well share a paragraph, so declared prose of an article is never deleted.
+All visible lines are aligned. The markup is a second opinion where alignment alone would be wrong:
+two articles may well share a paragraph, and a neighbour may lack a piece of furniture, such as
+reader comments.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketcast.llm.batches import Batches, Columns, map_batches, with_computed
-from basketcast.llm.html_lines import read_lines
-from basketcast.llm.scratch import store_at
+from basketcast.llm.html_lines import FURNITURE, PROSE_OF_ARTICLE, read_lines
+from basketcast.llm.scratch import scratch_tables
 from basketcast.operators.running import previous_values
 from basketcast.operators.skew import salted_join
-from basketcast.sources.files import child
-from basketcast.sources.workspace import resolve_output
+from basketcast.sources.workspace import materialize
 
 HOST_AND_PATH = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#]*)([^?#]*)"
 
@@ -31,23 +30,37 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and the main ``text`` of every row, its lines joined by blank lines.
 
     A page is compared with the one before and the one after it on its host, or just with the one
-    that shares more folders of its path. It loses the lines that it shares with each of them.
-
-    Copies of a page count as one, and a neighbour that has all of a page's lines is ignored. A page
-    without a neighbour or a usable URL is judged by its markup alone. Null or empty ``html`` gives
-    an empty text. Pages are read once, into a table in the shared folder.
+    that shares more folders of its path. It loses the ``n_shared`` lines that it shares with each
+    of them, unless they are prose of its article, and then ``n_marked`` more that only the markup
+    shows to be furniture.
+
+    Copies of a page count as one, and a neighbour that has all of a page's content is ignored. A
+    page without a neighbour or a usable URL is judged by its markup alone. Null or empty ``html``
+    gives an empty text. Pages are read twice, first for the hashes of their lines alone, so that
+    their texts are never stored and shuffled only once.
     """
     parsed = _parse(pages)
-    parsed = store_at(parsed, child(resolve_output(pages.sparkSession, None), "page_lines"))
-
-    # A page whose lines are all declared cannot lose any, so its text need not be shuffled.
-    removable = F.array_contains("declared", False)
-    judged = salted_join(parsed.where(removable), _shared_lines(parsed), ["layout"])
-    all_lines = F.sequence(F.lit(0), F.size("texts") - 1)
-    deleted = F.filter(F.coalesce("shared", F.array()), lambda line: ~F.col("declared")[line])
-    kept = F.transform(F.array_except(all_lines, deleted), lambda line: F.col("texts")[line])
-    both = judged.withColumn("texts", kept).drop("shared").unionByName(parsed.where(~removable))
-    return both.select("page_id", "url", F.array_join("texts", "\n\n").alias("text"))
+    with scratch_tables(pages.sparkSession) as store:
+        first = F.min(F.struct("path", "url", "host", "keys")).alias("first")
+        layouts = parsed.groupBy("layout").agg(first, F.count("*").alias("copies"))
+        layouts = store(layouts.select("layout", "copies", "first.*"))
+        verdicts = layouts.select("layout", "copies").join(_shared_lines(layouts), "layout", "left")
+        verdicts = materialize(verdicts)
+
+    def lines_where(lines: Column, test: Callable[[Column], Column]) -> Column:
+        return F.filter(lines, lambda line: test(F.col("evidence")[line]))
+
+    judged = salted_join(parsed, verdicts, ["layout"], census=verdicts, weight=F.col("copies"))
+    shared = lines_where(F.coalesce("shared", F.array()), lambda said: said != PROSE_OF_ARTICLE)
+    own = F.array_except(F.transform("evidence", lambda _, line: line), shared)
+    kept = lines_where(own, lambda said: said != FURNITURE)
+    return judged.select(
+        "page_id",
+        "url",
+        F.array_join(F.transform(kept, lambda line: F.col("texts")[line]), "\n\n").alias("text"),
+        F.size(shared).alias("n_shared"),
+        (F.size(own) - F.size(kept)).alias("n_marked"),
+    )
 
 
 def common_subsequence(one: Sequence[int], other: Sequence[int]) -> list[tuple[int, int]]:
@@ -66,7 +79,7 @@ def _parse(pages: DataFrame) -> DataFrame:
         return [[[line[field] for line in page] for page in lines] for field in range(3)]
 
     url, html = F.col("url").cast("string"), F.col("html").cast("string")
-    schema = "texts array<string>, keys array<long>, declared array<boolean>"
+    schema = "texts array<string>, keys array<long>, evidence array<tinyint>"
     return (
         with_computed(pages.select("page_id", url.alias("url"), "html"), read, schema, source=html)
         .drop("html")
@@ -76,16 +89,14 @@ def _parse(pages: DataFrame) -> DataFrame:
     )
 
 
-def _shared_lines(parsed: DataFrame) -> DataFrame:
+def _shared_lines(layouts: DataFrame) -> DataFrame:
     """For each ``layout`` with a neighbour, the numbers of the lines ``shared`` with the nearest.
 
     Hosts are sorted in even slices, so that even the largest is spread over many tasks.
     """
-    first = F.min(F.struct("path", "url", "host", "keys")).alias("first")
-    usable = parsed.where((F.col("host") != "") & (F.size("keys") > 0))
-    layouts = usable.groupBy("layout").agg(first).select("layout", "first.*")
+    usable = layouts.where((F.col("host") != "") & (F.size("keys") > 0))
     page = F.struct("layout", "path", "keys")
-    pairs = previous_values(layouts, ["host"], ["path", "url", "layout"], before=page)
+    pairs = previous_values(usable, ["host"], ["path", "url", "layout"], before=page)
     pairs = pairs.where(F.col("before").isNotNull()).select(page.alias("page"), "before")
 
     def compare(batches: Batches) -> Iterator[Columns]:
@@ -104,13 +115,14 @@ def _shared_lines(parsed: DataFrame) -> DataFrame:
 
 
 def _compare(one: dict, other: dict) -> Iterator[tuple[int, int, list[int]]]:
-    """For both pages, unless all their lines are shared: layout, common folders, shared lines."""
+    """For both pages, unless all their content is shared: layout, common folders, shared lines."""
     folders = zip(one["path"].split("/")[:-1], other["path"].split("/")[:-1])
     nearness = [*(a == b for a, b in folders), False].index(False)
     pairs = common_subsequence(one["keys"], other["keys"])
     for side, page in enumerate((one, other)):
-        if len(pairs) < len(page["keys"]):
-            yield page["layout"], nearness, [pair[side] for pair in pairs]
+        shared = {pair[side] for pair in pairs}
+        if any(key >= 0 and line not in shared for line, key in enumerate(page["keys"])):
+            yield page["layout"], nearness, sorted(shared)
 
 
 def _align(one: list[int], other: list[int], i: int, j: int) -> Iterator[tuple[int, int]]:

@@ -213,9 +213,10 @@ FROM texts LEFT JOIN kept USING (doc_id)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main text of each web page."""
+    """The main text of each web page, and how many lines it lost to neighbours and to markup."""
     texts = extract_main_text(read_texts(spark, data_dir, "pages"))
-    return texts.withColumn("n_chars", F.length("text").cast("long"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return texts.select("page_id", "url", "text", n_chars, "n_shared", "n_marked")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from basketcast.llm import queries
-from basketcast.llm.html_lines import read_lines
+from basketcast.llm.html_lines import FURNITURE, read_lines
 from basketcast.llm.page_differencing import common_subsequence, extract_main_text
 from tests.llm.corpora import in_order, table, with_clashes
 
@@ -51,10 +51,20 @@ def unmarked(*paragraphs: str, site: str = "Corner Shop") -> str:
         ('<p>a<aside><form><article>x</article></form></aside><form id="ad"><article>y', ["a"]),
         ("<template><main>x</main></template><main hidden>y</main><main>a</main>", ["a"]),
         ('<body style="display:none"><p style="DISPLAY: None">x<p>a', ["a"]),
+        ("<main><p>the story</main><article>teaser</article>", ["the story"]),
+        ("<div><p>the story</div><article><h2>teaser</article>", ["the story"]),
+        ("<main>skip</main><article><p>the story</article>", ["the story"]),
+        ("<main><h1>head</h1><article><p>the story</article></main>x", ["head", "the story"]),
+        ('<article class="post comments-open share-enabled"><p>a</article>', ["a"]),
+        ('<div class="content-sidebar-wrap">x<article><p>a</article>y</div>', ["a"]),
+        ('<article>a</article><div class="sidebar"><article>teaser</article></div>', ["a"]),
+        ('<p>The <span class="share-price">42.10</span> close.', ["The 42.10 close."]),
+        ("<article><p>a<article><p>a long comment</article></article>", ["a"]),
+        ('<article><article><div itemprop="articleBody">a</div></article></article>', ["a"]),
     ],
 )
 def test_markup_is_read_into_lines(page, lines):
-    assert [line.text for line in read_lines(page)] == lines
+    assert [line.text for line in read_lines(page) if line.evidence != FURNITURE] == lines
 
 
 @settings(deadline=None, database=None, max_examples=300)
@@ -99,6 +109,20 @@ def test_inside_an_article_shared_prose_stays_and_shared_boxes_go(spark):
     assert extracted(spark, rows) == [(n, f"Own {n}\n\nBoth quote this") for n in (1, 2)]
 
 
+def test_the_job_deletes_notices_that_only_the_neighbours_reveal(spark, tmp_path):
+    page = "<main><p>We use cookies<p>Story {}<p>All rights reserved</main><nav>{}</nav>".format
+    rows = [(n, f"https://site.example/{n}", page(n, "<li>link" * n)) for n in range(4)]
+    pages = table(spark, rows, "page_id long, url string, html string")
+    pages.write.parquet(str(tmp_path / "pages.parquet"))
+    texts = queries.page_texts(spark, str(tmp_path)).select("page_id", "text")
+    assert in_order(texts.collect()) == [(n, f"Story {n}") for n in range(4)]
+
+
+def test_a_copy_with_other_furniture_takes_nothing_from_a_page(spark):
+    rows = [(1, "//a.example/1", "<nav>menu</nav><p>Story"), (2, "//a.example/2", "<p>Story")]
+    assert extracted(spark, rows) == [(1, "Story"), (2, "Story")]
+
+
 def test_odd_rows_each_get_their_text(spark):
     long_lines = [f"Line {number}" for number in range(30_000)]
     rows = [
@@ -126,4 +150,6 @@ def test_the_job_returns_each_article_whole(spark, small_corpus):
         blocks = (" ".join(html.unescape(part).split()) for part in re.split("<[^>]*>", article))
         text = "\n\n".join(filter(None, blocks))
         expected.append((page["page_id"], page["url"], text, len(text)))
-    assert in_order(queries.page_texts(spark, small_corpus).collect()) == in_order(expected)
+    rows = queries.page_texts(spark, small_corpus).collect()
+    assert in_order(row[:4] for row in rows) == in_order(expected)
+    assert sum(row.n_shared for row in rows) > sum(row.n_marked for row in rows)
