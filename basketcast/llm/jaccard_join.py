@@ -1,6 +1,8 @@
 """An exact Jaccard self-join of documents on word shingles (Xiao, Wang, Lin and Yu, 2008).
 
-Two sets can only be similar if the prefixes of their rarest shingles meet. Pairs from that join
+Two sets can only be similar if the prefixes of their rarest shingles meet, and do so within the
+*core* of the smaller one: the shorter prefix that would suffice for a partner of its size. Pages
+that share just a template have none of it in their cores, and are never paired. Pairs from the join
 pass a length filter, a positional filter and a suffix filter, and are then verified once each.
 
 Words are separated by ASCII white space, with A-Z in lower case, and shingles are compared by
@@ -170,10 +172,11 @@ def _connect(sets: DataFrame, percent: int, store: Store) -> DataFrame:
         if exhaustive:
             return roots
 
-        postings = store(_contested(_postings(_rooted(sets.drop("shared"), roots))))
+        postings = store(_contested(_postings(_rooted(sets.drop("shared"), roots)), percent))
         outsiders = postings.where(F.col("root") != F.col("largest"))
+        partners = F.when(_in_core(percent), F.col("postings")).otherwise(F.col("cores"))
         size, remaining = postings.agg(
-            F.count("*"), F.sum(F.when(F.col("root") != F.col("largest"), F.col("postings")))
+            F.count("*"), F.sum(F.when(F.col("root") != F.col("largest"), partners))
         ).first()
         if not remaining:
             return roots
@@ -192,6 +195,10 @@ def _postings(sets: DataFrame) -> DataFrame:
     return prefixes.select(F.col("col").alias("shingle"), "node", "root", "size", rest)
 
 
+def _in_core(percent: int) -> Column:
+    return _similar(F.col("rest"), 2 * F.col("size"), percent)
+
+
 def _leaders(postings: DataFrame) -> DataFrame:
     """Under each shingle, the set with the least of its own before it: the likeliest original."""
     own_share = 1 - F.col("rest") / F.col("size")
@@ -199,29 +206,37 @@ def _leaders(postings: DataFrame) -> DataFrame:
     return postings.groupBy("shingle").agg(leader).select("shingle", "leader.*")
 
 
-def _contested(postings: DataFrame) -> DataFrame:
+def _contested(postings: DataFrame, percent: int) -> DataFrame:
     """The postings of shingles that several groups have, with the ``largest`` of those groups."""
     shingles = (
         postings.groupBy("shingle", "root")
-        .count()
+        .agg(F.count("*").alias("count"), F.count_if(_in_core(percent)).alias("cores"))
         .groupBy("shingle")
         .agg(
             F.max(F.struct("count", "root"))["root"].alias("largest"),
             F.sum("count").alias("postings"),
+            F.sum("cores").alias("cores"),
             F.count("*").alias("groups"),
         )
-        .where(F.col("groups") > 1)
+        .where((F.col("groups") > 1) & (F.col("cores") > 0))
     )
     return salted_join(postings, shingles.drop("groups"), ["shingle"], "inner")
 
 
+def meetings(postings: DataFrame, probes: DataFrame, percent: int) -> DataFrame:
+    """Each posting with every ``probe`` under its shingle, if either has that in its core."""
+    core, probe = _in_core(percent), F.struct("node", "root", "size", "rest").alias("probe")
+    sought = F.explode(F.when(core, F.lit([True, False])).otherwise(F.lit([True])))
+    probes = probes.select("shingle", sought.alias("core"), probe)
+    return salted_join(postings.withColumn("core", core), probes, ["shingle", "core"], "inner")
+
+
 def _candidates(postings: DataFrame, probes: DataFrame, percent: int) -> DataFrame:
     """Sets of different groups that share a shingle and pass length and positional filters."""
-    probes = probes.select("shingle", F.struct("node", "root", "size", "rest").alias("probe"))
     size, probe = F.col("size"), F.col("probe")
     lengths_fit = 100 * F.least(size, probe["size"]) >= percent * F.greatest(size, probe["size"])
     rests_suffice = _similar(F.least("rest", probe["rest"]), size + probe["size"], percent)
-    met = salted_join(postings, probes, ["shingle"], "inner")
+    met = meetings(postings, probes, percent)
     met = met.where((F.col("root") != probe["root"]) & lengths_fit & rests_suffice)
     return met.select("node", probe["node"].alias("other"))
 

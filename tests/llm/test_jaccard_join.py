@@ -153,3 +153,18 @@ def test_components_are_merged_across_tasks(spark):
 def test_the_job_agrees_with_its_sql(spark, small_corpus):
     result = queries.near_duplicate_groups(spark, small_corpus)
     assert_agrees_with_sql(result, small_corpus, queries.NEAR_DUPLICATE_GROUPS_SQL)
+
+
+def test_pages_that_share_only_a_template_never_meet_in_the_join(spark, monkeypatch):
+    rng, met, meetings = random.Random(21), [], jaccard_join.meetings
+    template = prose(rng, 164)
+    rows = [(number, f"{template} {prose(rng, 40)}") for number in range(600)]
+
+    def counted(*arguments):
+        met.append(meetings(*arguments).count())
+        return meetings(*arguments)
+
+    monkeypatch.setattr(jaccard_join, "meetings", counted)
+    groups = jaccard_join.jaccard_components(documents(spark, [*rows, (600, rows[0][1])]))
+    assert groups.where("doc_id != component_id").select("doc_id").collect() == [(600,)]
+    assert 0 < sum(met) < len(rows)
