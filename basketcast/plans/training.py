@@ -21,11 +21,13 @@ from basketcast.operators.dataset import (
     FORECAST_COLUMNS,
     Lookback,
 )
+from basketcast.operators.estimators import as_pipeline
 from basketcast.operators.model import PurchaseModel, features_of
 from basketcast.plans.reading import read_catalog, read_events, read_history
 from basketcast.plans.sql import COUNTS, each, over_events
 from basketcast.sources.day_tables import DayTable, replace_partitions, store_day
 from basketcast.sources.files import child
+from basketcast.sources.models import publish
 from basketcast.sources.workspace import materialize, resolve_output
 
 # Just enough of a penalty to keep the coefficients finite when the labels can be told apart fully.
@@ -124,13 +126,16 @@ def train_purchase_model(
 ) -> DataFrame:
     """Fit and save a model on the unscaled features, whose coefficients can be read directly.
 
-    Writes ``purchase_model`` under the prediction day and returns the saved coefficients.
+    Writes it under the prediction day twice: as the table ``purchase_model``, which is returned,
+    and as ``purchase_pipeline``, a ``PipelineModel`` that any Spark code can load.
     """
+    output = resolve_output(spark, output_dir)
     past, catalog = read_history(spark, data_dir, as_of), read_catalog(spark, data_dir)
     table = dataset.forecast_table(past, catalog, [shift(as_of, -1)], Lookback(window), rules)
     features = features_of(FEATURE_COLUMNS, log_scale=False, window=window)
     fitted = fitting.fit(materialize(table), features, SLIGHT_PENALTY)
-    saved = store_day(fitted.to_table(spark), output_dir, "purchase_model", as_of)
+    publish(spark, as_pipeline(spark, fitted), child(output, "purchase_pipeline", f"as_of={as_of}"))
+    saved = store_day(fitted.to_table(spark), output, "purchase_model", as_of)
     return saved.select("feature", "coefficient", "train_rows", "positives")
 
 

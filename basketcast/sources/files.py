@@ -11,6 +11,9 @@ from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+# The empty file with which Spark marks a folder as completely written.
+SUCCESS = "_SUCCESS"
+
 
 def child(folder: str, *names: str) -> str:
     """A path below ``folder``, which may be a URI."""
@@ -27,6 +30,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its file system."""
+    file_system, location = _locate(spark, str(path))
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)
@@ -41,6 +50,19 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
+def partition_numbers(spark: SparkSession, folder: str, column: str) -> list[int]:
+    """The numbers of a folder's entries ``<column>=<number>``, in rising order."""
+    found = (re.fullmatch(rf"{column}=(\d+)", name) for name in names_in(spark, folder))
+    return sorted(int(match[1]) for match in found if match)
+
+
+def last_complete(spark: SparkSession, folder: str, column: str) -> int | None:
+    """The highest of the ``partition_numbers`` whose write has finished, if there is one."""
+    numbers = reversed(partition_numbers(spark, folder, column))
+    complete = (n for n in numbers if exists(spark, child(folder, f"{column}={n}", SUCCESS)))
+    return next(complete, None)
+
+
 def any_data_file(spark: SparkSession, folder: str) -> str | None:
     """The path of one data file in a folder, found without listing them all."""
     file_system, location = _locate(spark, folder)
