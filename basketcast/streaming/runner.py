@@ -5,6 +5,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from basketcast.operators.events import valid_events
 from basketcast.session import STATE_DEFAULTS, apply_defaults
@@ -29,14 +30,17 @@ class Pace:
 def stream_events(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
     """The valid rows of the behaviour log as a stream, under its declared schema."""
     BEHAVIOR_LOG.check(spark.read.parquet(BEHAVIOR_LOG.path(data_dir)).schema)
-    reader = spark.readStream.schema(BEHAVIOR_LOG.schema).option("recursiveFileLookup", True)
+    reader = paced(spark.readStream.schema(BEHAVIOR_LOG.schema), pace)
+    return valid_events(reader.parquet(_as_pattern(BEHAVIOR_LOG.path(data_dir))))
+
+
+def paced(reader: DataStreamReader, pace: Pace) -> DataStreamReader:
+    """A reader that takes up every file below its path once, at the given pace."""
     # By default Spark passes over a file that is a week older than the newest one it has seen.
-    reader = reader.option("maxFileAge", "36500d")
+    reader = reader.option("recursiveFileLookup", True).option("maxFileAge", "36500d")
     if pace.files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
-    else:
-        reader = reader.option("maxBytesPerTrigger", pace.bytes_per_batch)
-    return valid_events(reader.parquet(_as_pattern(BEHAVIOR_LOG.path(data_dir))))
+        return reader.option("maxFilesPerTrigger", pace.files_per_batch)
+    return reader.option("maxBytesPerTrigger", pace.bytes_per_batch)
 
 
 def run(
