@@ -119,6 +119,11 @@ def with_totals(
     return balanced_join(rows, per_key.drop("_rows"), keys, census=per_key, weight=F.col("_rows"))
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out rows that are about to be multiplied. By their size, Spark would use few tasks."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def _check_join(rows: DataFrame, table: DataFrame, keys: Keys, how: str) -> None:
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of the table's rows")
