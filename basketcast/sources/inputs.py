@@ -82,6 +82,7 @@ TRACKING_EVENTS = InputTable(
 PREDICTION_LISTS = InputTable(
     "prediction_lists", dict(list_name=TEXT, user_id=ID, item_id=ID, score=T.DoubleType())
 )
+WANTED_PAIRS = InputTable("wanted_pairs", dict(user_id=ID, item_id=ID))
 BEHAVIOR_CODES = InputTable("behavior_codes", dict(action_name=TEXT, behavior=CODE))
 POPULARITY_WEIGHTS = InputTable(
     "popularity_weights",

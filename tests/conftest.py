@@ -15,6 +15,7 @@ def spark(tmp_path_factory) -> SparkSession:
     settings = {
         **SQL_DEFAULTS,
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "8g",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "UTC",

@@ -15,7 +15,7 @@ from basketcast.sources import inputs
 TABLES = {
     table.name: table
     for table in vars(inputs).values()
-    if isinstance(table, inputs.InputTable) and table is not inputs.ACTIONS
+    if isinstance(table, inputs.InputTable) and table not in (inputs.ACTIONS, inputs.WANTED_PAIRS)
 }
 CODES = [("click", 1), ("view", 1), ("fav", 2), ("cart", 3), ("basket", 3), ("buy", 4), ("4", 4)]
 MIDNIGHT = datetime(2023, 12, 1)
