@@ -7,14 +7,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketcast.domain import AS_OF, PAIR
+from basketcast.domain import AS_OF, BEHAVIORS, PAIR
 from basketcast.functions.clock import days_ending, shift
+from basketcast.functions.scores import total
 from basketcast.operators import corrections
 from basketcast.operators.activity import behavior_counts
 from basketcast.operators.dataset import item_snapshots
 from basketcast.operators.events import valid_events
-from basketcast.plans.sql import COUNTS, each, over_events
-from basketcast.sources.batch_tables import DELETED, BatchTable, UpsertTable
+from basketcast.plans.sql import COUNT_NAMES, COUNTS, each, over_events
+from basketcast.sources.batches import BATCH, newest, next_batch, read_batches, write_batch
 from basketcast.sources.day_tables import DayTable
 from basketcast.sources.files import child
 from basketcast.sources.incremental import NewFiles, near_keys
@@ -22,13 +23,12 @@ from basketcast.sources.inputs import BEHAVIOR_LOG, LATE_EVENTS
 from basketcast.sources.workspace import materialize, resolve_output
 
 BACKFILL_DAYS = 8
+EVENT = ("event_id",)
 
 VERSION_SCHEMA = """event_id bigint, user_id bigint, item_id bigint, behavior int, ts timestamp_ntz,
     received_at timestamp_ntz, delivery_id bigint, in_log boolean"""
 PAIR_COUNT_SCHEMA = """user_id bigint, item_id bigint,
     click_count bigint, fav_count bigint, cart_count bigint, buy_count bigint"""
-PAIR_CHANGE_SCHEMA = f"""{PAIR_COUNT_SCHEMA},
-    click_change bigint, fav_change bigint, cart_change bigint, buy_change bigint, outcome string"""
 
 
 def merge_late_events(
@@ -41,9 +41,9 @@ def merge_late_events(
     files that are new, and only the stored events with ids near theirs.
     """
     path = child(resolve_output(spark, output_dir), "event_versions")
-    with _new_versions(spark, data_dir, path) as (versions, winners):
-        versions.write(winners, versions.last_batch() + 1)
-    return corrections.with_outcome(versions.read())
+    with _new_versions(spark, data_dir, path) as (winners, number):
+        write_batch(winners.drop("replaced"), path, number, EVENT)
+    return corrections.with_outcome(newest(read_batches(spark, path, VERSION_SCHEMA), EVENT))
 
 
 MERGE_LATE_EVENTS_SQL = """
@@ -65,19 +65,21 @@ def refresh_pair_counts(
     from the state before it, so no delivery is ever counted twice.
     """
     output = resolve_output(spark, output_dir)
-    counts = pair_count_table(spark, output)
-    history = BatchTable(spark, child(output, "pair_count_changes"), PAIR_CHANGE_SCHEMA)
-    with _new_versions(spark, data_dir, child(output, "counted_events")) as (versions, winners):
-        if counts.last_batch() is None:
-            first = behavior_counts(valid_events(versions.read()), PAIR).repartitionByRange(*PAIR)
-            counts.write(first.withColumn(DELETED, F.lit(False)), 0)
-
-        done, winners = versions.last_batch(), materialize(winners)
+    counts, versions = child(output, "pair_counts"), child(output, "counted_events")
+    with _new_versions(spark, data_dir, versions) as (winners, number):
+        if next_batch(spark, counts) == 0:
+            logged = read_batches(spark, versions, VERSION_SCHEMA).where(F.col(BATCH) == 0)
+            first = behavior_counts(valid_events(logged), PAIR).repartitionByRange(*PAIR)
+            write_batch(first, counts, 0, PAIR)
+
+        winners = materialize(winners)
         users = winners.select(F.explode(F.array("user_id", "replaced.user_id")).alias("user_id"))
-        before = counts.read(done, near_keys(users, "user_id"))
-        changes = history.write(corrections.pair_count_changes(before, winners), done + 1)
-        counts.write(changes.withColumn(DELETED, F.col("outcome") == "deleted"), done + 1)
-        versions.write(winners, done + 1)
+        needed = (F.col(BATCH) < number) & near_keys(users, "user_id")
+        before = newest(read_batches(spark, counts, PAIR_COUNT_SCHEMA).where(needed), PAIR)
+        changes = corrections.pair_count_changes(before, winners)
+        changes = write_batch(changes, child(output, "pair_count_changes"), number)
+        write_batch(changes.select(*PAIR, *COUNT_NAMES), counts, number, PAIR)
+        write_batch(winners.drop("replaced"), versions, number, EVENT)
     return changes
 
 
@@ -120,30 +122,29 @@ WRITE_FEATURE_SNAPSHOTS_SQL = over_events(f"""
     GROUP BY as_of, item_id""")
 
 
-def pair_count_table(spark: SparkSession, output_dir: str) -> UpsertTable:
-    """The pair counts that ``refresh_pair_counts`` keeps in an output folder."""
-    schema = f"{PAIR_COUNT_SCHEMA}, {DELETED} boolean"
-    return UpsertTable(spark, child(output_dir, "pair_counts"), schema, PAIR)
+def stored_pair_counts(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The counts that ``refresh_pair_counts`` keeps in a folder, of pairs that still have any."""
+    rows = read_batches(spark, child(output_dir, "pair_counts"), PAIR_COUNT_SCHEMA)
+    return newest(rows, PAIR).where(total(b.count for b in BEHAVIORS) > 0)
 
 
 @contextmanager
-def _new_versions(
-    spark: SparkSession, data_dir: str, path: str
-) -> Iterator[tuple[UpsertTable, DataFrame]]:
-    """A table with one version per event, filled from the log if it is new, and what to upsert.
+def _new_versions(spark: SparkSession, data_dir: str, path: str) -> Iterator[tuple[DataFrame, int]]:
+    """The versions that change the table at ``path``, and the batch in which they belong.
 
-    The input files count as loaded once the block has ended without an error.
+    A new table is first filled from the log. The input files count as loaded once the block has
+    ended without an error.
     """
-    table = UpsertTable(spark, path, VERSION_SCHEMA, ("event_id",))
     log = NewFiles(BEHAVIOR_LOG.read(spark, data_dir), f"{path}_files")
     late = NewFiles(LATE_EVENTS.read(spark, data_dir), f"{path}_files")
-    if table.last_batch() is None:
-        first = corrections.logged_versions(log.rows).repartitionByRange("event_id")
-        stored, offered = table.write(first, 0), late.rows
-    else:
+    if number := next_batch(spark, path):
         gained = corrections.logged_versions(log.rows)
         offered = materialize(late.rows.unionByName(gained, allowMissingColumns=True))
-        stored = table.read(where=near_keys(offered, "event_id"))
-    yield table, corrections.changed_versions(stored, offered)
+        needed = (F.col(BATCH) < number) & near_keys(offered, "event_id")
+        stored = newest(read_batches(spark, path, VERSION_SCHEMA).where(needed), EVENT)
+    else:
+        first = corrections.logged_versions(log.rows).repartitionByRange("event_id")
+        stored, offered, number = write_batch(first, path, 0, EVENT), late.rows, 1
+    yield corrections.changed_versions(stored, offered), number
     log.record()
     late.record()

@@ -3,7 +3,7 @@
 Both depend on the order of events, and a late event can change any earlier answer. Holding a
 user's history in streaming state would put a heavy user into one task. Instead each micro-batch
 adds its carts and purchases to a stored journal, works out again the answers of just the keys that
-it touches, and upserts them. It reads back only the days, or the users, that it needs.
+it touches, and stores them. It reads back only the days, or the users, that it needs.
 """
 
 import math
@@ -11,12 +11,12 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketcast.domain import CART_CAP, PAIR, USER
+from basketcast.domain import CART_CAP, PAIR, USER, Keys
 from basketcast.functions.clock import event_day
 from basketcast.operators import carts
 from basketcast.operators.skew import balanced_join
 from basketcast.plans.sql import over_events
-from basketcast.sources.batch_tables import DELETED, UpsertTable
+from basketcast.sources.batches import BATCH, newest, read_batches, write_batch
 from basketcast.sources.day_tables import gathered
 from basketcast.sources.files import child, names_in
 from basketcast.sources.incremental import near_keys, searchable
@@ -24,6 +24,7 @@ from basketcast.sources.workspace import materialize, resolve_output
 from basketcast.streaming.runner import Pace, run, stream_events
 
 MOMENT = (*PAIR, "ts", "behavior")
+USER_DAY = (*USER, "event_day")
 MOMENT_SCHEMA = "user_id bigint, item_id bigint, ts timestamp_ntz, behavior int"
 DAY_SCHEMA = "user_id bigint, event_day date, change bigint, peak bigint, over_ts timestamp_ntz"
 OUTCOME_SCHEMA = """event_id bigint, user_id bigint, item_id bigint,
@@ -37,7 +38,7 @@ def stream_cart_outcomes(
     """Match every cart with the purchase that follows within two days, in ``cart_outcomes``."""
     output = resolve_output(spark, output_dir)
     journal = child(output, "cart_events_by_day")
-    outcomes = UpsertTable(spark, child(output, "cart_outcomes"), OUTCOME_SCHEMA, ("event_id",))
+    outcomes = child(output, "cart_outcomes")
     reach = math.ceil(carts.CONVERSION_HOURS / 24)
 
     def store(batch: DataFrame, number: int) -> None:
@@ -58,14 +59,14 @@ def stream_cart_outcomes(
             events = fresh.unionByName(balanced_join(stored, touched, PAIR, "left_semi"))
         matched = carts.cart_outcomes(materialize(events))
         cart_day = F.unix_date(F.col("cart_ts").cast("date"))
-        outcomes.write(matched.where(cart_day.isin(affected)), number)
+        write_batch(matched.where(cart_day.isin(affected)), outcomes, number)
 
         # A replayed batch adds its events again, which is harmless: copies count once.
         writer = searchable(gathered(fresh, "day"), ["day", *PAIR])
         writer.partitionBy("day").parquet(journal, mode="append")
 
     run(stream_events(spark, data_dir, pace), store, output, "cart_outcomes", pace)
-    return outcomes.read()
+    return newest(read_batches(spark, outcomes, OUTCOME_SCHEMA), ("event_id",))
 
 
 STREAM_CART_OUTCOMES_SQL = over_events("""
@@ -90,34 +91,35 @@ def stream_cart_watch(
     ``cart_days``. An alert is withdrawn if a late purchase shows that the cart never was too full.
     """
     output = resolve_output(spark, output_dir)
-    journal = UpsertTable(spark, child(output, "cart_moments"), MOMENT_SCHEMA, MOMENT)
-    cart_days = UpsertTable(spark, child(output, "cart_days"), DAY_SCHEMA, (*USER, "event_day"))
-    sizes = UpsertTable(spark, child(output, "cart_sizes"), SIZE_SCHEMA, USER)
-    alerts = alert_table(spark, output)
 
     def store(batch: DataFrame, number: int) -> None:
-        def upsert(table: UpsertTable, rows: DataFrame) -> DataFrame:
-            return table.write(rows.repartitionByRange(*table.keys), number)
+        def write(table: str, rows: DataFrame, keys: Keys) -> DataFrame:
+            return write_batch(rows.repartitionByRange(*keys), child(output, table), number, keys)
 
-        fresh = upsert(journal, carts.cart_events(batch).select(*MOMENT).distinct())
-        nearby = near_keys(fresh, "user_id")
+        fresh = write("cart_moments", carts.cart_events(batch).select(*MOMENT).distinct(), MOMENT)
+        earlier = (F.col(BATCH) < number) & near_keys(fresh, "user_id")
         touched = materialize(fresh.groupBy("user_id").agg(F.min(event_day()).alias("since")))
 
-        def of_touched(table: UpsertTable, through: int) -> DataFrame:
-            return materialize(balanced_join(table.read(through, nearby), touched, USER, "inner"))
+        def stored(table: str, schema: str) -> DataFrame:
+            return read_batches(spark, child(output, table), schema).where(earlier)
 
-        settled = of_touched(cart_days, number - 1).where(F.col("event_day") < F.col("since"))
+        def of_touched(rows: DataFrame) -> DataFrame:
+            return balanced_join(rows, touched, USER, "inner")
+
+        moments = of_touched(stored("cart_moments", MOMENT_SCHEMA).drop(BATCH).unionByName(fresh))
+        days = of_touched(stored("cart_days", DAY_SCHEMA))
+        settled = materialize(newest(days.where(F.col("event_day") < F.col("since")), USER_DAY))
         opening = settled.groupBy("user_id").agg(F.sum("change").alias("size"))
-        replayed = carts.replay_cart_days(of_touched(journal, number), opening, cap)
-        all_days = upsert(cart_days, replayed).unionByName(settled.drop("since"))
-        current = upsert(sizes, carts.cart_sizes(all_days))
+        replayed = carts.replay_cart_days(materialize(moments.distinct()), opening, cap)
+        all_days = write("cart_days", replayed, USER_DAY).unionByName(settled.drop("since"))
+        current = write("cart_sizes", carts.cart_sizes(all_days), USER)
 
-        marked = current.withColumn(DELETED, F.isnull("first_over_ts"))
-        withdrawn = marked.where(DELETED).join(alerts.read(number - 1, nearby), "user_id", "semi")
-        alerts.write(marked.where(~F.col(DELETED)).unionByName(withdrawn), number)
+        is_over, alerted = F.isnotnull("first_over_ts"), stored("cart_alerts", SIZE_SCHEMA)
+        withdrawn = current.where(~is_over).join(alerted, "user_id", "left_semi")
+        write_batch(current.where(is_over).union(withdrawn), child(output, "cart_alerts"), number)
 
     run(stream_events(spark, data_dir, pace), store, output, "cart_watch", pace)
-    return sizes.read()
+    return newest(read_batches(spark, child(output, "cart_sizes"), SIZE_SCHEMA), USER)
 
 
 STREAM_CART_WATCH_SQL = over_events("""
@@ -133,7 +135,7 @@ STREAM_CART_WATCH_SQL = over_events("""
     FROM sizes GROUP BY user_id HAVING bool_or(behavior = 3)""")
 
 
-def alert_table(spark: SparkSession, output_dir: str) -> UpsertTable:
+def current_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
     """The alerts that ``stream_cart_watch`` keeps in an output folder, one row per user."""
-    schema = f"{SIZE_SCHEMA}, {DELETED} boolean"
-    return UpsertTable(spark, child(output_dir, "cart_alerts"), schema, USER)
+    alerts = newest(read_batches(spark, child(output_dir, "cart_alerts"), SIZE_SCHEMA), USER)
+    return alerts.where(F.isnotnull("first_over_ts"))

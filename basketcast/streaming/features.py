@@ -1,6 +1,6 @@
 """Features and purchase scores that follow the log.
 
-Figures per pair live in Spark's state store, and each micro-batch upserts the pairs it changed.
+Figures per pair live in Spark's state store, and each micro-batch writes the pairs it changed.
 Time series would make that state grow for ever, so they keep none: each micro-batch stores what it
 adds to the counts, and reading the table sums it up.
 """
@@ -22,7 +22,7 @@ from basketcast.operators.model import PurchaseModel, features_of
 from basketcast.operators.recent import rolling_event_counts
 from basketcast.plans.reading import read_history
 from basketcast.plans.sql import COUNTS, LATEST, each, over_events
-from basketcast.sources.batch_tables import BatchTable, CounterTable, UpsertTable
+from basketcast.sources.batches import newest, read_batches, summed, write_batch
 from basketcast.sources.day_tables import DayTable
 from basketcast.sources.files import child
 from basketcast.sources.workspace import materialize, resolve_output
@@ -39,9 +39,7 @@ def stream_pair_features(
     output = resolve_output(spark, output_dir)
     pairs = stream_events(spark, data_dir, pace).groupBy(*PAIR)
     features = pairs.agg(*counts(*BEHAVIORS), *last_times(*BEHAVIORS)).select("*", like_score())
-    table = UpsertTable(spark, child(output, "live_pair_features"), features.schema, PAIR)
-    run(features, table.write, output, "pair_features", pace)
-    return table.read()
+    return _keep_current(features, output, "live_pair_features", "pair_features", pace)
 
 
 STREAM_PAIR_FEATURES_SQL = over_events(f"""
@@ -61,17 +59,14 @@ def stream_item_hourly_counts(
         in_time = rows.where(~arrived_late()).withColumn("hour_start", event_hour())
         return behavior_counts(in_time, ITEM_HOUR)
 
-    hourly = CounterTable(
-        spark, child(output, "item_hourly_counts"), per_hour(events).schema, ITEM_HOUR
-    )
-    too_late = BatchTable(spark, child(output, "too_late"), events.schema)
+    hourly = child(output, "item_hourly_counts")
 
     def store(batch: DataFrame, number: int) -> None:
-        too_late.write(batch.where(arrived_late()), number)
-        hourly.write(per_hour(batch), number)
+        write_batch(batch.where(arrived_late()), child(output, "too_late"), number)
+        write_batch(per_hour(batch), hourly, number)
 
     run(events, store, output, "item_hourly_counts", pace)
-    return hourly.read()
+    return summed(read_batches(spark, hourly, per_hour(events).schema), ITEM_HOUR)
 
 
 STREAM_ITEM_HOURLY_COUNTS_SQL = over_events(f"""
@@ -85,14 +80,13 @@ def stream_recent_activity(
     """Track each user's two-day against their nine-day activity, in ``daily_user_activity``."""
     output = resolve_output(spark, output_dir)
     events = stream_events(spark, data_dir, pace).select("user_id", "ts")
-    schema = rolling_event_counts(events).schema
-    table = CounterTable(spark, child(output, "daily_user_activity"), schema, USER_DAY)
+    table, schema = child(output, "daily_user_activity"), rolling_event_counts(events).schema
 
     def store(batch: DataFrame, number: int) -> None:
-        table.write(rolling_event_counts(batch), number)
+        write_batch(rolling_event_counts(batch), table, number)
 
     run(events, store, output, "recent_activity", pace)
-    active = table.read().where(F.col("events_2d") > 0)
+    active = summed(read_batches(spark, table, schema), USER_DAY).where(F.col("events_2d") > 0)
     return active.withColumn("activity_ratio", F.col("events_2d") / F.col("events_9d"))
 
 
@@ -124,9 +118,14 @@ def stream_purchase_scores(
 
     pairs = dataset.candidates(stream_events(spark, data_dir, pace), as_of)
     scores = pairs.select(*PAIR, *FEATURE_GROUPS["counts"], saved.probability())
-    table = UpsertTable(spark, child(output, "live_scores", str(as_of)), scores.schema, PAIR)
-    run(scores, table.write, output, f"purchase_scores_{as_of}", pace)
-    return table.read()
+    return _keep_current(scores, output, f"live_scores/{as_of}", f"purchase_scores_{as_of}", pace)
+
+
+def _keep_current(pairs: DataFrame, output: str, table: str, name: str, pace: Pace) -> DataFrame:
+    """Store the rows that each micro-batch changes, and return every pair's newest."""
+    path = child(output, table)
+    run(pairs, lambda changed, number: write_batch(changed, path, number), output, name, pace)
+    return newest(read_batches(pairs.sparkSession, path, pairs.schema), PAIR)
 
 
 def _fit_pair_model(spark: SparkSession, data_dir: str, as_of: date) -> PurchaseModel:

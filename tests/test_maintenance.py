@@ -6,7 +6,7 @@ import pytest
 
 from basketcast.plans import maintenance
 from basketcast.plans.sql import COUNTS
-from basketcast.sources.batch_tables import BatchTable
+from basketcast.sources.batches import write_batch
 from tests.compare import assert_same_rows, run_sql
 from tests.shops import messy_tables, write_shop
 
@@ -31,10 +31,6 @@ def partial_shops(tmp_path_factory) -> list[str]:
     ]
 
 
-def stored_counts(spark, output):
-    return maintenance.pair_count_table(spark, output).read().drop("deleted")
-
-
 def test_batched_and_repeated_deliveries_merge_to_the_same_log(
     spark, messy_shop, partial_shops, tmp_path
 ):
@@ -48,23 +44,23 @@ def test_batched_and_repeated_deliveries_merge_to_the_same_log(
 def test_refreshed_counts_equal_a_recount_despite_a_stop(
     spark, messy_shop, partial_shops, tmp_path, monkeypatch
 ):
-    output, write = str(tmp_path), BatchTable.write
+    output = str(tmp_path)
 
-    def stop_before_the_last_write(table, rows, batch):
-        if table.path.endswith("counted_events") and batch > 0:
+    def stop_before_the_last_write(rows, path, number, *sorted_by):
+        if path.endswith("counted_events") and number > 0:
             raise InterruptedError
-        return write(table, rows, batch)
+        return write_batch(rows, path, number, *sorted_by)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(BatchTable, "write", stop_before_the_last_write)
+        patch.setattr(maintenance, "write_batch", stop_before_the_last_write)
         maintenance.refresh_pair_counts(spark, partial_shops[1], output)
     for shop in partial_shops:
         maintenance.refresh_pair_counts(spark, shop, output)
 
     recount = run_sql(messy_shop, RECOUNT_SQL)
-    assert_same_rows(stored_counts(spark, output), recount)
+    assert_same_rows(maintenance.stored_pair_counts(spark, output), recount)
     assert maintenance.refresh_pair_counts(spark, messy_shop, output).isEmpty()
-    assert_same_rows(stored_counts(spark, output), recount)
+    assert_same_rows(maintenance.stored_pair_counts(spark, output), recount)
 
 
 def test_a_later_backfill_leaves_the_files_of_earlier_days_alone(spark, messy_shop, tmp_path):

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from basketcast.plans.ingest import ingest_reject_report
 from basketcast.plans.items import item_popularity
-from basketcast.sources import batch_tables
-from basketcast.sources.batch_tables import BatchTable, CounterTable, UpsertTable
+from basketcast.sources.batches import newest, next_batch, read_batches, summed, write_batch
 from basketcast.sources.day_tables import DayTable
 from basketcast.sources.inputs import BEHAVIOR_LOG, InputError
 from basketcast.sources.literals import small_table
@@ -98,67 +97,28 @@ class TestDayTable:
         assert content(table.read()) == [(0, MONDAY), (0, TUESDAY), (1, MONDAY)]
 
 
-class TestBatchTables:
-    def test_a_stopped_batch_is_invisible_and_a_retry_replaces_it(self, spark, tmp_path):
-        table = BatchTable(spark, str(tmp_path), "id long")
-        assert content(table.read()) == []
-        table.write(spark.range(1), 0)
-        table.write(spark.range(1, 2), 1)
-        (tmp_path / "batch=1" / "_SUCCESS").unlink()
-        assert (content(table.read()), table.last_batch()) == ([(0,)], 0)
+class TestBatches:
+    def test_a_stopped_batch_is_due_again_and_a_retry_replaces_it(self, spark, tmp_path):
+        path = str(tmp_path / "table")
+        assert (content(read_batches(spark, path, "id long")), next_batch(spark, path)) == ([], 0)
+        write_batch(spark.range(1), path, 0)
+        with pytest.raises(PySparkException, match="executor lost"):
+            write_batch(breaks_in_its_last_task(spark), path, 1)
+        assert content(read_batches(spark, path, "id long")) == [(0, 0)]
+        assert next_batch(spark, path) == 1
 
         for _ in range(2):
-            table.write(spark.range(7, 8), 1)
-        assert content(table.read()) == [(0,), (7,)]
-
-    def test_an_append_only_table_stays_plain_parquet(self, spark, tmp_path):
-        table = BatchTable(spark, str(tmp_path), "id long")
-        for number in (49, 50, 51):
-            table.write(spark.range(1), number)
-        assert content(spark.read.parquet(str(tmp_path))) == [(0, 49), (0, 50), (0, 51)]
-
-    def test_snapshots_are_tiered_and_keep_deletions(self, spark, tmp_path, monkeypatch):
-        monkeypatch.setattr(batch_tables, "COMPACT_EVERY", 2)
-        schema = "id long, deleted boolean"
-        table = UpsertTable(spark, str(tmp_path), schema, ("id",))
-        for number in range(7):
-            table.write(small_table(spark, [(number % 5, number == 5)], schema), number)
-
-        assert content(table.read().select("id")) == [(1,), (2,), (3,), (4,)]
-        folders = {path.split("/")[-2] for path in table.read().inputFiles()}
-        assert folders == {"snapshot=3", "snapshot=5", "batch=6"}
-        assert content(spark.read.parquet(str(tmp_path / "snapshot=5"))) == [(0, True), (4, False)]
-
-    def test_upserts_and_deletes_survive_compaction(self, spark, tmp_path, monkeypatch):
-        monkeypatch.setattr(batch_tables, "COMPACT_EVERY", 3)
-        schema = "id long, value string, deleted boolean"
-        table = UpsertTable(spark, str(tmp_path), schema, ("id",))
-        batches = [
-            {1: "a", 2: "b"},
-            {2: "c", 3: "d"},
-            {1: None, 3: "e"},
-            {4: "f"},
-            {1: "g", 2: None},
-        ]
-
-        state = {}
-        for number, batch in enumerate(batches):
-            rows = [(key, value or "", value is None) for key, value in batch.items()]
-            table.write(small_table(spark, rows, schema), number)
-            state = {key: value for key, value in (state | batch).items() if value}
-            assert content(table.read().select("id", "value")) == sorted(state.items())
-
-        assert (tmp_path / "snapshot=2").is_dir()
-        assert not any("batch=1" in path for path in table.read().inputFiles())
-        assert content(table.read(through=1).select("value")) == [("a",), ("c",), ("d",)]
-
-    def test_counters_survive_the_retry_of_a_compacting_batch(self, spark, tmp_path, monkeypatch):
-        monkeypatch.setattr(batch_tables, "COMPACT_EVERY", 2)
-        schema = "id long, hits long"
-        table = CounterTable(spark, str(tmp_path), schema, ("id",))
-        for number in (0, 1, 2, 2, 3):
-            table.write(small_table(spark, [(-1, 10), (number, 1)], schema), number)
-        assert content(table.read()) == [(-1, 40), (0, 1), (1, 1), (2, 1), (3, 1)]
+            write_batch(spark.range(7, 8), path, 1)
+        assert content(spark.read.parquet(path)) == [(0, 0), (7, 1)]
+
+    def test_a_key_is_read_as_its_newest_row_or_as_the_sum_of_its_rows(self, spark, tmp_path):
+        path, schema = str(tmp_path), "id long, hits long"
+        batches = {2: [(1, 5), (2, 6)], 9: [(2, 7), (3, 1)], 10: [(2, None), (3, 2)]}
+        for number in (2, 9, 9, 10):
+            write_batch(small_table(spark, batches[number], schema), path, number)
+        rows = read_batches(spark, path, schema)
+        assert content(newest(rows, ("id",))) == [(1, 5), (2, None), (3, 2)]
+        assert content(summed(rows, ("id",))) == [(1, 5), (2, 13), (3, 3)]
 
 
 def test_progress_resumes_a_stopped_attempt_and_redoes_a_finished_one(spark, tmp_path):

@@ -99,7 +99,7 @@ def test_a_late_purchase_withdraws_an_alert(spark, tmp_path):
     def alerted_after(part: int, *actions: tuple) -> set[int]:
         write_part(shop, "behavior_log", log_rows(*actions, first_id=100 * part), part)
         carts.stream_cart_watch(spark, shop, cap=2, output_dir=output)
-        return set(by_key(carts.alert_table(spark, output).read(), "user_id"))
+        return set(by_key(carts.current_alerts(spark, output), "user_id"))
 
     filling = [(user, item, 3, f"2023-11-0{item}") for user in (1, 2) for item in (1, 2, 3)]
     assert alerted_after(0, *filling, (3, 1, 3, "2023-11-01")) == {1, 2}
