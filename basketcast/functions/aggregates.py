@@ -42,11 +42,12 @@ def last_times(*behaviors: Behavior, where: Column | None = None) -> list[Column
     return [F.max(F.when(_chosen(b, where), F.col("ts"))).alias(f"{b}_last") for b in behaviors]
 
 
-def decayed_counts(as_of: date, half_life: float) -> list[Column]:
+def decayed_counts(as_of: date, half_life: float, where: Column | None = None) -> list[Column]:
     """``X_decayed``: counts in which an event weighs less the older it is."""
     weight = decay(F.col("ts"), as_of, half_life)
     return [
-        F.sum(F.when(b.matches, weight).otherwise(0.0)).alias(f"{b}_decayed") for b in BEHAVIORS
+        F.sum(F.when(_chosen(b, where), weight).otherwise(0.0)).alias(f"{b}_decayed")
+        for b in BEHAVIORS
     ]
 
 

@@ -1,33 +1,31 @@
 """Feature tables made to order: any basic feature, at any grain."""
 
-from collections.abc import Callable
 from datetime import date
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketcast.domain import ANY, AS_OF, BEHAVIORS, BRAND, FEATURE_WINDOWS, ITEM, PAIR, USER, Keys
-from basketcast.functions import rates
-from basketcast.operators import activity
-from basketcast.operators.catalog import with_group
-from basketcast.operators.windows import Windows, repeat_over_windows
+from basketcast.domain import AS_OF, BRAND, FEATURE_WINDOWS, ITEM, PAIR, USER, Keys
+from basketcast.operators.windowed import WindowedFeatures
+from basketcast.operators.windows import WINDOW, Windows
 from basketcast.plans.reading import read_catalog, read_history
 from basketcast.plans.sql import COUNTS, over_events, side_by_side
 from basketcast.sources.day_tables import store_day
 
-FEATURES: dict[str, Callable[[DataFrame, Keys, date], DataFrame]] = {
-    "counts": lambda events, keys, _: activity.behavior_counts(events, keys),
-    "decayed_counts": activity.decayed_counts,
-    "click_buy_ratio": lambda events, keys, _: activity.click_buy_ratio(events, keys),
-    "active_hours": lambda events, keys, _: activity.active_hours(events, keys, ANY, *BEHAVIORS),
-    "hourly_rates": lambda events, keys, _: activity.hourly_rates(events, keys, *BEHAVIORS),
-    "mean_gaps": lambda events, keys, _: activity.mean_gaps(events, keys, *BEHAVIORS),
-    "recency": activity.recency,
-    "cart_conversion": lambda events, keys, _: activity.over_pairs(
-        events, keys, *rates.cart_outcomes("pairs")
-    ),
-    "repeat_rates": lambda events, keys, _: activity.over_pairs(
-        events, keys, *(rates.repeat_rate(b).alias(f"{b}_repeat_rate") for b in BEHAVIORS)
-    ),
+FEATURES = {
+    "counts": WindowedFeatures.counts,
+    "decayed_counts": WindowedFeatures.decayed_counts,
+    "click_buy_ratio": WindowedFeatures.click_buy_ratio,
+    "active_hours": WindowedFeatures.active_hours,
+    "hourly_rates": WindowedFeatures.hourly_rates,
+    "mean_gaps": WindowedFeatures.mean_gaps,
+    "recency": WindowedFeatures.recency,
+    "cart_conversion": WindowedFeatures.cart_conversion,
+    "repeat_rates": WindowedFeatures.repeat_rates,
+    "direct_purchases": WindowedFeatures.direct_purchases,
+    "actions_before_first_purchase": WindowedFeatures.actions_before_first_purchase,
+    "clicks_after_purchase": WindowedFeatures.clicks_after_purchase,
+    "cart_patterns": WindowedFeatures.cart_patterns,
 }
 
 
@@ -40,12 +38,8 @@ def multi_window_features(
     windows: Windows = FEATURE_WINDOWS,
 ) -> DataFrame:
     """Repeat a basic feature of any grain over trailing windows, side by side."""
-    events = _events_at(spark, data_dir, grain, as_of, max(windows))
-
-    def compute(rows: DataFrame, keys: Keys) -> DataFrame:
-        return FEATURES[feature](rows, keys, as_of)
-
-    return repeat_over_windows(events, as_of, compute, grain, windows)
+    windowed = _windowed(spark, data_dir, grain, as_of, windows)
+    return windowed.side_by_side(FEATURES[feature](windowed))
 
 
 MULTI_WINDOW_FEATURES_SQL = over_events(f"""
@@ -69,7 +63,8 @@ def write_feature_table(
 
     The table is named after what it holds, as in ``user_brand_counts`` or ``item_recency_7d``.
     """
-    rows = FEATURES[feature](_events_at(spark, data_dir, grain, as_of, days), grain, as_of)
+    window = (as_of - date.min).days if days is None else days
+    rows = FEATURES[feature](_windowed(spark, data_dir, grain, as_of, [window])).drop(WINDOW)
     name = "_".join([*(key.removesuffix("_id") for key in grain), feature])
     return store_day(rows, output_dir, name if days is None else f"{name}_{days}d", as_of)
 
@@ -79,10 +74,9 @@ WRITE_FEATURE_TABLE_SQL = over_events(f"""
     FROM history WHERE brand_id IS NOT NULL GROUP BY user_id, brand_id""")
 
 
-def _events_at(
-    spark: SparkSession, data_dir: str, grain: Keys, as_of: date, days: int | None
-) -> DataFrame:
-    """The events, with the category or brand if the grain has one."""
-    events = read_history(spark, data_dir, as_of, days).select(*PAIR, "behavior", "ts")
-    group = tuple(key for key in grain if key not in PAIR)
-    return with_group(events, read_catalog(spark, data_dir), group) if group else events
+def _windowed(
+    spark: SparkSession, data_dir: str, grain: Keys, as_of: date, windows: Windows
+) -> WindowedFeatures:
+    events = read_history(spark, data_dir, as_of, max(windows)).select(*PAIR, "behavior", "ts")
+    catalog = cache(partial(read_catalog, spark, data_dir))
+    return WindowedFeatures(events, catalog, grain, as_of, list(dict.fromkeys(windows)))

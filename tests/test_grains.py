@@ -2,9 +2,13 @@
 
 import pytest
 
-from basketcast.domain import CATEGORY, ITEM, USER
+from basketcast.domain import AS_OF, BEHAVIORS, CATEGORY, ITEM, PAIR, USER
+from basketcast.functions import rates
 from basketcast.jobs import sql_of
-from basketcast.plans import audience, custom
+from basketcast.operators import activity
+from basketcast.operators.windows import repeat_over_windows
+from basketcast.plans import audience, custom, pairs, users
+from basketcast.plans.reading import read_events
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -33,3 +37,44 @@ def test_one_of_several_windows_equals_that_window_alone(spark, messy_shop, tmp_
     several = custom.multi_window_features(spark, messy_shop, windows=[2, 9], **order)
     longest = several.select([name for name in several.columns if not name.endswith("_2d")])
     assert_same_rows(longest.toDF(*alone.columns), alone)
+
+
+ONE_WINDOW = {
+    "decayed_counts": lambda events, keys: activity.decayed_counts(events, keys, AS_OF),
+    "hourly_rates": lambda events, keys: activity.hourly_rates(events, keys, *BEHAVIORS),
+    "mean_gaps": lambda events, keys: activity.mean_gaps(events, keys, *BEHAVIORS),
+    "recency": lambda events, keys: activity.recency(events, keys, AS_OF),
+    "cart_conversion": lambda events, keys: activity.over_pairs(
+        events, keys, *rates.cart_outcomes("pairs")
+    ),
+}
+
+
+@pytest.mark.parametrize("feature", ONE_WINDOW)
+def test_conditional_aggregates_equal_repeating_the_events(spark, messy_shop, feature):
+    events = read_events(spark, messy_shop)
+    repeated = repeat_over_windows(events, AS_OF, ONE_WINDOW[feature], USER, [2, 9])
+    several = custom.multi_window_features(spark, messy_shop, AS_OF, feature, USER, [2, 9])
+    assert_same_rows(several, repeated)
+
+
+@pytest.mark.parametrize(
+    "job, grain",
+    [
+        (users.user_direct_purchases, USER),
+        (pairs.pair_actions_before_first_purchase, PAIR),
+        (pairs.pair_clicks_after_purchase, PAIR),
+        (pairs.pair_cart_patterns, PAIR),
+    ],
+)
+def test_each_window_orders_only_its_own_events(large_scale, messy_shop, job, grain):
+    feature, windows = job.__name__.partition("_")[2], [1, 4, 30]
+    several = custom.multi_window_features(large_scale, messy_shop, AS_OF, feature, grain, windows)
+    found = {tuple(row[key] for key in grain): row for row in several.toArrow().to_pylist()}
+    for days in windows:
+        alone = run_sql(messy_shop, sql_of(job).replace("age >= 1", f"age BETWEEN 1 AND {days}"))
+        names = set(alone.schema.names) - {*grain, "first_buy"}
+        assert len(alone) > 10
+        for row in alone.to_pylist():
+            own = found[tuple(row[key] for key in grain)]
+            assert [own[f"{name}_{days}d"] for name in names] == [row[name] for name in names]
