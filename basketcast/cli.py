@@ -8,7 +8,7 @@ from dataclasses import fields, is_dataclass
 from datetime import date
 
 from basketcast.domain import GRAINS
-from basketcast.jobs import Job, all_jobs
+from basketcast.jobs import Job, all_commands
 from basketcast.plans.custom import FEATURES
 from basketcast.session import build_session
 
@@ -61,10 +61,23 @@ OPTIONS = {
     "test_days": (int, "how many days to test"),
     "backfill_days": (int, "how many days to fill in"),
     "refresh_days": (int, "how many days of summaries to store anew"),
+    "horizon": (int, "how many days to look ahead"),
+    "resamples": (int, "how many bootstrap resamples an interval comes from"),
+    "confidence": (float, "the share of the resamples that an interval holds"),
+    "pairs_dir": (str, "a Parquet table with the user_id and item_id to look up"),
+    "database": (str, "the name under which SQL finds the stored tables"),
+    "buckets": (int, "into how many buckets a new store cuts its tables"),
+    "per_user": (int, "how many items to retrieve for each user"),
+    "tastes": (int, "how many factors describe a user or an item"),
+    "iterations": (int, "how often users and items are refitted to each other"),
+    "regularization": (float, "how strongly the factors are drawn towards 0"),
+    "probes": (int, "how many of a user's strongest tastes are searched"),
+    "popularity_weight": (float, "the share of a score that is the item's plain popularity"),
 }
 SWITCHES = {
     "strict": "treat every top clicker and every non-buyer as a crawler",
     "restart": "start from the beginning instead of resuming",
+    "lookup_only": "answer from the stored tables without reading the log",
 }
 
 
@@ -74,7 +87,7 @@ def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentPars
         prog="basketcast", description="Shopper-behaviour features and purchase forecasts."
     )
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in (jobs or all_jobs()).items():
+    for name, job in (jobs or all_commands()).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
         _add_arguments(commands.add_parser(name, help=summary, description=description), job)
@@ -91,7 +104,7 @@ def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = Non
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("basketcast").setLevel(logging.INFO)
-    result = job(build_session(master), **arguments)
+    result = job(build_session(master), arguments.pop("data_dir"), **arguments)
     if save_to:
         result.write.parquet(save_to)
     else:

@@ -8,7 +8,11 @@ from pyspark.sql import DataFrame
 from basketcast.plans import (
     affinity,
     audience,
+    comparison,
+    csv_exchange,
     custom,
+    demand,
+    discovery,
     estimates,
     evaluation,
     exports,
@@ -20,6 +24,8 @@ from basketcast.plans import (
     maintenance,
     pairs,
     preprocessing,
+    publishing,
+    serving,
     training,
     tuning,
     users,
@@ -30,6 +36,7 @@ Job = Callable[..., DataFrame]
 
 MODULES = (
     ingest,
+    csv_exchange,
     preprocessing,
     users,
     pairs,
@@ -38,12 +45,17 @@ MODULES = (
     audience,
     custom,
     insights,
+    demand,
     exports,
     training,
+    publishing,
+    discovery,
     feature_store,
+    serving,
     forecast,
     tuning,
     evaluation,
+    comparison,
     maintenance,
     estimates,
     features,
@@ -64,6 +76,11 @@ def all_jobs() -> dict[str, Job]:
     }
 
 
+def all_commands() -> dict[str, Job]:
+    """``all_jobs``, and the one that starts from a folder of raw files instead of tables."""
+    return {"load_csv_files": csv_exchange.load_csv_files} | all_jobs()
+
+
 def sql_of(job: Job) -> str | None:
     """The DuckDB statement of what a job returns by default, if it has one."""
     return getattr(inspect.getmodule(job), f"{job.__name__.upper()}_SQL", None)
