@@ -2,8 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder that also holds
 ``labels`` and ``benchmark``. All but the last return rows with the columns they were given. Null
-and empty texts pass through every stage and are packed as a single end token; an empty table stays
-empty.
+and empty texts pass through every stage and are packed as a single end token, texts of any length
+are judged and packed whole, a null id comes after all others, and an empty table stays empty.
 """
 
 from functools import partial
@@ -21,22 +21,33 @@ from basketcast.llm.toxicity import drop_toxic
 from basketcast.sources.files import child
 from basketcast.sources.workspace import resolve_output
 
+# With less of its characters left than this, a document is as much a repeat as a near duplicate is.
+LEAST_SHARE_LEFT = 0.25
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model learned from the folder's labels finds toxic."""
+    """Drop the documents that a model learned from the folder's labels finds toxic.
+
+    A score right at the threshold is toxic. Repeated rows stay or go together.
+    """
     return drop_toxic(docs, toxicity_model(spark, sf_dir), TOXIC_FROM)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut lines that resemble an earlier one, and drop the documents that thereby lose all."""
+    """Cut lines that resemble an earlier one, and drop the documents of which only scraps remain.
+
+    A near copy loses most of its lines here, and the next stage could not recognise the rest. Lines
+    are earlier by id and then by place. Rows equal in id and text are cut alike and all stay.
+    """
     cut = deduplicate_lines(docs.select(F.struct("*").alias("doc"), "doc_id", "text"))
     doc = F.col("doc").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         counted = F.length("text").cast(docs.schema["n_chars"].dataType)
         updated = F.when(F.col("n_removed") > 0, counted).otherwise(F.col("doc.n_chars"))
         doc = doc.withField("n_chars", updated)
-    emptied = (F.col("n_removed") > 0) & (F.col("n_removed") == F.col("n_lines"))
-    return cut.where(~emptied).select(doc.alias("doc")).select("doc.*")
+    is_scrap = F.length("text") < LEAST_SHARE_LEFT * F.length("doc.text")
+    gutted = (F.col("n_removed") > 0) & (is_scrap | (F.col("n_removed") == F.col("n_lines")))
+    return cut.where(~gutted).select(doc.alias("doc")).select("doc.*")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,12 +56,18 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten consecutive words with a benchmark item."""
+    """Drop the documents that share ten consecutive words with a benchmark item.
+
+    A shorter item must occur whole. Repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every remaining document in a sequence of at most 2,048 tokens."""
+    """Place every piece of every remaining document in a sequence of at most 2,048 tokens.
+
+    Repeated rows are each packed. Among equally good sequences the one opened first is taken.
+    """
     return packing_layout(docs)
 
 

@@ -7,10 +7,11 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpora import documents, in_order, prose, table
+from tests.llm.corpora import documents, in_order, odd_rows, prose, table
 
 COLUMNS = ", lang string, source string, n_chars long"
 TOXIC, COPY, PARTLY_COPIED, REWRAPPED, LEAKED = range(100, 112), 200, 201, 202, 203
+NEAR_COPY = 204
 
 
 def write_corpus(spark, folder, texts: list[tuple], item: str) -> str:
@@ -28,12 +29,13 @@ def write_corpus(spark, folder, texts: list[tuple], item: str) -> str:
 
 def test_every_stage_takes_effect(spark, tmp_path):
     rng = random.Random(15)
-    item, own = prose(rng, 20), prose(rng, 30)
+    item, own = prose(rng, 20), prose(rng, 100)
     clean = {number: "\n".join(prose(rng, 50) for _ in range(4)) for number in range(60)}
     # The insults are made up.
     planted = {number: f"zwack {prose(rng, 30)} grumpfig {prose(rng, 60)}" for number in TOXIC}
     planted[COPY] = clean[0]
     planted[PARTLY_COPIED] = f"{clean[1]}\n{own}"
+    planted[NEAR_COPY] = f"{clean[3]}\n{prose(rng, 30)}"
     planted[REWRAPPED] = clean[2].replace("\n", " ")
     planted[LEAKED] = f"{prose(rng, 40)} {item}"
     odd = [(300, None), (301, ""), (None, prose(rng, 3000)), (5, clean[5])]
@@ -42,7 +44,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
     pieces = corpus_pipeline.run(spark, folder, str(tmp_path / "out")).collect()
 
     before = spark.read.parquet(f"{folder}/documents.parquet")
-    losses = [list(TOXIC), [COPY], [REWRAPPED, 5], [LEAKED]]
+    losses = [list(TOXIC), [COPY, NEAR_COPY], [REWRAPPED, 5], [LEAKED]]
     for (name, _), lost in zip(corpus_pipeline.STAGES, losses):
         after = spark.read.parquet(str(tmp_path / "out" / name))
         assert after.schema == before.schema
@@ -56,6 +58,15 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert {piece.doc_id for piece in pieces} == set(left)
 
 
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[:-1])
+def test_each_filter_alone_keeps_null_empty_and_huge_texts_unchanged(spark, tmp_path, name, stage):
+    folder = write_corpus(spark, tmp_path, odd_rows(), "an item that no text has")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    unique = "doc_id BETWEEN 9000 AND 9010 OR doc_id = 9051 OR text IS NULL"
+    kept = stage(spark, docs, folder).where(unique)
+    assert in_order(kept.collect()) == in_order(docs.where(unique).collect())
+
+
 def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
     calls = []
 
