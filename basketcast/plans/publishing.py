@@ -47,7 +47,7 @@ def publish_calibrated_model(
     fitted = classifier.fit(table.where(day < as_of).withColumn("calibrates", day == days[1]))
     path = publish(spark, fitted, child(output, "calibrated_model", f"as_of={as_of}"))
 
-    scored = PipelineModel.load(path).transform(table.where(day == as_of))
+    scored = PipelineModel.read().session(spark).load(path).transform(table.where(day == as_of))
     scored = materialize(scored.select(*PAIR, "label", raw_probability(), "probability"))
     errors = monitoring.squared_errors(scored, "label", "raw_probability", "probability")
     store_day(monitoring.reliability(scored), output, "calibration_reliability", as_of)

@@ -14,7 +14,7 @@ def publish(spark: SparkSession, model: PipelineModel, folder: str) -> str:
     """Save the next version of a model, and return the path that ``PipelineModel.load`` takes."""
     number = max(files.partition_numbers(spark, folder, "version"), default=0) + 1
     path = files.child(folder, f"version={number}")
-    model.save(path)
+    model.write().session(spark).save(path)
     files.touch(spark, files.child(path, files.SUCCESS))
     return path
 

@@ -17,14 +17,21 @@ from basketcast.sources.inputs import BEHAVIOR_CODES, BEHAVIOR_LOG, LOG_LINES
 from tests.compare import assert_same_rows, run_together
 
 # These only put jobs together whose plans are checked one by one.
-COMPOSITES = {"exports_to_features_run", "full_feature_forecast", "tune_forecast_settings"}
+COMPOSITES = {
+    "exports_to_features_run",
+    "full_feature_forecast",
+    "model_against_cart_rule",
+    "tune_forecast_settings",
+}
 JOBS = {name: job for name, job in all_jobs().items() if name not in COMPOSITES}
 
 # Windows are allowed only over groups whose size is bounded, or that are limited before a shuffle.
 BOUNDED_WINDOWS = {
     "approx_activity_quantiles",
     "ingest_reject_report",
+    "repurchase_cycles",
     "repurchase_due_dates",
+    "repurchase_survival_curves",
     "shop_daily_trend",
 }
 BOUNDED_BY_COLUMN = "_slice|click_rank|batch#"
@@ -42,7 +49,9 @@ def plans(large_scale, messy_shop):
     def recording(method: Callable) -> Callable:
         def record(owner, *arguments, **options):
             rows = owner._df if isinstance(owner, DataFrameWriter) else owner
-            recorded[rows.sparkSession.conf.get("job")].append(plan_of(rows))
+            # MLlib reads the stages of a saved model in a session of its own choice.
+            if job := rows.sparkSession.conf.get("job", None):
+                recorded[job].append(plan_of(rows))
             return method(owner, *arguments, **options)
 
         return record
@@ -89,6 +98,11 @@ def test_no_plan_leaves_the_jvm_pairs_all_rows_or_gathers_a_group(plans, name):
         "training_table": 1,
         "predict_purchases": 1,
         "user_cart_affinity": 1,
+        "multi_window_features": 1,
+        "publish_calibrated_model": 1,
+        "feature_drift_report": 1,
+        "brand_sale_outlook": 1,
+        "repurchase_survival_curves": 1,
         "user_direct_purchases": 2,
         "user_clicks_per_purchase": 2,
         "user_brand_clicks_before_first_purchase": 2,
@@ -98,6 +112,16 @@ def test_totals_and_hot_keys_need_no_scan_of_their_own(plans, name, scans):
     assert len(re.findall("FileScan .*behavior_log", "".join(plans[name].result()))) == scans
 
 
+def test_the_full_feature_table_reads_the_whole_history_once(plans):
+    scans = re.findall("FileScan .*behavior_log.*", "".join(plans["full_feature_table"].result()))
+    assert sum(not re.search(r"ts#\d+ >= ", scan) for scan in scans) == 1
+
+
+def test_plain_features_of_several_windows_take_one_shuffle_and_copy_no_event(plans):
+    (plan,) = plans["multi_window_features"].result()
+    assert plan.count("Exchange") == 1 and "Generate" not in plan.partition("Exchange")[2]
+
+
 def test_export_lines_are_read_and_split_only_once(spark, messy_shop, plans):
     lines, codes = LOG_LINES.read(spark, messy_shop), BEHAVIOR_CODES.read(spark, messy_shop)
     assert plan_of(parsing.check_lines(lines, codes)).count("split(") == 1
