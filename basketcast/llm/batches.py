@@ -1,6 +1,8 @@
 """Running array code over texts inside Spark tasks, a bounded number of bytes at a time."""
 
+import ctypes
 import math
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -45,7 +47,14 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain columns in the order of ``schema``."""
     fields = to_arrow_schema(T.StructType.fromDDL(schema))
-    return rows.mapInArrow(lambda batches: (_conform(c, fields) for c in work(batches)), schema)
+
+    def apply(batches: Batches) -> Batches:
+        for columns in work(batches):
+            yield _conform(columns, fields)
+            release_memory()
+        release_memory()
+
+    return rows.mapInArrow(apply, schema)
 
 
 def map_groups(
@@ -58,6 +67,7 @@ def map_groups(
         result = work(group)
         for columns in result if isinstance(result, Iterator) else [result]:
             yield _conform(columns, fields)
+        release_memory()
 
     return rows.groupBy(key).applyInArrow(apply, schema)
 
@@ -81,12 +91,23 @@ def with_computed(
     def computed(*columns: pa.Array) -> pa.Array:
         cut = ([column[part] for column in columns] for part in slices(columns[0], limit))
         parts = [_conform(compute(*arguments), fields) for arguments in cut]
+        release_memory()
         return pa.concat_arrays([part.to_struct_array() for part in parts])
 
     result = computed(text_column() if source is None else source, *along_with)
     return rows.withColumns({name: result[name] for name in fields.names})
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Python workers are reused, and their allocators would keep the peak of every earlier stage.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def count_keys(docs: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
     """``key`` and ``count`` of the 64-bit keys that ``keys_of`` finds in all documents.
 

@@ -15,6 +15,7 @@ from basketcast.sources.workspace import shared_dir
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 BROADCAST_BY_ESTIMATE = "spark.sql.autoBroadcastJoinThreshold"
 BROADCAST_BY_MEASURE = "spark.sql.adaptive.autoBroadcastJoinThreshold"
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Store = Callable[[DataFrame], DataFrame]
 Settings = dict[str, str | None]
@@ -51,7 +52,8 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
 
     Inside the block Spark frees the shuffle files of each step as soon as it is done, so a job of
     many steps needs the disk of the largest, not of all. It also broadcasts only by measured size,
-    since the size of a compressed table says little about its size in memory.
+    since the size of a compressed table says little about its size in memory. Batches for Python
+    are kept small, because the JVM and the worker each hold several copies of one outside the heap.
     """
     with temporary_folder(spark, shared_dir(spark)) as folder, _configured(spark):
         yield lambda rows: store_at(rows, child(folder, uuid.uuid4().hex))
@@ -75,7 +77,12 @@ def _configured(spark: SparkSession) -> Iterator[None]:
 
 def _scratch_settings(spark: SparkSession) -> Settings:
     limit = spark.conf.get(BROADCAST_BY_MEASURE, None) or spark.conf.get(BROADCAST_BY_ESTIMATE)
-    return {SHUFFLE_CLEANUP: "true", BROADCAST_BY_MEASURE: limit, BROADCAST_BY_ESTIMATE: "-1"}
+    return {
+        SHUFFLE_CLEANUP: "true",
+        BROADCAST_BY_MEASURE: limit,
+        BROADCAST_BY_ESTIMATE: "-1",
+        ARROW_BATCH_BYTES: "5m",
+    }
 
 
 def _exchange(spark: SparkSession, settings: Settings) -> Settings:
