@@ -2,8 +2,10 @@
 
 import ctypes
 import math
+import mmap
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,7 @@ from basketcast.llm.corpus import text_column
 SLICE_BYTES = 2**20
 # Each row is charged this much beside its text, which bounds the rows of a slice as well.
 ROW_BYTES = 256
+WORKER_BYTES = 200 * 2**20
 TALLY_KEYS = 2**20
 SLOTS, SLOT_BLOCKS = 2**20, 256
 
@@ -99,13 +102,18 @@ def with_computed(
 
 
 def release_memory() -> None:
-    """Hand freed memory back to the system.
+    """Hand freed memory back to the system, if this worker holds more than ``WORKER_BYTES``.
 
     Python workers are reused, and their allocators would keep the peak of every earlier stage.
+    Below that size it is left alone, since getting pages back from the system takes time.
     """
-    pa.default_memory_pool().release_unused()
-    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
-        libc.malloc_trim(0)
+    if sys.platform != "linux":
+        return
+    resident_pages = int(Path("/proc/self/statm").read_text().split()[1])
+    if resident_pages * mmap.PAGESIZE > WORKER_BYTES:
+        pa.default_memory_pool().release_unused()
+        if hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+            libc.malloc_trim(0)
 
 
 def count_keys(docs: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
