@@ -48,7 +48,7 @@ from basketcast.llm.bit_contexts import (
     grams_of,
     look_up,
 )
-from basketcast.llm.corpus import text_column
+from basketcast.llm.corpus import text_column, unused_name
 from basketcast.llm.scratch import scratch_tables
 from basketcast.llm.words import GOLDEN
 from basketcast.operators.skew import salted_join
@@ -197,13 +197,14 @@ def score_texts(docs: DataFrame, model: MixingModel) -> DataFrame:
         nats, lengths = map(np.concatenate, zip(*costs))
         return structs(score=-nats / math.log(10), bits_per_byte=nats / math.log(2) / lengths)
 
+    joined = unused_name(docs, "joined")
     if complete:
-        docs = docs.withColumn("_joined", F.lit(None).cast("array<binary>"))
+        docs = docs.withColumn(joined, F.lit(None).cast("array<binary>"))
     else:
-        docs = _join_uncovered(docs, model, parts)
-    result = score(text_column(), "_joined")
+        docs = _join_uncovered(docs, model, parts, joined)
+    result = score(text_column(), joined)
     scores = {name: result[name] for name in ("score", "bits_per_byte")}
-    return docs.withColumns(scores).drop("_joined")
+    return docs.withColumns(scores).drop(joined)
 
 
 def predict(model: MixingModel, grams: np.ndarray) -> np.ndarray:
@@ -264,8 +265,8 @@ def _mix(model: MixingModel, grams: np.ndarray, as_new: bool = False) -> Mixture
     return Mixture(bits, inputs, gates, mixed, knot, beyond, refined)
 
 
-def _join_uncovered(docs: DataFrame, model: MixingModel, parts: Broadcast) -> DataFrame:
-    """Add ``_joined``, the cache entries of each text's grams that the table does not cover.
+def _join_uncovered(docs: DataFrame, model: MixingModel, parts: Broadcast, name: str) -> DataFrame:
+    """Add, under ``name``, the cache entries of each text's grams that the table does not cover.
 
     An entry names its gram, so texts that happen to share a hash only get more than they need.
     """
@@ -302,9 +303,10 @@ def _join_uncovered(docs: DataFrame, model: MixingModel, parts: Broadcast) -> Da
         model.gram_counts.unionByName(asked), model.table, predict_wanted, "key long, entry binary"
     )
     by_text = salted_join(pairs, predictions, ["key"], "inner").groupBy("text_hash")
-    joined = by_text.agg(F.collect_set("entry").alias("_joined"))
+    # Stored first, so that the shuffles behind it can be freed before the texts need the disk.
+    joined = materialize(by_text.agg(F.collect_set("entry").alias(name)))
     carried = docs.select(F.struct("*").alias("doc"), text_hash)
-    return salted_join(carried, joined, ["text_hash"], census=needs).select("doc.*", "_joined")
+    return salted_join(carried, joined, ["text_hash"], census=needs).select("doc.*", name)
 
 
 def _entries(model: MixingModel, grams: np.ndarray) -> np.ndarray:

@@ -14,7 +14,8 @@ from tests.compare import assert_same_rows, connect
 SYLLABLES = "ka lo mi ren tus va sho né ßi ol".split()
 
 # Names that the operators use for their own columns, inside or in their results.
-CLASHING = "block count doc key kept label line n_words node result row score shard size text_hash"
+CLASHING = """_joined block count doc joined key kept label line n_words node rare_terms result row
+    score shard size text_hash"""
 
 
 def words(rng: random.Random, count: int, syllables: list[str] = SYLLABLES) -> list[str]:
