@@ -107,8 +107,9 @@ def fit_toxicity(
     def log_odds_of(toxic: pa.Array, clean: pa.Array) -> pa.Array:
         return pa.array(term_log_odds(toxic.to_numpy(), clean.to_numpy(), base_rate))
 
-    scored = leaning.withColumn("log_odds", log_odds_of("toxic", "clean"))
-    telling = materialize(scored.where(F.col("log_odds") > word_cost))
+    # Filtering first would evaluate the function twice, and leave two Python workers on every core.
+    scored = materialize(leaning.withColumn("log_odds", log_odds_of("toxic", "clean")))
+    telling = scored.where(F.col("log_odds") > word_cost)
     head = telling.orderBy(F.desc("toxic"), "term").limit(broadcast_terms)
     terms, log_odds = collect_arrays(head.select("term", "log_odds"))
     rare = materialize(telling.exceptAll(head)) if len(terms) == broadcast_terms else None
