@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from basketcast.llm.arrays import lists
 from basketcast.llm.batches import Columns, collect_arrays, count_keys, with_computed
 from basketcast.llm.corpus import text_column
+from basketcast.llm.scratch import scratch_tables
 from basketcast.llm.words import Words, split_words
 from basketcast.operators.skew import salted_join
 from basketcast.sources.workspace import materialize
@@ -30,8 +31,12 @@ def unigram_scores(docs: DataFrame, training: DataFrame, head_slots: int = 2**20
     def word_keys(batch: pa.RecordBatch) -> np.ndarray:
         return _words(batch["text"]).hashes()
 
-    counts = materialize(count_keys(training.select(text_column().alias("text")), word_keys))
-    ends = training.count()
+    with scratch_tables(docs.sparkSession) as store:
+        counts = store(count_keys(training.select(text_column().alias("text")), word_keys))
+        return materialize(_scored(docs, counts, training.count(), head_slots))
+
+
+def _scored(docs: DataFrame, counts: DataFrame, ends: int, head_slots: int) -> DataFrame:
     distinct, total = counts.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
     head = docs.sparkSession.sparkContext.broadcast(_head(counts, head_slots))
 
