@@ -13,7 +13,7 @@ from basketcast.llm.arrays import bounds_of, lists, owners_of, pack, ranges
 from basketcast.llm.batches import Batches, Columns, map_batches, slices, text_batches
 from basketcast.llm.corpus import keyed
 
-BATCH_BYTES = 3 * 2**20
+BATCH_BYTES = 6 * 2**20
 CACHE_BYTES = 32 * 2**20
 ENCODE_BYTES = 2**19
 
