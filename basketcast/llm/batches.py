@@ -3,6 +3,7 @@
 import ctypes
 import math
 import mmap
+import pickle
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
@@ -10,7 +11,8 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -101,6 +103,18 @@ def with_computed(
     return rows.withColumns({name: result[name] for name in fields.names})
 
 
+def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast objects of this package together with their classes, which executors may lack."""
+    return spark.sparkContext.broadcast(_Pickled(cloudpickle.dumps(value)))
+
+
+class _Pickled(bytes):
+    """A pickle that turns into its content when it is itself unpickled."""
+
+    def __reduce__(self):
+        return pickle.loads, (bytes(self),)
+
+
 def release_memory() -> None:
     """Hand freed memory back to the system, if this worker holds more than ``WORKER_BYTES``.
 

@@ -22,6 +22,7 @@ from basketcast.llm.arrays import bounds_of
 from basketcast.llm.batches import (
     Batches,
     Columns,
+    broadcast_with_code,
     collect_arrays,
     map_batches,
     text_batches,
@@ -105,7 +106,7 @@ def importance_weights(docs: DataFrame, model: ImportanceModel) -> DataFrame:
     All three are 0 for a null or empty text. A text of any length is weighed whole.
     """
     features = model.features
-    shared = docs.sparkSession.sparkContext.broadcast((model.gains, PrefixCrc()))
+    shared = broadcast_with_code(docs.sparkSession, (model.gains, PrefixCrc()))
 
     def weigh(texts: pa.Array) -> Columns:
         (gains, crc), words = shared.value, _words(texts)

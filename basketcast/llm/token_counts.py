@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketcast.llm.arrays import bounds_of, pack, ranges, run_bounds, unpack
-from basketcast.llm.batches import Columns, with_computed
+from basketcast.llm.batches import Columns, broadcast_with_code, with_computed
 from basketcast.llm.corpus import text_column
 from basketcast.llm.pretokens import PreTokenizer
 
@@ -83,8 +83,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     Bytes that are not UTF-8 are tokenized as U+FFFD. Every row is counted by itself, repeated or
     not, and nothing is shuffled.
     """
-    context = docs.sparkSession.sparkContext
-    shared = context.broadcast((MergeTable.from_file(tokenizer_file), PreTokenizer()))
+    table = MergeTable.from_file(tokenizer_file)
+    shared = broadcast_with_code(docs.sparkSession, (table, PreTokenizer()))
 
     def count(texts: pa.Array) -> Columns:
         return [tokens_per_text(texts, *shared.value)]
