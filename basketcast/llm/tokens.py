@@ -1,5 +1,7 @@
 """Turning documents into pieces of token ids with a ready-made tokenizer."""
 
+import re
+import string
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -10,14 +12,24 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from basketcast.llm.arrays import bounds_of, lists, owners_of, pack, ranges
-from basketcast.llm.batches import Batches, Columns, map_batches, slices, text_batches
+from basketcast.llm.batches import (
+    Batches,
+    Columns,
+    broadcast_with_code,
+    map_batches,
+    slices,
+    text_batches,
+)
 from basketcast.llm.corpus import keyed
 
-BATCH_BYTES = 6 * 2**20
-CACHE_BYTES = 32 * 2**20
+BATCH_BYTES = 4 * 2**20
+CACHE_BYTES = 24 * 2**20
 ENCODE_BYTES = 2**19
 
-PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[,.]?$"
+SIGNS = string.punctuation.replace("_", "")
+PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+[{re.escape(SIGNS)}]*$"
+BARE_WORD = "^[a-zß-öø-ÿ]+$"
+LETTERS = "".join(chr(code) for code in range(256) if re.match(BARE_WORD, chr(code)))
 PROBE = "  It's ONE  word,\tor 2\n\nUncommonest words ? Émile, of the Straße.\r\n"
 
 
@@ -33,10 +45,11 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.spellings = {ord(letter): self._spelling(letter) for letter in LETTERS}
         self.words = pa.array([], pa.string())
         self.ids = pa.array([], pa.list_(pa.uint32()))
         added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        probes = pa.array([PROBE, *added])
+        probes = pa.array([PROBE, LETTERS, *(f"word{sign}{sign}" for sign in SIGNS), *added])
         self.by_word = self._by_word(probes) == self._whole(probes)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -44,6 +57,15 @@ class Encoder:
         texts = texts.cast(pa.string()).fill_null("")
         return self._by_word(texts) if self.by_word else self._whole(texts)
 
+    def _spelling(self, letter: str) -> str:
+        """A letter as the model gets to see it, such as one sign for each of its bytes."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        if normalizer is not None:
+            letter = normalizer.normalize_str(letter)
+        if splitter is not None:
+            letter = "".join(part for part, _ in splitter.pre_tokenize_str(letter))
+        return letter
+
     def _whole(self, texts: pa.Array) -> pa.ListArray:
         encode = self.tokenizer.encode
         ids = [encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
@@ -54,9 +76,12 @@ class Encoder:
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words. Once the cache is full, new words are no longer added."""
-        places = pc.index_in(words, self.words).fill_null(-1).to_numpy().copy()
+        # The hash table is built of the batch's words, which are far fewer than the cache's.
+        asked = pc.index_in(self.words, words).fill_null(-1).to_numpy()
+        places, cached = np.full(len(words), -1), np.flatnonzero(asked >= 0)
+        places[asked[cached]] = cached
         unknown = np.flatnonzero(places < 0)
-        bare = np.asarray(pc.match_substring_regex(words.take(unknown), "^[a-z]+$"))
+        bare = np.asarray(pc.match_substring_regex(words.take(unknown), BARE_WORD))
         known_words, known_ids = [self.words], [self.ids]
         for chosen, encode in ((unknown[bare], self._bare), (unknown[~bare], self._mixed)):
             places[chosen] = sum(map(len, known_words)) + np.arange(len(chosen))
@@ -68,9 +93,12 @@ class Encoder:
         return ids.take(places)
 
     def _bare(self, words: list[str]) -> pa.ListArray:
-        """Words of a to z have nothing to normalize or split, so they go straight to the model."""
-        tokenize = self.tokenizer.model.tokenize
-        return pa.array([[token.id for token in tokenize(word)] for word in words], self.ids.type)
+        """Words of small Latin letters have nothing to split, so they go straight to the model."""
+        tokenize, ids, ends = self.tokenizer.model.tokenize, [], [0]
+        for word in words:
+            ids += [token.id for token in tokenize(word.translate(self.spellings))]
+            ends.append(len(ids))
+        return lists(np.diff(ends), np.array(ids, np.uint32))
 
     def _mixed(self, words: list[str]) -> pa.ListArray:
         encoded = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
@@ -84,14 +112,13 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length``
     and ``ids`` (little-endian unsigned 32-bit numbers). A null or empty text is just ``end_id``.
     """
-    context = docs.sparkSession.sparkContext
-    definition = context.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    # A worker keeps a broadcast value from task to task, and with it the words that it has cached.
+    encoder = broadcast_with_code(docs.sparkSession, Encoder(definition))
 
     def cut(batches: Batches) -> Iterator[Columns]:
-        encoder = None
         for batch in text_batches(batches, BATCH_BYTES):
-            encoder = encoder or Encoder(definition.value)
-            encoded = encoder.encode(batch["text"])
+            encoded = encoder.value.encode(batch["text"])
             ids, bounds = encoded.values.to_numpy(), encoded.offsets.to_numpy()
             ids, totals = np.insert(ids, bounds[1:], end_id).astype("<u4"), np.diff(bounds) + 1
             pieces = -(-totals // max_tokens)
@@ -113,6 +140,8 @@ def _word_by_word(texts: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -
 
 
 def _folded(words: pa.Array) -> pa.Array:
-    """Plain words in lower case and apart from their comma or full stop; others as they are."""
-    apart = pc.replace_substring(pc.replace_substring(pc.utf8_lower(words), ",", " ,"), ".", " .")
+    """Plain words in lower case and apart from the signs after them; others as they are."""
+    lower = pc.utf8_lower(words)
+    parts = pc.ascii_rtrim(lower, SIGNS), pc.utf8_ltrim(lower, LETTERS)
+    apart = pc.ascii_rtrim(pc.binary_join_element_wise(*parts, " "), " ")
     return pc.if_else(pc.match_substring_regex(words, PLAIN_WORD), apart, words)

@@ -25,7 +25,7 @@ from tests.llm.corpora import documents, in_order, odd_rows, prose
 
 TOKENIZERS = Path(os.environ["TOKENIZER_DIR"])
 WORD_BPE = str(TOKENIZERS / queries.TOKENIZER_FILE)
-TRICKY = [*"aZéÉßΣİ'sll ,.!1\n\x85\x1c", "J̌", "é", "<|endoftext|>", "<|ENDOFTEXT|>"]
+TRICKY = [*"aZéÉßΣİ'sll ,.!#_ÿ1\n\x85\x1c", "J̌", "é", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 @pytest.fixture(scope="module")
