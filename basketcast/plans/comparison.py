@@ -57,10 +57,10 @@ def model_against_cart_rule(
     table = materialize(dataset.forecast_table(log, catalog, needed, rules=KEEP_EVERYONE))
     bought = materialize(purchased_pairs(log, needed))
     features = model.features_of(FORECAST_COLUMNS, log_scale=True)
+    models = fitting.fit_each(table, F.col("as_of"), needed[:-1], features, balanced=False)
 
     def picks_for(day: date) -> DataFrame:
-        before = F.col("as_of") == shift(day, -1)
-        fitted = fitting.fit(table.where(before), features, balanced=False)
+        before, fitted = F.col("as_of") == shift(day, -1), models[shift(day, -1)]
         fitted = model.with_best_cutoff(fitted, table.where(before), bought.where(before).count())
         scored = model.predict(fitted, table.where(F.col("as_of") == day), "as_of")
         return materialize(scored.where(F.col("predicted") == 1).select(*CANDIDATE))

@@ -188,12 +188,16 @@ def rolling_model_backtest(
         rows = dataset.forecast_table(events, catalog, needed, lookback, KEEP_EVERYONE)
         table.replace_days(rows, needed)
 
+    progress = Progress(spark, child(output, "backtest_progress", f"{days[0]}_{as_of}"), restart)
+    progress.run("table", build_table)
+    training = table.read([shift(day, -1) for day in days])
+    eves = [shift(day, -1) for day in days if not progress.is_done(f"picks_{day}")]
+    models = fitting.fit_each(training, F.col("as_of"), eves, features, balanced=False)
+
     def pick(day: date) -> None:
-        fitted = fitting.fit(table.read_day(shift(day, -1)), features, balanced=False)
+        fitted = models[shift(day, -1)]
         picks.replace_day(model.top_picks(fitted, table.read_day(day), fitted.positives), day)
 
-    progress = Progress(spark, child(output, "backtest_progress", f"{days[0]}_{as_of}"), restart)
-    progress.run("table", build_table)
     in_parallel(spark, lambda day: progress.run(f"picks_{day}", lambda: pick(day)), days)
     progress.finish()
 

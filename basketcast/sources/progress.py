@@ -28,9 +28,13 @@ class Progress:
         self.folder = files.child(folder, str(attempt))
         self._mark("started")
 
+    def is_done(self, stage: str) -> bool:
+        """Whether this attempt has finished a stage."""
+        return files.exists(self.spark, files.child(self.folder, stage))
+
     def run(self, stage: str, work: Callable[[], object]) -> None:
         """Do a stage's work, unless this attempt has already done it."""
-        if files.exists(self.spark, files.child(self.folder, stage)):
+        if self.is_done(stage):
             logger.info("stage %s is already done", stage)
             return
         logger.info("running stage %s", stage)

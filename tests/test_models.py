@@ -229,22 +229,24 @@ def test_ablation_marks_each_variant_on_the_test_day(spark, medium_shop):
 
 
 def test_the_backtest_resumes_and_beats_chance(spark, small_shop, tmp_path, monkeypatch):
-    fit, fitted_sizes = fitting.fit, []
+    fit_each, top_picks, fitted_sizes = fitting.fit_each, model.top_picks, []
     days = {age: run_sql(small_shop, candidates_sql(age)).to_pandas() for age in range(9)}
 
-    def stop_on_one_day(table, features, **options):
-        if table.count() == len(days[3]):
+    def stop_on_one_day(fitted, table, count):
+        if fitted.train_rows == len(days[3]):
             raise InterruptedError
-        return fit(table, features, **options)
+        return top_picks(fitted, table, count)
 
-    def record(table, features, **options):
-        fitted_sizes.append(table.count())
-        return fit(table, features, **options)
+    def record(*arguments, **options):
+        models = fit_each(*arguments, **options)
+        fitted_sizes.extend(fitted.train_rows for fitted in models.values())
+        return models
 
-    monkeypatch.setattr(fitting, "fit", stop_on_one_day)
+    monkeypatch.setattr(model, "top_picks", stop_on_one_day)
     with pytest.raises(InterruptedError):
         evaluation.rolling_model_backtest(spark, small_shop, output_dir=str(tmp_path))
-    monkeypatch.setattr(fitting, "fit", record)
+    monkeypatch.undo()
+    monkeypatch.setattr(fitting, "fit_each", record)
     resumed = evaluation.rolling_model_backtest(spark, small_shop, output_dir=str(tmp_path))
     assert fitted_sizes == [len(days[3])]
 
