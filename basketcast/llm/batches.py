@@ -105,14 +105,22 @@ def with_computed(
 
 def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast objects of this package together with their classes, which executors may lack."""
-    return spark.sparkContext.broadcast(_Pickled(cloudpickle.dumps(value)))
+    return spark.sparkContext.broadcast(_Call(pickle.loads, cloudpickle.dumps(value)))
 
 
-class _Pickled(bytes):
-    """A pickle that turns into its content when it is itself unpickled."""
+def per_worker(spark: SparkSession, make: Callable, *arguments: object) -> Broadcast:
+    """A broadcast whose value each worker makes for itself, and keeps from task to task."""
+    return broadcast_with_code(spark, _Call(make, *arguments))
+
+
+class _Call:
+    """Turns into the result of a call when it is unpickled."""
+
+    def __init__(self, function: Callable, *arguments: object):
+        self.function, self.arguments = function, arguments
 
     def __reduce__(self):
-        return pickle.loads, (bytes(self),)
+        return self.function, self.arguments
 
 
 def release_memory() -> None:

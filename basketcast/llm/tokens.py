@@ -12,14 +12,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from basketcast.llm.arrays import bounds_of, lists, owners_of, pack, ranges
-from basketcast.llm.batches import (
-    Batches,
-    Columns,
-    broadcast_with_code,
-    map_batches,
-    slices,
-    text_batches,
-)
+from basketcast.llm.batches import Batches, Columns, map_batches, per_worker, slices, text_batches
 from basketcast.llm.corpus import keyed
 
 BATCH_BYTES = 4 * 2**20
@@ -113,8 +106,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
     and ``ids`` (little-endian unsigned 32-bit numbers). A null or empty text is just ``end_id``.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    # A worker keeps a broadcast value from task to task, and with it the words that it has cached.
-    encoder = broadcast_with_code(docs.sparkSession, Encoder(definition))
+    encoder = per_worker(docs.sparkSession, Encoder, definition)
 
     def cut(batches: Batches) -> Iterator[Columns]:
         for batch in text_batches(batches, BATCH_BYTES):
