@@ -62,6 +62,34 @@ def test_the_next_bytes_have_probability_one_together(model, context):
     assert (1 / (1 + np.exp(-log_odds))).prod(axis=2).sum(axis=0) == pytest.approx(1, abs=1e-4)
 
 
+def test_gated_mixers_and_the_map_equal_a_plain_version_over_plain_counts(model):
+    def bits_of(text: str | None):
+        data = bit_contexts.EDGE * 5 + (text or "").encode() + bit_contexts.EDGE
+        for at in range(5, len(data)):
+            for shift in range(7, -1, -1):
+                yield data[at - 5 : at], (256 + data[at]) >> shift + 1, data[at] >> shift & 1
+
+    counts = Counter(
+        (before[-order:], node, bit)
+        for _, text in TRAINING
+        for before, node, bit in bits_of(text)
+        for order in bit_contexts.ORDERS
+    )
+    prior, reach = context_mixing.COUNT_PRIOR, context_mixing.MAP_RANGE
+    text, expected = f"{prose(random.Random(77), 30)} Unseen?", []
+    for before, node, bit in bits_of(text):
+        seen = [[counts[before[-n:], node, b] for b in (0, 1)] for n in bit_contexts.ORDERS]
+        inputs = [math.log((ones + prior) / (zeros + prior)) for zeros, ones in seen]
+        fourth, fifth = (min(sum(pair).bit_length(), 7) for pair in seen[-2:])
+        weights = (model.weights[0, :, 8 * fourth + fifth] + model.weights[1, :, node]) / 2
+        mixed = min(max(weights @ inputs, -reach), reach)
+        curve = model.corrections.reshape(256, -1)[before[-1]]
+        refined = mixed + np.interp(mixed + reach, range(len(curve)), curve)
+        expected.append([odds if bit else -odds for odds in (refined, inputs[0], inputs[2])])
+    found = predict(model, all_grams(text)).transpose(0, 2, 1).reshape(-1, 3)
+    np.testing.assert_allclose(found, expected, atol=1e-4)
+
+
 def test_reading_side_by_side_equals_reading_bit_by_bit(model, monkeypatch):
     monkeypatch.setattr(context_mixing, "CACHE_BITS", 4)
     monkeypatch.setattr(context_mixing, "STEPS_AT_ONCE", 3)

@@ -67,6 +67,13 @@ def test_each_filter_alone_keeps_null_empty_and_huge_texts_unchanged(spark, tmp_
     assert in_order(kept.collect()) == in_order(docs.where(unique).collect())
 
 
+def test_packing_alone_starts_a_piece_for_every_odd_row(spark, tmp_path):
+    pieces = corpus_pipeline.pack(spark, documents(spark, odd_rows()), str(tmp_path)).collect()
+    firsts = [(piece.doc_id,) for piece in pieces if piece.start == 0]
+    assert in_order(firsts) == in_order(row[:1] for row in odd_rows())
+    assert max(piece.offset + piece.length for piece in pieces) == 2048
+
+
 def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
     calls = []
 
