@@ -28,22 +28,28 @@ EXACT_TYPES = ("bigint", "int", "string", "date", "timestamp_ntz")
 # A field takes this many bytes in a row in memory, and a text its own length on top.
 FIELD_BYTES = 8
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+# Up to this many times the limit, by Spark's estimate, a table is cheap enough to measure whole.
+CHEAP_TO_MEASURE = 100
 
 
 def can_broadcast(table: DataFrame) -> bool:
     """Whether the rows of ``table``, measured as they lie in memory, fit Spark's broadcast limit.
 
     Spark's own estimate starts from compressed files, in which a long repeated text takes next to
-    no room. Measuring is one pass over the table. Nested columns are never broadcast.
+    no room. Measuring is one pass over the table, but a large one is read only until it has shown
+    more rows than could fit. Nested columns are never broadcast.
     """
     amount, unit = re.match(r"(-?\d+)(\w?)", table.sparkSession.conf.get(BROADCAST_LIMIT)).groups()
     limit = int(amount) * 1024 ** "bkmgtp".index(unit.lower() or "b")
     if limit <= 0 or any("<" in kind for _, kind in table.dtypes):
         return False
     texts = [name for name, kind in table.dtypes if kind.startswith(("string", "binary"))]
+    row_bytes = (1 + len(table.columns) + len(texts)) * FIELD_BYTES
+    looks_large = _estimated_bytes(table) > CHEAP_TO_MEASURE * limit
+    if looks_large and table.select().offset(limit // row_bytes).take(1):
+        return False
     rows, *text_bytes = table.agg(F.count("*"), *(F.sum(F.octet_length(t)) for t in texts)).first()
-    fields = 1 + len(table.columns) + len(texts)
-    return rows * fields * FIELD_BYTES + sum(size or 0 for size in text_bytes) <= limit
+    return rows * row_bytes + sum(size or 0 for size in text_bytes) <= limit
 
 
 def balanced_join(
@@ -124,6 +130,10 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def _estimated_bytes(table: DataFrame) -> int:
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _check_join(rows: DataFrame, table: DataFrame, keys: Keys, how: str) -> None:
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of the table's rows")

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 
+from basketcast.operators.skew import BROADCAST_LIMIT, can_broadcast
 from basketcast.plans import ingest, maintenance
 from basketcast.sources.incremental import NewFiles, near_keys
 from basketcast.sources.inputs import BEHAVIOR_LOG
@@ -74,6 +75,16 @@ def test_reading_stays_level_when_history_grows_tenfold(spark, tmp_path, job):
     assert 0 < costs[1] < 1.5 * costs[0]
 
 
+def test_a_table_too_large_to_broadcast_is_refused_after_a_few_rows(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT, "16000")
+    session.range(10**6, numPartitions=20).write.parquet(str(tmp_path / "ids"))
+    ids = session.read.parquet(str(tmp_path / "ids"))
+    assert 1_000 < rows_read_by(spark, partial(can_broadcast, ids), tmp_path / "log") < 10_000
+    fits = [can_broadcast(ids.where(ids.id < rows)) for rows in (0, 1_000, 1_001, 10**6)]
+    assert fits == [True, True, False, False]
+
+
 def test_only_new_or_changed_files_are_offered_until_they_are_recorded(spark, tmp_path):
     shop = str(tmp_path / "a shop, 100% new")
 
