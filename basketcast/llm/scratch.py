@@ -1,5 +1,6 @@
 """Intermediate tables in the shared folder, where they outlive any executor."""
 
+import gc
 import threading
 import uuid
 from collections import Counter
@@ -9,6 +10,7 @@ from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketcast.llm.batches import release_memory
 from basketcast.sources.files import child, exists, temporary_folder
 from basketcast.sources.workspace import shared_dir
 
@@ -46,6 +48,17 @@ def store_once(spark: SparkSession, compute: Callable[[], DataFrame], path: str)
             return store_at(compute(), folder)
 
 
+def release_finished_work(spark: SparkSession) -> None:
+    """Let go of the plans, broadcasts and shuffles that no DataFrame refers to any more.
+
+    Spark frees these, on the executors too, only once the garbage collectors of Python and the JVM
+    have both come across them, which they need not do before the next job has filled the memory.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+    release_memory()
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """Give a function that stores rows until the block ends. Checkpoint what is needed later.

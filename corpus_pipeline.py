@@ -6,7 +6,8 @@ and empty texts pass through every stage and are packed as a single end token, t
 are judged and packed whole, a null id comes after all others, and an empty table stays empty.
 """
 
-from functools import partial
+from collections.abc import Callable
+from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from basketcast.llm.decontamination import drop_contaminated
 from basketcast.llm.jaccard_join import drop_near_duplicates
 from basketcast.llm.line_dedup import deduplicate_lines
 from basketcast.llm.queries import TOXIC_FROM, packing_layout, toxicity_model
-from basketcast.llm.scratch import store_at, store_once
+from basketcast.llm.scratch import release_finished_work, store_at, store_once
 from basketcast.llm.toxicity import drop_toxic
 from basketcast.sources.files import child
 from basketcast.sources.workspace import resolve_output
@@ -24,7 +25,21 @@ from basketcast.sources.workspace import resolve_output
 # With less of its characters left than this, a document is as much a repeat as a near duplicate is.
 LEAST_SHARE_LEFT = 0.25
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+
+def _starts_clean(stage: Stage) -> Stage:
+    """Free what earlier stages left behind, so that a run needs the memory of one, not of all."""
+
+    @wraps(stage)
+    def cleaned(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        release_finished_work(spark)
+        return stage(spark, docs, sf_dir)
+
+    return cleaned
+
+
+@_starts_clean
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model learned from the folder's labels finds toxic.
 
@@ -33,6 +48,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return drop_toxic(docs, toxicity_model(spark, sf_dir), TOXIC_FROM)
 
 
+@_starts_clean
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut lines that resemble an earlier one, and drop the documents of which only scraps remain.
 
@@ -50,11 +66,13 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return cut.where(~gutted).select(doc.alias("doc")).select("doc.*")
 
 
+@_starts_clean
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id in each group of copies, and a repeated row once."""
     return drop_near_duplicates(docs)
 
 
+@_starts_clean
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that share ten consecutive words with a benchmark item.
 
@@ -63,6 +81,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
+@_starts_clean
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every piece of every remaining document in a sequence of at most 2,048 tokens.
 
