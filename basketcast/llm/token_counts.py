@@ -5,8 +5,10 @@ them merges its own lowest-ranking pair, wherever that occurs in it, and all do
 has no pair left to merge retires with the number of its surviving symbols.
 """
 
+import base64
 import json
 import re
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -27,6 +29,8 @@ NO_MERGE = np.iinfo(np.int32).max
 # The bytes that a vocabulary file shows as themselves. The others become U+0100 onwards, in order.
 VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
+Merge = tuple[bytes, bytes]
+
 
 @dataclass(frozen=True)
 class MergeTable:
@@ -43,27 +47,37 @@ class MergeTable:
 
     @classmethod
     def from_file(cls, tokenizer_file: str) -> "MergeTable":
-        """Read a ``tokenizers`` file. Raises ``ValueError`` unless it is plain byte-level BPE."""
-        definition = json.loads(Path(tokenizer_file).read_text(encoding="utf-8"))
+        """Read a ``tokenizers`` file or, if its name ends in ``.tiktoken``, a file of ranks.
+
+        A file of ranks has no special tokens and is taken to split texts as ``PreTokenizer`` does.
+        Raises ``ValueError`` for anything but plain byte-level BPE.
+        """
+        path = Path(tokenizer_file)
+        if path.suffix == ".tiktoken":
+            lines = map(bytes.split, path.read_bytes().splitlines())
+            ranks = {base64.b64decode(token): int(rank) for token, rank in filter(None, lines)}
+            return cls.from_merges(_implied_merges(ranks))
+        definition = json.loads(path.read_text(encoding="utf-8"))
         _require_plain_byte_bpe(definition)
-        hidden = sorted(set(range(256)) - set(VISIBLE_BYTES))
-        symbols = {chr(byte): byte for byte in VISIBLE_BYTES}
-        symbols |= {chr(code): byte for code, byte in enumerate(hidden, 256)}
+        special = [token["content"] for token in definition["added_tokens"]]
+        return cls.from_merges(_listed_merges(definition["model"]["merges"]), special)
 
+    @classmethod
+    def from_merges(cls, merges: Iterable[Merge], special: Iterable[str] = ()) -> "MergeTable":
+        """The table of some merges, given as pairs of byte strings from the lowest rank on."""
+        symbols = {bytes([byte]): byte for byte in range(256)}
         pairs, bridged = [], np.zeros((256, 256), bool)
-        for merge in definition["model"]["merges"]:
-            left, right = merge.split(" ") if isinstance(merge, str) else merge
+        for left, right in merges:
             # Otherwise merging one occurrence of a pair could pre-empt merging the next.
             if left not in symbols or right not in symbols or left + right in symbols:
                 raise ValueError("each merge must make a new token out of two earlier ones")
             pairs.append(symbols[left] << 32 | symbols[right])
-            bridged[symbols[left[-1]], symbols[right[0]]] = True
+            bridged[left[-1], right[0]] = True
             symbols[left + right] = len(symbols)
 
         # A last pair above all real ones saves a check for the end of the table.
         pairs = np.array([*pairs, np.iinfo(np.int64).max])
         order = np.argsort(pairs).astype(np.int32)
-        special = [token["content"] for token in definition["added_tokens"]]
         return cls(pairs[order], order, bridged, tuple(sorted(special, key=len, reverse=True)))
 
     def rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -159,6 +173,27 @@ def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(bounds_of(values)[bounds])
 
 
+def _listed_merges(merges: list[str | list[str]]) -> Iterator[Merge]:
+    hidden = sorted(set(range(256)) - set(VISIBLE_BYTES))
+    unhide = dict(enumerate(hidden, 256))
+    for merge in merges:
+        left, right = merge.split(" ") if isinstance(merge, str) else merge
+        yield left.translate(unhide).encode("latin-1"), right.translate(unhide).encode("latin-1")
+
+
+def _implied_merges(ranks: dict[bytes, int]) -> Iterator[Merge]:
+    """A token only ever arises from the two parts that lower ranks leave of its own bytes."""
+    for token in sorted((token for token in ranks if len(token) > 1), key=ranks.get):
+        parts = [bytes([byte]) for byte in token]
+        while len(parts) > 2:
+            joined = [ranks.get(left + right, NO_MERGE) for left, right in zip(parts, parts[1:])]
+            if min(joined) >= ranks[token]:
+                raise ValueError(f"{token!r} is not made of two tokens of lower rank")
+            place = joined.index(min(joined))
+            parts[place : place + 2] = [parts[place] + parts[place + 1]]
+        yield parts[0], parts[1]
+
+
 def _require_plain_byte_bpe(definition: dict) -> None:
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")

@@ -1,5 +1,6 @@
 """Token counts against the tokenizer's own library."""
 
+import base64
 import json
 import os
 import random
@@ -9,6 +10,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -22,6 +24,9 @@ from tests.llm.corpora import documents, in_order, odd_rows
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], queries.COUNTING_TOKENIZER_FILE)
 TABLE, SPLITTER, LIBRARY = MergeTable.from_file(FILE), PreTokenizer(), Tokenizer.from_file(FILE)
 
+# The split pattern of byte-level BPE, which a file of ranks leaves to its reader.
+PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
 # Bits of text on which the rules for pre-tokens and special tokens turn.
 TRICKY = [
     *"' ' s t re ve m ll d l r S a é 語 1 ٣ ½ ! . 🙂 <|endoftext|> <|endoftext |>".split(),
@@ -98,6 +103,26 @@ def test_other_kinds_of_tokenizer_are_refused(tmp_path):
             MergeTable.from_file(file)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
+def test_a_file_of_ranks_counts_as_its_own_library_does(name):
+    file, rng = Path(os.environ["TOKENIZER_DIR"], name), random.Random(2)
+    lines = map(bytes.split, file.read_bytes().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+    library = tiktoken.Encoding(name, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    tokens = [token.decode(errors="ignore") for token in ranks]
+    glued = ["".join(map(str.strip, rng.choices(tokens, k=6))) for _ in range(20_000)]
+    texts = [*tokens, *glued, *(a + b * 5 for a in TRICKY for b in TRICKY)]
+    counts = tokens_per_text(pa.array(texts), MergeTable.from_file(str(file)), SPLITTER)
+    assert counts.tolist() == [len(library.encode_ordinary(text)) for text in texts]
+
+
+def test_ranks_that_no_merges_lead_to_are_refused(tmp_path):
+    file = tmp_path / "ranks.tiktoken"
+    file.write_bytes(base64.b64encode(b"abc") + b" 256\n")
+    with pytest.raises(ValueError, match="lower rank"):
+        MergeTable.from_file(str(file))
+
+
 def test_the_job_counts_every_document_as_the_library_does(spark, small_corpus):
     docs = read_table(spark, small_corpus, "documents").select("doc_id", "text").collect()
     assert in_order(queries.token_counts(spark, small_corpus).collect()) == in_order(
