@@ -1,17 +1,18 @@
 """Cart conversion and cart size, followed live.
 
-Both depend on the order of events, and a late event can change any earlier answer. Holding a
-user's history in streaming state would put a heavy user into one task. Instead each micro-batch
-adds its carts and purchases to a stored journal, works out again the answers of just the keys that
-it touches, and stores them. It reads back only the days, or the users, that it needs.
+Both depend on the order of events, and a late event can change any earlier answer. Holding every
+history in streaming state would put a heavy user into one task. So each micro-batch adds its carts
+and purchases to a stored journal, from which the answers of the keys that it touches can be worked
+out again. Conversion reads back just the days it needs, and cart size just the heavy users.
 """
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketcast.domain import CART_CAP, PAIR, USER, Keys
+from basketcast.domain import BUY, CART, CART_CAP, PAIR, USER, Keys
 from basketcast.functions.clock import event_day
 from basketcast.operators import carts
 from basketcast.operators.skew import balanced_join
@@ -21,10 +22,12 @@ from basketcast.sources.day_tables import gathered
 from basketcast.sources.files import child, names_in
 from basketcast.sources.incremental import near_keys, searchable
 from basketcast.sources.workspace import materialize, resolve_output
+from basketcast.streaming.cart_state import HELD_MOMENTS, follow_carts
 from basketcast.streaming.runner import Pace, run, stream_events
 
 MOMENT = (*PAIR, "ts", "behavior")
 USER_DAY = (*USER, "event_day")
+SIZE = (*USER, "open_items", "peak_items", "first_over_ts")
 MOMENT_SCHEMA = "user_id bigint, item_id bigint, ts timestamp_ntz, behavior int"
 DAY_SCHEMA = "user_id bigint, event_day date, change bigint, peak bigint, over_ts timestamp_ntz"
 OUTCOME_SCHEMA = """event_id bigint, user_id bigint, item_id bigint,
@@ -84,41 +87,31 @@ def stream_cart_watch(
     cap: int = CART_CAP,
     output_dir: str | None = None,
     pace: Pace = Pace(),
+    most_held: int = HELD_MOMENTS,
 ) -> DataFrame:
     """Keep every user's cart size in ``cart_sizes`` and those over the cap in ``cart_alerts``.
 
-    A user's cart is replayed from the day of their earliest new event; earlier days are taken from
-    ``cart_days``. An alert is withdrawn if a late purchase shows that the cart never was too full.
+    Users with up to ``most_held`` carts and purchases are answered from Spark's state store, and no
+    stored table is read for them. Heavier ones are replayed from the journal, with the same result.
+    An alert is withdrawn if a late purchase shows that the cart never was too full.
     """
     output = resolve_output(spark, output_dir)
 
     def store(batch: DataFrame, number: int) -> None:
-        def write(table: str, rows: DataFrame, keys: Keys) -> DataFrame:
-            return write_batch(rows.repartitionByRange(*keys), child(output, table), number, keys)
-
-        fresh = write("cart_moments", carts.cart_events(batch).select(*MOMENT).distinct(), MOMENT)
-        earlier = (F.col(BATCH) < number) & near_keys(fresh, "user_id")
-        touched = materialize(fresh.groupBy("user_id").agg(F.min(event_day()).alias("since")))
-
-        def stored(table: str, schema: str) -> DataFrame:
-            return read_batches(spark, child(output, table), schema).where(earlier)
-
-        def of_touched(rows: DataFrame) -> DataFrame:
-            return balanced_join(rows, touched, USER, "inner")
-
-        moments = of_touched(stored("cart_moments", MOMENT_SCHEMA).drop(BATCH).unionByName(fresh))
-        days = of_touched(stored("cart_days", DAY_SCHEMA))
-        settled = materialize(newest(days.where(F.col("event_day") < F.col("since")), USER_DAY))
-        opening = settled.groupBy("user_id").agg(F.sum("change").alias("size"))
-        replayed = carts.replay_cart_days(materialize(moments.distinct()), opening, cap)
-        all_days = write("cart_days", replayed, USER_DAY).unionByName(settled.drop("since"))
-        current = write("cart_sizes", carts.cart_sizes(all_days), USER)
-
-        is_over, alerted = F.isnotnull("first_over_ts"), stored("cart_alerts", SIZE_SCHEMA)
-        withdrawn = current.where(~is_over).join(alerted, "user_id", "left_semi")
-        write_batch(current.where(is_over).union(withdrawn), child(output, "cart_alerts"), number)
-
-    run(stream_events(spark, data_dir, pace), store, output, "cart_watch", pace)
+        tables, rows = _WatchTables(spark, output, number), materialize(batch)
+        fresh = rows.where(F.isnotnull("ts")).select(*MOMENT).distinct()
+        fresh = tables.write("cart_moments", fresh, MOMENT)
+        current = rows.where(F.col("peak_items") > 0).select(*SIZE, "was_over")
+        heavy = rows.where("heavy").select("user_id", "held_since")
+        if not heavy.isEmpty():
+            current = current.unionByName(_replay_heavy(tables, fresh, heavy, cap))
+        tables.write("cart_sizes", current.select(*SIZE), USER)
+        alerts = current.where(F.isnotnull("first_over_ts") | F.col("was_over"))
+        tables.write("cart_alerts", alerts.select(*SIZE), USER)
+
+    moments = stream_events(spark, data_dir, pace).where(CART.matches | BUY.matches).select(*MOMENT)
+    both = moments.unionByName(follow_carts(moments, cap, most_held), allowMissingColumns=True)
+    run(both, store, output, "cart_watch", pace)
     return newest(read_batches(spark, child(output, "cart_sizes"), SIZE_SCHEMA), USER)
 
 
@@ -139,3 +132,48 @@ def current_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
     """The alerts that ``stream_cart_watch`` keeps in an output folder, one row per user."""
     alerts = newest(read_batches(spark, child(output_dir, "cart_alerts"), SIZE_SCHEMA), USER)
     return alerts.where(F.isnotnull("first_over_ts"))
+
+
+@dataclass(frozen=True)
+class _WatchTables:
+    """The tables of ``stream_cart_watch`` as the micro-batch ``number`` sees them."""
+
+    spark: SparkSession
+    folder: str
+    number: int
+
+    def write(self, table: str, rows: DataFrame, keys: Keys) -> DataFrame:
+        """Store this batch's rows in the order of their keys, and return them as stored."""
+        path = child(self.folder, table)
+        return write_batch(rows.repartitionByRange(*keys), path, self.number, keys)
+
+    def earlier(self, table: str, schema: str) -> DataFrame:
+        """The rows of the batches before this one."""
+        rows = read_batches(self.spark, child(self.folder, table), schema)
+        return rows.where(F.col(BATCH) < self.number)
+
+
+def _replay_heavy(tables: _WatchTables, fresh: DataFrame, heavy: DataFrame, cap: int) -> DataFrame:
+    """The sizes of the ``heavy`` users' carts, and in ``was_over`` whether they ever had an alert.
+
+    A cart is replayed from the day of its earliest new event; earlier days are taken from
+    ``cart_days``. A user who has just left the state has no days there and is replayed whole.
+    """
+    first_day = F.min(F.least("ts", "held_since")).cast("date").alias("since")
+    touched = balanced_join(fresh, heavy, USER, "inner").groupBy("user_id").agg(first_day)
+    touched, nearby = materialize(touched), near_keys(heavy, "user_id")
+
+    def of_touched(rows: DataFrame) -> DataFrame:
+        return balanced_join(rows.where(nearby), touched, USER, "inner")
+
+    journal = tables.earlier("cart_moments", MOMENT_SCHEMA).drop(BATCH)
+    moments = of_touched(journal.unionByName(fresh))
+    days = of_touched(tables.earlier("cart_days", DAY_SCHEMA))
+    settled = materialize(newest(days.where(F.col("event_day") < F.col("since")), USER_DAY))
+    opening = settled.groupBy("user_id").agg(F.sum("change").alias("size"))
+    replayed = carts.replay_cart_days(materialize(moments.distinct()), opening, cap)
+    all_days = tables.write("cart_days", replayed, USER_DAY).unionByName(settled.drop("since"))
+
+    alerted = tables.earlier("cart_alerts", SIZE_SCHEMA).where(nearby)
+    alerted = alerted.select("user_id", F.lit(True).alias("was_over")).distinct()
+    return materialize(carts.cart_sizes(all_days).join(alerted, "user_id", "left"))

@@ -75,6 +75,19 @@ def test_reading_stays_level_when_history_grows_tenfold(spark, tmp_path, job):
     assert 0 < costs[1] < 1.5 * costs[0]
 
 
+def test_cart_watch_reads_no_history_for_a_batch_spread_over_all_users(spark, tmp_path):
+    costs = []
+    for days in (1, 10):
+        shop, output = write_shop(tmp_path / f"shop-{days}"), str(tmp_path / f"output-{days}")
+        run = partial(carts.stream_cart_watch, spark, shop, output_dir=output)
+        deliver(shop, range(days * EVENTS_PER_DAY), part=2)
+        run()
+        spread = [(user, 1, 3, "2023-11-30") for user in range(0, days * 400, days)]
+        write_part(shop, "behavior_log", log_rows(*spread), part=3)
+        costs.append(rows_read_by(spark, run, tmp_path / f"log-{days}"))
+    assert 0 < costs[1] < 1.1 * costs[0]
+
+
 def test_a_table_too_large_to_broadcast_is_refused_after_a_few_rows(spark, tmp_path):
     session = spark.newSession()
     session.conf.set(BROADCAST_LIMIT, "16000")

@@ -2,6 +2,7 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -93,12 +94,13 @@ def test_events_over_a_day_late_are_set_aside(spark, messy_shop, tmp_path):
     assert_same_rows(set_aside, run_sql(messy_shop, late))
 
 
-def test_a_late_purchase_withdraws_an_alert(spark, tmp_path):
+@pytest.mark.parametrize("most_held", [0, 3, 100], ids=["journal", "handed over", "state"])
+def test_a_late_purchase_withdraws_an_alert(spark, tmp_path, most_held):
     shop, output = str(tmp_path / "shop"), str(tmp_path / "output")
 
     def alerted_after(part: int, *actions: tuple) -> set[int]:
         write_part(shop, "behavior_log", log_rows(*actions, first_id=100 * part), part)
-        carts.stream_cart_watch(spark, shop, cap=2, output_dir=output)
+        carts.stream_cart_watch(spark, shop, cap=2, output_dir=output, most_held=most_held)
         return set(by_key(carts.current_alerts(spark, output), "user_id"))
 
     filling = [(user, item, 3, f"2023-11-0{item}") for user in (1, 2) for item in (1, 2, 3)]
@@ -106,6 +108,23 @@ def test_a_late_purchase_withdraws_an_alert(spark, tmp_path):
     assert alerted_after(1, (1, 1, 4, "2023-11-02"), (2, 1, 4, "2023-11-03")) == {2}
 
 
+def test_users_who_outgrow_the_state_keep_their_cart_sizes(spark, messy_shop, tmp_path):
+    shop, output = str(tmp_path / "shop"), tmp_path / "output"
+    watch = partial(carts.stream_cart_watch, spark, shop, 50, str(output), FILE_BY_FILE, 12)
+    first, second, _, third = deliveries()
+    write_part(shop, "behavior_log", first, 0)
+    write_part(shop, "behavior_log", second, 1)
+    watch()
+    forget_last_commit(output)
+    write_part(shop, "behavior_log", third, 2)
+    sizes = watch()
+    assert_same_rows(sizes, run_sql(messy_shop, carts.STREAM_CART_WATCH_SQL))
+
+    heavy = spark.read.parquet(str(output / "cart_days")).groupBy("user_id").min("batch").collect()
+    assert len({left_in for _, left_in in heavy}) > 1
+    assert len(heavy) < sizes.count()
+
+
 def test_streamed_scores_equal_the_saved_model_on_the_whole_log(spark, messy_shop, tmp_path):
     shop, output = str(tmp_path / "shop"), tmp_path / "output"
     for part, rows in enumerate(deliveries()):
