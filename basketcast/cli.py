@@ -53,6 +53,7 @@ OPTIONS = {
     "bytes_per_batch": (int, "most bytes of files per micro-batch"),
     "interval": (str, 'keep running at this pace, e.g. "1 minute"'),
     "cap": (int, "the limit to check against"),
+    "most_held": (int, "the most carts and purchases of one user to keep in streaming state"),
     "top_k": (int, "how many of each user's favourites count"),
     "threshold": (float, "the probability from which a purchase is predicted"),
     "model_dir": (str, "one day's folder of a saved model, to score with instead of fitting"),
