@@ -17,7 +17,7 @@ from basketcast.session import in_parallel
 from basketcast.sources.day_tables import store_day
 from basketcast.sources.inputs import PREDICTION_LISTS
 from basketcast.sources.literals import small_table
-from basketcast.sources.workspace import materialize
+from basketcast.sources.workspace import materialize, sparing_disk, working_tables
 
 
 def compare_prediction_lists(
@@ -54,21 +54,11 @@ def model_against_cart_rule(
     """
     days, needed = days_ending(as_of, test_days), days_ending(as_of, test_days + 1)
     log, catalog = read_events(spark, data_dir), read_catalog(spark, data_dir)
-    table = materialize(dataset.forecast_table(log, catalog, needed, rules=KEEP_EVERYONE))
-    bought = materialize(purchased_pairs(log, needed))
-    features = model.features_of(FORECAST_COLUMNS, log_scale=True)
-    models = fitting.fit_each(table, F.col("as_of"), needed[:-1], features, balanced=False)
+    with sparing_disk(spark):
+        bought = materialize(purchased_pairs(log, needed))
+        by_model = _model_picks(log, catalog, bought, needed)
 
-    def picks_for(day: date) -> DataFrame:
-        before, fitted = F.col("as_of") == shift(day, -1), models[shift(day, -1)]
-        fitted = model.with_best_cutoff(fitted, table.where(before), bought.where(before).count())
-        scored = model.predict(fitted, table.where(F.col("as_of") == day), "as_of")
-        return materialize(scored.where(F.col("predicted") == 1).select(*CANDIDATE))
-
-    picks = {
-        "model": reduce(DataFrame.union, in_parallel(spark, picks_for, days)),
-        "cart_rule": evaluation.cart_rule_picks(log, days),
-    }
+    picks = {"model": by_model, "cart_rule": evaluation.cart_rule_picks(log, days)}
     # A row without ids keeps a list in the comparison even if it picks nothing.
     lists = small_table(spark, [(name,) for name in picks], "list_name string")
     for name, rows in picks.items():
@@ -76,3 +66,22 @@ def model_against_cart_rule(
     truth = bought.where(F.col("as_of") >= days[0])
     verdict = bootstrap.compare_lists(lists, truth, CANDIDATE, resamples, confidence)
     return store_day(verdict, output_dir, f"model_comparison_{test_days}d", as_of)
+
+
+def _model_picks(
+    log: DataFrame, catalog: DataFrame, bought: DataFrame, days: list[date]
+) -> DataFrame:
+    """For each of ``days`` but the first, the picks by the model and cutoff of the day before."""
+    spark, features = log.sparkSession, model.features_of(FORECAST_COLUMNS, log_scale=True)
+    with working_tables(spark) as keep:
+        rows = dataset.forecast_table(log, catalog, days, rules=KEEP_EVERYONE, store=keep)
+        table = keep(rows, "as_of")
+        models = fitting.fit_each(table, F.col("as_of"), days[:-1], features, balanced=False)
+
+        def picks_for(day: date) -> DataFrame:
+            eve, fitted = F.col("as_of") == shift(day, -1), models[shift(day, -1)]
+            fitted = model.with_best_cutoff(fitted, table.where(eve), bought.where(eve).count())
+            scored = model.predict(fitted, table.where(F.col("as_of") == day), "as_of")
+            return materialize(scored.where(F.col("predicted") == 1).select(*CANDIDATE))
+
+        return reduce(DataFrame.union, in_parallel(spark, picks_for, days[1:]))
