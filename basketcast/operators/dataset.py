@@ -38,7 +38,7 @@ from basketcast.functions.scores import flag, left_in_cart, total
 from basketcast.operators.catalog import attach_catalog
 from basketcast.operators.cleaning import clean
 from basketcast.operators.events import between, history, purchased_pairs
-from basketcast.operators.skew import balanced_join
+from basketcast.operators.skew import balanced_join, in_portions
 from basketcast.session import in_parallel
 from basketcast.sources.workspace import Store, materialize
 
@@ -103,7 +103,10 @@ def candidates_from(
     """The labelled candidates of each of ``days``, with their own features, from ``pair_days``.
 
     Further aggregates over the days' counts and ``age`` can be had in the same pass as ``extras``.
+    A pair's days are gathered before they are repeated, so none of the copies is shuffled.
     """
+    in_reach = F.col("event_day").between(shift(min(days), -lookback.window), max(days))
+    daily = in_portions(daily.where(in_reach), PAIR, min(len(days), lookback.window))
     earlier = F.col("age") > 0
     statistics = daily.drop(*PAIR, "event_day", "event_count").columns
     blinded = {name: F.when(earlier, F.col(name)) for name in statistics}

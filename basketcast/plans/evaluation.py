@@ -20,7 +20,7 @@ from basketcast.sources.day_tables import DayTable
 from basketcast.sources.files import child
 from basketcast.sources.inputs import PREDICTION_LISTS
 from basketcast.sources.progress import Progress
-from basketcast.sources.workspace import materialize, resolve_output
+from basketcast.sources.workspace import materialize, resolve_output, sparing_disk, working_tables
 
 GAP_BEHAVIORS = (CLICK, FAV, BUY)
 
@@ -185,20 +185,21 @@ def rolling_model_backtest(
 
     def build_table() -> None:
         needed, catalog = days_ending(as_of, test_days + 1), read_catalog(spark, data_dir)
-        rows = dataset.forecast_table(events, catalog, needed, lookback, KEEP_EVERYONE)
-        table.replace_days(rows, needed)
-
-    progress = Progress(spark, child(output, "backtest_progress", f"{days[0]}_{as_of}"), restart)
-    progress.run("table", build_table)
-    training = table.read([shift(day, -1) for day in days])
-    eves = [shift(day, -1) for day in days if not progress.is_done(f"picks_{day}")]
-    models = fitting.fit_each(training, F.col("as_of"), eves, features, balanced=False)
+        with working_tables(spark) as keep:
+            rows = dataset.forecast_table(events, catalog, needed, lookback, KEEP_EVERYONE, keep)
+            table.replace_days(rows, needed)
 
     def pick(day: date) -> None:
         fitted = models[shift(day, -1)]
         picks.replace_day(model.top_picks(fitted, table.read_day(day), fitted.positives), day)
 
-    in_parallel(spark, lambda day: progress.run(f"picks_{day}", lambda: pick(day)), days)
+    progress = Progress(spark, child(output, "backtest_progress", f"{days[0]}_{as_of}"), restart)
+    with sparing_disk(spark):
+        progress.run("table", build_table)
+        training = table.read([shift(day, -1) for day in days])
+        eves = [shift(day, -1) for day in days if not progress.is_done(f"picks_{day}")]
+        models = fitting.fit_each(training, F.col("as_of"), eves, features, balanced=False)
+        in_parallel(spark, lambda day: progress.run(f"picks_{day}", lambda: pick(day)), days)
     progress.finish()
 
     sizes = table.read(days).groupBy("as_of").agg(
