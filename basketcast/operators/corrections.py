@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from basketcast.domain import BEHAVIORS, PAIR
 from basketcast.functions.scores import flag, total
 from basketcast.operators.events import valid_events
+from basketcast.sources.incremental import sieve
 
 CONTENT = ("user_id", "item_id", "behavior", "ts")
 
@@ -27,8 +28,8 @@ def changed_versions(stored: DataFrame, offered: DataFrame) -> DataFrame:
     newest = offered.groupBy("event_id").agg(
         F.max(version).alias("offer"), F.bool_or(F.isnull("delivery_id")).alias("logged")
     )
-    # Few events are touched. Picking them first lets Spark broadcast their ids, if they fit.
-    touched = stored.join(newest.select("event_id"), "event_id", "left_semi")
+    # Few events are touched, and the others need not be shuffled.
+    touched, _ = sieve(stored, offered, ["event_id"])
     current = touched.select("event_id", version.alias("replaced"), "in_log")
 
     # Structs compare field by field, and the log's null delivery number sorts first.

@@ -14,11 +14,12 @@ from basketcast.operators import corrections
 from basketcast.operators.activity import behavior_counts
 from basketcast.operators.dataset import item_snapshots
 from basketcast.operators.events import valid_events
+from basketcast.operators.skew import portion_count
 from basketcast.plans.sql import COUNT_NAMES, COUNTS, each, over_events
-from basketcast.sources.batches import BATCH, newest, next_batch, read_batches, write_batch
+from basketcast.sources.batches import BATCH, newest, next_batch, patched, read_batches, write_batch
 from basketcast.sources.day_tables import DayTable
 from basketcast.sources.files import child
-from basketcast.sources.incremental import NewFiles, near_keys
+from basketcast.sources.incremental import NewFiles, near_keys, sieve
 from basketcast.sources.inputs import BEHAVIOR_LOG, LATE_EVENTS
 from basketcast.sources.workspace import materialize, resolve_output
 
@@ -43,7 +44,7 @@ def merge_late_events(
     path = child(resolve_output(spark, output_dir), "event_versions")
     with _new_versions(spark, data_dir, path) as (winners, number):
         write_batch(winners.drop("replaced"), path, number, EVENT)
-    return corrections.with_outcome(newest(read_batches(spark, path, VERSION_SCHEMA), EVENT))
+    return corrections.with_outcome(patched(read_batches(spark, path, VERSION_SCHEMA), EVENT))
 
 
 MERGE_LATE_EVENTS_SQL = """
@@ -141,9 +142,12 @@ def _new_versions(spark: SparkSession, data_dir: str, path: str) -> Iterator[tup
         gained = corrections.logged_versions(log.rows)
         offered = materialize(late.rows.unionByName(gained, allowMissingColumns=True))
         needed = (F.col(BATCH) < number) & near_keys(offered, "event_id")
-        stored = newest(read_batches(spark, path, VERSION_SCHEMA).where(needed), EVENT)
+        nearby, _ = sieve(read_batches(spark, path, VERSION_SCHEMA).where(needed), offered, EVENT)
+        stored = newest(nearby, EVENT)
     else:
-        first = corrections.logged_versions(log.rows).repartitionByRange("event_id")
+        # Copies share a range of ids, so the one shuffle that orders the log also gathers them.
+        ordered = log.rows.repartitionByRange(portion_count(log.rows), "event_id")
+        first = corrections.logged_versions(ordered)
         stored, offered, number = write_batch(first, path, 0, EVENT), late.rows, 1
     yield corrections.changed_versions(stored, offered), number
     log.record()

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from basketcast.domain import Keys
 from basketcast.sources import files
-from basketcast.sources.incremental import searchable
+from basketcast.sources.incremental import searchable, sieve
 
 BATCH = "batch"
 
@@ -48,6 +48,13 @@ def newest(rows: DataFrame, keys: Keys) -> DataFrame:
     return rows.groupBy(*keys).agg(*(F.max_by(name, BATCH).alias(name) for name in values))
 
 
+def patched(rows: DataFrame, keys: Keys) -> DataFrame:
+    """The ``newest`` rows, if batch 0 holds most. Those that no other batch touches stay put."""
+    later = rows.where(F.col(BATCH) > 0)
+    touched, settled = sieve(rows.where(F.col(BATCH) == 0), later, keys)
+    return newest(touched.unionByName(later), keys).unionByName(settled.drop(BATCH))
+
+
 def summed(rows: DataFrame, keys: Keys) -> DataFrame:
     """Each key's sums over all batches."""
     values = rows.drop(*keys, BATCH).columns

@@ -12,6 +12,8 @@ from basketcast.sources.workspace import materialize
 
 KEY_RANGES = 64
 PAGE_ROWS = 2_000
+# A sieve broadcasts at most this many rows of two integers, however many keys are wanted.
+SIEVE_WORDS = 2**20
 
 FILE_IDENTITY = ("file_path", "file_size", "file_modification_time")
 
@@ -39,6 +41,23 @@ def near_keys(wanted: DataFrame, column: str) -> Column:
     return reduce(or_, (key.between(first, last) for _, first, last in ranges))
 
 
+def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows`` without a shuffle into those whose keys may be in ``wanted``, and the rest.
+
+    This is a Bloom filter, so the first part has every wanted key and some others. Their share
+    grows with the number of wanted keys, and is small up to about ten million of them.
+    """
+    digest, one = F.xxhash64(*keys), F.lit(1).cast("long")
+    word, bits = digest.bitwiseAND(SIEVE_WORDS - 1), F.lit(0)
+    for offset in (40, 46, 52):
+        place = F.shiftright(digest, offset).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", one, place))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    marked = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return marked.where(passes).select(*rows.columns), marked.where(~passes).select(*rows.columns)
+
+
 class NewFiles:
     """The ``rows`` of an input table that lie in files which no finished run has loaded.
 

@@ -1,10 +1,14 @@
 """Rows are shuffled before they are multiplied, and only if they have to meet others."""
 
+import pytest
+
 from basketcast.domain import AS_OF, KEEP_EVERYONE
 from basketcast.functions.clock import days_ending
 from basketcast.operators import dataset
+from basketcast.plans import maintenance
 from basketcast.plans.reading import read_events
-from tests.compare import assert_same_rows
+from basketcast.sources import batches, incremental
+from tests.compare import assert_same_rows, run_sql
 from tests.test_query_plans import plan_of
 
 
@@ -16,3 +20,23 @@ def test_candidates_of_many_days_shuffle_no_copies(spark, messy_shop):
     for day in days[0], days[-1]:
         alone = dataset.candidates(events, day)
         assert_same_rows(together.where(together.as_of == day).select(*alone.columns), alone)
+
+
+def test_events_without_a_delivery_are_not_regrouped(spark, small_shop, monkeypatch):
+    regrouped, newest = [], batches.newest
+
+    def counted(rows, keys):
+        regrouped.append(rows.count())
+        return newest(rows, keys)
+
+    monkeypatch.setattr(batches, "newest", counted)
+    merged = maintenance.merge_late_events(spark, small_shop).toArrow()
+    assert_same_rows(merged, run_sql(small_shop, maintenance.MERGE_LATE_EVENTS_SQL))
+    assert 0 < sum(regrouped) < len(merged) / 5
+
+
+@pytest.mark.parametrize("words", [1, 8])
+def test_an_overfull_sieve_changes_no_merged_event(spark, messy_shop, monkeypatch, words):
+    monkeypatch.setattr(incremental, "SIEVE_WORDS", words)
+    merged = maintenance.merge_late_events(spark, messy_shop)
+    assert_same_rows(merged, run_sql(messy_shop, maintenance.MERGE_LATE_EVENTS_SQL))
