@@ -3,10 +3,13 @@
 A late event can change any earlier size of a cart, so a user's state is all their distinct carts
 and purchases. Once there are too many, the state is dropped for good and the user is reported as
 heavy, for the caller to replay from stored events in a way that is spread over tasks.
+
+Handing a group to Python costs far more than replaying an ordinary cart, so users are dealt into a
+fixed number of buckets, each of which is one group with one row of state.
 """
 
 import sys
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -24,10 +27,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A moment takes 24 bytes of state, so a user takes 48 kB at most.
 HELD_MOMENTS = 2_000
+# A stream cannot go on from a checkpoint that was made with another number.
+USER_BUCKETS = 2**14
 
 # Sorted in this order of fields, a cart comes before a purchase at the same time.
 FIELDS = ["micros", "is_buy", "item_id"]
-STATE_SCHEMA = "moments binary, heavy boolean, is_over boolean"
+STATE_SCHEMA = (
+    "users array<bigint>, moments array<binary>, heavy array<boolean>, is_over array<boolean>"
+)
 REPORT = {
     "user_id": "bigint",
     "open_items": "bigint",
@@ -39,6 +46,8 @@ REPORT = {
 }
 
 Moment = tuple[int, int, int]
+# A user's packed moments, whether they are heavy, and whether their cart has passed the cap.
+Held = tuple[bytes, bool, bool]
 
 
 def follow_carts(moments: DataFrame, cap: int, most_held: int = HELD_MOMENTS) -> DataFrame:
@@ -57,11 +66,14 @@ def follow_carts(moments: DataFrame, cap: int, most_held: int = HELD_MOMENTS) ->
         "item_id",
     )
     schema = f"{numbers.schema.toDDL()}, overflow boolean"
-    users = numbers.mapInPandas(partial(_thinned, most_held), schema).groupBy("user_id")
+    thinned = numbers.mapInPandas(partial(_thinned, most_held), schema)
+    bucket = F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS))
+    users = thinned.withColumn("bucket", bucket).groupBy("bucket")
 
-    def follow(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState):
-        report = {"user_id": key[0], **_advance(state, frames, cap, most_held)}
-        yield pd.DataFrame([list(map(report.get, REPORT))], columns=list(REPORT), dtype=object)
+    def follow(_: tuple, frames: Iterable[pd.DataFrame], state: GroupState):
+        reports = _advance_bucket(state, frames, cap, most_held)
+        rows = [list(map(report.get, REPORT)) for report in reports]
+        yield pd.DataFrame(rows, columns=list(REPORT), dtype=object)
 
     schema = ", ".join(f"{name} {kind}" for name, kind in REPORT.items())
     reports = users.applyInPandasWithState(
@@ -94,19 +106,39 @@ def _thinned(most_held: int, frames: Iterable[pd.DataFrame]) -> Iterator[pd.Data
         yield frame.assign(overflow=place == most_held)[place <= most_held]
 
 
-def _advance(state: GroupState, frames: Iterable[pd.DataFrame], cap: int, most_held: int) -> dict:
-    """Add a user's new rows to their state, and return the fields of their report."""
-    packed, heavy, was_over = state.get if state.exists else (b"", False, False)
+def _advance_bucket(
+    state: GroupState, frames: Iterable[pd.DataFrame], cap: int, most_held: int
+) -> list[dict]:
+    """Add a bucket's new rows to its state, and return a report for each user among them."""
+    arrived, overflowing = defaultdict(set), set()
+    for frame in frames:
+        columns = (frame[name].tolist() for name in ("user_id", "overflow", *FIELDS))
+        for user, overflow, *moment in zip(*columns):
+            if overflow:
+                overflowing.add(user)
+            if len(arrived[user]) <= most_held:
+                arrived[user].add(tuple(moment))
+
+    held = {user: own for user, *own in zip(*state.get)} if state.exists else {}
+    reports = []
+    for user, moments in arrived.items():
+        room = 0 if user in overflowing else most_held
+        held[user], report = _advance(held.get(user, (b"", False, False)), moments, cap, room)
+        reports.append({"user_id": user, **report})
+    state.update((list(held), *map(list, zip(*held.values()))))
+    return reports
+
+
+def _advance(state: Held, arrived: set[Moment], cap: int, room: int) -> tuple[Held, dict]:
+    """A user's state after some new moments, and the fields of their report."""
+    packed, heavy, was_over = state
     if heavy:
-        return {"heavy": True}
+        return state, {"heavy": True}
     held = np.frombuffer(packed, np.int64).reshape(-1, len(FIELDS)).tolist()
-    moments = set(map(tuple, held))
-    for frame in frames:
-        moments.update(zip(*(frame[name].tolist() for name in FIELDS)))
-        if len(moments) > most_held or frame["overflow"].any():
-            state.update((b"", True, False))
-            return {"heavy": True, "held_since": min(held)[0] if held else None}
+    moments = arrived.union(map(tuple, held))
+    if len(moments) > room:
+        return (b"", True, False), {"heavy": True, "held_since": min(held)[0] if held else None}
     sizes = replay(moments, cap)
     is_over = sizes["first_over_ts"] is not None
-    state.update((np.array(sorted(moments), np.int64).tobytes(), False, is_over))
-    return {**sizes, "was_over": was_over, "heavy": False}
+    packed = np.array(sorted(moments), np.int64).tobytes()
+    return (packed, False, is_over), {**sizes, "was_over": was_over, "heavy": False}

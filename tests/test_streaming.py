@@ -14,7 +14,7 @@ from basketcast.operators import dataset
 from basketcast.operators.model import PurchaseModel
 from basketcast.plans.reading import read_events
 from basketcast.plans.sql import over_events
-from basketcast.streaming import carts, features
+from basketcast.streaming import cart_state, carts, features
 from basketcast.streaming.runner import Pace
 from tests.compare import assert_same_rows, by_key, run_sql
 from tests.shops import MIDNIGHT, log_rows, messy_tables, write_part
@@ -125,6 +125,19 @@ def test_users_who_outgrow_the_state_keep_their_cart_sizes(spark, messy_shop, tm
     assert len(heavy) < sizes.count()
 
 
+def test_users_who_share_a_row_of_state_keep_their_own_carts(
+    spark, messy_shop, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(cart_state, "USER_BUCKETS", 3)
+    shop, output = str(tmp_path / "shop"), tmp_path / "output"
+    for part, rows in enumerate(deliveries()):
+        write_part(shop, "behavior_log", rows, part)
+    sizes = carts.stream_cart_watch(spark, shop, 50, str(output), FILE_BY_FILE, most_held=12)
+    assert_same_rows(sizes, run_sql(messy_shop, carts.STREAM_CART_WATCH_SQL))
+    state = spark.read.format("statestore").load(str(output / "stream_checkpoints" / "cart_watch"))
+    assert state.count() == 3 < sizes.count()
+
+
 def test_streamed_scores_equal_the_saved_model_on_the_whole_log(spark, messy_shop, tmp_path):
     shop, output = str(tmp_path / "shop"), tmp_path / "output"
     for part, rows in enumerate(deliveries()):
