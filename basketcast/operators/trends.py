@@ -18,7 +18,7 @@ from basketcast.functions.clock import age_days, event_day
 from basketcast.operators.activity import pairs_with
 from basketcast.operators.events import history
 from basketcast.operators.items import purchase_days
-from basketcast.operators.skew import with_totals
+from basketcast.operators.skew import in_portions, with_totals
 from basketcast.operators.windows import (
     WINDOW,
     Windows,
@@ -102,6 +102,9 @@ def item_trends(events: DataFrame, as_of: date, windows: Windows = FEATURE_WINDO
         return [*counts(ANY, *BEHAVIORS, where=inside), earlier]
 
     needed = events.where(BUY.matches | in_window(as_of, max(windows)))
+    # A pair's counts for all windows take several times the room of its events.
+    day = event_day().cast("timestamp_ntz").alias("ts")
+    needed = in_portions(needed.select(*PAIR, "behavior", day), PAIR)
     pairs = aggregate_per_window(needed.groupBy(*PAIR), windows, over_events).where(ANY.count > 0)
     audience = pairs.groupBy("item_id", WINDOW).agg(
         *summed_counts(*BEHAVIORS),

@@ -1,11 +1,13 @@
 """Rows are shuffled before they are multiplied, and only if they have to meet others."""
 
+import re
+
 import pytest
 
 from basketcast.domain import AS_OF, KEEP_EVERYONE
 from basketcast.functions.clock import days_ending
-from basketcast.operators import dataset
-from basketcast.plans import maintenance
+from basketcast.operators import dataset, skew
+from basketcast.plans import items, maintenance
 from basketcast.plans.reading import read_events
 from basketcast.sources import batches, incremental
 from tests.compare import assert_same_rows, run_sql
@@ -40,3 +42,13 @@ def test_an_overfull_sieve_changes_no_merged_event(spark, messy_shop, monkeypatc
     monkeypatch.setattr(incremental, "SIEVE_WORDS", words)
     merged = maintenance.merge_late_events(spark, messy_shop)
     assert_same_rows(merged, run_sql(messy_shop, maintenance.MERGE_LATE_EVENTS_SQL))
+
+
+def test_item_windows_take_more_tasks_rather_than_larger_ones(spark, small_shop, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(skew, "PORTION_ROWS", read_events(spark, small_shop).count() // (4 * cores))
+    features = items.item_multi_window_features(spark, small_shop)
+    by_pair = r"Exchange hashpartitioning\(user_id#\w+, item_id#\w+, (\d+)\)(.*?)FileScan"
+    tasks, before = re.search(by_pair, plan_of(features), re.DOTALL).groups()
+    assert int(tasks) > cores and "Aggregate" not in before
+    assert_same_rows(features, run_sql(small_shop, items.ITEM_MULTI_WINDOW_FEATURES_SQL))
