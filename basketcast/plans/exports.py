@@ -16,7 +16,7 @@ from basketcast.plans.sql import COUNTS, DECAYED, over_events
 from basketcast.sources.day_tables import DayTable, gathered, replace_partitions
 from basketcast.sources.files import child
 from basketcast.sources.inputs import ACTIONS, BEHAVIOR_CODES, LOG_LINES
-from basketcast.sources.workspace import materialize, resolve_output
+from basketcast.sources.workspace import materialize, resolve_output, sparing_disk
 
 STAGES = ("ingest", "enrich", "clean", "pair_features", "item_features", "category_features")
 OVERVIEW_TABLES = (
@@ -72,7 +72,8 @@ def exports_to_features_run(
     }
     if not stages or set(stages) - set(STAGES):
         raise ValueError(f"choose stages among {', '.join(STAGES)}")
-    *_, last = [work[stage]() for stage in STAGES if stage in stages]
+    with sparing_disk(spark):
+        *_, last = [work[stage]() for stage in STAGES if stage in stages]
 
     tables = [DayTable(spark, child(output, name)) for name in OVERVIEW_TABLES]
     if not all(table.has_day(as_of) for table in tables):

@@ -151,7 +151,9 @@ def store_enriched(log: DataFrame, items: DataFrame, output_dir: str | None) ->
     output = resolve_output(log.sparkSession, output_dir)
     enriched = catalog.attach_catalog(valid_events(log).select(*EVENT_COLUMNS), items)
     by_day = gathered(enriched.withColumn("event_day", event_day()), "event_day")
-    stored = replace_partitions(by_day, child(output, "enriched_log"), "event_day")
+    # With a pair's events side by side, this table and those copied from it compress far better.
+    by_pair = by_day.sortWithinPartitions("event_day", "user_id", "item_id", "ts")
+    stored = replace_partitions(by_pair, child(output, "enriched_log"), "event_day")
 
     report = materialize(audits.validity(log))
     logger.info("input: %s", report.first().asDict())
