@@ -14,12 +14,16 @@ from pyspark.sql import functions as F
 
 from basketcast.domain import PAIR, Keys
 from basketcast.operators.skew import spread
+from basketcast.sources.literals import small_table
 from basketcast.sources.workspace import materialize
 
 RESAMPLES = 1000
 CONFIDENCE = 0.95
 # A Poisson variable of mean 1 exceeds this with a probability below 1e-12.
 MAX_WEIGHT = 14
+# Up to so many lists share a row, and with it the work of drawing the weights of its user.
+LISTS_PER_ROW = 16
+TALLIES = ("pairs", "correct")
 
 
 def compare_lists(
@@ -69,15 +73,7 @@ def user_tallies(lists: DataFrame, truth: DataFrame, keys: Keys) -> DataFrame:
 
 def resampled_f1(tallies: DataFrame, resamples: int) -> DataFrame:
     """Each list's ``f1`` in each ``resample``. In number 0 every user counts once."""
-    weight = F.when(F.col("resample") == 0, 1).otherwise(poisson_weight(F.col("draw")))
-    totals = materialize(
-        spread(tallies, "user_id")
-        .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
-        .withColumn("draw", F.xxhash64("user_id", "resample"))
-        .withColumn("weight", weight)
-        .groupBy("list_name", "resample")
-        .agg(*(F.sum(F.col("weight") * F.col(name)).alias(name) for name in ("pairs", "correct")))
-    )
+    totals = materialize(_weighted_totals(materialize(tallies), resamples))
     bought = totals.where(F.isnull("list_name")).select("resample", F.col("pairs").alias("bought"))
     f1 = F.try_divide(2 * F.col("correct"), F.col("pairs") + F.coalesce("bought", F.lit(0)))
     return (
@@ -93,3 +89,39 @@ def poisson_weight(draw: Column) -> Column:
     limits = [int((share - 0.5) * 2**64) for share in accumulate(chances)]
     below = [F.when(draw < limit, count) for count, limit in enumerate(limits)]
     return F.coalesce(*below, F.lit(MAX_WEIGHT))
+
+
+def _weighted_totals(tallies: DataFrame, resamples: int) -> DataFrame:
+    """The ``TALLIES`` of each list and ``resample``, summed over the users by their weights.
+
+    Each list has a ``seat`` in a ``bundle`` of lists, and a user one row per bundle.
+    """
+    names = [row.list_name for row in tallies.select("list_name").distinct().collect()] or [None]
+    width = math.ceil(len(names) / math.ceil(len(names) / LISTS_PER_ROW))
+    places = [(name, *divmod(number, width)) for number, name in enumerate(names)]
+    seats = small_table(tallies.sparkSession, places, "name string, bundle int, seat int")
+    seated = tallies.join(F.broadcast(seats), F.col("list_name").eqNullSafe(F.col("name")))
+    side_by_side = [
+        F.zeroifnull(F.sum(F.when(F.col("seat") == seat, F.col(name)))).alias(f"{name}_{seat}")
+        for seat in range(width)
+        for name in TALLIES
+    ]
+
+    def sums_of(seat: int) -> Column:
+        sums = (F.sum(F.col("weight") * F.col(f"{name}_{seat}")).alias(name) for name in TALLIES)
+        return F.struct(F.lit(seat).alias("seat"), *sums)
+
+    weight = F.when(F.col("resample") == 0, 1).otherwise(poisson_weight(F.col("draw")))
+    return (
+        spread(seated, "user_id")
+        .groupBy("bundle", "user_id")
+        .agg(*side_by_side)
+        .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
+        .withColumn("draw", F.xxhash64("user_id", "resample"))
+        .withColumn("weight", weight)
+        .groupBy("bundle", "resample")
+        .agg(F.array(*map(sums_of, range(width))).alias("sums"))
+        .select("bundle", "resample", F.inline("sums"))
+        .join(F.broadcast(seats), ["bundle", "seat"])
+        .select(F.col("name").alias("list_name"), "resample", *TALLIES)
+    )

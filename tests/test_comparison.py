@@ -99,3 +99,11 @@ def test_several_days_are_marked_together(spark, messy_shop):
     rule = run_sql(messy_shop, evaluation.CART_RULE_BACKTEST_SQL).sort_by("as_of").to_pandas()[-3:]
     assert duel.f1_a == 2 * rule.correct.sum() / (rule.predicted + rule.bought).sum()
     assert duel.f1_b > 0 and duel.diff_low < duel.diff_high
+
+
+def test_lists_that_share_a_row_get_the_intervals_they_get_alone(spark, guesses, monkeypatch):
+    results = []
+    for width in (1, 4, bootstrap.LISTS_PER_ROW):
+        monkeypatch.setattr(bootstrap, "LISTS_PER_ROW", width)
+        results.append(sorted(compared(spark, *guesses).collect()))
+    assert len(results[0]) == 10 and results[0] == results[1] == results[2]
