@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketcast.domain import AS_OF, BUY, CLICK, FAV, KEEP_EVERYONE, TRAINING_DAYS
+from basketcast.domain import AS_OF, BUY, CLICK, FAV, KEEP_EVERYONE, PAIR, TRAINING_DAYS
 from basketcast.functions.clock import days_ending, shift
 from basketcast.functions.scores import f1_score, mean_gap_hours
 from basketcast.operators import dataset, evaluation, fitting, model
@@ -144,23 +144,23 @@ def feature_group_ablation(spark: SparkSession, data_dir: str, as_of: date = AS_
     """Test which feature families help, by refitting the model without each in turn."""
     events, days = read_events(spark, data_dir), days_ending(as_of, 2)
     groups = {**FEATURE_GROUPS, "gaps": [f"{b}_gap_hours" for b in GAP_BEHAVIORS]}
-    labelled = dataset.labelled_candidates(events, days).select(
-        *CANDIDATE, "label", *groups["counts"], *groups["days"], *map(mean_gap_hours, GAP_BEHAVIORS)
-    )
-    table = dataset.feature_table(labelled, read_catalog(spark, data_dir))
-
-    # The inputs are filled and scaled once here, instead of for every fit.
     everything = [name for columns in groups.values() for name in columns]
-    scaled = {f.column: f.value() for f in features_of(everything, log_scale=True)}
-    prepared = materialize(table.withColumns(scaled))
-    train, test = (prepared.where(F.col("as_of") == day) for day in days)
-
     variants = {"all": everything}
     for group, columns in groups.items():
         variants[f"no_{group}"] = [name for name in everything if name not in columns]
     inputs = [[Feature(name) for name in columns] for columns in variants.values()]
-    models = in_parallel(spark, lambda features: fitting.fit(train, features), inputs)
-    return evaluation.compare_models(test, dict(zip(variants, models)), baseline="all")
+    own = *groups["counts"], *groups["days"], *map(mean_gap_hours, GAP_BEHAVIORS)
+
+    with sparing_disk(spark), working_tables(spark) as keep:
+        labelled = dataset.labelled_candidates(events, days).select(*CANDIDATE, "label", *own)
+        table = dataset.feature_table(labelled, read_catalog(spark, data_dir), keep)
+
+        # The inputs are filled and scaled once here, instead of for every model's scores.
+        scaled = {f.column: f.value() for f in features_of(everything, log_scale=True)}
+        prepared = keep(table.withColumns(scaled).drop(*PAIR), "as_of")
+        train, test = (prepared.where(F.col("as_of") == day) for day in days)
+        models = fitting.fit_variants(train, inputs)
+        return evaluation.compare_models(test, dict(zip(variants, models)), baseline="all")
 
 
 def rolling_model_backtest(
