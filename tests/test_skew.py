@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from basketcast.operators import dataset
+from basketcast.operators import dataset, skew
 from basketcast.operators.running import previous_values, running_sums
-from basketcast.operators.skew import balanced_join, with_totals
+from basketcast.operators.skew import balanced_join, hashed_join, with_totals
 from tests.compare import assert_same_rows
 
 KEY = ("key",)
@@ -53,6 +53,23 @@ def test_a_hot_key_is_spread_whether_it_has_a_partner_or_not(large_scale, table,
     assert largest_share(balanced_join(skewed, table, KEY)) < 0.3
 
 
+@pytest.mark.parametrize("how", ["left", "left_semi"])
+def test_a_hashed_join_equals_a_plain_one_and_sorts_nothing(rows, table, how):
+    for weight in (None, F.col("key") * 10):
+        joined = hashed_join(rows, table, KEY, how, weight)
+        assert_same_rows(joined, rows.join(table, "key", how))
+        assert "Sort" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_hashed_join_bounds_its_tasks_and_spreads_a_hot_key(large_scale, monkeypatch):
+    key = F.when(F.col("id") < 16_000, 1).otherwise(F.col("id")).alias("key")
+    skewed = large_scale.range(20_000).select(key, "id")
+    monkeypatch.setattr(skew, "PORTION_ROWS", 100)
+    joined = hashed_join(skewed, skewed.groupBy("key").count(), KEY, weight=F.col("count"))
+    assert joined.rdd.getNumPartitions() > 40
+    assert largest_share(joined) < 0.1
+
+
 def test_identical_rows_are_spread_too(large_scale, table):
     copies = large_scale.range(0, 20_000, 1, 40).select(F.signum("id").cast("long").alias("key"))
     assert largest_share(balanced_join(copies, table, KEY)) < 0.5
