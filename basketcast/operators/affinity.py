@@ -51,8 +51,11 @@ def like_scores(events: DataFrame, catalog: DataFrame, group: Keys = CATEGORY) -
 
 
 def preferences(summary: DataFrame, group: Keys = CATEGORY) -> DataFrame:
-    """From counts per user and group: how far each lies above the user's mean, and one score."""
-    placed = with_totals(summary, USER, *mean_counts(*BEHAVIORS))
+    """From counts per user and group: how far each lies above the user's mean, and one score.
+
+    The ``summary`` is read twice, so it should be stored.
+    """
+    placed = with_totals(summary, USER, *mean_counts(*BEHAVIORS), source=summary)
     return placed.select("user_id", *group, *scores.preferences(), scores.weighted_preference())
 
 

@@ -8,6 +8,7 @@ from basketcast.domain import AS_OF, BUY, CART, CLICK, FAV, HALF_LIFE_DAYS
 from basketcast.operators import affinity, sequence
 from basketcast.plans.reading import read_catalog, read_history
 from basketcast.plans.sql import COUNTS, PREFERENCES, each, elapsed, over_events
+from basketcast.sources.workspace import materialize
 
 # Pieces of the SQL statements below.
 PER_CATEGORY = "FROM history WHERE category_id IS NOT NULL GROUP BY user_id, category_id"
@@ -51,7 +52,7 @@ def user_category_preference(
 ) -> DataFrame:
     """Score a user's preference for a category by their actions above their mean per category."""
     events, catalog = read_history(spark, data_dir, as_of, days), read_catalog(spark, data_dir)
-    return affinity.preferences(affinity.group_counts(events, catalog))
+    return affinity.preferences(materialize(affinity.group_counts(events, catalog)))
 
 
 USER_CATEGORY_PREFERENCE_SQL = over_events(f"""

@@ -78,7 +78,9 @@ def exports_to_features_run(
     tables = [DayTable(spark, child(output, name)) for name in OVERVIEW_TABLES]
     if not all(table.has_day(as_of) for table in tables):
         return last
-    return _overview(*(table.read_day(as_of) for table in tables))
+    # Only a whole run is sure to have made all its tables from the catalogue as it is now.
+    catalog = read_catalog(spark, data_dir) if set(stages) == set(STAGES) else None
+    return _overview(*(table.read_day(as_of) for table in tables), catalog)
 
 
 FEATURE_OVERVIEW_SQL = over_events(f"""
@@ -101,9 +103,18 @@ FROM ({FEATURE_OVERVIEW_SQL})"""
 
 
 def _overview(
-    log: DataFrame, of_pairs: DataFrame, of_items: DataFrame, totals: DataFrame, liking: DataFrame
+    log: DataFrame,
+    of_pairs: DataFrame,
+    of_items: DataFrame,
+    totals: DataFrame,
+    liking: DataFrame,
+    catalog: DataFrame | None,
 ) -> DataFrame:
-    shelves = materialize(log.select("item_id", "category_id").distinct())
+    """The ``log`` is read for its items' categories only if its ``catalog`` is not at hand."""
+    if catalog is None:
+        shelves, how = materialize(log.select("item_id", "category_id").distinct()), "inner"
+    else:
+        shelves, how = catalog.select("item_id", "category_id"), "left"
     shelves = balanced_join(shelves, totals.select("category_id", "category_users"), CATEGORY)
     audience = of_items.select(
         "item_id",
@@ -111,9 +122,11 @@ def _overview(
         F.col("buyers").alias("item_buyers"),
         F.col("returning_buyers").alias("item_returning"),
     )
-    described = materialize(audience.join(shelves, "item_id"))
+    described = materialize(audience.join(shelves, "item_id", how))
     own = [f"{b}_{statistic}" for statistic in ("count", "decayed") for b in BEHAVIORS]
-    rows = materialize(balanced_join(of_pairs.select(*PAIR, *own), described, ITEM))
+    # An item has one pair per visitor, so the pairs need not be counted to find the hot items.
+    rows, visitors = of_pairs.select(*PAIR, *own), F.col("item_visitors")
+    rows = materialize(balanced_join(rows, described, ITEM, census=described, weight=visitors))
     preference = F.when(F.abs("preference") < ROUNDING_NOISE, 0.0).otherwise(F.col("preference"))
     liking = liking.select(*USER, *CATEGORY, preference.alias("category_preference"))
     return balanced_join(rows, liking, USER + CATEGORY).select(

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketcast.domain import AS_OF, CATEGORY, ITEM, PAIR, Cleaning
+from basketcast.domain import AS_OF, CATEGORY, ITEM, KEEP_EVERYONE, PAIR, Cleaning
 from basketcast.functions import rates
 from basketcast.operators import activity, affinity, audience, cleaning, items, sequence, trends
 from basketcast.operators.skew import balanced_join
@@ -63,7 +63,9 @@ def category_feature_job(
     output = resolve_output(spark, output_dir)
     events, rules = read_for_cleaning(spark, data_dir, as_of, log_dir, rules)
     counts = affinity.group_counts(events, read_catalog(spark, data_dir))
-    counts = materialize(cleaning.clean(counts, cleaning.user_activity(events), rules))
+    if rules != KEEP_EVERYONE:
+        counts = cleaning.clean(counts, cleaning.user_activity(events), rules)
+    counts = materialize(counts)
     totals = store_day(items.category_features(counts), output, "category_features", as_of)
     liking = store_day(affinity.preferences(counts), output, "user_category_preferences", as_of)
     both = balanced_join(liking, totals, CATEGORY, census=totals, weight=F.col("category_users"))
