@@ -12,7 +12,7 @@ from basketcast.sources.batches import batch_folder, read_batches, write_batch
 from basketcast.sources.csv_files import ACCEPTED
 from basketcast.sources.day_tables import gathered, replace_partitions
 from basketcast.sources.inputs import BEHAVIOR_LOG, ITEM_CATALOG
-from basketcast.sources.workspace import resolve_output
+from basketcast.sources.workspace import materialize, resolve_output
 from basketcast.streaming.runner import Pace, paced, run
 
 QUARANTINE = "csv_quarantine"
@@ -89,15 +89,23 @@ def _load_catalog(spark: SparkSession, csv_dir: str, output: str) -> None:
         return
 
     checked = csv_files.check_catalog(spark, csv_dir)
-    usable = checked.where(F.col("verdict") == ACCEPTED)
-    last = F.max(F.struct("file_name", "record", "category_id", "brand_id", "verdict"))
-    kept = usable.groupBy("item_id").agg(last.alias("last")).select("item_id", "last.*")
-    repeated = usable.exceptAll(kept.select(*usable.columns))
+    kept, repeated = _one_per_item(checked.where(F.col("verdict") == ACCEPTED))
     rejects = _rejects(checked.unionByName(repeated.withColumn("verdict", F.lit("repeated_item"))))
     rejects.write.parquet(files.child(output, QUARANTINE, ITEM_CATALOG.name), mode="overwrite")
     kept.select(*ITEM_CATALOG.columns).write.parquet(path, mode="overwrite")
 
 
+def _one_per_item(usable: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each item's last record, and the others. Unless an item repeats, only ids are shuffled."""
+    repeated_items = usable.groupBy("item_id").count().where(F.col("count") > 1)
+    if repeated_items.count() == 0:
+        return usable, usable.limit(0)
+    last = F.max(F.struct("file_name", "record", "category_id", "brand_id", "verdict"))
+    kept = usable.groupBy("item_id").agg(last.alias("last")).select("item_id", "last.*")
+    kept = materialize(kept.select(*usable.columns))
+    return kept, usable.exceptAll(kept)
+
+
 def _rejects(checked: DataFrame, *carried: str) -> DataFrame:
     rejected = checked.where(F.col("verdict") != ACCEPTED)
     return rejected.select(*carried, "file_name", F.col("verdict").alias("reason"), "record")

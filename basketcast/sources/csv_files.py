@@ -5,7 +5,7 @@ a quoted empty one is the empty text. In a folder, the files of a table are thos
 with the table's, or that lie anywhere below a folder whose name does.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -94,7 +94,10 @@ def check_log(lines: DataFrame) -> DataFrame:
     )
     record = F.when(F.col("verdict") != ACCEPTED, F.col("record"))
     checked = typed.withColumn("verdict", verdict).withColumn("record", record).drop("fields")
-    return _distrust_reordered(materialize(checked).where(F.isnotnull("verdict")))
+    # Counted while the lines are parsed, bad headers need no pass of their own.
+    seen, bad_headers = Observation(), F.count_if(F.col("verdict") == BAD_HEADER).alias(BAD_HEADER)
+    records = materialize(checked.observe(seen, bad_headers)).where(F.isnotnull("verdict"))
+    return _distrust_reordered(records) if seen.get[BAD_HEADER] else records
 
 
 def check_catalog(spark: SparkSession, csv_dir: str) -> DataFrame:
@@ -131,8 +134,6 @@ def check_catalog(spark: SparkSession, csv_dir: str) -> DataFrame:
 def _distrust_reordered(checked: DataFrame) -> DataFrame:
     """Reject the accepted records of each file in which a ``bad_header`` was seen."""
     is_header = F.col("verdict") == BAD_HEADER
-    if checked.where(is_header).count() == 0:
-        return checked
     reordered = checked.where(is_header).select("file_name", F.lit(True).alias("odd")).distinct()
     spoilt = F.col("odd") & (F.col("verdict") == ACCEPTED)
     as_read = F.concat_ws(",", *(F.col(name).cast("string") for name in BEHAVIOR_LOG.columns))

@@ -8,8 +8,11 @@ from pyspark.sql import DataFrameWriter
 
 from basketcast.domain import Cleaning
 from basketcast.plans import exports
+from basketcast.plans.csv_exchange import load_csv_files
+from basketcast.sources.inputs import ITEM_CATALOG
 from tests.compare import assert_same_rows, run_sql
 from tests.shops import log_rows, write_shop
+from tests.test_csv_files import HEADER, TIMES, put, quarantined
 from tests.test_query_plans import plan_of
 
 
@@ -58,3 +61,28 @@ def test_the_overview_keeps_odd_items_and_the_categories_of_its_run(large_scale,
     catalog = [(10, "", "X"), (11, None, "X"), (13, "unseen", None), (None, "A", "X")]
     assert overview("first", catalog) == expected
     assert overview("changed", [(10, "B", "X")], ["item_features"]) == expected
+
+
+@pytest.mark.parametrize("copies", [0, 1, 3])
+def test_a_catalogue_is_rid_of_repeats_once_if_it_has_any(large_scale, tmp_path, plans, copies):
+    csv, output = tmp_path / "csv", tmp_path / "output"
+    put(csv / "behavior_log.csv", HEADER)
+    titles = ",".join(ITEM_CATALOG.columns)
+    put(csv / "item_catalog.csv", titles, *['3,"",'] * copies, ",c,b", ",c,b")
+    assert load_csv_files(large_scale, str(csv), str(output)).collect() == []
+
+    assert sum("max(struct(" in plan for plan in plans) == (copies > 1)
+    assert ITEM_CATALOG.read(large_scale, str(output)).collect() == [(3, "", None)][:copies]
+    assert quarantined(large_scale, output, "item_catalog") == [
+        *[(",c,b", "missing", "item_catalog.csv")] * 2,
+        *[('3,"",', "repeated_item", "item_catalog.csv")] * (copies - 1),
+    ]
+
+
+@pytest.mark.parametrize("lines", [[], [f"1,2,3,4,{TIMES}", f"1,2,3,4,{TIMES}", f"2,,3,4,{TIMES}"]])
+def test_parsed_lines_are_read_again_only_to_be_stored(large_scale, tmp_path, plans, lines):
+    put(tmp_path / "csv" / "behavior_log.csv", *lines)
+    records = load_csv_files(large_scale, str(tmp_path / "csv"), str(tmp_path / "output"))
+    verdicts = sorted(row.verdict for row in records.collect())
+    assert verdicts == ["accepted", "accepted", "missing"][: len(lines)]
+    assert len(re.findall(r"Scan ExistingRDD\[.*verdict", "".join(plans))) == 2
