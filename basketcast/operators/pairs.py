lookup_stored_features: shuffle pairs by user only once

Symptom: Storing and fetching the features shuffled 4.56 times the size of the input.
Evidence: The wide pair rows were shuffled by user twice in a row: 105 MB to meet each user's means, then 97 MB to reach their buckets.
Fix: Drop crawlers first and join the means inside the table's buckets, so that one shuffle serves the join and the write. Beyond 500,000 users a bucket the salted join stays, which bounds a task's memory. The notes record the figures of the latest changes.
Effect: at 1 GB of input CPU 1158 -> 822 s, shuffle 5.28 -> 4.08 GB, spill 0.00 -> 0.00 GB, read 1.76 -> 1.76 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 3943 -> 3049 s, shuffle 33.45 -> 26.23 GB, spill 0.09 -> 0.09 GB, read 10.30 -> 10.30 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1043 -> 795 s, shuffle 5.07 -> 3.92 GB, spill 0.17 -> 0.00 GB, read 1.69 -> 1.69 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 906 -> 940 MB.

@@ -1,5 +1,6 @@
 """Features of a user-item pair."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -28,18 +29,25 @@ from basketcast.functions.aggregates import (
 )
 from basketcast.functions.clock import age_days
 from basketcast.operators.activity import behavior_counts
-from basketcast.operators.cleaning import kept_users
+from basketcast.operators.cleaning import clean, kept_users
 from basketcast.operators.running import top_ranked
-from basketcast.operators.skew import balanced_join, with_totals
+from basketcast.operators.skew import PORTION_ROWS, balanced_join, with_totals
 from basketcast.sources.workspace import materialize
 
 
 def cleaned_pair_features(
-    events: DataFrame, as_of: date, half_life: float = HALF_LIFE_DAYS, rules: Cleaning = Cleaning()
+    events: DataFrame,
+    as_of: date,
+    half_life: float = HALF_LIFE_DAYS,
+    rules: Cleaning = Cleaning(),
+    buckets: int | None = None,
 ) -> DataFrame:
     """Counts, decayed counts, gaps, recency and preferences of the users whom cleaning keeps.
 
-    One join both removes the unwanted users and brings in the means of the others.
+    One join both removes the unwanted users and brings in the means of the others. If the result is
+    to be stored in ``buckets`` by user, that join is made in those buckets, so that one shuffle
+    serves both. A task then holds its bucket's means, so this is done only while they are no more
+    than about ``PORTION_ROWS``.
     """
     pairs = materialize(
         events.groupBy(*PAIR).agg(
@@ -53,7 +61,14 @@ def cleaned_pair_features(
         pairs.groupBy("user_id").agg(*summed_counts(ANY, CLICK, BUY), *mean_counts(*BEHAVIORS))
     )
     means = kept_users(users, rules).select("user_id", *(f"{b}_mean" for b in BEHAVIORS))
-    return balanced_join(pairs, means, USER, "inner", census=users, weight=ANY.count).select(
+    if buckets and means.count() <= buckets * PORTION_ROWS:
+        # Crawlers go first, or each would fill a bucket's task only to be dropped there.
+        pairs = clean(pairs, users, replace(rules, min_events=0))
+        pairs, means = (side.repartition(buckets, *USER) for side in (pairs, means))
+        placed = pairs.join(means.hint("shuffle_hash"), "user_id")
+    else:
+        placed = balanced_join(pairs, means, USER, "inner", census=users, weight=ANY.count)
+    return placed.select(
         *PAIR,
         *(f"{b}_{statistic}" for statistic in ("count", "decayed") for b in BEHAVIORS),
         *(scores.mean_gap_hours(b) for b in BEHAVIORS),

@@ -64,7 +64,7 @@ def store_features(
     store: TableStore, events: DataFrame, as_of: date, rules: Cleaning = Cleaning()
 ) -> None:
     """Replace one day of the three tables with the features of the earlier ``events``."""
-    of_pairs = pairs.cleaned_pair_features(events, as_of, HALF_LIFE_DAYS, rules)
+    of_pairs = pairs.cleaned_pair_features(events, as_of, HALF_LIFE_DAYS, rules, store.buckets)
     of_users = users.cleaned_user_features(events, as_of, HALF_LIFE_DAYS, rules)
     stored_pairs = store.replace_day(PAIR_TABLE, of_pairs, PAIR, as_of)
     store.replace_day(USER_TABLE, of_users, USER, as_of)

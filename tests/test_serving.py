@@ -5,11 +5,14 @@ from datetime import date
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 
-from basketcast.domain import AS_OF, PAIR
+from basketcast.domain import AS_OF, KEEP_EVERYONE, PAIR, Cleaning
 from basketcast.operators import lookup
+from basketcast.operators.pairs import cleaned_pair_features
 from basketcast.plans import items, pairs, serving, users
-from basketcast.sources.inputs import PREDICTION_LISTS, InputError
+from basketcast.plans.reading import read_history
+from basketcast.sources.inputs import ACTIONS, PREDICTION_LISTS, InputError
 from basketcast.sources.named_tables import TableStore
 from basketcast.sources.workspace import materialize
 from tests.compare import assert_same_rows, run_sql
@@ -43,6 +46,33 @@ def test_pairs_and_users_join_without_an_exchange(store):
     assert "SortMergeJoin" in plan_of(joined) and "Exchange" not in plan_of(joined)
 
 
+def test_pairs_meet_their_users_means_in_their_buckets(large_scale, messy_shop, store, monkeypatch):
+    def stop(writer, *_, **__):
+        as_written = writer._df.sortWithinPartitions(*PAIR)
+        after, _, before = plan_of(as_written).partition("ShuffledHashJoin")
+        assert before and "Exchange" not in after
+        # Crawlers are dropped below the shuffle.
+        assert "LeftAnti" in before.partition("Exchange hashpartitioning(user_id")[2]
+        raise InterruptedError
+
+    monkeypatch.setattr(DataFrameWriter, "insertInto", stop)
+    with pytest.raises(InterruptedError):
+        serving.store_features(store, read_history(large_scale, messy_shop, AS_OF), AS_OF)
+
+
+@pytest.mark.parametrize("rules", [Cleaning(), Cleaning(2, strict=True), KEEP_EVERYONE])
+def test_buckets_change_no_feature_of_a_log_with_nulls_and_copies(large_scale, messy_shop, rules):
+    log = ACTIONS.read(large_scale, messy_shop)
+    expected = cleaned_pair_features(log, AS_OF, rules=rules)
+    assert_same_rows(cleaned_pair_features(log, AS_OF, rules=rules, buckets=3), expected)
+
+
+def test_the_means_of_a_crowded_bucket_are_not_held_in_memory(large_scale, messy_shop, monkeypatch):
+    monkeypatch.setattr("basketcast.operators.pairs.PORTION_ROWS", 2)
+    features = cleaned_pair_features(read_history(large_scale, messy_shop, AS_OF), AS_OF, buckets=3)
+    assert "ShuffledHashJoin" not in plan_of(features)
+
+
 def test_a_lookup_shuffles_its_list_but_not_the_stored_pairs(large_scale, messy_shop, store):
     asked = materialize(PREDICTION_LISTS.read(large_scale, messy_shop).select(*PAIR))
     plan = plan_of(lookup.near_pairs(store.read_day(serving.PAIR_TABLE, AS_OF), asked))
